@@ -1,14 +1,14 @@
 """Jobs that take RDF files in: scan, validate and load them, or renumber them for graph tools."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgraph.model.mapping import Graph
 from eventgraph.model.schema import GraphSchema
-from eventgraph.model.security import SECURITY
-from eventgraph.operators.assembly import assemble, faults, split_by_type
+from eventgraph.model.security import SECURITY, security_mapping
+from eventgraph.operators.assembly import assemble, faults, padded, split_by_type
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import labelled_union
@@ -23,17 +23,15 @@ from eventgraph.sources.rdf import parse_triples, read_lines, scan_lines
 from eventgraph.sources.text_logs import open_logs
 
 SCHEMA_TABLE_COLUMNS = "predicate_name string, value_type string, node_types array<string>"
+SECURITY_SCHEMA = GraphSchema.of(security_mapping(process_durations=True).node_types)
 
 # The columns in which loaded nodes of the security graph are listed, whatever their type.
-LISTED_TEXT = (
+LISTED_COLUMNS = (
     "subject node_type id login domain user_node computer_node computer_user_node "
     "source_computer_user_node destination_computer_user_node source_computer_node "
     "destination_computer_node resolved_computer_node auth_type logon_type auth_orientation "
-    "outcome process_name event_type"
-).split()
-LISTED_NUMBERS = (
-    "source_port destination_port protocol packets bytes event_time start_time end_time duration "
-    "occurrences"
+    "outcome process_name event_type source_port destination_port protocol packets bytes "
+    "event_time start_time end_time duration occurrences"
 ).split()
 
 
@@ -47,10 +45,11 @@ def archived_triples(spark: SparkSession, folder: str) -> DataFrame:
     return parse_triples(spread(read_rdf_lines(spark, folder).select("line_text")))
 
 
-def archived_graph(spark: SparkSession, folder: str, predicates: Iterable[str]) -> Graph:
+def archived_graph(spark: SparkSession, folder: str, predicates: Collection[str]) -> Graph:
     """The nodes that loading the archived RDF gives, with just the predicates that are asked for."""
     schema = declared_schema(spark, folder).only(predicates)
-    return split_by_type(store(assemble(archived_triples(spark, folder), schema)).frame, schema)
+    assembled = store(assemble(archived_triples(spark, folder), schema)).frame
+    return padded(spark, split_by_type(assembled, schema), SECURITY_SCHEMA.only(predicates))
 
 
 def rdf_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -73,18 +72,16 @@ def rdf_bulk_load(spark: SparkSession, folder: str, output: str | None = None) -
     patterns = unpack_rdf(read_rdf_lines(spark, folder))
     output = output or new_folder(spark, "load")
     graph = bulk_load(spark, declared_schema(spark, folder), patterns, output)
-    listed = labelled_union(graph.tables, "node_type")
-    types = dict.fromkeys(LISTED_TEXT, "string") | dict.fromkeys(LISTED_NUMBERS, "bigint")
-    undeclared = set(types) - set(listed.columns)
-    blanks = {name: F.lit(None).cast(types[name]) for name in undeclared}
-    return listed.withColumns(blanks).select(*types)
+    tables = padded(spark, graph, SECURITY_SCHEMA).tables
+    return labelled_union(tables, "node_type").select(*LISTED_COLUMNS)
 
 
 def nodes_of_type(spark: SparkSession, folder: str, type_name: str = "FlowDuration") -> DataFrame:
     """One node type's typed table, assembled straight from the archived triples."""
     schema = declared_schema(spark, folder)
     assembled = assemble(archived_triples(spark, folder), schema)
-    return split_by_type(assembled, schema).tables[type_name]
+    table = padded(spark, split_by_type(assembled, schema), SECURITY_SCHEMA).tables[type_name]
+    return table.select("subject", *sorted(table.columns[1:]))
 
 
 def graph_edge_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -83,8 +83,8 @@ RDF_BULK_LOAD = f"WITH {LOADED} FROM loaded"
 
 NODES_OF_TYPE = f"""
 WITH {LOADED}
-SELECT subject, destination_computer_node, source_computer_node, bytes, destination_port, duration,
-       end_time, occurrences, packets, protocol, source_port, start_time
+SELECT subject, bytes, destination_computer_node, destination_port, duration, end_time, occurrences,
+       packets, protocol, source_computer_node, source_port, start_time
 FROM loaded WHERE node_type = 'FlowDuration'"""
 
 RDF_SCAN = f"""

@@ -173,8 +173,9 @@ def computer_role_clusters(
     if not activity.rows:
         return activity.frame.withColumn("cluster", F.lit(0))
     points = activity.frame.withColumn("features", array_to_vector(F.array(*map(F.log1p, names))))
-    model = KMeans(k=roles, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    # Unlike the block solver, the row solver copes with fewer distinct points than roles.
+    learner = KMeans(k=roles, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster")
+    return learner.fit(points).transform(points).drop("features")
 
 
 def flow_outlier_scores(spark: SparkSession, folder: str, ridge: float = 0.01) -> DataFrame:

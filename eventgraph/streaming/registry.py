@@ -10,6 +10,7 @@ from eventgraph.model.schema import DEFAULT_STYLE, RdfStyle
 from eventgraph.model.security import MENTIONS
 from eventgraph.operators.entities import distinct_entities, mentions_of, number_entities
 from eventgraph.operators.joins import lookup
+from eventgraph.operators.reshape import no_rows
 from eventgraph.plans.build import entity_nodes, event_nodes
 from eventgraph.plans.export import is_complete, write_graph
 from eventgraph.scratch import Stored, store
@@ -102,7 +103,7 @@ def export_increments(
     def written() -> DataFrame:
         increments = files.matching(spark, f"{folder}/rdf/batch-*")
         patterns = [f"{path}/*.rdf" for path in increments if is_complete(spark, path)]
-        nothing = spark.range(0).selectExpr("'' AS line_text")
-        return parse_triples(read_lines(spark, patterns) if patterns else nothing)
+        lines = read_lines(spark, patterns) if patterns else no_rows(spark, "line_text string")
+        return parse_triples(lines)
 
     return StreamJob(rows, folder, sink, written)
