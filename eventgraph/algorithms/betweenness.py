@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from eventgraph.algorithms.edges import vertices_of, with_ends
 from eventgraph.operators.joins import fits_broadcast, lookup
 from eventgraph.operators.numbering import dense_ids
-from eventgraph.operators.reshape import union_all
+from eventgraph.operators.reshape import no_rows, union_all
 from eventgraph.scratch import Stored, store, together
 from eventgraph.session import spread
 
 # The promised error must be at least this many standard errors of the least certain estimate.
 STANDARD_ERRORS = 4
+# Searches share rows, one column each, so that an edge is followed once for all of them.
+SOURCES_PER_ROW = 16
+_SLOTS = range(SOURCES_PER_ROW)
 
 
 def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFrame:
@@ -27,21 +30,24 @@ def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFra
     shuffled = vertices_of(edges).withColumn("draw", F.xxhash64(F.lit(seed), "vertex"))
     ids = dense_ids(shuffled, ["draw", "vertex"], name="id").select("id", "vertex")
     size = ids.rows
+    nowhere = ids.frame.select("vertex", F.lit(0.0).alias("betweenness"))
     if size < 3:
-        return ids.frame.select("vertex", F.lit(0.0).alias("betweenness"))
+        return nowhere
     arcs = store(with_ends(edges, ids, "vertex").selectExpr("src_id AS src", "dst_id AS dst"))
 
     # Even a vertex that matters to just a share ``error`` of all sources is met by this many.
     wanted = min(size, ceil(STANDARD_ERRORS**2 / error)) if error else size
-    used, shares = 0, []
+    used, credits = 0, []
     while used < wanted:
-        sources = ids.frame.where(F.col("id").between(used + 1, wanted))
-        shares.append(_dependencies(arcs, sources).selectExpr("id", f"credit / {size - 2} AS share"))
-        used = wanted
-        moments = union_all(shares).groupBy("id").agg(
-            F.expr(f"sum(share) / {used} AS mean"), F.expr(f"sum(share * share) / {used} AS square")
+        credits += _credits(arcs, _search(arcs, ids.frame.where(F.col("id").between(used + 1, wanted))))
+        used, targets = wanted, float(size - 2)
+        if not credits:
+            return nowhere
+        moments = together(credits).frame.groupBy("id").agg(
+            (F.sum("credit") / (used * targets)).alias("mean"),
+            (F.sum("credit_squares") / (used * targets**2)).alias("square"),
         )
-        totals = store(moments, variance=F.expr("max(square - mean * mean)"))
+        totals = store(moments, variance=F.expr("coalesce(max(square - mean * mean), 0)"))
         if error:
             independent = (STANDARD_ERRORS / error) ** 2 * totals.metrics["variance"]
             wanted = ceil(independent / (1 + independent / size))
@@ -50,37 +56,63 @@ def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFra
     return ids.frame.join(totals.frame, "id", "left").select("vertex", estimate.alias("betweenness"))
 
 
-def _dependencies(arcs: Stored, sources: DataFrame) -> DataFrame:
-    """Per ``source`` and ``id``: the ``credit`` for the source's shortest paths through that id."""
-    levels = [store(sources.selectExpr("id AS source", "id", "1D AS paths"))]
-    while levels[-1].rows:
-        arriving = _across(arcs, levels[-1], "src", "dst")
-        seen = together(levels).frame.selectExpr("source", "id", "true AS seen")
-        counted = union_all([arriving, seen]).groupBy("source", "id").agg(
-            F.sum("paths").alias("paths"), F.max("seen").alias("seen")
-        )
-        levels.append(store(counted.where("seen IS NULL").drop("seen")))
-
-    farthest = levels[-2].frame.withColumn("credit", F.lit(0.0))
-    credited = [store(farthest)]
-    for level in reversed(levels[1:-2]):
-        owed = credited[-1].select("source", "id", F.expr("(1 + credit) / paths AS owed"))
-        summed = union_all([level.frame, _across(arcs, owed, "dst", "src")]).groupBy("source", "id")
-        settled = summed.agg(
-            F.max("paths").alias("paths"), F.expr("max(paths) * coalesce(sum(owed), 0) AS credit")
-        )
-        credited.append(store(settled.where("paths IS NOT NULL")))
-    for level in levels:
-        level.discard()
-    return together(credited).frame
+def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
+    """One table per distance, with the number of shortest paths to each ``id`` at that distance.
+
+    A source has a slot in a ``block`` of searches. ``paths_<slot>`` is 0 unless that search
+    arrives just now; the bits of ``fresh`` mark those that do, and of ``seen`` all that have.
+    """
+    slot = f"id % {SOURCES_PER_ROW}"
+    arrived = sources.selectExpr(
+        f"id div {SOURCES_PER_ROW} AS block",
+        "id",
+        "0L AS seen",
+        *[f"if({slot} = {n}, 1D, 0D) AS paths_{n}" for n in _SLOTS],
+    )
+    paths = [f"paths_{n}" for n in _SLOTS]
+    fresh = F.expr(" | ".join(f"if(paths_{n} > 0, {1 << n}L, 0L)" for n in _SLOTS))
+    sums = [F.expr("coalesce(max(seen), 0) AS seen"), *[F.sum(name).alias(name) for name in paths]]
+    unseen = [f"if(getbit(seen, {n}) = 0, nvl(paths_{n}, 0), 0) AS paths_{n}" for n in _SLOTS]
+    levels = []
+    while True:
+        marked = arrived.withColumn("fresh", fresh).withColumn("seen", F.expr("seen | fresh"))
+        level = store(marked, frontier=F.expr("count_if(fresh <> 0)"))
+        if not level.metrics["frontier"]:
+            return levels
+        levels.append(level.where("fresh <> 0"))
+        offers = [_across(arcs, levels[-1], paths, "src", "dst"), level.frame.drop(*paths)]
+        summed = union_all(offers).groupBy("block", "id").agg(*sums)
+        arrived = summed.selectExpr("block", "id", "seen", *unseen)
+
+
+def _credits(arcs: Stored, levels: list[Stored]) -> list[Stored]:
+    """Walk the levels backwards, crediting each ``id`` for the shortest paths through it.
+
+    ``worth_<slot>`` is what one path to a vertex earns: its share of that vertex, and the worth
+    of every step that continues it.
+    """
+    worths = [f"worth_{n}" for n in _SLOTS]
+    sums = [F.sum(name).alias(name) for name in (*worths, *(f"paths_{n}" for n in _SLOTS))]
+    earned = [f"coalesce(paths_{n} * worth_{n}, 0)" for n in _SLOTS]
+    results = [
+        *[f"if(paths_{n} > 0, 1 / paths_{n} + nvl(worth_{n}, 0), 0) AS worth_{n}" for n in _SLOTS],
+        f"{' + '.join(earned)} AS credit",
+        f"{' + '.join(f'{each} * {each}' for each in earned)} AS credit_squares",
+    ]
+    onward = no_rows(arcs.frame.sparkSession, ", ".join(f"{name} double" for name in worths))
+    credits = []
+    for level in reversed(levels[1:]):
+        summed = union_all([level.frame, onward]).groupBy("block", "id").agg(F.max("fresh").alias("fresh"), *sums)
+        credits.append(level.replaced_by(summed.where("fresh <> 0").selectExpr("block", "id", *results)))
+        onward = _across(arcs, credits[-1], worths, "dst", "src")
+    return credits
 
 
-def _across(arcs: Stored, states: Stored, near: str, far: str) -> DataFrame:
-    """Move each state from its ``id`` to the ``far`` end of every arc that has it as ``near``."""
-    carried = [name for name in states.frame.columns if name != "id"]
-    at_end = states.select(*carried, **{near: "id"})
+def _across(arcs: Stored, states: Stored, carried: list[str], near: str, far: str) -> DataFrame:
+    """Move columns from each state's ``id`` to the ``far`` end of the arcs that have it ``near``."""
+    at_end = states.select("block", *carried, **{near: "id"})
     if fits_broadcast(arcs):
-        moved = lookup(spread(at_end.frame, "source"), arcs, [near])
+        moved = lookup(spread(at_end.frame, "block"), arcs, [near])
     else:
         moved = lookup(arcs.frame, at_end, [near])
-    return moved.select(F.col(far).alias("id"), *carried)
+    return moved.selectExpr("block", f"{far} AS id", *carried)

@@ -11,7 +11,7 @@ from eventgraph.operators.joins import RepeatedLookup
 from eventgraph.operators.reshape import union_all
 from eventgraph.scratch import store
 
-REMEMBERED_STEPS = 6
+REMEMBERED_STEPS = 10
 MAX_EXTRAPOLATED_STEPS = 60
 
 

@@ -51,25 +51,30 @@ def literal(escaped: Column, datatype: str | None = None) -> Column:
 
 def split_terms(line: Column) -> dict[str, Column]:
     """The subject, predicate and object of a well-formed line, exactly as written."""
-    head = F.substring_index(line, " ", 2)
+    subject, head = subject_of(line), F.substring_index(line, " ", 2)
     return {
-        "subject": F.substring_index(line, " ", 1),
-        "predicate": F.substring_index(head, " ", -1),
-        "object": F.substring(line, F.length(head) + 2, F.length(line) - F.length(head) - 3),
+        "subject": subject,
+        "predicate": _trim_bytes(head, F.octet_length(subject) + 1, 0),
+        "object": _trim_bytes(line, F.octet_length(head) + 1, len(" .")),
     }
 
 
-def unwrap(term: Column) -> Column:
-    """Drop a term's first and last character: its angle brackets or its quotes."""
-    return F.substring(term, 2, F.length(term) - 2)
+def subject_of(line: Column) -> Column:
+    """A line's first word, which is its subject if it is well-formed."""
+    return F.substring_index(line, " ", 1)
+
+
+def unwrap(term: Column, datatype: Column | None = None) -> Column:
+    """What stands between a term's angle brackets or quotes, which a ``datatype`` tag may follow."""
+    tag_bytes = 0 if datatype is None else F.zeroifnull(F.octet_length(datatype) + len("^^<>"))
+    return _trim_bytes(term, 1, tag_bytes + 1)
 
 
 def datatype_of(term: Column) -> Column:
     """The datatype tag of an object term without its brackets, or null."""
-    tail = F.substring_index(term, "<", -1)
-    return F.when(term.endswith(">"), F.substring_index(tail, ">", 1))
+    return F.when(term.endswith(">"), _trim_bytes(F.substring_index(term, "<", -1), 0, 1))
 
 
-def without_datatype(term: Column, datatype: Column) -> Column:
-    """An object term without the tag that :func:`datatype_of` found on it."""
-    return F.coalesce(F.left(term, F.length(term) - F.length(datatype) - len("^^<>")), term)
+def _trim_bytes(text: Column, front: Column | int, back: Column | int) -> Column:
+    """Cut by bytes: cutting by characters would walk the whole text, and walk it twice."""
+    return F.substring(text.cast("binary"), front + 1, F.octet_length(text) - front - back).cast("string")

@@ -118,7 +118,8 @@ def computer_timeline(spark: SparkSession, folder: str) -> DataFrame:
     order = ["event_time", "role"]
     steps = mentions.dropna().groupBy("computer", *order).agg(F.count("*").alias("mentions"))
     totals = {"earlier": (F.sum, F.lit(1)), "previous": (F.max, F.struct(*order))}
-    return running(steps, ["computer"], order, totals, include_current=False).selectExpr(
+    placed = running(steps, ["computer"], order, totals, include_current=False, key_source=mentions)
+    return placed.selectExpr(
         "computer",
         "coalesce(earlier, 0) + 1 AS step",
         "event_time",

@@ -16,7 +16,7 @@ from eventgraph.operators.traversal import NODE, follow, nodes
 from eventgraph.plans.export import export_graph, exported_folders, exported_schema
 from eventgraph.plans.load import QUARANTINE, bulk_load
 from eventgraph.scratch import new_folder, store
-from eventgraph.session import spread
+from eventgraph.session import spread_lines
 from eventgraph.sources.archives import read_rdf_lines, unpack_rdf
 from eventgraph.sources.logs import read_table
 from eventgraph.sources.rdf import parse_triples, read_lines, scan_lines
@@ -42,7 +42,7 @@ def declared_schema(spark: SparkSession, folder: str) -> GraphSchema:
 
 def archived_triples(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed triples of the archived RDF."""
-    return parse_triples(spread(read_rdf_lines(spark, folder).select("line_text")))
+    return parse_triples(spread_lines(read_rdf_lines(spark, folder).select("line_text")))
 
 
 def archived_graph(spark: SparkSession, folder: str, predicates: Collection[str]) -> Graph:

@@ -42,11 +42,10 @@ def logon_sessions(spark: SparkSession, folder: str) -> DataFrame:
         .where("outcome = 'Success' AND auth_orientation IN ('LogOn', 'LogOff')")
         .withColumnsRenamed({"dst_user": "user_name", "dst_computer": "computer"})
         .dropna(subset=["event_time", *keys])
-        .groupBy(*keys, "event_time", F.expr("auth_orientation = 'LogOff' AS leaves"))
-        .agg(F.min("src_computer").alias("from_computer"))
+        .withColumn("leaves", F.col("auth_orientation") == "LogOff")
     )
-    sessions = pair_up(events, keys, "event_time", "leaves").where("start_time IS NOT NULL")
-    return sessions.select(*keys, "start_time", "end_time", "duration", "from_computer")
+    sessions = pair_up(events, keys, "event_time", "leaves", from_computer=F.min("src_computer"))
+    return sessions.where("start_time IS NOT NULL")
 
 
 def failures_before_success(
@@ -93,11 +92,10 @@ def password_spray_sources(
         read_log(spark, folder, AUTH)
         .where("auth_orientation = 'LogOn' AND outcome = 'Fail'")
         .dropna(subset=["event_time", *keys])
-        .groupBy(*keys, "event_time")
-        .count()
     )
+    counted = failures.groupBy(*keys, "event_time").count()
     steps = stack(
-        neighbours(failures, keys, ["event_time"], following=["event_time"]),
+        neighbours(counted, keys, ["event_time"], following=["event_time"], key_source=failures),
         [
             {"at": time, "accounts": F.lit(1), "failures": F.col("count"), "failed": F.lit(True)},
             {"at": F.least("next_event_time", time + seconds), "accounts": F.lit(-1)},
@@ -111,7 +109,7 @@ def password_spray_sources(
         F.max("failed").alias("failed"),
     )
     totals = {name: (F.sum, F.col(name)) for name in ("accounts", "failures")}
-    recent = running(per_second, ["src_computer"], ["event_time"], totals)
+    recent = running(per_second, ["src_computer"], ["event_time"], totals, key_source=failures)
     return recent.where(F.col("failed") & (F.col("accounts") >= min_accounts)).drop("failed")
 
 

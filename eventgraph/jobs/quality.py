@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventgraph.functions.times import period_of
@@ -16,7 +16,6 @@ from eventgraph.operators.profiling import (
     value_counts,
 )
 from eventgraph.operators.reshape import labelled_union, stack, union_all
-from eventgraph.operators.sequences import neighbours
 from eventgraph.sources.logs import AUTH, FLOWS, PROC, read_log, read_logs
 
 NULLS = {"nulls": F.isnull}
@@ -126,22 +125,17 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def log_coverage_gaps(spark: SparkSession, folder: str, longer_than: int = 1800) -> DataFrame:
     """The periods in which a log recorded nothing for more than ``longer_than`` seconds.
 
-    No such gap fits inside a cell of that length, so only each cell's first and last time matter.
+    No such gap fits inside a cell of that length, so only each cell's first and last time matter:
+    48 rows per log and day by default, however large the log is.
     """
     times = {name: log.select("event_time") for name, log in read_logs(spark, folder).items()}
-    cells = (
+    by_time = Window.partitionBy("log_name").orderBy("cell")
+    return (
         labelled_union(times, "log_name")
         .dropna()
         .groupBy("log_name", period_of("event_time", longer_than + 1).alias("cell"))
-        .agg(F.min("event_time").alias("first_after"), F.max("event_time").alias("time"))
-    )
-    return (
-        neighbours(cells, ["log_name"], ["time"], previous=["time"])
-        .selectExpr(
-            "log_name",
-            "previous_time AS last_before",
-            "first_after",
-            "first_after - previous_time AS gap_seconds",
-        )
+        .agg(F.min("event_time").alias("first_after"), F.max("event_time").alias("last"))
+        .select("log_name", F.lag("last").over(by_time).alias("last_before"), "first_after")
+        .withColumn("gap_seconds", F.expr("first_after - last_before"))
         .where(F.col("gap_seconds") > longer_than)
     )

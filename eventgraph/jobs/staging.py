@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgraph.functions.text import strict_integer
-from eventgraph.operators.reshape import labelled_union, union_all
+from eventgraph.operators.reshape import labelled_union, union_all, with_finding
 from eventgraph.scratch import new_folder
 from eventgraph.sources.archives import read_log_lines, unpack_logs
 from eventgraph.sources.logs import AUTH, FLOWS, LOGS, PROC, Log
@@ -80,10 +80,6 @@ def _line_problems(lines: DataFrame, log: Log) -> DataFrame:
         .when(any_unreadable("bigint"), "bad_number")
         .when(any_unreadable("int"), "masked_port")
     )
-    # A plain filter would be pushed below the split and repeat it for every field that it tests.
-    return (
-        lines.where(F.col("file_name") == log.file_name)
-        .withColumns({"fields": text_fields(line, log), "found": field_count(line)})
-        .select("line_id", "file_name", F.explode(F.array(problem)).alias("problem"))
-        .where("problem IS NOT NULL")
-    )
+    own = lines.where(F.col("file_name") == log.file_name)
+    split = own.withColumns({"fields": text_fields(line, log), "found": field_count(line)})
+    return with_finding(split, "problem", problem).select("line_id", "file_name", "problem")

@@ -137,9 +137,9 @@ def beaconing_pairs(spark: SparkSession, folder: str, min_gaps: int = 10) -> Dat
     observed, so four weeks allow for no more than about 2,200 different ones.
     """
     keys = ["src_computer", "dst_computer", "dst_port"]
-    times = read_log(spark, folder, FLOWS).select(*keys, "event_time").dropna().distinct()
+    times = read_log(spark, folder, FLOWS).select(*keys, "event_time").dropna()
     histogram = (
-        neighbours(times, keys, ["event_time"], previous=["event_time"])
+        neighbours(times.distinct(), keys, ["event_time"], ["event_time"], key_source=times)
         .where("previous_event_time IS NOT NULL")
         .groupBy(*keys, F.expr("event_time - previous_event_time AS gap"))
         .agg(

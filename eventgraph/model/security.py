@@ -62,7 +62,7 @@ def process_runs(proc: DataFrame, owner: Sequence[str] = ("computer_user_id",))
     """
     keys = [*owner, "process_name"]
     events = starts_and_ends(proc).select(*keys, "event_time", F.expr("event_type = 'End' AS ends"))
-    return pair_up(events.distinct(), keys, "event_time", "ends")
+    return pair_up(events, keys, "event_time", "ends")
 
 
 def security_mapping(

@@ -24,23 +24,28 @@ def as_interval(rows: DataFrame, time: str = "event_time", duration: str = "dura
     return started.withColumn("end_time", F.col("start_time") + F.col(duration))
 
 
-def pair_up(events: DataFrame, keys: Sequence[str], time: str, closes: str) -> DataFrame:
+def pair_up(
+    rows: DataFrame, keys: Sequence[str], time: str, closes: str, **details: Column
+) -> DataFrame:
     """Pair each opening event with a closing one that directly follows it.
 
-    ``events`` has at most one row per key, time and value of the boolean column ``closes``.
-    Within a second, opening comes first. An event without a partner gives an interval whose other
-    end and ``duration`` are null. Further columns are taken from the interval's first event.
+    Rows that agree in key, time and the boolean column ``closes`` are one event. Within a second,
+    opening comes first. An event without a partner gives an interval whose other end and
+    ``duration`` are null. ``details`` are aggregates over the rows of the interval's first event.
     """
-    linked = neighbours(events, keys, [time, closes], previous=[closes], following=[time, closes])
+    aggregates = [aggregate.alias(name) for name, aggregate in details.items()]
+    events = rows.groupBy(*keys, time, closes).agg(F.count("*"), *aggregates)
+    linked = neighbours(events, keys, [time, closes], [closes], [time, closes], key_source=rows)
     closing = F.col(closes)
     already_paired = closing & F.col(f"previous_{closes}").eqNullSafe(False)
     start = F.when(~closing, F.col(time))
     end = F.when(closing, F.col(time)).when(F.col(f"next_{closes}"), F.col(f"next_{time}"))
     return linked.where(~already_paired).select(
-        *[column for column in events.columns if column not in (time, closes)],
+        *keys,
         start.alias("start_time"),
         end.alias("end_time"),
         (end - start).alias("duration"),
+        *details,
     )
 
 
@@ -100,7 +105,8 @@ def open_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_second = changes.groupBy(*keys, "second").agg(
         F.sum("began").alias("began"), F.sum("ended").alias("ended")
     )
-    return running(per_second, keys, ["second"], {"open": (F.sum, F.expr("began - ended"))})
+    balance = {"open": (F.sum, F.expr("began - ended"))}
+    return running(per_second, keys, ["second"], balance, key_source=rows)
 
 
 def overlap_totals(
@@ -117,12 +123,12 @@ def overlap_totals(
     start, end, asked = F.col("start_time"), F.col("end_time"), F.lit(True)
     changes = stack(items, [{"_at": start, **began}, {"_at": end + 1, **over}], keep=keys)
     questions = stack(periods, [{"_at": at, "_asked": asked} for at in (start, end)], keep=keys)
-    per_second = (
-        union_all([changes, questions])
-        .groupBy(*keys, "_at")
-        .agg(F.max("_asked").alias("_asked"), *[F.sum(name).alias(name) for name in amounts])
+    moments = union_all([changes, questions])
+    per_second = moments.groupBy(*keys, "_at").agg(
+        F.max("_asked").alias("_asked"), *[F.sum(name).alias(name) for name in amounts]
     )
-    totals = running(per_second, keys, ["_at"], {name: (F.sum, F.col(name)) for name in amounts})
+    so_far = {name: (F.sum, F.col(name)) for name in amounts}
+    totals = running(per_second, keys, ["_at"], so_far, key_source=moments)
     answers = store(totals.where("_asked").fillna(0, amounts))
     joined = periods
     for bound, columns in (("end_time", began), ("start_time", over)):

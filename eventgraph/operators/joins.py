@@ -68,11 +68,19 @@ class HotKeys:
             return rows.withColumn(SALT, F.lit(0))
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
 
-    def _part_count(self) -> Column:
-        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys; a constant if there are none."""
         hashes = ", ".join(f"{value}L" for value in self.parts)
+        return F.expr(f"{self._hash} IN ({hashes})" if hashes else "false")
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+
+    def _part_count(self) -> Column:
         counts = ", ".join(f"{value}L, {count}" for value, count in self.parts.items())
-        return F.expr(f"if({key} IN ({hashes}), map({counts})[{key}], 1)")
+        return F.when(self.is_hot, F.expr(f"map({counts})[{self._hash}]")).otherwise(1)
 
 
 def lookup(

@@ -36,3 +36,12 @@ def stack(
     if len(fields) == 1:
         return rows.select(*keep, *fields[0])
     return rows.select(*keep, F.inline(F.array(*[F.struct(*columns) for columns in fields])))
+
+
+def with_finding(rows: DataFrame, name: str, *findings: Column) -> DataFrame:
+    """Emit each row once per non-null finding, which goes to the column ``name``.
+
+    Unlike a plain filter, this is not pushed below the parsing that the findings depend on, where
+    Spark would repeat that parsing for every field that they test.
+    """
+    return rows.withColumn(name, F.explode(F.array(*findings))).where(F.col(name).isNotNull())

@@ -1,8 +1,11 @@
 """Operators over each key's rows in time order, without gathering a key's history in one task.
 
-Every window is partitioned by key and slice of time. What a slice needs to know about the others
-travels separately as a row or two per slice. Callers first aggregate to a few rows per key and
-second, so the size of a slice is bounded however many log rows its key has. Times are non-null.
+A busy key's rows are cut into slices of time. What a slice needs to know about the others travels
+separately, as a row or two per slice. Callers first aggregate to a few rows per key and second, so
+the size of a slice is bounded however many log rows its key has. Times are non-null.
+
+Where an operator takes a ``key_source``, that is a cheaper frame with the same key columns from
+which to find the busy keys, usually the scan beneath the aggregation.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -24,12 +27,21 @@ def slices_between(first: Column | str, last: Column | str) -> Column:
     return F.explode(F.sequence(period_of(first, SLICE_SECONDS), period_of(last, SLICE_SECONDS)))
 
 
+def _slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], time: str, key_source: DataFrame | None
+) -> tuple[DataFrame, Column]:
+    """Add the slice, of which an ordinary key has just one; also return the test for the others."""
+    is_hot = HotKeys.of(rows if key_source is None else key_source, keys).is_hot
+    return rows.withColumn(SLICE, F.when(is_hot, period_of(time, SLICE_SECONDS))), is_hot
+
+
 def neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>``, like ``lag`` and ``lead`` per key.
 
@@ -40,20 +52,22 @@ def neighbours(
     across = Window.partitionBy(*keys).orderBy(*order)
     shifts = [(f"previous_{column}", F.lag(column), "_first") for column in previous]
     shifts += [(f"next_{column}", F.lead(column), "_last") for column in following]
-    local = rows.withColumn(SLICE, period_of(order[0], SLICE_SECONDS)).withColumns(
+    sliced, is_hot = _slice_hot_keys(rows, keys, order[0], key_source)
+    local = sliced.withColumns(
         {
             "_first": F.lag(order[0]).over(inside).isNull(),
             "_last": F.lead(order[0]).over(inside).isNull(),
             **{name: shift.over(inside) for name, shift, _ in shifts},
         }
     )
-    borders = local.where("_first OR _last").withColumns(
+    on_border = is_hot & F.expr("_first OR _last")
+    borders = local.where(on_border).withColumns(
         {
             name: F.when(F.col(at_border), shift.over(across)).otherwise(F.col(name))
             for name, shift, at_border in shifts
         }
     )
-    return local.where("NOT (_first OR _last)").unionByName(borders).drop(SLICE, "_first", "_last")
+    return local.where(~on_border).unionByName(borders).drop(SLICE, "_first", "_last")
 
 
 def running(
@@ -62,6 +76,7 @@ def running(
     order: Sequence[str],
     totals: Mapping[str, tuple[Fold, Column]],
     include_current: bool = True,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key, given as ``name: (F.sum | F.min | F.max, value)``.
 
@@ -70,10 +85,11 @@ def running(
     """
     values = {name: value for name, (_, value) in totals.items()}
     folds = {name: fold(name) for name, (fold, _) in totals.items()}
-    sliced = rows.withColumns({SLICE: period_of(order[0], SLICE_SECONDS), **values})
+    sliced, is_hot = _slice_hot_keys(rows.withColumns(values), keys, order[0], key_source)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     openers = (
-        sliced.groupBy(*keys, SLICE)
+        sliced.where(is_hot)
+        .groupBy(*keys, SLICE)
         .agg(*[fold.alias(name) for name, fold in folds.items()])
         .withColumns({name: fold.over(earlier) for name, fold in folds.items()})
         .dropna(how="all", subset=list(totals))

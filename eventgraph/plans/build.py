@@ -41,7 +41,8 @@ def build_graph(
     needed |= {edge.target for node_type in wanted for edge in node_type.edges}
     ids = entity_ids(mapping, sources, [e for e in mapping.entities if e.name in needed])
     if for_export:
-        sources = {name: spread(source) for name, source in sources.items()}
+        read = {kind.source for kind in wanted if not isinstance(kind, EntityType)}
+        sources = {name: spread(sources[name]) for name in read}
     return Graph.of(mapping, {kind.name: node_table(kind, sources, ids) for kind in wanted})
 
 

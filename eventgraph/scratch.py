@@ -7,10 +7,11 @@ on the way, which is what later decides whether it may be broadcast.
 import tempfile
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 from typing import Any, Self
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -21,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
 
+_run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -77,19 +80,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _run_folder(spark: SparkSession) -> str:
-    """Make this run's own folder, which goes away when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/eventgraph-{uuid4().hex}"
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage that lasts as long as the application."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path in this run's own part of the shared folder, which goes when the run ends."""
+    context = spark.sparkContext
+    if context not in _run_folders:
+        folder = f"{shared_folder(spark).rstrip('/')}/eventgraph-{uuid4().hex}"
+        system, location = files.locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _run_folders[context] = folder
+    return f"{_run_folders[context]}/{purpose}-{uuid4().hex}"
 
 
 def store(frame: DataFrame, **metrics: Column) -> Stored:

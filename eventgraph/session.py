@@ -5,15 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 12
+LINES_PER_RUN = 512
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,10 +50,23 @@ def concurrently[T, R](
         return [future.result() for future in running]
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of a file scan. A scan with enough splits is left unshuffled."""
+def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
+    """Give every core a share of a scan that has few splits, by hash of ``by`` or of the row.
+
+    Spark splits any sizeable table by itself, and such a scan is left unshuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *(by or scan.columns))
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a scan of a few text files, which if gzipped cannot be split however large they are.
+
+    Lines move in runs, so that neighbours stay together and equal lines don't pile up.
+    """
+    return spread(lines, F.floor(F.monotonically_increasing_id() / LINES_PER_RUN))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from eventgraph.sources import files
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "is_edge", "datatype")
 
-# Compressing is most of an export's work, and the fastest level already shrinks RDF tenfold.
+# Compressing is most of an export's work, and the fastest level already shrinks RDF eightfold.
 GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
@@ -43,7 +43,7 @@ def parse_triples(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _take_apart(lines.where(F.col("line_text").rlike(terms.TRIPLE_LINE)), keep)
 
 
-def scan_lines(lines: DataFrame) -> DataFrame:
+def scan_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`parse_triples`, but a malformed line gives a row with only ``bad_line`` set.
 
     Blank lines and comments give nothing.
@@ -52,16 +52,18 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     stated = lines.where((F.ltrim(line) != "") & ~line.startswith("#"))
     checked = stated.withColumn("bad_line", F.when(~line.rlike(terms.TRIPLE_LINE), line))
     sound = checked.withColumn("line_text", F.when(F.col("bad_line").isNull(), line))
-    return _take_apart(sound, ["bad_line"])
+    return _take_apart(sound, ["bad_line", *keep])
 
 
 def _take_apart(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     term = F.col("object")
-    quoted = terms.without_datatype(term, F.col("datatype"))
+    quoted = terms.unwrap(term, F.col("datatype"))
+    parts = [part.alias(name) for name, part in terms.split_terms(F.col("line_text")).items()]
+    # A generator keeps later filters from being pushed below the split and repeating it.
     return (
-        lines.withColumns(terms.split_terms(F.col("line_text")))
+        lines.select(F.inline(F.array(F.struct(*parts))), *keep)
         .withColumns({"is_edge": term.startswith("_:"), "datatype": terms.datatype_of(term)})
-        .withColumn("object", F.when(F.col("is_edge"), term).otherwise(terms.unwrap(quoted)))
+        .withColumn("object", F.when(F.col("is_edge"), term).otherwise(quoted))
         .withColumn("object", terms.unescape(term))
         .withColumn("predicate", terms.unwrap(F.col("predicate")))
         .select(*TRIPLE_COLUMNS, *keep)
