@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventgraph.model.mapping import Graph
+from eventgraph.functions.text import strict_integer
+from eventgraph.model.mapping import TYPE_PREDICATE, Graph
 from eventgraph.model.schema import GraphSchema
 from eventgraph.model.security import SECURITY, security_mapping
 from eventgraph.operators.assembly import assemble, faults, padded, split_by_type
@@ -67,6 +68,45 @@ def validate_triples(spark: SparkSession, folder: str) -> DataFrame:
     return faults(triples.frame, declared_schema(spark, folder))
 
 
+def inferred_graph_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archived RDF itself says about its schema, to draft one or to review the declared.
+
+    One row per node type and predicate in use: the ``nodes`` that carry it, their ``coverage`` of
+    the type, the commonest ``value_type``, and the ``exceptions`` that have a value of another.
+    """
+    triples = archived_triples(spark, folder)
+    names_type = (F.col("predicate") == TYPE_PREDICATE) & ~F.col("is_edge")
+    is_number = strict_integer(F.col("object")).isNotNull()
+    kinds = {"uid": F.col("is_edge"), "int": is_number, "string": ~F.col("is_edge") & ~is_number}
+    facts = store(
+        triples.groupBy("subject", "predicate").agg(
+            F.max(F.when(names_type, F.col("object"))).alias("node_type"),
+            *[F.bool_or(is_kind).alias(f"has_{kind}") for kind, is_kind in kinds.items()],
+        )
+    )
+    types = facts.where("node_type IS NOT NULL").select("subject", "node_type")
+    carried = facts.frame.where(F.col("predicate") != TYPE_PREDICATE).drop("node_type")
+    pure = F.expr(" + ".join(f"int(has_{kind})" for kind in kinds)) == 1
+    votes = [
+        F.struct(F.count_if(F.col(f"has_{kind}") & pure).alias("nodes"), F.lit(kind).alias("kind"))
+        for kind in kinds
+    ]
+    usage = (
+        lookup(carried, types, ["subject"])
+        .groupBy("node_type", "predicate")
+        .agg(F.count("*").alias("nodes"), F.greatest(*votes).alias("best"))
+    )
+    sizes = types.frame.groupBy("node_type").count()
+    return usage.join(sizes, "node_type").selectExpr(
+        "node_type",
+        "predicate",
+        "nodes",
+        "nodes / count AS coverage",
+        "best.kind AS value_type",
+        "nodes - best.nodes AS exceptions",
+    )
+
+
 def rdf_bulk_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the archived RDF files into one table per node type, and list the written nodes."""
     patterns = unpack_rdf(read_rdf_lines(spark, folder))

@@ -111,6 +111,23 @@ UNION SELECT subject, predicate, 'misplaced_predicate'
 FROM triples JOIN typed USING (subject) JOIN graph_schema ON predicate = predicate_name
 WHERE known GROUP BY ALL HAVING NOT bool_or(list_contains(node_types, node_type))"""
 
+INFERRED_GRAPH_SCHEMA = f"""
+WITH {TRIPLES},
+types AS (
+    SELECT *, count(*) OVER (PARTITION BY node_type) AS of_type
+    FROM (SELECT subject, max(object) AS node_type FROM triples
+          WHERE predicate = 'node.type' AND NOT is_edge GROUP BY subject)),
+facts AS (
+    SELECT subject, predicate,
+           list(DISTINCT if(is_edge, 'uid', if(number IS NULL, 'string', 'int'))) AS kinds
+    FROM triples WHERE predicate <> 'node.type' GROUP BY ALL)
+SELECT node_type, predicate, count(*) AS nodes, count(*) / min(of_type) AS coverage, value_type,
+       count(*) FILTER (kinds <> [value_type]) AS exceptions
+FROM (SELECT *, unnest(['uid', 'string', 'int']) AS value_type FROM facts JOIN types USING (subject))
+GROUP BY node_type, predicate, value_type
+QUALIFY row_number() OVER (PARTITION BY node_type, predicate
+                           ORDER BY exceptions, value_type DESC) = 1"""
+
 GRAPH_EDGE_LIST = f"""
 WITH {TRIPLES},
 vertices AS (

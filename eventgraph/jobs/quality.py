@@ -1,12 +1,15 @@
 """Jobs that check the logs before an export: sizes, nulls, repeats, odd values and gaps."""
 
 from collections.abc import Collection, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventgraph.functions.times import period_of
-from eventgraph.model.security import DEFAULT_COLLAPSE, PROCESS_EVENT_TYPES
+from eventgraph.model.security import DEFAULT_COLLAPSE, MENTIONS, PROCESS_EVENT_TYPES
+from eventgraph.operators.entities import mentions_of
+from eventgraph.operators.joins import lookup
 from eventgraph.operators.profiling import (
     collapse_advice,
     count_columns,
@@ -16,6 +19,7 @@ from eventgraph.operators.profiling import (
     value_counts,
 )
 from eventgraph.operators.reshape import labelled_union, stack, union_all
+from eventgraph.scratch import store
 from eventgraph.sources.logs import AUTH, FLOWS, PROC, read_log, read_logs
 
 NULLS = {"nulls": F.isnull}
@@ -122,6 +126,30 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(reports).select(*columns)
 
 
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that differ from a commoner one only in ASCII case or surrounding spaces.
+
+    The graph takes names exactly, so each of these becomes a second node for the ``usual_name``.
+    """
+    mentioned = mentions_of(read_logs(spark, folder), MENTIONS).selectExpr(
+        "user_name AS User", "computer AS Computer"
+    )
+    spellings = store(
+        mentioned.unpivot([], mentioned.columns, "node_type", "name")
+        .dropna()
+        .groupBy("node_type", "name")
+        .agg(F.count("*").alias("mentions"))
+        .withColumn("folded", F.translate(F.trim("name"), ascii_uppercase, ascii_lowercase))
+    ).frame
+    usual = spellings.groupBy("node_type", "folded").agg(
+        F.min_by("name", F.struct(-F.col("mentions"), "name")).alias("usual_name"),
+        F.max("mentions").alias("usual_mentions"),
+        F.count("*").alias("spellings"),
+    )
+    variants = lookup(spellings, store(usual.where("spellings > 1")), ["node_type", "folded"])
+    return variants.where("name <> usual_name").drop("folded", "spellings")
+
+
 def log_coverage_gaps(spark: SparkSession, folder: str, longer_than: int = 1800) -> DataFrame:
     """The periods in which a log recorded nothing for more than ``longer_than`` seconds.
 

@@ -182,6 +182,24 @@ def follow_reverse(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(*columns).fillna({"children": 0})
 
 
+def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How far following each edge backwards fans out, to size a load and spot its supernodes.
+
+    Per edge and band of degrees from a power of two: the entities, their edges, the largest degree.
+    """
+    band = F.expr("shiftleft(1L, length(bin(children)) - 1) AS degree_from")
+    return (
+        follow_reverse(spark, folder)
+        .where("children > 0")
+        .groupBy("node_type", "edge", "child_type", band)
+        .agg(
+            F.count("*").alias("entities"),
+            F.sum("children").alias("edges"),
+            F.max("children").alias("max_degree"),
+        )
+    )
+
+
 def triple_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
     """From raw triples: the computers on which the accounts used in compromises are logged in.
 

@@ -71,6 +71,11 @@ SELECT node_type, user_name, computer, edge, child_type, count(edge) AS children
        min(start_time) AS first_time, max(start_time) AS last_time
 FROM entities LEFT JOIN edges USING (node_type, node_id) GROUP BY ALL"""
 
+DEGREE_DISTRIBUTION = f"""
+SELECT node_type, edge, child_type, pow(2, floor(log2(children)))::BIGINT AS degree_from,
+       count(*) AS entities, sum(children)::BIGINT AS edges, max(children) AS max_degree
+FROM ({FOLLOW_REVERSE}) WHERE children > 0 GROUP BY ALL"""
+
 TRIPLE_PATTERN_MATCH = f"""
 WITH {TRIPLES}, edges AS (FROM triples WHERE is_edge), literals AS (FROM triples WHERE NOT is_edge)
 SELECT u.object AS user_name, c.object AS computer, count(DISTINCT e.subject) AS compromises

@@ -14,7 +14,7 @@ from eventgraph.session import concurrently
 from eventgraph.sources.logs import FLOWS, LOGS
 from eventgraph.sources.rdf import parse_triples
 from eventgraph.sources.text_logs import parse_log
-from eventgraph.streaming.runner import StreamJob, batch_limit, upsert_job
+from eventgraph.streaming.runner import StreamJob, batch_limit, expiring, upsert_job
 from eventgraph.streaming.tables import AppendTable
 
 FLOW_KEY = (
@@ -79,10 +79,11 @@ def ingest_logs(spark: SparkSession, inbox: str, folder: str) -> StreamJob:
     return StreamJob(delivered, folder, sink, summary)
 
 
-def collapse_flows(flows: DataFrame, folder: str) -> StreamJob:
+def collapse_flows(flows: DataFrame, folder: str, lateness: int | None = None) -> StreamJob:
     """Keep a table of distinct flows, raising a flow's ``occurrences`` as more copies arrive."""
     intervals = as_interval(flows.dropna(subset=FLOWS.required))
-    return upsert_job(collapse(intervals.select(*FLOW_KEY)), FLOW_KEY, folder)
+    counted = collapse(expiring(intervals.select(*FLOW_KEY), F.col("start_time"), lateness))
+    return upsert_job(counted, FLOW_KEY, folder)
 
 
 def upsert_triples(lines: DataFrame, folder: str) -> StreamJob:

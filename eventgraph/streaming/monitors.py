@@ -1,10 +1,11 @@
 """Streams that watch the logs: failures, sessions, open processes, lookups and alerts.
 
-The logs give no bound on lateness, so no watermark drops anything: a late row corrects the stored
-result, and neither arrival order nor batch boundaries show in it.
+The logs give no bound on lateness, so by default no watermark drops anything: a late row corrects
+the stored result, and neither arrival order nor batch boundaries show in it. Where state grows
+with time, a site that knows a bound can pass it as ``lateness``, in seconds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.functions.times import DAY, period_of, period_start
@@ -14,12 +15,17 @@ from eventgraph.operators.joins import lookup
 from eventgraph.operators.reshape import union_all
 from eventgraph.operators.sequences import as_of_join
 from eventgraph.scratch import store
-from eventgraph.streaming.runner import StreamJob, upsert_job
+from eventgraph.streaming.runner import EXPIRY, StreamJob, expiring, upsert_job
 from eventgraph.streaming.tables import DELETED, AppendTable, KeyedTable
 
 
 def failure_windows(
-    auth: DataFrame, folder: str, step: int = 300, steps_per_window: int = 2, min_failures: int = 5
+    auth: DataFrame,
+    folder: str,
+    lateness: int | None = None,
+    step: int = 300,
+    steps_per_window: int = 2,
+    min_failures: int = 5,
 ) -> StreamJob:
     """Keep the target computers and sliding windows in which many authentications failed.
 
@@ -28,14 +34,21 @@ def failure_windows(
     keys = ["dst_computer", "window_start"]
     latest = period_start("event_time", step)
     starts = F.explode(F.array(*[latest - back * step for back in range(steps_per_window)]))
-    attempts = auth.dropna(subset=["event_time", "dst_computer"]).select(
-        "dst_computer", starts.alias("window_start"), "src_user", F.expr("outcome <=> 'Fail' AS failed")
+    windowed = (
+        auth.dropna(subset=["event_time", "dst_computer"])
+        .withColumn("window_start", starts)
+        .selectExpr(*keys, "src_user", "outcome <=> 'Fail' AS failed")
     )
-    failing = attempts.where("failed").select(*keys, "src_user").dropna().distinct()
-    counts = union_all([attempts.drop("src_user"), failing]).groupBy(*keys).agg(
-        F.count("failed").alias("attempts"),
-        F.count_if("failed").alias("failures"),
-        F.count("src_user").alias("failing_users"),
+    attempts = expiring(windowed, F.col("window_start"), lateness, slack=step * steps_per_window)
+    failing = attempts.where("failed AND src_user IS NOT NULL").drop("failed").distinct()
+    counts = (
+        union_all([attempts.drop("src_user"), failing])
+        .groupBy(*keys, EXPIRY)
+        .agg(
+            F.count("failed").alias("attempts"),
+            F.count_if("failed").alias("failures"),
+            F.count("src_user").alias("failing_users"),
+        )
     )
     return upsert_job(counts.where(F.col("failures") >= min_failures), keys, folder)
 
@@ -92,24 +105,31 @@ def user_sessions(auth: DataFrame, proc: DataFrame, folder: str, max_pause: int
     return StreamJob(activity, folder, sink, table.read)
 
 
-def match_lookups(flows: DataFrame, dns: DataFrame, folder: str, max_age: int = 300) -> StreamJob:
+def match_lookups(
+    flows: DataFrame, dns: DataFrame, folder: str, lateness: int | None = None, max_age: int = 300
+) -> StreamJob:
     """Keep every connection with the name lookups just before it, or with a null if there is none.
 
     The streams are joined per cell of time, which bounds the state behind any one join key. A
     connection is stored as unmatched at once, and that row is withdrawn when a lookup arrives.
     """
     link, width = ["src_computer", "dst_computer"], max_age + 1
-    connections = flows.selectExpr(*link, "event_time AS flow_time").dropna().distinct()
-    asked = dns.selectExpr(link[0], f"resolved_computer AS {link[1]}", "event_time AS lookup_time")
     time = F.col("lookup_time")
-    cells = F.explode(F.sequence(period_of(time, width), period_of(time + max_age, width)))
-    matches = (
-        connections.withColumn("cell", period_of("flow_time", width))
-        .join(asked.dropna().distinct().withColumn("cell", cells), [*link, "cell"])
-        .where(F.col("flow_time").between(time, time + max_age))
-        .drop("cell")
+
+    def distinct_in_cells(rows: DataFrame, cells: Column) -> DataFrame:
+        placed = rows.dropna().withColumn("cell", cells)
+        return expiring(placed, F.col("cell") * width, lateness, slack=2 * width).distinct()
+
+    connections = distinct_in_cells(
+        flows.selectExpr(*link, "event_time AS flow_time"), period_of("flow_time", width)
+    )
+    lookups = distinct_in_cells(
+        dns.withColumnsRenamed({"resolved_computer": "dst_computer", "event_time": "lookup_time"}),
+        F.explode(F.sequence(period_of(time, width), period_of(time + max_age, width))),
     )
-    news = union_all([matches, connections])
+    just_after = F.col("flow_time").between(time, time + max_age)
+    matches = connections.join(lookups, [*link, "cell", EXPIRY]).where(just_after)
+    news = union_all([matches, connections]).select(*link, "flow_time", "lookup_time")
     table = KeyedTable(flows.sparkSession, f"{folder}/table", news.schema, news.columns)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

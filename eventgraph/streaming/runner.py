@@ -3,15 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventgraph.session import configured
+from eventgraph.session import configured, is_local
 from eventgraph.sources.logs import Log
 from eventgraph.streaming.tables import KeyedTable
 
 BATCH_SETTING = "spark.eventgraph.bytesPerBatch"
 BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+EXPIRY = "_expiry"
+# A watermark starts at the Unix epoch, so log times around zero would count as late at once.
+EXPIRY_OFFSET_SECONDS = 2**32
 
 # State is kept on disk, not on the heap, and checkpointed as changes. Session settings win.
 STATE_DEFAULTS = {
@@ -41,6 +45,27 @@ def stream_log(spark: SparkSession, folder: str, log: Log) -> DataFrame:
     return stream_table(spark, folder, log.table, log.schema)
 
 
+def expiring(stream: DataFrame, time: Column, lateness: int | None, slack: int = 0) -> DataFrame:
+    """Add the column :data:`EXPIRY`; state that has it in its key is forgotten once it is old.
+
+    With ``lateness``, rows that are up to that many seconds behind the newest still count, and
+    later ones may be dropped. Without it, all rows count and nothing is forgotten. ``slack`` is how
+    far ``time`` can lie before the time of the log row that it comes from.
+    """
+    if lateness is None:
+        return stream.withColumn(EXPIRY, F.lit(0))
+    timed = stream.withColumn(EXPIRY, F.timestamp_seconds(time + EXPIRY_OFFSET_SECONDS))
+    return timed.withWatermark(EXPIRY, f"{lateness + slack + 1} seconds")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition opens stores of its own, and Spark cannot coalesce them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what is done with each of its batches, and how to read what they have built.
@@ -60,8 +85,7 @@ class StreamJob:
         spark = self.stream.sparkSession
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self.sink)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = {k: v for k, v in STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-        with configured(spark, unset):
+        with configured(spark, _state_settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -72,5 +96,6 @@ class StreamJob:
 
 def upsert_job(aggregated: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """The job that mirrors a streaming aggregation in a stored table, as its rows change."""
-    table = KeyedTable(aggregated.sparkSession, f"{folder}/table", aggregated.schema, keys)
-    return StreamJob(aggregated, folder, table.upsert, table.read, mode="update")
+    rows = aggregated.drop(EXPIRY)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, keys)
+    return StreamJob(rows, folder, table.upsert, table.read, mode="update")
