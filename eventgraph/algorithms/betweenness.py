@@ -17,6 +17,7 @@ STANDARD_ERRORS = 4
 # Searches share rows, one column each, so that an edge is followed once for all of them.
 SOURCES_PER_ROW = 16
 _SLOTS = range(SOURCES_PER_ROW)
+_PATHS = [f"paths_{slot}" for slot in _SLOTS]
 
 
 def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFrame:
@@ -37,13 +38,14 @@ def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFra
 
     # Even a vertex that matters to just a share ``error`` of all sources is met by this many.
     wanted = min(size, ceil(STANDARD_ERRORS**2 / error)) if error else size
-    used, credits = 0, []
+    used, credited = 0, []
     while used < wanted:
-        credits += _credits(arcs, _search(arcs, ids.frame.where(F.col("id").between(used + 1, wanted))))
+        sources = ids.frame.where(F.col("id").between(used + 1, wanted))
+        credited += _credit(arcs, _search(arcs, sources))
         used, targets = wanted, float(size - 2)
-        if not credits:
+        if not credited:
             return nowhere
-        moments = together(credits).frame.groupBy("id").agg(
+        moments = together(credited).frame.groupBy("id").agg(
             (F.sum("credit") / (used * targets)).alias("mean"),
             (F.sum("credit_squares") / (used * targets**2)).alias("square"),
         )
@@ -53,7 +55,8 @@ def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFra
             wanted = ceil(independent / (1 + independent / size))
             wanted = min(size, max(wanted, used * 3 // 2)) if wanted > used else used
     estimate = F.least(F.zeroifnull("mean") * size / (size - 1), F.lit(1.0))
-    return ids.frame.join(totals.frame, "id", "left").select("vertex", estimate.alias("betweenness"))
+    everyone = ids.frame.join(totals.frame, "id", "left")
+    return everyone.select("vertex", estimate.alias("betweenness"))
 
 
 def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
@@ -69,9 +72,8 @@ def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
         "0L AS seen",
         *[f"if({slot} = {n}, 1D, 0D) AS paths_{n}" for n in _SLOTS],
     )
-    paths = [f"paths_{n}" for n in _SLOTS]
     fresh = F.expr(" | ".join(f"if(paths_{n} > 0, {1 << n}L, 0L)" for n in _SLOTS))
-    sums = [F.expr("coalesce(max(seen), 0) AS seen"), *[F.sum(name).alias(name) for name in paths]]
+    sums = [F.expr("coalesce(max(seen), 0) AS seen"), *[F.sum(name).alias(name) for name in _PATHS]]
     unseen = [f"if(getbit(seen, {n}) = 0, nvl(paths_{n}, 0), 0) AS paths_{n}" for n in _SLOTS]
     levels = []
     while True:
@@ -80,19 +82,19 @@ def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
         if not level.metrics["frontier"]:
             return levels
         levels.append(level.where("fresh <> 0"))
-        offers = [_across(arcs, levels[-1], paths, "src", "dst"), level.frame.drop(*paths)]
+        offers = [_across(arcs, levels[-1], _PATHS, "src", "dst"), level.frame.drop(*_PATHS)]
         summed = union_all(offers).groupBy("block", "id").agg(*sums)
         arrived = summed.selectExpr("block", "id", "seen", *unseen)
 
 
-def _credits(arcs: Stored, levels: list[Stored]) -> list[Stored]:
+def _credit(arcs: Stored, levels: list[Stored]) -> list[Stored]:
     """Walk the levels backwards, crediting each ``id`` for the shortest paths through it.
 
     ``worth_<slot>`` is what one path to a vertex earns: its share of that vertex, and the worth
     of every step that continues it.
     """
     worths = [f"worth_{n}" for n in _SLOTS]
-    sums = [F.sum(name).alias(name) for name in (*worths, *(f"paths_{n}" for n in _SLOTS))]
+    sums = [F.sum(name).alias(name) for name in ("fresh", *worths, *_PATHS)]
     earned = [f"coalesce(paths_{n} * worth_{n}, 0)" for n in _SLOTS]
     results = [
         *[f"if(paths_{n} > 0, 1 / paths_{n} + nvl(worth_{n}, 0), 0) AS worth_{n}" for n in _SLOTS],
@@ -100,16 +102,17 @@ def _credits(arcs: Stored, levels: list[Stored]) -> list[Stored]:
         f"{' + '.join(f'{each} * {each}' for each in earned)} AS credit_squares",
     ]
     onward = no_rows(arcs.frame.sparkSession, ", ".join(f"{name} double" for name in worths))
-    credits = []
+    credited = []
     for level in reversed(levels[1:]):
-        summed = union_all([level.frame, onward]).groupBy("block", "id").agg(F.max("fresh").alias("fresh"), *sums)
-        credits.append(level.replaced_by(summed.where("fresh <> 0").selectExpr("block", "id", *results)))
-        onward = _across(arcs, credits[-1], worths, "dst", "src")
-    return credits
+        summed = union_all([level.frame, onward]).groupBy("block", "id").agg(*sums)
+        settled = summed.where("fresh <> 0").selectExpr("block", "id", *results)
+        credited.append(level.replaced_by(settled))
+        onward = _across(arcs, credited[-1], worths, "dst", "src")
+    return credited
 
 
 def _across(arcs: Stored, states: Stored, carried: list[str], near: str, far: str) -> DataFrame:
-    """Move columns from each state's ``id`` to the ``far`` end of the arcs that have it ``near``."""
+    """Carry columns from each state's ``id`` over the arcs that have it as their ``near`` end."""
     at_end = states.select("block", *carried, **{near: "id"})
     if fits_broadcast(arcs):
         moved = lookup(spread(at_end.frame, "block"), arcs, [near])

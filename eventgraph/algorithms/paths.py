@@ -27,7 +27,8 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
                 .agg(F.min("src").alias("previous"))
                 .join(together(levels).frame.select("vertex"), "vertex", "anti")
             )
-            extended = lookup(reached, frontier.select("hops", "path", previous="vertex"), ["previous"])
+            so_far = frontier.select("hops", "path", previous="vertex")
+            extended = lookup(reached, so_far, ["previous"])
             columns = ("hops + 1 AS hops", "previous", "array_append(path, vertex) AS path")
             levels.append(store(extended.selectExpr("vertex", *columns)))
     return together(levels).frame
@@ -37,22 +38,27 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per reachable ``vertex``: its earliest ``time``, and whether it is a ``seed`` at that time.
 
     Seeds are a ``vertex`` and a ``time``. An edge has a ``time`` too, and can be taken if its
-    source was reached strictly earlier. Only vertices whose time just improved send anything.
+    source was reached strictly earlier. Only vertices whose time just improved send anything, and
+    at doubling intervals the edges that arrive too late to improve their target are shed.
     """
     seeded = seeds.groupBy("vertex").agg(F.min("time").alias("time"))
     changes = {"changes": F.count_if("changed")}
     state = store(seeded.selectExpr("*", "time AS seed_time", "true AS changed"), **changes)
-    with RepeatedLookup(edges, ["src"]) as outgoing:
-        while state.metrics["changes"]:
-            taken = outgoing.join(state.where("changed").select(src="vertex", since="time"))
-            offers = taken.where("time > since").selectExpr("dst AS vertex", "time")
-            held = state.frame.withColumn("held", F.col("time"))
-            improved = union_all([held, offers]).groupBy("vertex").agg(
-                F.min("time").alias("time"),
-                F.min("seed_time").alias("seed_time"),
-                F.expr("NOT min(time) <=> min(held) AS changed"),
-            )
-            state = state.replaced_by(improved, **changes)
+    step = 0
+    while state.metrics["changes"]:
+        if step > 1 and step.bit_count() == 1:
+            known = lookup(edges, state.select(dst="vertex", best="time"), ["dst"], "left")
+            edges = store(known.where("best IS NULL OR time < best").drop("best").distinct()).frame
+        taken = lookup(edges, state.where("changed").select(src="vertex", since="time"), ["src"])
+        offers = taken.where("time > since").selectExpr("dst AS vertex", "time")
+        held = state.frame.withColumn("held", F.col("time"))
+        improved = union_all([held, offers]).groupBy("vertex").agg(
+            F.min("time").alias("time"),
+            F.min("seed_time").alias("seed_time"),
+            F.expr("NOT min(time) <=> min(held) AS changed"),
+        )
+        state = state.replaced_by(improved, **changes)
+        step += 1
     return state.frame.selectExpr("vertex", "time", "time <=> seed_time AS seed")
 
 

@@ -20,19 +20,23 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     ratio = Fraction(threshold).limit_denominator(1000)
     part, whole = ratio.numerator, ratio.denominator
+
+    def suffices(shared: str, sizes: str) -> str:
+        return f"{shared} * {part + whole} >= ({sizes}) * {part}"
+
     placed = dense_ids(members, ["owner", "holders", "item"], name="place")
     sets = placed.summed("owner", size=F.count("*"), last=F.max("place"))
     sized = lookup(placed.frame, sets.where(F.col("size") >= min_size), ["owner"])
     shareable = sized.where("holders > 1")
     items = store(shareable.selectExpr("owner", "item", "size", "last - place + 1 AS remaining"))
 
-    smaller = items.where(f"remaining * {part + whole} >= size * {2 * part}")
+    smaller = items.where(suffices("remaining", "2 * size"))
     larger = items.where(f"remaining * {whole} >= size * {part}")
     heads = smaller.select("item", other="owner", other_size="size", other_remaining="remaining")
     candidates = store(
         lookup(larger.frame, heads, ["item"])
         .where("other_size < size OR (other_size = size AND other < owner)")
-        .where(f"least(remaining, other_remaining) * {part + whole} >= (size + other_size) * {part}")
+        .where(suffices("least(remaining, other_remaining)", "size + other_size"))
         .selectExpr("owner", "other", "size + other_size AS sizes")
         .distinct()
     )
@@ -42,7 +46,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         lookup(offered, items, ["owner", "item"], "semi")
         .groupBy("owner", "other", "sizes")
         .agg(F.count("*").alias("shared"))
-        .where(f"shared * {part + whole} >= sizes * {part}")
+        .where(suffices("shared", "sizes"))
         .selectExpr(
             "least(owner, other) AS a",
             "greatest(owner, other) AS b",

@@ -109,7 +109,8 @@ def _mapping(options: Namespace) -> GraphMapping:
 
 
 def _style(options: Namespace) -> RdfStyle:
-    return RdfStyle(options.type_predicate, frozenset(options.tags), options.epoch, options.compress)
+    tags = frozenset(options.tags)
+    return RdfStyle(options.type_predicate, tags, options.epoch, options.compress)
 
 
 def _schema(spark: SparkSession, path: str) -> GraphSchema:
@@ -131,7 +132,7 @@ def _parser() -> ArgumentParser:
     logs, graph, rdf = _log_options(), _graph_options(), _rdf_options()
     command("stage", _open_logs, logs)
     export = command("export", _export, logs, graph)
-    export.add_argument("--statistics", action="store_true", help="print the logs' statistics first")
+    export.add_argument("--statistics", action="store_true", help="print the logs' statistics too")
     update = command("update", _update, logs, graph)
     update.add_argument("--run", type=int, required=True, help="the number of this batch of logs")
     command("load", _load, rdf)
@@ -166,7 +167,7 @@ def _graph_options() -> ArgumentParser:
     add("--separator", default=DEFAULT_SEPARATOR, help="regular expression after a user's login")
     add("--process-durations", action="store_true", help="add nodes for process lifetimes")
     add("--compress", action=BooleanOptionalAction, default=True, help="write gzip")
-    add("--tags", nargs="*", choices=VALUE_TYPES, default=(), help="tag literals of these datatypes")
+    add("--tags", nargs="*", choices=VALUE_TYPES, default=(), help="datatypes to tag literals with")
     add("--epoch", type=datetime.fromisoformat, help="write times as date-times since this moment")
     add("--type-predicate", default=TYPE_PREDICATE, help="the predicate that gives a node's type")
     return options

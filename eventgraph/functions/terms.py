@@ -65,7 +65,7 @@ def subject_of(line: Column) -> Column:
 
 
 def unwrap(term: Column, datatype: Column | None = None) -> Column:
-    """What stands between a term's angle brackets or quotes, which a ``datatype`` tag may follow."""
+    """What stands between a term's angle brackets or quotes, before any ``datatype`` tag."""
     tag_bytes = 0 if datatype is None else F.zeroifnull(F.octet_length(datatype) + len("^^<>"))
     return _trim_bytes(term, 1, tag_bytes + 1)
 
@@ -77,4 +77,5 @@ def datatype_of(term: Column) -> Column:
 
 def _trim_bytes(text: Column, front: Column | int, back: Column | int) -> Column:
     """Cut by bytes: cutting by characters would walk the whole text, and walk it twice."""
-    return F.substring(text.cast("binary"), front + 1, F.octet_length(text) - front - back).cast("string")
+    length = F.octet_length(text) - front - back
+    return F.substring(text.cast("binary"), front + 1, length).cast("string")

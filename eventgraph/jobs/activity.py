@@ -170,7 +170,10 @@ def daily_graph_growth(spark: SparkSession, folder: str) -> DataFrame:
     return (
         labelled_union(counts, "node_type")
         .groupBy("node_type", "day")
-        .agg(F.expr("count_if(NOT is_new) AS active_nodes"), F.expr("count_if(is_new) AS new_nodes"))
+        .agg(
+            F.count_if(~F.col("is_new")).alias("active_nodes"),
+            F.count_if("is_new").alias("new_nodes"),
+        )
         .withColumn("known_nodes", F.sum("new_nodes").over(so_far))
     )
 
@@ -191,7 +194,8 @@ def compromise_context(spark: SparkSession, folder: str, seconds: int = HOUR) ->
 
     def activity(log: Log, computer: str, condition: str, *amounts: str) -> DataFrame:
         instant = ("event_time AS start_time", "event_time AS end_time")
-        return logs[log.name].where(condition).selectExpr(f"{computer} AS target", *instant, *amounts)
+        rows = logs[log.name].where(condition)
+        return rows.selectExpr(f"{computer} AS target", *instant, *amounts)
 
     done = union_all(
         [
@@ -218,6 +222,7 @@ def sample_user_subgraph(
     """Write the complete histories of a repeatable share of the users, and count their rows.
 
     The three logs under ``output`` keep their names and schemas, so other jobs can run on them.
+    For that reason, logs that are there already are never replaced.
     """
     output = output or new_folder(spark, "sample")
 

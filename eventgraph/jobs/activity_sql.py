@@ -6,7 +6,8 @@ USER_PROFILES = f"""
 WITH {ENTITIES}
 SELECT *,
        (SELECT count(*) FROM auth_log WHERE src_user = u.user_name) AS auths,
-       (SELECT count(*) FROM auth_log WHERE src_user = u.user_name AND outcome = 'Fail') AS failures,
+       (SELECT count(*) FROM auth_log
+        WHERE src_user = u.user_name AND outcome = 'Fail') AS failures,
        (SELECT count(DISTINCT dst_user) FROM auth_log
         WHERE src_user = u.user_name AND dst_user <> src_user) AS other_accounts,
        (SELECT count(DISTINCT process_name) FROM proc_log WHERE user_name = u.user_name)

@@ -91,7 +91,8 @@ def approx_flow_quantiles(
 ) -> DataFrame:
     """Estimates of the typical and the extreme size and length of flows, per protocol."""
     flows = read_log(spark, folder, FLOWS)
-    values = flows.unpivot("protocol", ["bytes", "packets", "duration"], "measure", "value").dropna()
+    measures = ["bytes", "packets", "duration"]
+    values = flows.unpivot("protocol", measures, "measure", "value").dropna()
     sketched = sketch_by(
         values,
         ["protocol", "measure"],

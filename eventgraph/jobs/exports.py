@@ -35,7 +35,9 @@ def graph_export(spark: SparkSession, folder: str, output: str | None = None) ->
     return exported_terms(spark, output)
 
 
-def graph_export_from_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def graph_export_from_text(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Stage the archived text logs, export their graph, and count the lines per predicate."""
     output = output or new_folder(spark, "export")
     export_graph(SECURITY, open_logs(spark, unpack_logs(read_log_lines(spark, folder))), output)
@@ -87,7 +89,10 @@ def datetime_triples(
 
 
 def _by_node_type(spark: SparkSession, output: str) -> DataFrame:
-    lines = {kind.name: read_terms(spark, f"{output}/{kind.folder}") for kind in SECURITY.node_types}
+    lines = {
+        node_type.name: read_terms(spark, f"{output}/{node_type.folder}")
+        for node_type in SECURITY.node_types
+    }
     return labelled_union(lines, "node_type")
 
 
@@ -177,7 +182,9 @@ def single_folder_export(
     return read_lines(spark, [path])
 
 
-def table_to_triples(spark: SparkSession, folder: str, mapping: GraphMapping = COMMERCE) -> DataFrame:
+def table_to_triples(
+    spark: SparkSession, folder: str, mapping: GraphMapping = COMMERCE
+) -> DataFrame:
     """The plain triples of any mapping whose sources are tables in the folder."""
     sources = {name: read_table(spark, folder, name) for name in mapping.source_names}
     graph = build_graph(mapping, sources, for_export=True)
@@ -199,5 +206,6 @@ def literal_round_trip(spark: SparkSession, folder: str, output: str | None = No
     documents = content("documents", "doc", "doc_id", "text")
     write_terms(documents.unionByName(content("pages", "page", "page_id", "html")), path)
     as_written = terms.split_terms(F.col("line_text"))["object"]
-    restored = parse_triples(read_lines(spark, [path]).withColumn("literal", as_written), ["literal"])
+    lines = read_lines(spark, [path]).withColumn("literal", as_written)
+    restored = parse_triples(lines, keep=["literal"])
     return restored.select("subject", "literal", F.col("object").alias("restored_text"))

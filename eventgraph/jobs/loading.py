@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventgraph.algorithms.edges import with_ends
 from eventgraph.functions.text import strict_integer
 from eventgraph.model.mapping import TYPE_PREDICATE, Graph
 from eventgraph.model.schema import GraphSchema
@@ -16,7 +17,7 @@ from eventgraph.operators.reshape import labelled_union
 from eventgraph.operators.traversal import NODE, follow, nodes
 from eventgraph.plans.export import export_graph, exported_folders, exported_schema
 from eventgraph.plans.load import QUARANTINE, bulk_load
-from eventgraph.scratch import new_folder, store
+from eventgraph.scratch import Stored, new_folder, store
 from eventgraph.session import spread_lines
 from eventgraph.sources.archives import read_rdf_lines, unpack_rdf
 from eventgraph.sources.logs import read_table
@@ -47,7 +48,7 @@ def archived_triples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_graph(spark: SparkSession, folder: str, predicates: Collection[str]) -> Graph:
-    """The nodes that loading the archived RDF gives, with just the predicates that are asked for."""
+    """The nodes that loading the archived RDF gives, with just the wanted predicates."""
     schema = declared_schema(spark, folder).only(predicates)
     assembled = store(assemble(archived_triples(spark, folder), schema)).frame
     return padded(spark, split_by_type(assembled, schema), SECURITY_SCHEMA.only(predicates))
@@ -134,10 +135,8 @@ def graph_edge_list(spark: SparkSession, folder: str, output: str | None = None)
     links = store(reduced.distinct()).frame
     labels = links.select(F.explode(F.array("subject", "object")).alias("label")).dropna()
     vertices = dense_ids(labels.distinct(), ["label"], name="id")
-    named = links.dropna()
-    edges = lookup(named, vertices.select(src_id="id", subject="label"), ["subject"])
-    edges = lookup(edges, vertices.select(dst_id="id", object="label"), ["object"], key_source=named)
-    edges = edges.select("src_id", "predicate", "dst_id")
+    named = links.dropna().withColumnsRenamed({"subject": "src", "object": "dst"})
+    edges = with_ends(named, vertices, "label").select("src_id", "predicate", "dst_id")
     vertices.frame.write.parquet(f"{output}/vertices", mode="overwrite")
     edges.write.parquet(f"{output}/edges", mode="overwrite")
     return spark.read.schema(edges.schema).parquet(f"{output}/edges")
@@ -152,14 +151,22 @@ def graph_round_trip(spark: SparkSession, folder: str, output: str | None = None
     return authentication_summary(bulk_load(spark, schema, folders, f"{output}/loaded"))
 
 
+def named_pairs(graph: Graph) -> Stored:
+    """Each ``pair_node`` with its ``user_node``, ``user_name``, ``domain`` and ``computer``.
+
+    With these two hops taken beforehand, the far more numerous events need only one join.
+    """
+    pairs = nodes(graph, "ComputerUser", pair_node=NODE, user_node="user", host="computer")
+    pairs = follow(graph, pairs, "user_node", "User", user_name="id", domain="domain")
+    return store(follow(graph, pairs, "host", "Computer", computer="id").drop("host"))
+
+
 def authentication_summary(graph: Graph) -> DataFrame:
     """Per source and destination pair, by name: authentications, failures, first and last time.
 
     Events are summed per pair of nodes first, so that names are fetched for far fewer rows.
     """
-    pairs = nodes(graph, "ComputerUser", pair=NODE, user_node="user", computer_node="computer")
-    pairs = follow(graph, pairs, "user_node", "User", user="id")
-    named = store(follow(graph, pairs, "computer_node", "Computer", computer="id"))
+    named = named_pairs(graph)
     events = nodes(
         graph,
         "AuthEvent",
@@ -176,7 +183,8 @@ def authentication_summary(graph: Graph) -> DataFrame:
     )
     names, measures = [], summary.columns[2:]
     for end in ("src", "dst"):
-        own = {f"{end}_user": "user", f"{end}_computer": "computer"}
-        summary = lookup(summary, named.select(**{end: "pair"}, **own), [end], key_source=events)
+        own = {f"{end}_user": "user_name", f"{end}_computer": "computer"}
+        at_end = named.select(**{end: "pair_node"}, **own)
+        summary = lookup(summary, at_end, [end], key_source=events)
         names += own
     return summary.select(*names, *measures)

@@ -22,7 +22,8 @@ triples AS (
     FROM lines)"""
 
 _FITS = """
-CASE value_type WHEN 'uid' THEN is_edge WHEN 'string' THEN NOT is_edge ELSE number IS NOT NULL END"""
+CASE value_type WHEN 'uid' THEN is_edge WHEN 'string' THEN NOT is_edge
+                ELSE number IS NOT NULL END"""
 
 _TYPED = """
 typed AS (
@@ -123,7 +124,8 @@ facts AS (
     FROM triples WHERE predicate <> 'node.type' GROUP BY ALL)
 SELECT node_type, predicate, count(*) AS nodes, count(*) / min(of_type) AS coverage, value_type,
        count(*) FILTER (kinds <> [value_type]) AS exceptions
-FROM (SELECT *, unnest(['uid', 'string', 'int']) AS value_type FROM facts JOIN types USING (subject))
+FROM (SELECT *, unnest(['uid', 'string', 'int']) AS value_type
+      FROM facts JOIN types USING (subject))
 GROUP BY node_type, predicate, value_type
 QUALIFY row_number() OVER (PARTITION BY node_type, predicate
                            ORDER BY exceptions, value_type DESC) = 1"""
@@ -134,7 +136,8 @@ vertices AS (
     SELECT label, row_number() OVER (ORDER BY label) AS id
     FROM (SELECT subject AS label FROM triples UNION SELECT object FROM triples WHERE is_edge))
 SELECT s.id AS src_id, predicate, d.id AS dst_id
-FROM triples JOIN vertices s ON s.label = subject JOIN vertices d ON d.label = object WHERE is_edge"""
+FROM triples JOIN vertices s ON s.label = subject JOIN vertices d ON d.label = object
+WHERE is_edge"""
 
 GRAPH_ROUND_TRIP = """
 SELECT src_user, src_computer, dst_user, dst_computer, count(*) AS events,

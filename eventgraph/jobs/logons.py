@@ -158,7 +158,8 @@ def process_logon_attribution(spark: SparkSession, folder: str, seconds: int = D
             "logon_type",
         )
     )
-    return as_of_join(starts, logons, keys, "event_time", "logon_time", seconds).drop("type_unknown")
+    attributed = as_of_join(starts, logons, keys, "event_time", "logon_time", max_age=seconds)
+    return attributed.drop("type_unknown")
 
 
 def auth_volume_spikes(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:

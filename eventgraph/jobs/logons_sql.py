@@ -26,7 +26,8 @@ FROM (SELECT dst_user AS user_name, dst_computer AS computer, logon_type, event_
       WHERE outcome = 'Success' AND auth_orientation IN ('LogOn', 'LogOff')
         AND event_time || dst_user || dst_computer || logon_type IS NOT NULL
       GROUP BY ALL)
-WINDOW w AS (PARTITION BY user_name, computer, logon_type ORDER BY event_time, auth_orientation DESC)
+WINDOW w AS (PARTITION BY user_name, computer, logon_type
+             ORDER BY event_time, auth_orientation DESC)
 QUALIFY auth_orientation = 'LogOn'"""
 
 FAILURES_BEFORE_SUCCESS = """

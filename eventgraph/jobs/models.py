@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,10 +119,8 @@ def logon_surprise_scores(
     earlier = logons.where(time < training_end)
     peers, _ = bipartite_communities(usage_graph(earlier))
     weighted = earlier.groupBy(*pair).agg(damped(F.count("*")).alias("own"))
-    history = store(
-        lookup(weighted, peers.select("community", src_user="src"), ["src_user"], key_source=earlier),
-        total=F.sum("own"),
-    )
+    teams = peers.select("community", src_user="src")
+    history = store(lookup(weighted, teams, ["src_user"], key_source=earlier), total=F.sum("own"))
     margins = {
         "of_user": ["src_user", "community"],
         "of_computer": ["dst_computer"],
@@ -174,7 +172,9 @@ def computer_role_clusters(
         return activity.frame.withColumn("cluster", F.lit(0))
     points = activity.frame.withColumn("features", array_to_vector(F.array(*map(F.log1p, names))))
     # Unlike the block solver, the row solver copes with fewer distinct points than roles.
-    learner = KMeans(k=roles, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster")
+    learner = KMeans(
+        k=roles, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster"
+    )
     return learner.fit(points).transform(points).drop("features")
 
 
@@ -227,9 +227,11 @@ def process_sequence_surprise(
     owner, step = ["user_name", "computer"], ["previous_process_name", "process_name"]
     in_training = F.col("event_time") < training_end
     starts = read_log(spark, folder, PROC).dropna().where("event_type = 'Start'").drop("event_type")
-    placed = dense_ids(starts.distinct(), [*owner, "event_time", "process_name"], name="place").frame
+    order = [*owner, "event_time", "process_name"]
+    placed = dense_ids(starts.distinct(), order, name="place").frame
     programs = placed.where(in_training).agg(F.count_distinct("process_name") + 1).scalar()
-    transitions = store(neighbours(placed, owner, ["place"], previous=["process_name"]).dropna()).frame
+    paired = neighbours(placed, owner, ["place"], previous=["process_name"])
+    transitions = store(paired.dropna().drop("place")).frame
     counts = store(transitions.where(in_training).groupBy(*step).agg(F.count("*").alias("seen")))
     later = transitions.where(~in_training)
     scored = lookup(later, counts, step, "left")
@@ -247,7 +249,9 @@ def process_sequence_surprise(
     )
 
 
-def node_embeddings(spark: SparkSession, folder: str, dimensions: int = 32, seed: int = 0) -> DataFrame:
+def node_embeddings(
+    spark: SparkSession, folder: str, dimensions: int = 32, seed: int = 0
+) -> DataFrame:
     """A vector of length 1 for every user and computer, for similarity search and as model input.
 
     The graph joins users to the computers they are on, and computers to those they contact. The

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of the jobs in :mod:`eventgraph.jobs.models` that have a closed form."""
+"""DuckDB SQL for the jobs in :mod:`eventgraph.jobs.models` whose results have a closed form."""
 
 FLOW_OUTLIER_SCORES = """
 WITH points AS (

@@ -43,7 +43,7 @@ def logon_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logon_strong_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups in which every computer can reach every other, so that one breach endangers all."""
+    """The groups in which every computer can reach every other, so one breach endangers all."""
     return strong_components(logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
 
 
@@ -60,11 +60,12 @@ def attack_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temporal_compromise_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """How early known compromises could have spread to each computer, along log-ons in time order."""
+    """How early known compromises could have reached each computer, along log-ons in time order."""
     logons = remote_logons(read_log(spark, folder, AUTH))
     timed = logons.selectExpr("src_computer AS src", "dst_computer AS dst", "event_time AS time")
-    seeds = read_log(spark, folder, REDTEAM).selectExpr("dst_computer AS vertex", "event_time AS time")
-    reached = earliest_arrivals(store(timed.dropna().distinct()).frame, seeds.dropna())
+    redteam = read_log(spark, folder, REDTEAM)
+    seeds = redteam.selectExpr("dst_computer AS vertex", "event_time AS time")
+    reached = earliest_arrivals(timed.dropna(), seeds.dropna())
     return reached.toDF("computer", "exposed_time", "direct")
 
 
@@ -94,7 +95,8 @@ def approx_similar_users(
     logons = remote_logons(read_log(spark, folder, AUTH))
     used = store(logons.selectExpr("src_user AS owner", "dst_computer AS item").dropna().distinct())
     holders = used.summed("item", holders=F.count("*"))
-    members = lookup(used.frame, holders.where(F.col("holders") <= max_users_per_computer), ["item"])
+    telling = holders.where(F.col("holders") <= max_users_per_computer)
+    members = lookup(used.frame, telling, ["item"])
     pairs = similar_sets(members, threshold, min_computers)
     return pairs.toDF("user_a", "user_b", "shared_computers", "similarity")
 
@@ -109,7 +111,8 @@ def logon_communities(spark: SparkSession, folder: str) -> DataFrame:
     edges = usage_graph(successful_logons(read_log(spark, folder, AUTH)))
     users, computers = bipartite_communities(edges)
     placed = lookup(edges, users.select("src", src_label="community"), ["src"])
-    placed = lookup(placed, computers.select("dst", dst_label="community"), ["dst"], key_source=edges)
+    targets = computers.select("dst", dst_label="community")
+    placed = lookup(placed, targets, ["dst"], key_source=edges)
     ends = [
         {"node_type": F.lit(kind), "name": F.col(end), "label": F.col(f"{end}_label")}
         for kind, end in (("User", "src"), ("Computer", "dst"))

@@ -41,7 +41,8 @@ exposed (computer, since) AS (
     FROM seeds
     UNION SELECT dst_computer, min(event_time)
     FROM exposed JOIN remote ON src_computer = computer AND event_time > since GROUP BY ALL)
-SELECT computer, min(since) AS exposed_time, min(since) IS NOT DISTINCT FROM min(seed_time) AS direct
+SELECT computer, min(since) AS exposed_time,
+       min(since) IS NOT DISTINCT FROM min(seed_time) AS direct
 FROM exposed LEFT JOIN seeds USING (computer) GROUP BY computer"""
 
 APPROX_SIMILAR_USERS = f"""

@@ -41,7 +41,8 @@ process_runs AS (
                 WHEN lead(event_type) OVER w = 'End' THEN lead(event_time) OVER w END AS end_time
     FROM (SELECT DISTINCT * FROM proc_log
           WHERE COLUMNS(*) IS NOT NULL AND event_type IN ('Start', 'End'))
-    WINDOW w AS (PARTITION BY user_name, computer, process_name ORDER BY event_time, event_type DESC)
+    WINDOW w AS (PARTITION BY user_name, computer, process_name
+                 ORDER BY event_time, event_type DESC)
     QUALIFY event_type = 'Start' OR lag(event_type) OVER w IS DISTINCT FROM 'Start')"""
 
 _LINKED_ROWS = {
@@ -83,7 +84,8 @@ def graph_tables(collapsed: tuple[str, ...] = ("flow", "red")) -> str:
             if prefix in collapsed
             else f"SELECT *, NULL::BIGINT AS occurrences FROM ({rows})"
         )
-        tables.append(f"{prefix}_nodes AS (SELECT row_number() OVER () AS node_id, * FROM ({counted}))")
+        numbered = f"SELECT row_number() OVER () AS node_id, * FROM ({counted})"
+        tables.append(f"{prefix}_nodes AS ({numbered})")
     tables.append("""
         pdur_nodes AS (
             SELECT row_number() OVER () AS node_id, pairs.node_id AS computer_user_id, process_name,
@@ -152,7 +154,8 @@ SELECT row_number() OVER (ORDER BY event_time, src_user, src_computer, dst_user,
                           auth_orientation NULLS FIRST, outcome NULLS FIRST) AS node_id,
        event_time, src_user, src_computer, dst_user, dst_computer, auth_type, logon_type,
        auth_orientation, outcome
-FROM auth_log WHERE event_time || src_user || dst_user || src_computer || dst_computer IS NOT NULL"""
+FROM auth_log
+WHERE event_time || src_user || dst_user || src_computer || dst_computer IS NOT NULL"""
 
 
 def _missing(*columns: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventgraph.functions.text import login_and_domain
 from eventgraph.functions.times import DAY, seconds_since, utc_text
-from eventgraph.jobs.loading import archived_graph, archived_triples
+from eventgraph.jobs.loading import archived_graph, archived_triples, named_pairs
 from eventgraph.model.mapping import TYPE_PREDICATE
 from eventgraph.model.security import MENTIONS, SECURITY
 from eventgraph.operators.entities import distinct_entities, mentions_of
@@ -21,15 +21,15 @@ from eventgraph.operators.traversal import (
     edges_of,
     find,
     first_nodes,
-    follow,
     follow_back,
     nodes,
 )
 from eventgraph.plans.build import build_graph
-from eventgraph.scratch import Sized, Stored, new_folder, store
+from eventgraph.scratch import Sized, Stored, measure, new_folder, store
 from eventgraph.sources.logs import AUTH, PARTIES, PARTY_OF, PROC, REDTEAM, read_logs
 from eventgraph.sources.time_store import read_time_range, write_time_store
 
+PAIR_PREDICATES = ("user", "computer", "id", "domain")
 TEXT_LOOKUPS = (
     Lookup.exactly("id", "K7"),
     Lookup.exactly("id", "BACKUPSVC"),
@@ -100,7 +100,7 @@ def user_logons_nested(spark: SparkSession, folder: str, count: int = 10) -> Dat
     )
 
     def spelled_out(login: Column) -> Column:
-        repeated = F.transform(login.visits, lambda visit: F.array_repeat(visit.target, visit.times))
+        repeated = F.transform(login.visits, lambda each: F.array_repeat(each.target, each.times))
         logs_onto = F.coalesce(F.flatten(repeated), F.array())
         return F.struct(login.computer.alias("computer"), logs_onto.alias("logs_onto"))
 
@@ -121,31 +121,25 @@ def first_users(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
 
 def loaded_user_logons(spark: SparkSession, folder: str) -> DataFrame:
     """For every user of the archived RDF: logins, and where they authenticate to from there."""
-    edges = ["user", "computer", "sourceComputerUser", "destinationComputerUser"]
-    graph = archived_graph(spark, folder, ["id", *edges])
-    rows = nodes(graph, "User", user_node=NODE, user_name="id")
-    rows = follow_back(graph, rows, "user_node", "user", login_node=NODE, on="computer")
-    rows = follow(graph, rows.drop("child_type"), "on", "Computer", login_computer="id")
-    rows = follow_back(
-        graph, store(rows).frame, "login_node", "sourceComputerUser", to="destinationComputerUser"
-    )
-    rows = follow(graph, rows, "to", "ComputerUser", to_user="user", to_computer="computer")
-    rows = follow(graph, rows, "to_user", "User", dst_user="id")
-    rows = follow(graph, rows, "to_computer", "Computer", dst_computer="id")
-    return rows.select(
-        "user_node", "user_name", "login_node", "login_computer", "dst_user", "dst_computer"
-    )
+    source, destination = "sourceComputerUser", "destinationComputerUser"
+    graph = archived_graph(spark, folder, [*PAIR_PREDICATES, source, destination])
+    pairs = named_pairs(graph)
+    users = measure(nodes(graph, "User", user_node=NODE, user_name="id"))
+    own = pairs.select("user_node", login_node="pair_node", login_computer="computer")
+    logins = store(with_children(users, own.frame, ["user_node"])).frame
+    events = follow_back(graph, logins, "login_node", source, ["AuthEvent"], to=destination)
+    targets = pairs.select(to="pair_node", dst_user="user_name", dst_computer="computer")
+    return lookup(events, targets, ["to"], "left").drop("to", "child_type")
 
 
 def follow_edge(spark: SparkSession, folder: str) -> DataFrame:
     """From every loaded authentication to its destination pair, and on to user and computer."""
-    wanted = ["time", "destinationComputerUser", "user", "computer", "id", "domain"]
-    graph = archived_graph(spark, folder, wanted)
-    rows = nodes(graph, "AuthEvent", subject=NODE, event_time="time", to="destinationComputerUser")
-    rows = follow(graph, rows, "to", "ComputerUser", pair_node=NODE, who="user", on="computer")
-    rows = follow(graph, rows, "who", "User", user_name="id", domain="domain")
-    rows = follow(graph, rows, "on", "Computer", computer="id")
-    return rows.drop("to", "who", "on")
+    destination = "destinationComputerUser"
+    graph = archived_graph(spark, folder, [*PAIR_PREDICATES, "time", destination])
+    events = nodes(graph, "AuthEvent", subject=NODE, event_time="time", to=destination)
+    pairs = named_pairs(graph)
+    targets = pairs.select("pair_node", "user_name", "domain", "computer", to="pair_node")
+    return lookup(events, targets, ["to"], "left").drop("to")
 
 
 def follow_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,11 +214,11 @@ def triple_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
     events = relation(TYPE_PREDICATE, "bundle", "type").frame.withColumn("events", F.lit(1))
     used = lookup(events, relation("computerUser", "bundle", "pair"), ["bundle"])
     owned = lookup(_bundled(used, "pair").frame, relation("user", "pair", "user"), ["pair"])
-    logins = lookup(relation("user", "pair", "user").frame, _bundled(owned, "user"), ["user"])
-    logins = lookup(logins, relation("computer", "pair", "host"), ["pair"])
-    logins = lookup(logins, relation("id", "host", "computer"), ["host"])
-    logins = lookup(logins, relation("id", "user", "user_name"), ["user"])
-    once = logins.select("user_name", "computer", "bundle", "events").distinct()
+    theirs = lookup(relation("user", "pair", "user").frame, _bundled(owned, "user"), ["user"])
+    logins = store(lookup(theirs, relation("computer", "pair", "host"), ["pair"])).frame
+    named = lookup(logins, relation("id", "host", "computer"), ["host"])
+    named = lookup(named, relation("id", "user", "user_name"), ["user"], key_source=logins)
+    once = named.select("user_name", "computer", "bundle", "events").distinct()
     return once.groupBy("user_name", "computer").agg(F.sum("events").alias("compromises"))
 
 
@@ -271,7 +265,8 @@ def lookup_hours(
     events = {}
     for event in SECURITY.events:
         rows = logs[event.source].dropna(subset=event.required)
-        events[event.name] = (rows.distinct() if event.collapse else rows).withColumnsRenamed(PARTY_OF)
+        rows = rows.distinct() if event.collapse else rows
+        events[event.name] = rows.withColumnsRenamed(PARTY_OF)
     write_time_store(labelled_union(events, "node_type"), output, period_seconds)
     found = read_time_range(spark, output, seconds_since(epoch, start), seconds_since(epoch, stop))
     return found.select("node_type", utc_text("event_time", epoch).alias("time_utc"), *PARTIES)

@@ -49,7 +49,8 @@ LEFT JOIN computers dc ON dc.subject = d.computer_node"""
 
 FOLLOW_EDGE = f"""
 WITH {_LOADED_TYPES}
-SELECT a.subject, a.event_time, p.subject AS pair_node, u.id AS user_name, u.domain, c.id AS computer
+SELECT a.subject, a.event_time, p.subject AS pair_node, u.id AS user_name, u.domain,
+       c.id AS computer
 FROM auths a LEFT JOIN pairs p ON p.subject = a.destination_computer_user_node
 LEFT JOIN users u ON u.subject = p.user_node
 LEFT JOIN computers c ON c.subject = p.computer_node"""
@@ -119,7 +120,8 @@ WITH moments AS (
     UNION ALL SELECT 'CompromiseEvent', event_time, user_name, NULL, src_computer, dst_computer
     FROM (SELECT DISTINCT * FROM redteam_log WHERE COLUMNS(*) IS NOT NULL)
     UNION ALL SELECT 'FlowDuration', event_time, NULL, NULL, src_computer, dst_computer
-    FROM (SELECT DISTINCT * FROM flow_log WHERE duration || src_computer || dst_computer IS NOT NULL))
+    FROM (SELECT DISTINCT * FROM flow_log)
+    WHERE duration || src_computer || dst_computer IS NOT NULL)
 SELECT node_type,
        strftime(TIMESTAMP '2024-03-01' + to_seconds(event_time), '%Y-%m-%dT%H:%M:%SZ') AS time_utc,
        src_user, dst_user, src_computer, dst_computer

@@ -16,7 +16,7 @@ def _field(place: int, sql_type: str) -> str:
     text = f"fields[{place}]"
     if sql_type == "string":
         return text
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def parsed(log: Log, *also: str) -> str:

@@ -36,7 +36,8 @@ STREAM_COLLAPSE_FLOWS = """
 SELECT src_computer, dst_computer, src_port, dst_port, protocol, packets, bytes,
        event_time AS start_time, event_time + duration AS end_time, duration,
        nullif(count(*), 1) AS occurrences
-FROM flow_log WHERE event_time || src_computer || duration || dst_computer IS NOT NULL GROUP BY ALL"""
+FROM flow_log WHERE event_time || src_computer || duration || dst_computer IS NOT NULL
+GROUP BY ALL"""
 
 STREAM_RDF_UPSERT = f"""
 WITH {TRIPLES}

@@ -19,15 +19,17 @@ def _timed_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_process_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For each finished process run, the flows and bytes that its computer sent meanwhile."""
-    runs = process_runs(read_log(spark, folder, PROC), ["user_name", "computer"])
+    runs = process_runs(read_log(spark, folder, PROC))
     finished = store(runs.where("duration IS NOT NULL").drop("duration")).frame
     sent = _timed_flows(spark, folder).withColumnRenamed("src_computer", "computer")
-    return overlap_totals(finished, sent.dropna(subset="computer"), ["computer"], ["flows", "bytes"])
+    named = sent.dropna(subset="computer")
+    return overlap_totals(finished, named, ["computer"], ["flows", "bytes"])
 
 
 def flow_conversations(spark: SparkSession, folder: str, max_pause: int = 60) -> DataFrame:
     """One-way flows stitched into two-way conversations per pair of computers and protocol."""
-    flows = _timed_flows(spark, folder).where("protocol IS NOT NULL AND src_computer <> dst_computer")
+    usable = "protocol IS NOT NULL AND src_computer <> dst_computer"
+    flows = _timed_flows(spark, folder).where(usable)
     undirected = flows.selectExpr(
         "least(src_computer, dst_computer) AS computer_a",
         "greatest(src_computer, dst_computer) AS computer_b",

@@ -78,8 +78,8 @@ class EntityType(NodeType):
 class EventType(NodeType):
     """Things that happen: one node per row of ``source`` that has all ``required`` columns.
 
-    ``derive`` reshapes the rows once their edges are resolved. With ``collapse``, equal rows give
-    one node that counts them.
+    ``derive`` reshapes those rows before their edges are resolved. With ``collapse``, equal rows
+    give one node that counts them.
     """
 
     source: str

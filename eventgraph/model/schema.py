@@ -120,7 +120,7 @@ class GraphSchema:
         rows = table.select("predicate_name", "value_type", "node_types").take(MAX_PREDICATES + 1)
         if len(rows) > MAX_PREDICATES:
             raise ValueError(f"A schema may declare at most {MAX_PREDICATES} predicates.")
-        predicates = tuple(Predicate(name, kind, tuple(types)) for name, kind, types in sorted(rows))
+        predicates = tuple(Predicate(name, kind, tuple(of)) for name, kind, of in sorted(rows))
         names = dict.fromkeys(name for predicate in predicates for name in predicate.node_types)
         return cls(predicates, tuple(names), type_predicate)
 
@@ -141,8 +141,8 @@ class GraphSchema:
     def to_text(self) -> str:
         """The schema in the form that a graph database's bulk loader reads."""
         lines = [
-            f"<{predicate.predicate_name}>: {predicate.value_type} {INDEXES[predicate.value_type]} ."
-            for predicate in self.predicates
+            f"<{each.predicate_name}>: {each.value_type} {INDEXES[each.value_type]} ."
+            for each in self.predicates
         ]
         for name in self.type_names:
             members = [f"  <{predicate.predicate_name}>" for predicate in self.carried_by(name)]

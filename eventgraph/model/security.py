@@ -1,6 +1,6 @@
 """The security graph: users, computers, users on computers, and the events that link them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +55,12 @@ def starts_and_ends(proc: DataFrame) -> DataFrame:
     return proc.dropna().where(F.col("event_type").isin(*PROCESS_EVENT_TYPES))
 
 
-def process_runs(proc: DataFrame, owner: Sequence[str] = ("computer_user_id",)) -> DataFrame:
-    """Pair the starts and ends of each program and ``owner`` into intervals.
+def process_runs(proc: DataFrame) -> DataFrame:
+    """Pair the starts and ends of each user, computer and program into intervals.
 
     The log has no process ids, so a start is paired only with an end that directly follows it.
     """
-    keys = [*owner, "process_name"]
+    keys = ["user_name", "computer", "process_name"]
     events = starts_and_ends(proc).select(*keys, "event_time", F.expr("event_type = 'End' AS ends"))
     return pair_up(events, keys, "event_time", "ends")
 
@@ -175,7 +175,9 @@ def _event_types(collapse: Collection[str]) -> tuple[EventType, ...]:
             **rows_of(DNS),
             edges=(
                 _FROM,
-                Edge("resolvedComputer", "resolved_computer_id", "Computer", ("resolved_computer",)),
+                Edge(
+                    "resolvedComputer", "resolved_computer_id", "Computer", ("resolved_computer",)
+                ),
             ),
             properties=(_TIME, _COPIES),
         ),

@@ -9,7 +9,7 @@ from eventgraph.model.mapping import Edge, Mention
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import stack, union_all
-from eventgraph.scratch import Sized
+from eventgraph.scratch import Sized, Stored
 
 
 def mentions_of(
@@ -38,7 +38,7 @@ def distinct_entities(mentioned: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def number_entities(
     mentioned: DataFrame, keys: Sequence[str], known: DataFrame | None = None, first: int = 1
-) -> Sized:
+) -> Stored:
     """The ``node_id`` and keys of the entities not yet ``known``, numbered in order of name."""
     entities = distinct_entities(mentioned, keys)
     if known is not None:
@@ -46,16 +46,23 @@ def number_entities(
     return dense_ids(entities, keys, first=first)
 
 
-def resolve_edges(rows: DataFrame, edges: Iterable[Edge], ids: Mapping[str, Sized]) -> DataFrame:
+def resolve_edges(
+    rows: DataFrame,
+    edges: Iterable[Edge],
+    ids: Mapping[str, Sized],
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Add each edge's column with the id of the entity that its keys name.
 
     ``ids`` holds, per entity type, a table of ``node_id`` followed by the type's keys.
+    ``key_source`` is as in :func:`~eventgraph.operators.joins.lookup`.
     """
+    key_source = rows if key_source is None else key_source
     resolved = rows
     for edge in edges:
         table = ids[edge.target]
         renamed = dict(zip((edge.column, *edge.keys), table.frame.columns, strict=True))
-        resolved = lookup(resolved, table.select(**renamed), edge.keys, key_source=rows)
+        resolved = lookup(resolved, table.select(**renamed), edge.keys, key_source=key_source)
     return resolved
 
 

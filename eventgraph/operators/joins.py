@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.scratch import Sized
-from eventgraph.session import shuffle_partitions
+from eventgraph.session import hashable_columns, shuffle_partitions
 
 BROADCAST_SETTING = "spark.eventgraph.broadcastBytes"
 HOT_KEY_SETTING = "spark.eventgraph.hotKeyRows"
@@ -59,7 +59,7 @@ class HotKeys:
         """
         if not self.parts:
             return rows.withColumn(SALT, F.lit(0))
-        draw = F.hash(F.spark_partition_id(), *rows.columns)
+        draw = F.hash(F.spark_partition_id(), *hashable_columns(rows))
         return rows.withColumn(SALT, F.pmod(draw, self._part_count()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

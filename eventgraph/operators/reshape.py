@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(0).limit(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
+    return spark.range(0).limit(0).selectExpr(*nulls)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

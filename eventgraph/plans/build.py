@@ -92,14 +92,14 @@ def event_nodes(
 
     Names become ids before equal rows are collapsed, which keeps the shuffled rows narrow.
     """
-    linked = resolve_edges(source.dropna(subset=event.required), event.edges, ids)
-    return unique_ids(_shape_events(event, linked), event.id_column, first_id)
+    rows = event.derive(source.dropna(subset=event.required))
+    linked = resolve_edges(rows, event.edges, ids, key_source=source)
+    return unique_ids(_count_copies(event, linked), event.id_column, first_id)
 
 
-def _shape_events(event: EventType, linked: DataFrame) -> DataFrame:
+def _count_copies(event: EventType, linked: DataFrame) -> DataFrame:
     columns = list(event.columns.values())
-    names = [key for edge in event.edges for key in edge.keys if key not in columns]
-    rows = event.derive(linked.drop(*names))
+    rows = linked.drop(*[key for edge in event.edges for key in edge.keys if key not in columns])
     return (collapse(rows) if event.collapse else keep_copies(rows)).select(*columns)
 
 
@@ -111,21 +111,12 @@ def graph_sizes(mapping: GraphMapping, sources: Sources) -> DataFrame:
     mentioned = entity_mentions(mapping, sources, mapping.entities) if mapping.entities else None
     parts = []
     for node_type in mapping.node_types:
-        named = {edge.column: F.struct(*edge.keys) for edge in node_type.edges if edge.keys}
         name = F.lit(node_type.name).alias("node_type")
-        if isinstance(node_type, EntityType):
-            nodes = node_type.derive(distinct_entities(mentioned, node_type.keys).withColumns(named))
-        else:
-            source = sources[node_type.source]
-            parts.append(source.agg(name, F.count("*").alias("source_rows")))
-            if isinstance(node_type, EventType):
-                usable = source.dropna(subset=node_type.required)
-                nodes = _shape_events(node_type, usable.withColumns(named))
-            else:
-                nodes = node_table(node_type, sources, {})
+        if not isinstance(node_type, EntityType):
+            parts.append(sources[node_type.source].agg(name, F.count("*").alias("source_rows")))
         values = "".join(f" + count(`{column}`)" for column in node_type.columns.values())
         parts.append(
-            nodes.agg(
+            _nodes_without_ids(node_type, sources, mentioned).agg(
                 name,
                 F.lit(len(node_type.properties)).alias("properties"),
                 F.lit(len(node_type.edges)).alias("edges"),
@@ -136,3 +127,13 @@ def graph_sizes(mapping: GraphMapping, sources: Sources) -> DataFrame:
     measures = ("source_rows", "properties", "edges", "nodes", "triples")
     sizes = union_all(parts).rollup("node_type").agg(*[F.sum(m).alias(m) for m in measures])
     return sizes.fillna({"node_type": "Total"})
+
+
+def _nodes_without_ids(node_type: NodeType, sources: Sources, mentioned: DataFrame) -> DataFrame:
+    named = {edge.column: F.struct(*edge.keys) for edge in node_type.edges if edge.keys}
+    if isinstance(node_type, EntityType):
+        return node_type.derive(distinct_entities(mentioned, node_type.keys)).withColumns(named)
+    if isinstance(node_type, EventType):
+        rows = node_type.derive(sources[node_type.source].dropna(subset=node_type.required))
+        return _count_copies(node_type, rows.withColumns(named))
+    return node_table(node_type, sources, {})

@@ -29,7 +29,8 @@ def read_stored(spark: SparkSession, store: str, type_name: str) -> DataFrame:
     parts = [f"{table}/{RUN}={run}" for run in finished_runs(spark, store)]
     if not parts:
         raise FileNotFoundError(f"No run into {store} has finished yet.")
-    return spark.read.option("basePath", table).parquet(*parts)
+    nodes = spark.read.option("basePath", table).parquet(*parts)
+    return nodes.withColumn(RUN, F.col(RUN).cast("int"))
 
 
 def apply_run(

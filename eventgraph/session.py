@@ -58,7 +58,7 @@ def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, *(by or scan.columns))
+    return scan.repartition(cores, *(by or hashable_columns(scan)))
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
@@ -69,6 +69,11 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return spread(lines, F.floor(F.monotonically_increasing_id() / LINES_PER_RUN))
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """All columns but those with maps, which Spark refuses to hash."""
+    return [f"`{name}`" for name, sql_type in rows.dtypes if "map<" not in sql_type]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

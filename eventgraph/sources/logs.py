@@ -64,7 +64,11 @@ LOGS = (AUTH, PROC, FLOWS, DNS, REDTEAM)
 
 # The common names under which rows of different logs are shown side by side.
 PARTIES = ("src_user", "dst_user", "src_computer", "dst_computer")
-PARTY_OF = {"user_name": "src_user", "computer": "src_computer", "resolved_computer": "dst_computer"}
+PARTY_OF = {
+    "user_name": "src_user",
+    "computer": "src_computer",
+    "resolved_computer": "dst_computer",
+}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -72,7 +76,9 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str, schema: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, table: str, schema: str | None = None
+) -> DataFrame:
     """Read a Parquet table. Declaring the schema saves opening its files to find it."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(folder, table))

@@ -1,6 +1,7 @@
 """Streams that take data in: raw log files, RDF lines and repeated flows."""
 
 import re
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,16 @@ from eventgraph.operators.duplicates import collapse
 from eventgraph.operators.entities import missing_columns
 from eventgraph.operators.intervals import as_interval
 from eventgraph.operators.reshape import labelled_union, union_all
-from eventgraph.scratch import store
 from eventgraph.session import concurrently
-from eventgraph.sources.logs import FLOWS, LOGS
+from eventgraph.sources.logs import FLOWS, LOGS, Log
 from eventgraph.sources.rdf import parse_triples
 from eventgraph.sources.text_logs import parse_log
-from eventgraph.streaming.runner import StreamJob, batch_limit, expiring, upsert_job
+from eventgraph.streaming.runner import StreamJob, expiring, file_options, upsert_job
 from eventgraph.streaming.tables import AppendTable
 
 FLOW_KEY = (
-    "src_computer dst_computer src_port dst_port protocol packets bytes start_time end_time duration"
+    "src_computer dst_computer src_port dst_port protocol packets bytes "
+    "start_time end_time duration"
 ).split()
 QUARANTINE_SCHEMA = "file_name string, delivery int, missing_columns string, line_text string"
 
@@ -35,7 +36,7 @@ def ingest_logs(spark: SparkSession, inbox: str, folder: str) -> StreamJob:
     """
     path = F.col("_metadata.file_path")
     delivered = (
-        spark.readStream.options(recursiveFileLookup=True, **batch_limit(spark))
+        spark.readStream.options(recursiveFileLookup=True, **file_options(spark))
         .text(f"{inbox}/*")
         .select(
             F.regexp_extract(path, _DELIVERED, 1).try_cast("int").alias("delivery"),
@@ -50,22 +51,18 @@ def ingest_logs(spark: SparkSession, inbox: str, folder: str) -> StreamJob:
     quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def sink(lines: DataFrame, batch_id: int) -> None:
-        file_name, complete = F.col("file_name"), F.col("missing_columns") == ""
-        lines.persist()
-        try:
-            parsed = store(
-                union_all(
-                    parse_log(lines.where(file_name == log.file_name), log, keep=lines.columns)
-                    .select("*", missing_columns(log.required))
-                    for log in LOGS
-                )
-            )
-        finally:
-            lines.unpersist()
-        routes = {table: complete & (file_name == name) for name, table in tables.items()}
-        routes[quarantine] = ~complete
-        concurrently(spark, lambda to: to.append(parsed.frame.where(routes[to]), batch_id), routes)
-        parsed.discard()
+        complete = F.col("missing_columns") == ""
+        with ExitStack() as cached:
+            cached.callback(lines.persist().unpersist)
+
+            def accept(log: Log) -> DataFrame:
+                own = lines.where(F.col("file_name") == log.file_name)
+                rows = parse_log(own, log, lines.columns).select("*", missing_columns(log.required))
+                cached.callback(rows.persist().unpersist)
+                tables[log.file_name].append(rows.where(complete), batch_id)
+                return rows.where(~complete).select(*quarantine.schema.names)
+
+            quarantine.append(union_all(concurrently(spark, accept, LOGS)), batch_id)
 
     def summary() -> DataFrame:
         accepted = labelled_union({name: t.read() for name, t in tables.items()}, "file_name")

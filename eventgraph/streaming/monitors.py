@@ -64,7 +64,9 @@ def open_processes(proc: DataFrame, folder: str) -> StreamJob:
     return upsert_job(latest.withColumn(DELETED, closed), keys, folder)
 
 
-def user_sessions(auth: DataFrame, proc: DataFrame, folder: str, max_pause: int = 1800) -> StreamJob:
+def user_sessions(
+    auth: DataFrame, proc: DataFrame, folder: str, max_pause: int = 1800
+) -> StreamJob:
     """Keep each user's spells of activity, in which no pause exceeds ``max_pause`` seconds.
 
     A batch is merged with the stored sessions that it can touch, so a late row may bridge two.
@@ -74,7 +76,9 @@ def user_sessions(auth: DataFrame, proc: DataFrame, folder: str, max_pause: int
     instant = ("event_time AS start_time", "event_time AS end_time")
     activity = union_all(
         [
-            auth.selectExpr("src_user AS user_name", *instant, "1L AS auth_rows", "0L AS proc_rows"),
+            auth.selectExpr(
+                "src_user AS user_name", *instant, "1L AS auth_rows", "0L AS proc_rows"
+            ),
             proc.selectExpr("user_name", *instant, "0L AS auth_rows", "1L AS proc_rows"),
         ]
     ).dropna()
@@ -94,10 +98,14 @@ def user_sessions(auth: DataFrame, proc: DataFrame, folder: str, max_pause: int
 
         touched = table.read(recent)
         merged = merge_intervals(batch.unionByName(touched), ["user_name"], max_pause, sums)
-        versions = [merged.withColumn(DELETED, F.lit(False)), touched.withColumn(DELETED, F.lit(True))]
+        versions = [
+            merged.withColumn(DELETED, F.lit(False)),
+            touched.withColumn(DELETED, F.lit(True)),
+        ]
         # A session only ever grows; one whose start opens no merged session has been absorbed.
         changes = union_all(versions).groupBy(*keys).agg(
-            *[F.max(name).alias(name) for name in ("end_time", *sums)], F.min(DELETED).alias(DELETED)
+            *[F.max(name).alias(name) for name in ("end_time", *sums)],
+            F.min(DELETED).alias(DELETED),
         )
         table.upsert(changes, batch_id)
         active.discard()
@@ -145,12 +153,14 @@ def match_lookups(
     return StreamJob(news, folder, sink, table.read)
 
 
-def compromise_alerts(auth: DataFrame, redteam: DataFrame, folder: str, max_age: int = DAY) -> StreamJob:
+def compromise_alerts(
+    auth: DataFrame, redteam: DataFrame, folder: str, max_age: int = DAY
+) -> StreamJob:
     """Append one alert for every remote log-on that leaves a recently compromised computer.
 
     Repeats are recognised from the stored alerts, so the stream keeps no state per log-on.
     """
-    keys = ["event_time", "src_user", "src_computer", "dst_computer"]
+    keys, victim = ["event_time", "src_user", "src_computer", "dst_computer"], ["src_computer"]
     logons = remote_logons(auth).select(*keys).dropna()
     compromises = store(
         redteam.dropna().selectExpr(
@@ -166,11 +176,10 @@ def compromise_alerts(auth: DataFrame, redteam: DataFrame, folder: str, max_age:
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
-        exposed = store(
-            lookup(batch, victims, ["src_computer"], "semi").distinct(), since=F.min("event_time")
-        )
+        candidates = lookup(batch, victims, victim, "semi").distinct()
+        exposed = store(candidates, since=F.min("event_time"))
         alerts = as_of_join(
-            exposed.frame, compromises.frame, ["src_computer"], "event_time", "compromise_time", max_age
+            exposed.frame, compromises.frame, victim, "event_time", "compromise_time", max_age
         )
         raised = table.read().where(F.col("event_time") >= F.lit(exposed.metrics["since"]))
         table.append(alerts.dropna().join(raised, keys, "anti"), batch_id)

@@ -93,7 +93,10 @@ def export_increments(
             return
         mentioned = mentions_of({event.source: batch}, mapping.mentions)
         ids = {name: each.register(mentioned, batch_id) for name, each in registries.items()}
-        tables = {e.name: entity_nodes(e, registries[e.name].added_in(batch_id), ids) for e in entities}
+        tables = {
+            entity.name: entity_nodes(entity, registries[entity.name].added_in(batch_id), ids)
+            for entity in entities
+        }
         numbered = F.concat(F.lit(f"{batch_id}x"), event.id_column)
         events = event_nodes(event, spread(batch), ids).withColumn(event.id_column, numbered)
         write_graph(Graph.of(mapping, {**tables, event.name: events}), increment, style)

@@ -27,17 +27,18 @@ STATE_DEFAULTS = {
 }
 
 
-def batch_limit(spark: SparkSession) -> dict[str, str]:
-    """The file source option that keeps a micro-batch in proportion to the cluster."""
+def file_options(spark: SparkSession) -> dict[str, str]:
+    """Keep micro-batches in proportion to the cluster, and skip no file for being old."""
     default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return {"maxBytesPerTrigger": spark.conf.get(BATCH_SETTING, str(default))}
+    batch_bytes = spark.conf.get(BATCH_SETTING, str(default))
+    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
     """Stream the Parquet files of a table: those that are there, and those that arrive later."""
     # As a pattern, the path may be a single file as well as a folder of parts.
     pattern = f"{folder}/{{{table}.parquet}}"
-    return spark.readStream.schema(schema).options(**batch_limit(spark)).parquet(pattern)
+    return spark.readStream.schema(schema).options(**file_options(spark)).parquet(pattern)
 
 
 def stream_log(spark: SparkSession, folder: str, log: Log) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small tables for tests. All names, log rows and corrupted lines here are made up."""
 
 import gzip
+from dataclasses import astuple
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -63,7 +64,8 @@ TEXT_LOGS = {
     "redteam.txt": ["1,A1@X,H1,H5"] * 3,
 }
 
-USERS = ["A1@X", "a1@x", "A1@X ", "", "@", "a@b@c", "D\\n1", '"Q", j@Y', "Ａ@X", "𝐀@X", "H1$@X", "t\tl\n"]
+USERS = ["A1@X", "a1@x", "A1@X ", "", "@", "a@b@c", "D\\n1", '"Q", j@Y', "Ａ@X", "𝐀@X", "H1$@X"]
+USERS += ["t\tl\n"]
 COMPUTERS = ["H1", "H10", "H2", "h2", "H2 ", "", "Ｈ", "𝐇", "H\\", "H3", "H4", "_:x"]
 PROGRAMS = ["X1", "X2", "X3", "", 'C:\\new\\t.exe "-q"\r\n']
 AWKWARD_TEXTS = [
@@ -133,7 +135,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         **logs,
         "log_lines": _odd_log_lines(random, logs),
         "rdf_lines": _odd_rdf_lines(random),
-        "graph_schema": [(p.predicate_name, p.value_type, p.node_types) for p in FULL_SCHEMA.predicates],
+        "graph_schema": [astuple(predicate) for predicate in FULL_SCHEMA.predicates],
         "nation": [(0, "North"), (1, None)],
         "customer": [(n, USERS[n], [0, 7, None][n % 3], x, None) for n, x in enumerate(amounts)],
         "orders": [(n, n or None, "F", x, dates[n % 3], "") for n, x in enumerate(amounts)],
@@ -166,7 +168,8 @@ def _odd_logs(random: Random) -> dict[str, list[tuple]]:
     def flow() -> tuple:
         duration = pick([0, 0, 1, 59, 240, 3600, -1] * 5 + [2 * DAY + 5])
         ends = computer(), pick([80, None]), computer(), pick([80, 445, None])
-        return time(), duration, *ends, skewed(["6", "17", "tcp"]), pick([0, 2, 3]), pick([0, 7, 2**33])
+        traffic = skewed(["6", "17", "tcp"]), pick([0, 2, 3]), pick([0, 7, 2**33])
+        return time(), duration, *ends, *traffic
 
     def process() -> tuple:
         return time(), user(), computer(), skewed(PROGRAMS), pick(["Start", "End"] * 4 + ["start"])
@@ -174,10 +177,12 @@ def _odd_logs(random: Random) -> dict[str, list[tuple]]:
     guesses = [logon(DAY + n * 60, "H1", "H2", outcome="Fail") for n in range(-7, 3)]
     guesses += [logon(DAY + n, "H1", "H2") for n in (-60, 0, 120, 180, 181)]
     spray = [logon(WEEK + n * 600, "H3", "H1", USERS[n % 7], "Fail") for n in range(-9, 9)]
-    beacon = [(n * 20_000 + pick([0, 0, 0, 2000]), 0, "H3", 1, "H4", 53, "17", 1, 60) for n in range(24)]
+    beats = [n * 20_000 + pick([0, 0, 0, 2000]) for n in range(24)]
+    beacon = [(beat, 0, "H3", 1, "H4", 53, "17", 1, 60) for beat in beats]
     scan = [(DAY + n, 0, "H4", 1, COMPUTERS[n % 5], n % 3, "6", 1, 40) for n in range(-14, 12)]
     auth = [authentication() for _ in range(700)] + guesses + spray
-    auth += [logon(5, "L1", "L2"), logon(6, "L2", "L1"), logon(7, "L2", "L3"), logon(1, None, None, "!")]
+    auth += [logon(5, "L1", "L2"), logon(6, "L2", "L1"), logon(7, "L2", "L3")]
+    auth += [logon(1, None, None, "!")]
     logs = {
         "auth_log": auth,
         "proc_log": [process() for _ in range(500)],
@@ -213,11 +218,13 @@ def _odd_log_lines(random: Random, logs: dict[str, list[tuple]]) -> list[tuple]:
 
 def _odd_rdf_lines(random: Random) -> list[tuple]:
     pick = random.choice
-    texts = ["K7", "k7", "BACKUPSVC", "GUEST ACCESS", "NTLM", "Fail", "X3", "", r"a\\n\n\"\\", "𝐀", "Ａ"]
+    texts = ["K7", "k7", "BACKUPSVC", "GUEST ACCESS", "NTLM", "Fail", "X3", ""]
+    texts += [r"a\\n\n\"\\", "𝐀", "Ａ"]
     numbers = ["1", "+1", "-3", "003", "445", "604800", "691199", "691200", "100000", "99"]
     misfits = ['"tcp"', '" 7"', f'"{2**63}"', '"_:cu1"', "_:cu1", "_:nowhere", '"9"^^<xs:"int>']
-    lines = ["", "  ", "# resumed", " # no comment", '_:a <b> "c"', '_:a <b> "c" . ', '_:a <b> "\\b" .']
-    lines += ['_:a <b> "x"y" .', "_:a <b> _:c^^<t> .", '_:é <b> "c" .', '_:a <> "c" .', '_:a <b> "" .\x85']
+    lines = ["", "  ", "# resumed", " # no comment", '_:a <b> "c"', '_:a <b> "c" . ']
+    lines += ['_:a <b> "\\b" .', '_:a <b> "x"y" .', "_:a <b> _:c^^<t> .", '_:é <b> "c" .']
+    lines += ['_:a <> "c" .', '_:a <b> "" .\x85']
     for node_type in FULL_MAPPING.node_types:
         for number in range(14):
             facts = [("node.type", f'"{node_type.name}"')]
