@@ -52,7 +52,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
             signature = inspect.signature(function)
             required = [p.name for p in signature.parameters.values() if p.default is p.empty]
             is_job = required == ["spark", "folder"] and signature.return_annotation is DataFrame
-            if is_job and not name.startswith("_"):
+            if is_job and function.__module__ == found.name and not name.startswith("_"):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -18,13 +18,15 @@ from eventgraph.operators.traversal import NODE, follow, nodes
 from eventgraph.plans.export import export_graph, exported_folders, exported_schema
 from eventgraph.plans.load import QUARANTINE, bulk_load
 from eventgraph.scratch import Stored, new_folder, store
-from eventgraph.session import spread_lines
-from eventgraph.sources.archives import read_rdf_lines, unpack_rdf
-from eventgraph.sources.logs import read_table
-from eventgraph.sources.rdf import parse_triples, read_lines, scan_lines
+from eventgraph.sources.archives import (
+    archived_triples,
+    declared_schema,
+    read_rdf_lines,
+    unpack_rdf,
+)
+from eventgraph.sources.rdf import read_lines, scan_lines
 from eventgraph.sources.text_logs import open_logs
 
-SCHEMA_TABLE_COLUMNS = "predicate_name string, value_type string, node_types array<string>"
 SECURITY_SCHEMA = GraphSchema.of(security_mapping(process_durations=True).node_types)
 
 # The columns in which loaded nodes of the security graph are listed, whatever their type.
@@ -37,16 +39,6 @@ LISTED_COLUMNS = (
 ).split()
 
 
-def declared_schema(spark: SparkSession, folder: str) -> GraphSchema:
-    """The schema that is declared for the archived RDF."""
-    return GraphSchema.from_table(read_table(spark, folder, "graph_schema", SCHEMA_TABLE_COLUMNS))
-
-
-def archived_triples(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-formed triples of the archived RDF."""
-    return parse_triples(spread_lines(read_rdf_lines(spark, folder).select("line_text")))
-
-
 def archived_graph(spark: SparkSession, folder: str, predicates: Collection[str]) -> Graph:
     """The nodes that loading the archived RDF gives, with just the wanted predicates."""
     schema = declared_schema(spark, folder).only(predicates)

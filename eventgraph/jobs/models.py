@@ -12,13 +12,13 @@ from eventgraph.algorithms.embeddings import embed
 from eventgraph.functions.times import DAY, HOUR, WEEK, day_of
 from eventgraph.jobs.activity import computer_links
 from eventgraph.jobs.logons import ROUTE, mark_compromises
-from eventgraph.jobs.network import damped, usage_graph
 from eventgraph.model.security import MENTIONS, remote_logons
 from eventgraph.operators.entities import mentions_of
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import stack, union_all
 from eventgraph.operators.sequences import neighbours
+from eventgraph.plans.projections import damped, usage_graph
 from eventgraph.scratch import Stored, store
 from eventgraph.session import concurrently
 from eventgraph.sources.logs import AUTH, DNS, FLOWS, PROC, REDTEAM, read_log, read_logs

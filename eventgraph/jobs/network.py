@@ -1,6 +1,6 @@
 """Jobs on the log-on graph, in which an edge leads from a computer to one it logged on to."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgraph.algorithms.betweenness import betweenness
@@ -13,49 +13,34 @@ from eventgraph.model.security import remote_logons, successful_logons
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import stack
+from eventgraph.plans.projections import computer_graph, usage_graph
 from eventgraph.scratch import store
 from eventgraph.sources.logs import AUTH, REDTEAM, read_log
 
 
-def logon_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored edges from ``src`` to ``dst``, each with its remote log-ons as ``weight``."""
-    logons = remote_logons(read_log(spark, folder, AUTH))
-    ends = logons.selectExpr("src_computer AS src", "dst_computer AS dst")
-    return store(ends.groupBy("src", "dst").agg(F.count("*").alias("weight"))).frame
-
-
-def damped(count: Column) -> Column:
-    """A whole-number weight that grows by one whenever the count doubles."""
-    return F.length(F.bin(count)).cast("bigint")
-
-
-def usage_graph(logons: DataFrame) -> DataFrame:
-    """The stored edges from each user (``src``) to the computers they log on from or to."""
-    computers = F.explode(F.array_distinct(F.array("src_computer", "dst_computer")))
-    used = logons.select(F.col("src_user").alias("src"), computers.alias("dst")).dropna()
-    counted = used.groupBy("src", "dst").agg(F.count("*").alias("logons"))
-    return store(counted.withColumn("weight", damped(F.col("logons")))).frame
+def _logon_graph(spark: SparkSession, folder: str) -> DataFrame:
+    return computer_graph(remote_logons(read_log(spark, folder, AUTH)))
 
 
 def logon_components(spark: SparkSession, folder: str) -> DataFrame:
     """The islands of computers that no log-on connects, each named after its least computer."""
-    return connected_components(logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
+    return connected_components(_logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
 
 
 def logon_strong_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups in which every computer can reach every other, so one breach endangers all."""
-    return strong_components(logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
+    return strong_components(_logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
 
 
 def computer_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Each computer's importance in the log-on graph, within 0.1% of its PageRank."""
-    return pagerank(logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
+    return pagerank(_logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
 
 
 def attack_paths(spark: SparkSession, folder: str) -> DataFrame:
     """For each computer, a shortest chain of log-ons to it from one that the attackers used."""
     origins = read_log(spark, folder, REDTEAM).selectExpr("src_computer AS vertex").dropna()
-    paths = shortest_paths(logon_graph(spark, folder), origins)
+    paths = shortest_paths(_logon_graph(spark, folder), origins)
     return paths.withColumnsRenamed({"vertex": "computer", "previous": "previous_computer"})
 
 
@@ -71,12 +56,12 @@ def temporal_compromise_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def logon_chokepoints(spark: SparkSession, folder: str, error: float = 0.04) -> DataFrame:
     """An estimate of the share of shortest log-on paths through each computer: what to harden."""
-    return betweenness(logon_graph(spark, folder), error).withColumnRenamed("vertex", "computer")
+    return betweenness(_logon_graph(spark, folder), error).withColumnRenamed("vertex", "computer")
 
 
 def approx_reach_sizes(spark: SparkSession, folder: str, max_hops: int = 4) -> DataFrame:
     """An estimate of each computer's blast radius: the computers within a few log-ons of it."""
-    sizes = reach_sizes(logon_graph(spark, folder), max_hops)
+    sizes = reach_sizes(_logon_graph(spark, folder), max_hops)
     return sizes.toDF("computer", "hops", "reach_estimate")
 
 

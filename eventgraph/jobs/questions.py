@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventgraph.functions.text import login_and_domain
 from eventgraph.functions.times import DAY, seconds_since, utc_text
-from eventgraph.jobs.loading import archived_graph, archived_triples, named_pairs
+from eventgraph.jobs.loading import archived_graph, named_pairs
 from eventgraph.model.mapping import TYPE_PREDICATE
 from eventgraph.model.security import MENTIONS, SECURITY
 from eventgraph.operators.entities import distinct_entities, mentions_of
@@ -26,6 +26,7 @@ from eventgraph.operators.traversal import (
 )
 from eventgraph.plans.build import build_graph
 from eventgraph.scratch import Sized, Stored, measure, new_folder, store
+from eventgraph.sources.archives import archived_triples
 from eventgraph.sources.logs import AUTH, PARTIES, PARTY_OF, PROC, REDTEAM, read_logs
 from eventgraph.sources.time_store import read_time_range, write_time_store
 

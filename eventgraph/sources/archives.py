@@ -8,16 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventgraph.model.schema import GraphSchema
 from eventgraph.scratch import new_folder
-from eventgraph.session import concurrently
+from eventgraph.session import concurrently, spread_lines
 from eventgraph.sources import files
 from eventgraph.sources.logs import LOGS, Log, read_table
-from eventgraph.sources.rdf import write_lines
+from eventgraph.sources.rdf import parse_triples, write_lines
 
 LOG_LINES = "log_lines"
 LOG_LINES_SCHEMA = "line_id bigint, file_name string, delivery int, line_text string"
 RDF_LINES = "rdf_lines"
 RDF_LINES_SCHEMA = "line_id bigint, file_path string, line_text string"
+PREDICATES = "graph_schema"
+PREDICATES_SCHEMA = "predicate_name string, value_type string, node_types array<string>"
 
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +33,16 @@ def read_rdf_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RDF_LINES, RDF_LINES_SCHEMA)
 
 
+def archived_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed triples of the archived RDF."""
+    return parse_triples(spread_lines(read_rdf_lines(spark, folder).select("line_text")))
+
+
+def declared_schema(spark: SparkSession, folder: str) -> GraphSchema:
+    """The schema that is declared for the archived RDF."""
+    return GraphSchema.from_table(read_table(spark, folder, PREDICATES, PREDICATES_SCHEMA))
+
+
 def unpack_logs(lines: DataFrame, logs: Sequence[Log] = LOGS) -> str:
     """Write the text logs of an archive to a new folder, and return that folder."""
     target = new_folder(lines.sparkSession, "logs")

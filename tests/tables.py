@@ -10,17 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from eventgraph.functions.times import DAY, WEEK
-from eventgraph.jobs.loading import SCHEMA_TABLE_COLUMNS
 from eventgraph.model.schema import GraphSchema
 from eventgraph.model.security import security_mapping
-from eventgraph.sources.archives import LOG_LINES_SCHEMA, RDF_LINES_SCHEMA
+from eventgraph.sources.archives import LOG_LINES_SCHEMA, PREDICATES_SCHEMA, RDF_LINES_SCHEMA
 from eventgraph.sources.logs import LOGS
 
 SCHEMAS = {
     **{log.table: log.schema for log in LOGS},
     "log_lines": LOG_LINES_SCHEMA,
     "rdf_lines": RDF_LINES_SCHEMA,
-    "graph_schema": SCHEMA_TABLE_COLUMNS,
+    "graph_schema": PREDICATES_SCHEMA,
     "nation": "n_nationkey int, n_name string",
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "
     "c_mktsegment string",
