@@ -17,6 +17,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1024
 SAMPLED_ROWS_PER_HOT_KEY = 100
+# Parts are hashed to tasks, so it takes several per task for the load to even out.
+PARTS_PER_TASK = 4
 SALT = "_salt"
 
 
@@ -44,9 +46,9 @@ class HotKeys:
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / task_rows)
         seen = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
         frequent = seen.where(F.col("count") > task_rows * fraction).orderBy(F.desc("count"))
-        tasks = shuffle_partitions(spark)
+        most = PARTS_PER_TASK * shuffle_partitions(spark)
         parts = {
-            key: min(tasks, ceil(count / fraction / task_rows))
+            key: min(most, ceil(count / fraction / task_rows))
             for key, count in frequent.take(MAX_HOT_KEYS)
         }
         return cls(keys, parts)
