@@ -9,7 +9,7 @@ from eventgraph.algorithms.edges import vertices_of, with_ends
 from eventgraph.operators.joins import fits_broadcast, lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import no_rows, union_all
-from eventgraph.scratch import Stored, store, together
+from eventgraph.scratch import Sized, Stored, store, together
 from eventgraph.session import spread
 
 # The promised error must be at least this many standard errors of the least certain estimate.
@@ -50,15 +50,23 @@ def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFra
             (F.sum("credit_squares") / (used * targets**2)).alias("square"),
         )
         totals = store(moments, variance=F.expr("coalesce(max(square - mean * mean), 0)"))
-        if error:
-            independent = (STANDARD_ERRORS / error) ** 2 * totals.metrics["variance"]
-            wanted = ceil(independent / (1 + independent / size))
-            wanted = min(size, max(wanted, used * 3 // 2)) if wanted > used else used
+        wanted = _sources_needed(totals.metrics["variance"], error, used, size)
     estimate = F.least(F.zeroifnull("mean") * size / (size - 1), F.lit(1.0))
+    # Rounding hides the order in which tasks added things up, so that runs agree exactly.
+    estimate = F.round(estimate, 11)
     everyone = ids.frame.join(totals.frame, "id", "left")
     return everyone.select("vertex", estimate.alias("betweenness"))
 
 
+def _sources_needed(variance: float, error: float, used: int, size: int) -> int:
+    """How many of ``size`` sources it takes; if more than were ``used``, then by a good margin."""
+    if used == size:
+        return size
+    independent = (STANDARD_ERRORS / error) ** 2 * variance
+    needed = ceil(independent / (1 + independent / size))
+    return min(size, max(needed, used * 3 // 2)) if needed > used else used
+
+
 def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
     """One table per distance, with the number of shortest paths to each ``id`` at that distance.
 
@@ -78,11 +86,11 @@ def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
     levels = []
     while True:
         marked = arrived.withColumn("fresh", fresh).withColumn("seen", F.expr("seen | fresh"))
-        level = store(marked, frontier=F.expr("count_if(fresh <> 0)"))
-        if not level.metrics["frontier"]:
+        level = store(marked, frontier="fresh <> 0")
+        if not level.frontier.rows:
             return levels
-        levels.append(level.where("fresh <> 0"))
-        offers = [_across(arcs, levels[-1], _PATHS, "src", "dst"), level.frame.drop(*_PATHS)]
+        levels.append(level)
+        offers = [_across(arcs, level.frontier, _PATHS, "src", "dst"), level.frame.drop(*_PATHS)]
         summed = union_all(offers).groupBy("block", "id").agg(*sums)
         arrived = summed.selectExpr("block", "id", "seen", *unseen)
 
@@ -104,14 +112,14 @@ def _credit(arcs: Stored, levels: list[Stored]) -> list[Stored]:
     onward = no_rows(arcs.frame.sparkSession, ", ".join(f"{name} double" for name in worths))
     credited = []
     for level in reversed(levels[1:]):
-        summed = union_all([level.frame, onward]).groupBy("block", "id").agg(*sums)
+        summed = union_all([level.frontier.frame, onward]).groupBy("block", "id").agg(*sums)
         settled = summed.where("fresh <> 0").selectExpr("block", "id", *results)
         credited.append(level.replaced_by(settled))
         onward = _across(arcs, credited[-1], worths, "dst", "src")
     return credited
 
 
-def _across(arcs: Stored, states: Stored, carried: list[str], near: str, far: str) -> DataFrame:
+def _across(arcs: Stored, states: Sized, carried: list[str], near: str, far: str) -> DataFrame:
     """Carry columns from each state's ``id`` over the arcs that have it as their ``near`` end."""
     at_end = states.select("block", *carried, **{near: "id"})
     if fits_broadcast(arcs):

@@ -65,19 +65,18 @@ def _least_relatives(edges: DataFrame, patience: int) -> tuple[Stored, bool]:
     A vertex also adopts the label of its label, which lets labels overtake along long paths.
     """
     arcs = both_ways(edges)
-    own = arcs.selectExpr("backward", "src AS id", "src AS label")
+    own = arcs.selectExpr("backward", "src AS id", "src AS label", "bigint(NULL) AS held")
     first = arcs.selectExpr("backward", "dst AS id", "least(src, dst) AS label")
-    changes = {"changes": F.count_if("changed")}
 
     def least(*offers: DataFrame) -> DataFrame:
         merged = union_all(offers).groupBy("backward", "id")
         changed = "NOT min(label) <=> min(held) AS changed"
         return merged.agg(F.min("label").alias("label"), F.expr(changed))
 
-    state = store(least(own, first.withColumn("held", F.lit(None).cast("bigint"))), **changes)
+    state = store(least(own, first), frontier="changed")
     with RepeatedLookup(arcs, ["backward", "src"]) as outgoing:
         for _ in range(patience):
-            sent = outgoing.join(state.where("changed").select("backward", "label", src="id"))
+            sent = outgoing.join(state.frontier.select("backward", "label", src="id"))
             of_labels = state.select("backward", label="id", further="label")
             jumped = lookup(state.frame, of_labels, ["backward", "label"])
             offers = least(
@@ -85,15 +84,15 @@ def _least_relatives(edges: DataFrame, patience: int) -> tuple[Stored, bool]:
                 sent.selectExpr("backward", "dst AS id", "label"),
                 jumped.selectExpr("backward", "id", "further AS label"),
             )
-            state = state.replaced_by(offers, **changes)
-            if not state.metrics["changes"]:
+            state = state.replaced_by(offers, frontier="changed")
+            if not state.frontier.rows:
                 break
     labels = state.frame.groupBy("id").agg(
         F.expr("min(if(backward, NULL, label)) AS ancestor"),
         F.expr("min(if(backward, label, NULL)) AS descendant"),
     )
     into = _scramble(F.expr("if(ancestor = descendant, ancestor, id)"))
-    return state.replaced_by(labels.withColumn("into", into)), not state.metrics["changes"]
+    return state.replaced_by(labels.withColumn("into", into)), not state.frontier.rows
 
 
 def _components(members: DataFrame, merges: Sequence[Stored]) -> DataFrame:

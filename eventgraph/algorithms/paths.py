@@ -9,6 +9,9 @@ from eventgraph.operators.reshape import union_all
 from eventgraph.scratch import store, together
 from eventgraph.session import spread
 
+# On a long path, the tables of this many hops are merged into one.
+MAX_LOOSE_LEVELS = 16
+
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Per ``vertex`` that some origin leads to: ``hops``, the ``previous`` vertex and the ``path``.
@@ -21,6 +24,8 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     levels = [store(start.selectExpr("vertex", *columns))]
     with RepeatedLookup(edges, ["src"]) as outgoing:
         while (frontier := levels[-1]).rows:
+            if len(levels) > MAX_LOOSE_LEVELS:
+                levels = [store(together(levels).frame.hint("rebalance"))]
             reached = (
                 outgoing.join(frontier.select(src="vertex"))
                 .groupBy(F.expr("dst AS vertex"))
@@ -42,14 +47,14 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     at doubling intervals the edges that arrive too late to improve their target are shed.
     """
     seeded = seeds.groupBy("vertex").agg(F.min("time").alias("time"))
-    changes = {"changes": F.count_if("changed")}
-    state = store(seeded.selectExpr("*", "time AS seed_time", "true AS changed"), **changes)
+    start = seeded.selectExpr("*", "time AS seed_time", "true AS changed")
+    state = store(start, frontier="changed")
     step = 0
-    while state.metrics["changes"]:
+    while state.frontier.rows:
         if step > 1 and step.bit_count() == 1:
             known = lookup(edges, state.select(dst="vertex", best="time"), ["dst"], "left")
             edges = store(known.where("best IS NULL OR time < best").drop("best").distinct()).frame
-        taken = lookup(edges, state.where("changed").select(src="vertex", since="time"), ["src"])
+        taken = lookup(edges, state.frontier.select(src="vertex", since="time"), ["src"])
         offers = taken.where("time > since").selectExpr("dst AS vertex", "time")
         held = state.frame.withColumn("held", F.col("time"))
         improved = union_all([held, offers]).groupBy("vertex").agg(
@@ -57,7 +62,7 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             F.min("seed_time").alias("seed_time"),
             F.expr("NOT min(time) <=> min(held) AS changed"),
         )
-        state = state.replaced_by(improved, **changes)
+        state = state.replaced_by(improved, frontier="changed")
         step += 1
     return state.frame.selectExpr("vertex", "time", "time <=> seed_time AS seed")
 

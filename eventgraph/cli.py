@@ -1,6 +1,7 @@
 """Turn security logs into a temporal graph on Spark; export, load and analyse it."""
 
 import inspect
+import json
 import pkgutil
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
@@ -99,11 +100,20 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run any job on a folder of tables, and write its result to the table 'result'."""
     job = available_jobs()[options.job]
-    writes = "output" in inspect.signature(job).parameters
-    result = job(spark, options.input, **({"output": options.output} if writes else {}))
+    settings, accepted = dict(options.set), list(inspect.signature(job).parameters)[2:]
+    if unknown := set(settings) - set(accepted):
+        raise ValueError(f"{options.job} has no setting {min(unknown)}; it takes {accepted}.")
+    if "output" in accepted:
+        settings["output"] = options.output
+    result = job(spark, options.input, **settings)
     result.write.parquet(f"{options.output}/result", mode="overwrite")
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def _mapping(options: Namespace) -> GraphMapping:
     return security_mapping(options.collapse, options.separator, options.process_durations)
 
@@ -145,6 +155,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see the command 'jobs'")
     run.add_argument("input", help="folder of Parquet tables")
     run.add_argument("output", help="folder for the result and whatever else the job writes")
+    run.add_argument("--set", nargs="*", type=_setting, default=(), metavar="NAME=JSON")
     commands.add_parser("jobs", help="List the jobs.").set_defaults(command=None)
     return parser
 

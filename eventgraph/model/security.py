@@ -1,4 +1,8 @@
-"""The security graph: users, computers, users on computers, and the events that link them."""
+"""The security graph: users, computers, users on computers, and the events that link them.
+
+The type names, label prefixes, folder names and predicates here are the graph's vocabulary.
+Loaders and queries depend on their exact spelling.
+"""
 
 from collections.abc import Collection
 

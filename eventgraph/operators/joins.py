@@ -24,8 +24,11 @@ SALT = "_salt"
 
 def fits_broadcast(table: Sized) -> bool:
     """Whether the measured size of a table allows sending it to every executor."""
-    limit = table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return table.size <= int(limit)
+    return table.size <= _memory_limit(table)
+
+
+def _memory_limit(table: Sized) -> int:
+    return int(table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,18 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
     hot = HotKeys.of(rows if key_source is None else key_source, keys)
-    return hot.scatter(rows).join(hot.replicate(table.frame), [*keys, SALT], how).drop(SALT)
+    return hot.scatter(rows).join(_shuffled(table, hot), [*keys, SALT], how).drop(SALT)
+
+
+def _shuffled(table: Sized, hot: HotKeys) -> DataFrame:
+    """The table as the far side of a salted join.
+
+    If a task's share of it fits in memory, the rows need no sorting. Either hint also keeps Spark
+    from broadcasting a large table because its compressed files look small.
+    """
+    share = table.size / shuffle_partitions(table.frame.sparkSession)
+    strategy = "shuffle_hash" if share <= _memory_limit(table) else "merge"
+    return hot.replicate(table.frame).hint(strategy)
 
 
 def with_children(parents: Sized, children: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -144,4 +158,4 @@ class RepeatedLookup:
             tasks = shuffle_partitions(self._rows.sparkSession)
             placed = self._hot.scatter(self._rows).repartition(tasks, *salted)
             self._placed = placed.sortWithinPartitions(*salted).persist()
-        return self._placed.join(self._hot.replicate(table.frame), salted).drop(SALT)
+        return self._placed.join(_shuffled(table, self._hot), salted).drop(SALT)

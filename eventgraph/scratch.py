@@ -55,6 +55,7 @@ class Stored(Sized):
     """A scratch table made by :func:`store`, with the aggregates observed while writing it."""
 
     metrics: Mapping[str, Any]
+    frontier: Sized | None
     _folder: str
 
     def discard(self) -> None:
@@ -62,9 +63,9 @@ class Stored(Sized):
         system, location = files.locate(self.frame.sparkSession, self._folder)
         system.delete(location, True)
 
-    def replaced_by(self, successor: DataFrame, **metrics: Column) -> "Stored":
+    def replaced_by(self, successor: DataFrame, frontier: str = "", **metrics: Column) -> "Stored":
         """Store the next state of an iteration, and then discard this one."""
-        stored = store(successor, **metrics)
+        stored = store(successor, frontier, **metrics)
         self.discard()
         return stored
 
@@ -93,17 +94,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[context]}/{purpose}-{uuid4().hex}"
 
 
-def store(frame: DataFrame, **metrics: Column) -> Stored:
-    """Write a scratch table and read it back, computing ``metrics`` in the same pass."""
+def store(frame: DataFrame, frontier: str = "", **metrics: Column) -> Stored:
+    """Write a scratch table and read it back, computing ``metrics`` in the same pass.
+
+    The rows that meet the condition ``frontier`` are also measured by themselves, so that an
+    iteration can broadcast the few that are still active out of a state that is large.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
+    metrics["_all"] = _extent(frame.schema)
+    if frontier:
+        metrics["_frontier"] = _extent(frame.schema, frontier)
     observation = Observation()
-    wanted = [column.alias(name) for name, column in metrics.items()]
-    observed = frame.observe(observation, *_size_aggregates(frame.schema), *wanted)
+    observed = frame.observe(observation, *[value.alias(name) for name, value in metrics.items()])
     observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     values = dict(observation.get)
     table = spark.read.schema(frame.schema).parquet(folder)
-    return Stored(table, values.pop("_rows"), values.pop("_size"), values, folder)
+    active = Sized(table.where(frontier), *values.pop("_frontier")) if frontier else None
+    return Stored(table, *values.pop("_all"), values, active, folder)
 
 
 def together(tables: Sequence[Stored]) -> Sized:
@@ -115,10 +123,11 @@ def together(tables: Sequence[Stored]) -> Sized:
 
 def measure(frame: DataFrame) -> Sized:
     """Measure a DataFrame that is cheap to read again, without copying it."""
-    return Sized(frame, *frame.agg(*_size_aggregates(frame.schema)).first())
+    return Sized(frame, *frame.agg(_extent(frame.schema)).first()[0])
 
 
-def _size_aggregates(schema: StructType) -> list[Column]:
+def _extent(schema: StructType, condition: str = "") -> Column:
+    """An aggregate of the number of rows and their bytes in memory."""
     terms = [f"{ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)}L"]
     for field in schema:
         name = f"`{field.name}`"
@@ -126,4 +135,7 @@ def _size_aggregates(schema: StructType) -> list[Column]:
             terms.append(f"coalesce(octet_length({name}) + {FIELD_BYTES}, 0)")
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             terms.append(f"coalesce(octet_length(string({name})) * {FIELD_BYTES}L, 0)")
-    return [F.expr("count(*) AS _rows"), F.expr(f"coalesce(sum({' + '.join(terms)}), 0) AS _size")]
+    size = " + ".join(terms)
+    if condition:
+        return F.expr(f"array(count_if({condition}), coalesce(sum(if({condition}, {size}, 0)), 0))")
+    return F.expr(f"array(count(*), coalesce(sum({size}), 0))")

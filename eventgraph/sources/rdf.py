@@ -12,11 +12,14 @@ TRIPLE_COLUMNS = ("subject", "predicate", "object", "is_edge", "datatype")
 
 # Compressing is most of an export's work, and the fastest level already shrinks RDF eightfold.
 GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# A gzip file is read by a single task, so a writer starts a new file after this many rows.
+ROWS_PER_FILE = 2_000_000
 
 
 def write_lines(text: DataFrame, path: str, compress: bool = True) -> None:
     """Write a single text column as a folder of part files, replacing an earlier one."""
-    text.write.mode("overwrite").options(**(GZIP_OPTIONS if compress else {})).text(path)
+    writer = text.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.options(**(GZIP_OPTIONS if compress else {})).text(path)
 
 
 def write_terms(triples: DataFrame, path: str, compress: bool = True) -> None:

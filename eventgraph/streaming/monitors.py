@@ -16,7 +16,7 @@ from eventgraph.operators.reshape import union_all
 from eventgraph.operators.sequences import as_of_join
 from eventgraph.scratch import store
 from eventgraph.streaming.runner import EXPIRY, StreamJob, expiring, upsert_job
-from eventgraph.streaming.tables import DELETED, AppendTable, KeyedTable
+from eventgraph.streaming.tables import DELETED, LiveTable
 
 
 def failure_windows(
@@ -82,7 +82,7 @@ def user_sessions(
             proc.selectExpr("user_name", *instant, "0L AS auth_rows", "1L AS proc_rows"),
         ]
     ).dropna()
-    table = KeyedTable(auth.sparkSession, f"{folder}/table", activity.schema, keys)
+    table = LiveTable(auth.sparkSession, f"{folder}/table", activity.schema, keys)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -138,7 +138,7 @@ def match_lookups(
     just_after = F.col("flow_time").between(time, time + max_age)
     matches = connections.join(lookups, [*link, "cell", EXPIRY]).where(just_after)
     news = union_all([matches, connections]).select(*link, "flow_time", "lookup_time")
-    table = KeyedTable(flows.sparkSession, f"{folder}/table", news.schema, news.columns)
+    table = LiveTable(flows.sparkSession, f"{folder}/table", news.schema, news.columns)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         also_unmatched = F.explode(F.array_distinct(F.array(time, F.lit(None))))
@@ -171,7 +171,7 @@ def compromise_alerts(
     )
     victims = compromises.summed("src_computer", compromises=F.count("*"))
     schema = logons.selectExpr("*", "0L AS compromise_time", "'' AS compromise_user").schema
-    table = AppendTable(auth.sparkSession, f"{folder}/alerts", schema)
+    table = LiveTable(auth.sparkSession, f"{folder}/alerts", schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -182,7 +182,7 @@ def compromise_alerts(
             exposed.frame, compromises.frame, victim, "event_time", "compromise_time", max_age
         )
         raised = table.read().where(F.col("event_time") >= F.lit(exposed.metrics["since"]))
-        table.append(alerts.dropna().join(raised, keys, "anti"), batch_id)
+        table.upsert(alerts.dropna().join(raised, keys, "anti"), batch_id)
         exposed.discard()
 
     return StreamJob(logons, folder, sink, table.read)

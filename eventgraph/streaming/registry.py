@@ -18,7 +18,7 @@ from eventgraph.session import spread
 from eventgraph.sources import files
 from eventgraph.sources.rdf import parse_triples, read_lines
 from eventgraph.streaming.runner import StreamJob
-from eventgraph.streaming.tables import AppendTable, KeyedTable
+from eventgraph.streaming.tables import BATCH, LiveTable
 
 
 class IdRegistry:
@@ -27,7 +27,7 @@ class IdRegistry:
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         columns = ", ".join(["node_id bigint", *(f"{key} string" for key in keys)])
-        self._table = AppendTable(spark, folder, columns)
+        self._table = LiveTable(spark, folder, columns)
 
     def register(self, mentioned: DataFrame, batch_id: int) -> Stored:
         """Store ids for the batch's new entities; return the ids of all that it mentions."""
@@ -36,14 +36,14 @@ class IdRegistry:
             stored = self._table.read()
             known = lookup(stored, wanted, self.keys, "semi")
             new = number_entities(wanted.frame, self.keys, known, first=stored.count() + 1)
-            self._table.append(new.frame, batch_id)
+            self._table.upsert(new.frame, batch_id)
             new.discard()
         ids = lookup(self._table.read(), wanted, self.keys, "semi")
         return wanted.replaced_by(ids.select("node_id", *self.keys))
 
     def added_in(self, batch_id: int) -> DataFrame:
         """The entities that one batch was the first to mention."""
-        return self._table.read([batch_id])
+        return self._table.read(lambda rows: rows.where(F.col(BATCH) == batch_id))
 
 
 def register_pairs(logs: Mapping[str, DataFrame], folder: str) -> StreamJob:
@@ -58,7 +58,7 @@ def register_pairs(logs: Mapping[str, DataFrame], folder: str) -> StreamJob:
     spark = totals.sparkSession
     registry = IdRegistry(spark, f"{folder}/ids", keys)
     schema = totals.selectExpr("0L AS node_id", "*").schema
-    table = KeyedTable(spark, f"{folder}/table", schema, ["node_id"])
+    table = LiveTable(spark, f"{folder}/table", schema, ["node_id"])
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         pairs = store(changed)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventgraph.session import configured, is_local
 from eventgraph.sources.logs import Log
-from eventgraph.streaming.tables import KeyedTable
+from eventgraph.streaming.tables import LiveTable
 
 BATCH_SETTING = "spark.eventgraph.bytesPerBatch"
 BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
@@ -98,5 +98,5 @@ class StreamJob:
 def upsert_job(aggregated: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """The job that mirrors a streaming aggregation in a stored table, as its rows change."""
     rows = aggregated.drop(EXPIRY)
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, keys)
+    table = LiveTable(rows.sparkSession, f"{folder}/table", rows.schema, keys)
     return StreamJob(rows, folder, table.upsert, table.read, mode="update")
