@@ -40,10 +40,15 @@ def stack(
     return rows.select(*keep, F.inline(F.array(*[F.struct(*columns) for columns in fields])))
 
 
-def with_finding(rows: DataFrame, name: str, *findings: Column) -> DataFrame:
-    """Emit each row once per non-null finding, which goes to the column ``name``.
+def fields_of(parsed: Column) -> Column:
+    """Select the fields of a struct that is costly to compute, such as a parsed line.
 
-    Unlike a plain filter, this is not pushed below the parsing that the findings depend on, where
-    Spark would repeat that parsing for every field that they test.
+    Spark pushes filters through a plain projection and would then repeat the parsing for every
+    field that they test. It does not push them through a generator.
     """
+    return F.inline(F.array(parsed))
+
+
+def with_finding(rows: DataFrame, name: str, *findings: Column) -> DataFrame:
+    """Emit each row once per non-null finding, which goes to the column ``name``."""
     return rows.withColumn(name, F.explode(F.array(*findings))).where(F.col(name).isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgraph.functions import terms
+from eventgraph.operators.reshape import fields_of
 from eventgraph.sources import files
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "is_edge", "datatype")
@@ -62,9 +63,8 @@ def _take_apart(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     term = F.col("object")
     quoted = terms.unwrap(term, F.col("datatype"))
     parts = [part.alias(name) for name, part in terms.split_terms(F.col("line_text")).items()]
-    # A generator keeps later filters from being pushed below the split and repeating it.
     return (
-        lines.select(F.inline(F.array(F.struct(*parts))), *keep)
+        lines.select(fields_of(F.struct(*parts)), *keep)
         .withColumns({"is_edge": term.startswith("_:"), "datatype": terms.datatype_of(term)})
         .withColumn("object", F.when(F.col("is_edge"), term).otherwise(quoted))
         .withColumn("object", terms.unescape(term))
