@@ -5,7 +5,7 @@ the stored result, and neither arrival order nor batch boundaries show in it. Wh
 with time, a site that knows a bound can pass it as ``lateness``, in seconds.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.functions.times import DAY, period_of, period_start
@@ -15,6 +15,7 @@ from eventgraph.operators.joins import lookup
 from eventgraph.operators.reshape import union_all
 from eventgraph.operators.sequences import as_of_join
 from eventgraph.scratch import store
+from eventgraph.session import shuffle_partitions
 from eventgraph.streaming.runner import EXPIRY, StreamJob, expiring, upsert_job
 from eventgraph.streaming.tables import DELETED, LiveTable
 
@@ -40,7 +41,7 @@ def failure_windows(
         .selectExpr(*keys, "src_user", "outcome <=> 'Fail' AS failed")
     )
     attempts = expiring(windowed, F.col("window_start"), lateness, slack=step * steps_per_window)
-    failing = attempts.where("failed AND src_user IS NOT NULL").drop("failed").distinct()
+    failing = _first_copies(attempts.where("failed AND src_user IS NOT NULL").drop("failed"))
     counts = (
         union_all([attempts.drop("src_user"), failing])
         .groupBy(*keys, EXPIRY)
@@ -53,6 +54,17 @@ def failure_windows(
     return upsert_job(counts.where(F.col("failures") >= min_failures), keys, folder)
 
 
+def _first_copies(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream.
+
+    Streaming de-duplication combines nothing before its shuffle, so copies are thinned out in
+    separate lanes before the survivors meet.
+    """
+    lanes = shuffle_partitions(stream.sparkSession)
+    thinned = stream.withColumn("_lane", F.spark_partition_id() % lanes).distinct()
+    return thinned.drop("_lane").distinct()
+
+
 def open_processes(proc: DataFrame, folder: str) -> StreamJob:
     """Keep the programs whose latest start on a computer is later than every end."""
     keys = ["user_name", "computer", "process_name"]
@@ -82,7 +94,8 @@ def user_sessions(
             proc.selectExpr("user_name", *instant, "0L AS auth_rows", "1L AS proc_rows"),
         ]
     ).dropna()
-    table = LiveTable(auth.sparkSession, f"{folder}/table", activity.schema, keys)
+    spark = auth.sparkSession
+    table = LiveTable(spark, f"{folder}/table", activity.schema, keys, order="end_time")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -118,39 +131,35 @@ def match_lookups(
 ) -> StreamJob:
     """Keep every connection with the name lookups just before it, or with a null if there is none.
 
-    The streams are joined per cell of time, which bounds the state behind any one join key. A
-    connection is stored as unmatched at once, and that row is withdrawn when a lookup arrives.
+    Both streams feed one aggregation per pair of computers and cell of time, which holds the
+    distinct seconds of each: at most three times ``max_age`` values. Unlike a stream-stream join,
+    it combines repeats before the shuffle and needs no watermark to report a connection as
+    unmatched. That row is withdrawn if a lookup arrives after all.
     """
     link, width = ["src_computer", "dst_computer"], max_age + 1
-    time = F.col("lookup_time")
-
-    def distinct_in_cells(rows: DataFrame, cells: Column) -> DataFrame:
-        placed = rows.dropna().withColumn("cell", cells)
-        return expiring(placed, F.col("cell") * width, lateness, slack=2 * width).distinct()
-
-    connections = distinct_in_cells(
-        flows.selectExpr(*link, "event_time AS flow_time"), period_of("flow_time", width)
+    asked = F.col("lookup_time")
+    connections = flows.selectExpr(*link, "event_time AS flow_time").dropna()
+    renamed = {"resolved_computer": "dst_computer", "event_time": "lookup_time"}
+    served = F.explode(F.sequence(period_of(asked, width), period_of(asked + max_age, width)))
+    placed = [
+        connections.withColumn("cell", period_of("flow_time", width)),
+        dns.withColumnsRenamed(renamed).dropna().withColumn("cell", served),
+    ]
+    # Each log has a watermark of its own, so that one running ahead cannot expire the other.
+    cells = (
+        union_all(expiring(log, F.col("cell") * width, lateness, 2 * width) for log in placed)
+        .groupBy(*link, "cell", EXPIRY)
+        .agg(F.collect_set("flow_time").alias("flows"), F.collect_set(asked).alias("lookups"))
     )
-    lookups = distinct_in_cells(
-        dns.withColumnsRenamed({"resolved_computer": "dst_computer", "event_time": "lookup_time"}),
-        F.explode(F.sequence(period_of(time, width), period_of(time + max_age, width))),
+    just_before = F.filter("lookups", lambda time: (F.col("flow_time") - time).between(0, max_age))
+    keys = [*link, "flow_time", "lookup_time"]
+    changes = (
+        cells.withColumn("flow_time", F.explode("flows"))
+        .withColumn("lookups", just_before)
+        .withColumn("lookup_time", F.explode(F.array_append("lookups", F.lit(None).cast("bigint"))))
+        .select(*keys, (asked.isNull() & (F.size("lookups") > 0)).alias(DELETED))
     )
-    just_after = F.col("flow_time").between(time, time + max_age)
-    matches = connections.join(lookups, [*link, "cell", EXPIRY]).where(just_after)
-    news = union_all([matches, connections]).select(*link, "flow_time", "lookup_time")
-    table = LiveTable(flows.sparkSession, f"{folder}/table", news.schema, news.columns)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        also_unmatched = F.explode(F.array_distinct(F.array(time, F.lit(None))))
-        changes = (
-            batch.withColumn("matched", time.isNotNull())
-            .withColumn("lookup_time", also_unmatched)
-            .groupBy(*news.columns)
-            .agg((F.max("matched") & time.isNull()).alias(DELETED))
-        )
-        table.upsert(changes, batch_id)
-
-    return StreamJob(news, folder, sink, table.read)
+    return upsert_job(changes, keys, folder)
 
 
 def compromise_alerts(
@@ -171,7 +180,7 @@ def compromise_alerts(
     )
     victims = compromises.summed("src_computer", compromises=F.count("*"))
     schema = logons.selectExpr("*", "0L AS compromise_time", "'' AS compromise_user").schema
-    table = LiveTable(auth.sparkSession, f"{folder}/alerts", schema)
+    table = LiveTable(auth.sparkSession, f"{folder}/alerts", schema, order="event_time")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventgraph.session import configured, is_local
-from eventgraph.sources.logs import Log
+from eventgraph.sources import files
+from eventgraph.sources.logs import Log, table_path
 from eventgraph.streaming.tables import LiveTable
 
 BATCH_SETTING = "spark.eventgraph.bytesPerBatch"
@@ -36,6 +37,8 @@ def file_options(spark: SparkSession) -> dict[str, str]:
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
     """Stream the Parquet files of a table: those that are there, and those that arrive later."""
+    if not files.exists(spark, table_path(folder, table)):
+        raise FileNotFoundError(f"There is no table to stream at {table_path(folder, table)}.")
     # As a pattern, the path may be a single file as well as a folder of parts.
     pattern = f"{folder}/{{{table}.parquet}}"
     return spark.readStream.schema(schema).options(**file_options(spark)).parquet(pattern)
