@@ -72,7 +72,7 @@ def approx_daily_entities(spark: SparkSession, folder: str, output: str | None =
 
 
 def approx_duplicate_share(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of how much of each log is repeated, to judge whether collapsing would pay."""
+    """An estimate of how much of each log is repeated, to tell whether collapsing would pay."""
     sketched = {}
     for name, log in read_logs(spark, folder).items():
         hashes = log.select(fingerprint(log.columns).alias("hash"))

@@ -108,7 +108,7 @@ def graph_snapshot(
     start = F.col("event_time")
     chosen = {}
     for name, log in logs.items():
-        end = start + F.col("duration") if name == FLOWS.name else start
+        end = F.try_add(start, "duration") if name == FLOWS.name else start
         chosen[name] = spread(log.where((start <= last_time) & (end >= first_time)))
     snapshot = subgraph(SECURITY, logs, chosen)
     write_graph(snapshot, output or new_folder(spark, "snapshot"))

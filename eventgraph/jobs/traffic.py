@@ -13,8 +13,8 @@ from eventgraph.sources.logs import FLOWS, PROC, read_log
 
 def _timed_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The flows that have a proper interval, each with ``flows`` set to 1 for summing."""
-    usable = read_log(spark, folder, FLOWS).where("event_time IS NOT NULL AND duration >= 0")
-    return as_interval(usable).withColumn("flows", F.lit(1))
+    intervals = as_interval(read_log(spark, folder, FLOWS).where("duration >= 0"))
+    return intervals.where("end_time IS NOT NULL").withColumn("flows", F.lit(1))
 
 
 def flow_process_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,12 @@ from eventgraph.scratch import store
 
 
 def as_interval(rows: DataFrame, time: str = "event_time", duration: str = "duration") -> DataFrame:
-    """Turn a time and a duration into ``start_time`` and ``end_time``."""
+    """Turn a time and a duration into ``start_time`` and ``end_time``.
+
+    An end beyond 64 bits is null, so that one garbled row cannot stop a job.
+    """
     started = rows.withColumnRenamed(time, "start_time")
-    return started.withColumn("end_time", F.col("start_time") + F.col(duration))
+    return started.withColumn("end_time", F.try_add("start_time", duration))
 
 
 def pair_up(
