@@ -43,44 +43,50 @@ SAMPLE_BUCKETS = 1_000_000
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per user: when and where they were seen, and what they did.
 
-    Mentions are reduced to one row per user, computer and ``detail`` (another account or a
-    program) before the distinct counts are taken.
+    Rows are broken into facts of one user, kind and value. Grouping by these first makes all three
+    distinct counts plain counts.
     """
     logs = read_logs(spark, folder, AUTH, PROC, REDTEAM)
 
-    def mention(role: str, user: str, computer: str, **more: Column) -> dict[str, Column]:
-        return {"role": F.lit(role), "user_name": F.col(user), "computer": F.col(computer), **more}
+    def fact(kind: str, user: str, value: str, **flags: str) -> dict[str, Column]:
+        columns = {"user_name": user, "kind": f"'{kind}'", "value": value, **flags}
+        return {name: F.expr(column) for name, column in columns.items()}
 
-    asked = {"detail": F.nullif("dst_user", "src_user"), "failed": F.col("outcome") == "Fail"}
-    variants = {
+    facts = {
         AUTH: [
-            mention("source", "src_user", "src_computer", **asked),
-            mention("destination", "dst_user", "dst_computer"),
+            fact("computer", "src_user", "src_computer", asked="true", failed="outcome = 'Fail'"),
+            fact("computer", "dst_user", "dst_computer"),
+            fact("account", "if(src_user <> dst_user, src_user, NULL)", "dst_user"),
         ],
-        PROC: [mention("process", "user_name", "computer", detail=F.col("process_name"))],
-        REDTEAM: [mention("victim", "user_name", "src_computer")],
+        PROC: [
+            fact("computer", "user_name", "computer"),
+            fact("program", "user_name", "process_name"),
+        ],
+        REDTEAM: [fact("computer", "user_name", "src_computer", stolen="true")],
     }
-    role = F.col("role")
+
+    def distinct(kind: str) -> Column:
+        return F.count_if((F.col("kind") == kind) & F.isnotnull("value"))
+
     return (
-        union_all(stack(logs[log.name], found, ["event_time"]) for log, found in variants.items())
+        union_all(stack(logs[log.name], found, ["event_time"]) for log, found in facts.items())
         .where("user_name IS NOT NULL")
-        .groupBy("user_name", "role", "computer", "detail")
+        .groupBy("user_name", "kind", "value")
         .agg(
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
-            F.count_if(role == "source").alias("auths"),
-            F.count_if("failed").alias("failures"),
+            *[F.count_if(flag).alias(flag) for flag in ("asked", "failed", "stolen")],
         )
         .groupBy("user_name")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            F.count_distinct("computer").alias("computers"),
-            F.sum("auths").alias("auths"),
-            F.sum("failures").alias("failures"),
-            F.count_distinct(F.when(role == "source", F.col("detail"))).alias("other_accounts"),
-            F.count_distinct(F.when(role == "process", F.col("detail"))).alias("processes"),
-            F.bool_or(role == "victim").alias("compromised"),
+            distinct("computer").alias("computers"),
+            F.sum("asked").alias("auths"),
+            F.sum("failed").alias("failures"),
+            distinct("account").alias("other_accounts"),
+            distinct("program").alias("processes"),
+            (F.sum("stolen") > 0).alias("compromised"),
         )
     )
 

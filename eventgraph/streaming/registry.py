@@ -1,6 +1,7 @@
 """Streams that give entities lasting ids as they first appear."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from eventgraph.operators.joins import lookup
 from eventgraph.operators.reshape import no_rows
 from eventgraph.plans.build import entity_nodes, event_nodes
 from eventgraph.plans.export import is_complete, write_graph
-from eventgraph.scratch import Stored, store
+from eventgraph.scratch import Sized, store
 from eventgraph.session import spread
 from eventgraph.sources import files
 from eventgraph.sources.rdf import parse_triples, read_lines
@@ -29,17 +30,17 @@ class IdRegistry:
         columns = ", ".join(["node_id bigint", *(f"{key} string" for key in keys)])
         self._table = LiveTable(spark, folder, columns)
 
-    def register(self, mentioned: DataFrame, batch_id: int) -> Stored:
-        """Store ids for the batch's new entities; return the ids of all that it mentions."""
-        wanted = store(distinct_entities(mentioned, self.keys))
-        if not self._table.has(batch_id):
-            stored = self._table.read()
-            known = lookup(stored, wanted, self.keys, "semi")
-            new = number_entities(wanted.frame, self.keys, known, first=stored.count() + 1)
-            self._table.upsert(new.frame, batch_id)
-            new.discard()
-        ids = lookup(self._table.read(), wanted, self.keys, "semi")
-        return wanted.replaced_by(ids.select("node_id", *self.keys))
+    @contextmanager
+    def ids_of(self, entities: Sized, batch_id: int) -> Iterator[Sized]:
+        """Store ids for those of a batch's distinct entities that are new; lend the ids of all."""
+        stored, wanted = self._table.read(), entities.select(*self.keys)
+        known = store(lookup(stored, wanted, self.keys, "semi").select(*stored.columns))
+        new = number_entities(wanted.frame, self.keys, known.frame, first=stored.count() + 1)
+        self._table.upsert(new.frame, batch_id)
+        both = known.frame.unionByName(new.frame)
+        yield Sized(both, known.rows + new.rows, known.size + new.size)
+        known.discard()
+        new.discard()
 
     def added_in(self, batch_id: int) -> DataFrame:
         """The entities that one batch was the first to mention."""
@@ -62,10 +63,9 @@ def register_pairs(logs: Mapping[str, DataFrame], folder: str) -> StreamJob:
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         pairs = store(changed)
-        ids = registry.register(pairs.frame, batch_id)
-        table.upsert(lookup(pairs.frame, ids, keys), batch_id)
+        with registry.ids_of(pairs, batch_id) as ids:
+            table.upsert(pairs.frame.join(ids.frame, keys), batch_id)
         pairs.discard()
-        ids.discard()
 
     return StreamJob(totals, folder, sink, table.read, mode="update")
 
@@ -92,16 +92,17 @@ def export_increments(
         if is_complete(spark, increment):
             return
         mentioned = mentions_of({event.source: batch}, mapping.mentions)
-        ids = {name: each.register(mentioned, batch_id) for name, each in registries.items()}
-        tables = {
-            entity.name: entity_nodes(entity, registries[entity.name].added_in(batch_id), ids)
-            for entity in entities
-        }
-        numbered = F.concat(F.lit(f"{batch_id}x"), event.id_column)
-        events = event_nodes(event, spread(batch), ids).withColumn(event.id_column, numbered)
-        write_graph(Graph.of(mapping, {**tables, event.name: events}), increment, style)
-        for table in ids.values():
-            table.discard()
+        ids, tables = {}, {}
+        with ExitStack() as lent:
+            for entity in entities:
+                registry = registries[entity.name]
+                wanted = store(distinct_entities(mentioned, entity.keys))
+                lent.callback(wanted.discard)
+                ids[entity.name] = lent.enter_context(registry.ids_of(wanted, batch_id))
+                tables[entity.name] = entity_nodes(entity, registry.added_in(batch_id), ids)
+            numbered = F.concat(F.lit(f"{batch_id}x"), event.id_column)
+            events = event_nodes(event, spread(batch), ids).withColumn(event.id_column, numbered)
+            write_graph(Graph.of(mapping, {**tables, event.name: events}), increment, style)
 
     def written() -> DataFrame:
         increments = files.matching(spark, f"{folder}/rdf/batch-*")
