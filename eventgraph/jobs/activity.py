@@ -92,7 +92,10 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def computer_links(spark: SparkSession, folder: str) -> DataFrame:
-    """One directed link per pair of computers, with the evidence of four logs side by side."""
+    """One directed link per pair of computers, with the evidence of four logs side by side.
+
+    Repeated rows count. A computer's contacts with itself are left out.
+    """
     evidence = {"auths": AUTH, "flows": FLOWS, "lookups": DNS, "compromises": REDTEAM}
     contacts = {
         name: read_log(spark, folder, log).withColumnsRenamed(PARTY_OF)
@@ -112,7 +115,10 @@ def computer_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def computer_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """All five logs merged into one numbered timeline per computer, by second and role."""
+    """All five logs merged into one numbered timeline per computer, by second and role.
+
+    Each ``step`` also has the role of the step before it and the seconds since then.
+    """
     mentions = union_all(
         stack(
             read_log(spark, folder, log),
@@ -137,7 +143,11 @@ def computer_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    """How widespread each program is and where it first ran, to bring out the rare ones."""
+    """How widespread each program is and where it first ran, to bring out the rare ones.
+
+    Only complete start rows count. Of several in the first second, the least computer and then the
+    least user is named. ``computer_share`` is of all computers that started anything.
+    """
     starts = read_log(spark, folder, PROC).dropna().where("event_type = 'Start'")
     all_computers = starts.agg(F.count_distinct("computer")).scalar()
     return (

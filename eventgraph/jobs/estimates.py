@@ -55,7 +55,10 @@ def entities_between(summaries: DataFrame, first_day: int, last_day: int) -> Dat
 
 
 def approx_daily_entities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Estimates of the users, computers and pairs that authenticate per day and trailing week."""
+    """Estimates of the users, computers and pairs that authenticate per day and trailing week.
+
+    The daily sketches are stored under ``output``; see :func:`entities_between` for other ranges.
+    """
     output = output or new_folder(spark, "summaries")
     write_daily_summaries(read_log(spark, folder, AUTH), output)
     return (

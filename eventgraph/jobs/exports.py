@@ -29,7 +29,11 @@ from eventgraph.sources.text_logs import open_logs
 
 
 def graph_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the whole graph of the five logs as gzip RDF, and return every written line."""
+    """Write the whole graph of the five logs as gzip RDF, and return every written line.
+
+    This is the main job. There is one folder per node type, and the schema lies beside them. Each
+    returned row has the ``folder`` and the three terms of a line, read back from the files.
+    """
     output = output or new_folder(spark, "export")
     export_graph(SECURITY, open_logs(spark, folder), output)
     return exported_terms(spark, output)
@@ -53,7 +57,11 @@ def graph_export_custom(
     compress: bool = False,
     process_durations: bool = True,
 ) -> DataFrame:
-    """Export the graph under other settings than the usual, and count the lines per predicate."""
+    """Export the graph under other settings than the usual, and count the lines per predicate.
+
+    The defaults here invert the usual choice of logs to collapse, split names at a backslash as
+    well, write plain text and add process lifetimes.
+    """
     output = output or new_folder(spark, "export")
     mapping = security_mapping(collapse, separator, process_durations)
     export_graph(mapping, open_logs(spark, folder), output, RdfStyle(compress=compress))
@@ -103,7 +111,11 @@ def graph_snapshot(
     first_time: int = WEEK,
     last_time: int = 2 * WEEK - 1,
 ) -> DataFrame:
-    """Export the events of one period with all that they point at, and list those entities."""
+    """Export the events of one period with all that they point at, and list those entities.
+
+    Both bounds are inclusive, and a flow belongs to the period if it overlaps it. Entities keep the
+    ids of the full graph; ``incoming_edges`` counts only edges inside the snapshot.
+    """
     logs = read_logs(spark, folder)
     start = F.col("event_time")
     chosen = {}
@@ -192,7 +204,10 @@ def table_to_triples(
 
 
 def literal_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write whole documents and web pages as RDF literals, and restore them from the files."""
+    """Write whole documents and web pages as RDF literals, and restore them from the files.
+
+    ``restored_text`` must equal the original, which shows that any text survives an export.
+    """
     path = f"{output or new_folder(spark, 'export')}/content.rdf"
 
     def content(table: str, prefix: str, key: str, text: str) -> DataFrame:

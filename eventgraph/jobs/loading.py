@@ -47,7 +47,11 @@ def archived_graph(spark: SparkSession, folder: str, predicates: Collection[str]
 
 
 def rdf_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Read plain and gzip RDF files into triples, and write malformed lines to a quarantine."""
+    """Read plain and gzip RDF files into triples, and write malformed lines to a quarantine.
+
+    Predicates come without brackets and literals unescaped. A malformed line gives a row with only
+    ``bad_line`` set; blank lines and comments give none.
+    """
     output = output or new_folder(spark, "scan")
     scanned = scan_lines(read_lines(spark, unpack_rdf(read_rdf_lines(spark, folder))))
     malformed = scanned.select("bad_line").dropna()
@@ -56,7 +60,11 @@ def rdf_scan(spark: SparkSession, folder: str, output: str | None = None) -> Dat
 
 
 def validate_triples(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fault that the archived RDF has under its schema, to be seen before a long load."""
+    """Every fault that the archived RDF has under its schema, to be seen before a long load.
+
+    ``problem`` is ``undeclared_predicate``, ``misplaced_predicate``, ``repeated_predicate``,
+    ``wrong_value_type``, ``dangling_edge``, ``missing_type`` or ``unknown_type``.
+    """
     triples = store(archived_triples(spark, folder).drop("datatype"))
     return faults(triples.frame, declared_schema(spark, folder))
 
@@ -101,7 +109,11 @@ def inferred_graph_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rdf_bulk_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the archived RDF files into one table per node type, and list the written nodes."""
+    """Load the archived RDF files into one table per node type, and list the written nodes.
+
+    Subjects without a known type and triples that the schema refuses are set aside. Of several
+    values for one predicate, the greatest is kept. Columns that end in ``_node`` hold labels.
+    """
     patterns = unpack_rdf(read_rdf_lines(spark, folder))
     output = output or new_folder(spark, "load")
     graph = bulk_load(spark, declared_schema(spark, folder), patterns, output)

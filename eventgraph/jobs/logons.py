@@ -24,7 +24,11 @@ def mark_compromises(authentications: DataFrame, redteam: DataFrame) -> DataFram
 
 
 def label_auth_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Mark the authentications that are known compromises, and the first ones on their route."""
+    """Mark the authentications that are known compromises, and the first ones on their route.
+
+    This is the ground truth for detection work. A route is a user with both computers; all rows in
+    its first second are marked ``is_first``.
+    """
     keys = ["event_time", *ROUTE]
     rows = read_log(spark, folder, AUTH).select(*keys, "outcome").dropna(subset=keys)
     firsts = store(rows.groupBy(*ROUTE).agg(F.min("event_time").alias("first_time")))
@@ -35,7 +39,11 @@ def label_auth_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logon_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The intervals in which a user was on a computer: each log-on, and the log-off right after."""
+    """The intervals in which a user was on a computer: each log-on, and the log-off right after.
+
+    Successful events are paired per user, computer and log-on type. A log-on that is followed by
+    another, or by nothing, has a null ``end_time``.
+    """
     keys = ["user_name", "computer", "logon_type"]
     events = (
         read_log(spark, folder, AUTH)
@@ -114,7 +122,11 @@ def password_spray_sources(
 
 
 def lateral_movement_hops(spark: SparkSession, folder: str, seconds: int = HOUR) -> DataFrame:
-    """Accounts that log on to a computer and soon move on from it to a third one."""
+    """Accounts that log on to a computer and soon move on from it to a third one.
+
+    Each move is traced to the account's latest arrival at most ``seconds`` before it, though not in
+    the same second. Going back to where that arrival came from is not a hop.
+    """
     logons = remote_logons(read_log(spark, folder, AUTH)).dropna(subset=AUTH.required)
     outbound = logons.selectExpr(
         "src_user AS user_name",
@@ -138,7 +150,11 @@ def lateral_movement_hops(spark: SparkSession, folder: str, seconds: int = HOUR)
 
 
 def process_logon_attribution(spark: SparkSession, folder: str, seconds: int = DAY) -> DataFrame:
-    """Each process start with the log-on that last brought its user onto that computer."""
+    """Each process start with the log-on that last brought its user onto that computer.
+
+    The log-on may be up to ``seconds`` old; without one, its columns are null. Within a second, the
+    least source computer wins, and then the least known log-on type.
+    """
     keys = ["user_name", "computer"]
     starts = (
         read_log(spark, folder, PROC)
@@ -163,7 +179,11 @@ def process_logon_attribution(spark: SparkSession, folder: str, seconds: int = D
 
 
 def auth_volume_spikes(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
-    """Each computer's daily incoming authentications, scored against its own previous week."""
+    """Each computer's daily incoming authentications, scored against its own previous week.
+
+    ``score`` is the distance from the mean in standard deviations, which count as at least 1. Days
+    without rows count as zero, and the log's first ``days`` serve only as a baseline.
+    """
     rows = read_log(spark, folder, AUTH).select(F.col("dst_computer").alias("computer"), day_of())
     daily = rows.dropna().groupBy("computer", "day").agg(F.count("*").alias("auths"))
     first_day = rows.dropna().agg(F.min("day")).scalar()

@@ -157,7 +157,10 @@ def _smoothed(part: str, whole: str, prior: Column, weight: float) -> Column:
 def computer_role_clusters(
     spark: SparkSession, folder: str, roles: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Computers sorted into roles, such as desks and servers, by k-means on their log activity."""
+    """Computers sorted into roles, such as desks and servers, by k-means on their log activity.
+
+    A computer's point is the logarithm of one plus each of its six row counts.
+    """
     names = [name for counts in ROLE_COUNTS.values() for name in counts]
     mentions = union_all(
         stack(

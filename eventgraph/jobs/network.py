@@ -33,19 +33,30 @@ def logon_strong_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def computer_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Each computer's importance in the log-on graph, within 0.1% of its PageRank."""
+    """Each computer's importance in the log-on graph, within 0.1% of its PageRank.
+
+    Edges weigh as much as they have log-ons. The degrees count edges without their weights.
+    """
     return pagerank(_logon_graph(spark, folder)).withColumnRenamed("vertex", "computer")
 
 
 def attack_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """For each computer, a shortest chain of log-ons to it from one that the attackers used."""
+    """For each computer, a shortest chain of log-ons to it from one that the attackers used.
+
+    The origins are the source computers of known compromises. Times play no part, and computers
+    that no origin leads to are left out.
+    """
     origins = read_log(spark, folder, REDTEAM).selectExpr("src_computer AS vertex").dropna()
     paths = shortest_paths(_logon_graph(spark, folder), origins)
     return paths.withColumnsRenamed({"vertex": "computer", "previous": "previous_computer"})
 
 
 def temporal_compromise_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """How early known compromises could have reached each computer, along log-ons in time order."""
+    """How early known compromises could have reached each computer, along log-ons in time order.
+
+    A log-on passes exposure on if its source was exposed strictly earlier. ``direct`` tells that a
+    computer was itself a known target at its ``exposed_time``.
+    """
     logons = remote_logons(read_log(spark, folder, AUTH))
     timed = logons.selectExpr("src_computer AS src", "dst_computer AS dst", "event_time AS time")
     redteam = read_log(spark, folder, REDTEAM)
@@ -55,7 +66,10 @@ def temporal_compromise_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logon_chokepoints(spark: SparkSession, folder: str, error: float = 0.04) -> DataFrame:
-    """An estimate of the share of shortest log-on paths through each computer: what to harden."""
+    """An estimate of the share of shortest log-on paths through each computer: what to harden.
+
+    The estimate is meant to lie within ``error`` of the true share, and is 0 wherever that is.
+    """
     return betweenness(_logon_graph(spark, folder), error).withColumnRenamed("vertex", "computer")
 
 

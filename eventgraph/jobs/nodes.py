@@ -41,7 +41,11 @@ def computer_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def auth_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Authentications, each linking a source pair to a destination pair."""
+    """Authentications, each linking a source pair to a destination pair.
+
+    Like all events, they come only from rows that have their time and all their names, and their
+    ``node_id`` is unique but may differ between runs.
+    """
     return _node_table(spark, folder, "AuthEvent")
 
 
@@ -66,17 +70,28 @@ def flow_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_durations(spark: SparkSession, folder: str) -> DataFrame:
-    """Process lifetimes, including those whose start or end is unknown."""
+    """Process lifetimes, including those whose start or end is unknown.
+
+    A start that is directly followed by an end of the same program, user and computer is one run.
+    Any other start has a null ``end_time``, and any other end a null ``start_time``.
+    """
     return _node_table(spark, folder, "ProcessDuration")
 
 
 def graph_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of the graph: source rows, properties, edges, nodes and triples per node type."""
+    """The size of the graph: source rows, properties, edges, nodes and triples per node type.
+
+    ``triples`` is the number of lines that an export will write, so this sizes a load beforehand.
+    The row ``Total`` adds up the others.
+    """
     return graph_sizes(SECURITY, read_logs(spark, folder))
 
 
 def reproducible_event_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete authentications with consecutive ids that depend on nothing but their content."""
+    """Complete authentications with consecutive ids that depend on nothing but their content.
+
+    The ids follow :data:`AUTH_ORDER`, so two exports of the same log can be compared or cited.
+    """
     usable = read_log(spark, folder, AUTH).dropna(subset=AUTH.required)
     return dense_ids(usable.select(*AUTH_ORDER), AUTH_ORDER).frame
 
@@ -102,7 +117,11 @@ def rejected_rows(spark: SparkSession, folder: str, output: str | None = None) -
 def incremental_graph_update(
     spark: SparkSession, folder: str, output: str | None = None, split_time: int = 3 * WEEK
 ) -> DataFrame:
-    """Store the graph up to ``split_time``, merge the later logs in, and list its entities."""
+    """Store the graph up to ``split_time``, merge the later logs in, and list its entities.
+
+    Entities keep the ids of the run that first saw them, which ``added_in_run`` tells. For further
+    runs, use :func:`~eventgraph.plans.update.apply_run` or the ``update`` command.
+    """
     store = output or new_folder(spark, "graph")
     logs = read_logs(spark, folder)
     time = F.col("event_time")

@@ -39,7 +39,11 @@ CATEGORY_COLUMNS = {
 def log_statistics(
     spark: SparkSession, folder: str, collapse: Collection[str] = DEFAULT_COLLAPSE
 ) -> DataFrame:
-    """Rows, nulls, repeats and unexpected event types per log, and whether collapsing suits it."""
+    """Rows, nulls, repeats and unexpected event types per log, and whether collapsing suits it.
+
+    One row per ``log_name`` and ``measure``. Collapsing costs a shuffle of the whole log, so
+    ``collapse_missing`` and ``collapse_needless`` are 1 where the setting should be changed.
+    """
     return statistics_of(read_logs(spark, folder), collapse)
 
 
@@ -114,7 +118,10 @@ def unexpected_event_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The values of each category column, with their frequency and when they occur."""
+    """The values of each category column, with their frequency and when they occur.
+
+    Cut-off spellings and unexpected codes stand out here. ``share`` is of all the log's rows.
+    """
     span = (F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
     reports = []
     for log, columns in CATEGORY_COLUMNS.items():

@@ -134,7 +134,10 @@ def loaded_user_logons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_edge(spark: SparkSession, folder: str) -> DataFrame:
-    """From every loaded authentication to its destination pair, and on to user and computer."""
+    """From every loaded authentication to its destination pair, and on to user and computer.
+
+    Where an edge is absent or leads to no loaded node of the right type, the row stays with nulls.
+    """
     destination = "destinationComputerUser"
     graph = archived_graph(spark, folder, [*PAIR_PREDICATES, "time", destination])
     events = nodes(graph, "AuthEvent", subject=NODE, event_time="time", to=destination)
@@ -144,7 +147,10 @@ def follow_edge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    """Every loaded computer with the compromises aimed at it, but not the flows on that edge."""
+    """Every loaded computer with the compromises aimed at it, but not the flows on that edge.
+
+    A computer that was never a target has one row with null event columns.
+    """
     graph = archived_graph(spark, folder, ["id", "destinationComputer", "time", "occurrences"])
     computers = nodes(graph, "Computer", computer_node=NODE, computer="id")
     fetch = {"event_node": NODE, "event_time": "time", "occurrences": "occurrences"}
@@ -154,7 +160,10 @@ def follow_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_reverse(spark: SparkSession, folder: str) -> DataFrame:
-    """For every entity: which kinds of nodes point at it along which edge, how many, and when."""
+    """For every entity: which kinds of nodes point at it along which edge, how many, and when.
+
+    An entity that nothing points at has one row with 0 ``children``.
+    """
     graph = build_graph(SECURITY, read_logs(spark, folder))
     pointing = {}
     for node_type, _ in graph:
@@ -260,7 +269,11 @@ def lookup_hours(
     epoch: datetime = datetime(2024, 3, 1, tzinfo=UTC),
     period_seconds: int = DAY,
 ) -> DataFrame:
-    """Store all events by period, and fetch those from ``start`` up to but excluding ``stop``."""
+    """Store all events by period, and fetch those from ``start`` up to but excluding ``stop``.
+
+    Log times count from ``epoch``. Only the periods that the range touches are read, and their
+    width affects the cost but not the result.
+    """
     output = output or new_folder(spark, "events-by-time")
     logs = read_logs(spark, folder)
     events = {}

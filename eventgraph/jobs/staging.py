@@ -21,7 +21,12 @@ STAGED_COLUMNS = (
 
 
 def stage_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Convert the five archived text logs to Parquet, and return the rows of the staged copies."""
+    """Convert the five archived text logs to Parquet, and return the rows of the staged copies.
+
+    Text is slow to scan and gzip cannot be split, so every later run reads the copies. Each
+    non-blank line gives a row: missing fields and bad numbers are null, and extra fields are
+    dropped.
+    """
     staged = open_logs(spark, unpack_logs(read_log_lines(spark, folder)), stage_folder=output)
     by_file = {log.file_name: staged[log.name] for log in LOGS}
     return labelled_union(by_file, "file_name").select(*STAGED_COLUMNS)
@@ -60,7 +65,11 @@ def log_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines that tolerant reading would skip, pad, cut or turn to null, and why."""
+    """The raw lines that tolerant reading would skip, pad, cut or turn to null, and why.
+
+    ``problem`` is the first that applies of ``blank``, ``too_few_fields``, ``too_many_fields``,
+    ``bad_number`` and ``masked_port``. The marker for a missing value is not a problem.
+    """
     lines = read_log_lines(spark, folder)
     return union_all(_line_problems(lines, log) for log in LOGS)
 

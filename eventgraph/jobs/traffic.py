@@ -18,7 +18,10 @@ def _timed_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flow_process_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """For each finished process run, the flows and bytes that its computer sent meanwhile."""
+    """For each finished process run, the flows and bytes that its computer sent meanwhile.
+
+    A flow counts in full for every run with which it shares a second.
+    """
     runs = process_runs(read_log(spark, folder, PROC))
     finished = store(runs.where("duration IS NOT NULL").drop("duration")).frame
     sent = _timed_flows(spark, folder).withColumnRenamed("src_computer", "computer")
@@ -27,7 +30,11 @@ def flow_process_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flow_conversations(spark: SparkSession, folder: str, max_pause: int = 60) -> DataFrame:
-    """One-way flows stitched into two-way conversations per pair of computers and protocol."""
+    """One-way flows stitched into two-way conversations per pair of computers and protocol.
+
+    A conversation ends when no flow is open for more than ``max_pause`` seconds. ``computer_a`` is
+    the lesser of the two names.
+    """
     usable = "protocol IS NOT NULL AND src_computer <> dst_computer"
     flows = _timed_flows(spark, folder).where(usable)
     undirected = flows.selectExpr(
@@ -65,7 +72,10 @@ def peak_concurrent_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic by day, protocol and destination port, with subtotals at each ``level``."""
+    """Traffic by day, protocol and destination port, with subtotals at each ``level``.
+
+    A null protocol or port is a group of its own, which ``level`` tells from a subtotal.
+    """
     sums = ("flows", "packets", "bytes")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in sums]
     levels = F.lit(["port", "protocol", "day", "all"])
@@ -113,7 +123,10 @@ def scan_sources(
     max_packets: int = 2,
     min_endpoints: int = 10,
 ) -> DataFrame:
-    """Computers that probe many hosts and ports with tiny flows within a few minutes."""
+    """Computers that probe many hosts and ports with tiny flows within a few minutes.
+
+    Time is cut into windows of ``seconds``. An endpoint is a distinct destination and port.
+    """
     window_start = period_start("event_time", seconds).alias("window_start")
     return (
         read_log(spark, folder, FLOWS)
