@@ -25,9 +25,8 @@ from eventgraph.sources.logs import AUTH, DNS, FLOWS, PROC, REDTEAM, read_log, r
 
 TRAINING_END = 3 * WEEK
 
-# The combinations of names whose novelty tells a log-on from routine.
+# The parts of a route whose novelty, like that of the whole, tells a log-on from routine.
 HABITS = {
-    "route": ROUTE,
     "user_target": ("src_user", "dst_computer"),
     "user_origin": ("src_user", "src_computer"),
     "link": ("src_computer", "dst_computer"),
@@ -75,22 +74,23 @@ def compromise_classifier(
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    """Add ``answers``, a log-on's features as zeros and ones."""
-    routes = store(examples.groupBy(*ROUTE).agg(F.min("event_time").alias("route")))
+    """Add ``answers``, a log-on's features as zeros and ones.
+
+    The first time of every habit is attached to the routes, so that examples are joined only once.
+    """
+    routes = store(examples.groupBy(*ROUTE).agg(F.min("event_time").alias("route"))).frame
 
     def first_times(habit: str) -> Stored:
-        if habit == "route":
-            return routes
-        return store(routes.frame.groupBy(*HABITS[habit]).agg(F.min("route").alias(habit)))
+        return store(routes.groupBy(*HABITS[habit]).agg(F.min("route").alias(habit)))
 
-    described = examples
-    tables = concurrently(examples.sparkSession, first_times, HABITS)
+    dated, tables = routes, concurrently(examples.sparkSession, first_times, HABITS)
     for names, table in zip(HABITS.values(), tables, strict=True):
-        described = lookup(described, table, names, key_source=examples)
+        dated = lookup(dated, table, names, key_source=routes)
+    described = lookup(examples, store(dated), ROUTE)
     time = F.col("event_time")
-    observed = time - routes.frame.agg(F.min("route")).scalar()
+    observed = time - routes.agg(F.min("route")).scalar()
     answers = [
-        *[time - F.col(habit) <= age for habit in HABITS for age in (0, HOUR, DAY)],
+        *[time - F.col(habit) <= age for habit in ("route", *HABITS) for age in (0, HOUR, DAY)],
         # While the log is young, everything in it is new.
         *[observed < age for age in (DAY, 3 * DAY, WEEK)],
         ~F.pmod(time, F.lit(DAY)).between(7 * HOUR, 19 * HOUR),

@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 12
+FEW_SPLITS = 8
 LINES_PER_RUN = 512
 
 
@@ -50,23 +51,31 @@ def concurrently[T, R](
         return [future.result() for future in running]
 
 
-def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
-    """Give every core a share of a scan that has few splits, by hash of ``by`` or of the row.
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a scan of a few splits, by hash of ``by`` or of the whole row.
 
     Spark splits any sizeable table by itself, and such a scan is left unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if _splits(scan) > min(cores // 2, FEW_SPLITS):
         return scan
     return scan.repartition(cores, *(by or hashable_columns(scan)))
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a scan of a few text files, which if gzipped cannot be split however large they are.
+def spread_lines(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan of text files, which cannot be split if they are gzipped.
 
-    Lines move in runs, so that neighbours stay together and equal lines don't pile up.
+    Lines move in runs, so that neighbours stay together and equal lines don't pile up. A file is
+    always read in the same order, so a repeated task sends each line the same way.
     """
-    return spread(lines, F.floor(F.monotonically_increasing_id() / LINES_PER_RUN))
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if _splits(scan) > cores // 2:
+        return scan
+    return scan.repartition(cores, F.floor(F.monotonically_increasing_id() / LINES_PER_RUN))
+
+
+def _splits(scan: DataFrame) -> int:
+    return scan.rdd.getNumPartitions()
 
 
 def hashable_columns(rows: DataFrame) -> list[str]:
