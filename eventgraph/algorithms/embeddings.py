@@ -45,7 +45,8 @@ def embed(
 
 
 def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    scale = F.expr(f"coalesce(try_divide(1, sqrt({squares})), 0)")
     others = [name for name in vectors.columns if name not in axes]
-    scaled = [f"if(length = 0, 0, {axis} / length) AS {axis}" for axis in axes]
-    return vectors.withColumn("length", length).selectExpr(*others, *scaled)
+    scaled = [f"{axis} * scale AS {axis}" for axis in axes]
+    return vectors.withColumn("scale", scale).selectExpr(*others, *scaled)

@@ -62,9 +62,10 @@ def scan_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def _take_apart(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     term = F.col("object")
     quoted = terms.unwrap(term, F.col("datatype"))
-    parts = [part.alias(name) for name, part in terms.split_terms(F.col("line_text")).items()]
+    parts = terms.split_terms(F.col("line_text"))
     return (
-        lines.select(fields_of(F.struct(*parts)), *keep)
+        lines.withColumns(parts)
+        .select(fields_of(F.struct(*parts)), *keep)
         .withColumns({"is_edge": term.startswith("_:"), "datatype": terms.datatype_of(term)})
         .withColumn("object", F.when(F.col("is_edge"), term).otherwise(quoted))
         .withColumn("object", terms.unescape(term))
