@@ -7,6 +7,7 @@ from eventgraph.algorithms.edges import both_ways, with_ends
 from eventgraph.operators.joins import RepeatedLookup, lookup
 from eventgraph.operators.reshape import union_all
 from eventgraph.scratch import Sized, Stored, store
+from eventgraph.session import concurrently
 
 
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> tuple[Sized, Sized]:
@@ -27,8 +28,8 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> tuple[Siz
     best, best_modularity = None, float("-inf")
     with RepeatedLookup(links, ["dst"]) as by_dst, RepeatedLookup(links, ["src"]) as by_src:
         while True:
-            left = _move(by_dst.join(right.select("dst", "community")), "src", right, total)
-            right = _move(by_src.join(left.select("src", "community")), "dst", left, total)
+            left = _move(by_dst, "src", right.select("dst", "community", "degree"), total)
+            right = _move(by_src, "dst", left.select("src", "community", "degree"), total)
             modularity = round((right.metrics["gain"] or 0) / total, 9)
             gain = modularity - best_modularity
             if gain > 0:
@@ -36,15 +37,22 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> tuple[Siz
                 best_modularity = modularity
             if gain <= min_gain:
                 return best
-            right = _merge(by_src, left, right, total)
+            placed = by_src.join(left.select("src", home="community"))
+            placed = lookup(placed, right.select("dst", "community"), ["dst"], key_source=links)
+            between = placed.selectExpr("home AS src", "community AS dst", "weight")
+            mergers = _mergers(_choices(between.where("src <> dst"), left, right, total))
+            merged = lookup(right.frame, mergers, ["community"], "left")
+            right = store(merged.selectExpr("dst", "degree", "nvl(merged, community) AS community"))
 
 
-def _move(linked: DataFrame, side: str, others: Stored, total: float) -> Stored:
+def _move(edges: RepeatedLookup, side: str, others: Sized, total: float) -> Stored:
     """Put each vertex of one side where its links most exceed what chance would give."""
     volumes = others.summed("community", volume=F.sum("degree"))
+    with_volume = lookup(others.frame, volumes, ["community"]).drop("degree")
+    offers = Sized(with_volume, others.rows, others.size)
     gain = F.col("links") - F.col("degree") / total * F.col("volume")
     chosen = (
-        lookup(linked, volumes, ["community"])
+        edges.join(offers)
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
         .agg(F.sum("weight").alias("links"))
         .groupBy(side, "degree")
@@ -56,40 +64,45 @@ def _move(linked: DataFrame, side: str, others: Stored, total: float) -> Stored:
     return store(chosen, gain=F.sum("gain"))
 
 
-def _merge(by_src: RepeatedLookup, left: Stored, right: Stored, total: float) -> Stored:
-    """Merge communities, and return the ``dst`` side under its new labels.
-
-    Every community chooses the neighbour with which it would gain most. Two that choose each other
-    merge, and one that nobody chose joins its choice; so no chain collapses at once.
-    """
+def _choices(crossing: DataFrame, left: Stored, right: Stored, total: float) -> Stored:
+    """Each community's ``choice``: the neighbour with which merging would gain most, if any."""
     sides = [
         left.frame.selectExpr("community", "degree AS sent", "0L AS received"),
         right.frame.selectExpr("community", "0L AS sent", "degree AS received"),
     ]
     sums = [F.sum(name).alias(name) for name in ("sent", "received")]
-    volumes = store(union_all(sides).groupBy("community").agg(*sums))
-    crossing = (
-        lookup(by_src.join(left.select("src", home="community")), right, ["dst"])
-        .selectExpr("home AS src", "community AS dst", "weight")
-        .where("src <> dst")
+    volumes, between = concurrently(
+        crossing.sparkSession,
+        store,
+        [
+            union_all(sides).groupBy("community").agg(*sums),
+            both_ways(crossing).groupBy("src", "dst").agg(F.sum("weight").alias("links")),
+        ],
     )
-    between = both_ways(crossing).groupBy("src", "dst").agg(F.sum("weight").alias("links"))
     by_chance = f"src_sent / {total}D * dst_received + dst_sent / {total}D * src_received"
-    choices = store(
-        with_ends(between, volumes, "community")
+    return store(
+        with_ends(between.frame, volumes, "community")
         .selectExpr("src AS community", "dst", f"links - ({by_chance}) AS gain")
         .where("gain > 0")
         .groupBy("community")
         .agg(F.expr("max_by(dst, struct(gain, dst)) AS choice"))
     )
+
+
+def _mergers(choices: Stored) -> Sized:
+    """The label under which each choosing ``community`` is ``merged``.
+
+    Two that choose each other merge, and one that nobody chose joins its choice. All others wait,
+    so that no chain collapses at once.
+    """
     suitors = choices.summed("choice", suitors=F.count("*")).select("suitors", community="choice")
-    moved = lookup(right.frame, suitors, ["community"], "left")
-    for chooser, chosen in (("community", "choice"), ("choice", "reply"), ("reply", "answer")):
+    traced = lookup(choices.frame, suitors, ["community"], "left")
+    for chooser, chosen in (("choice", "reply"), ("reply", "answer")):
         step = choices.select(**{chooser: "community", chosen: "choice"})
-        moved = lookup(moved, step, [chooser], "left")
+        traced = lookup(traced, step, [chooser], "left")
     merged = """
         CASE WHEN reply = community THEN least(community, choice)
-             WHEN choice IS NULL OR suitors > 0 THEN community
+             WHEN suitors > 0 THEN community
              WHEN answer = choice THEN least(choice, reply)
-             ELSE choice END AS community"""
-    return store(moved.selectExpr("dst", "degree", merged))
+             ELSE choice END AS merged"""
+    return Sized(traced.selectExpr("community", merged), choices.rows, choices.size)
