@@ -3,15 +3,16 @@
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.algorithms.edges import both_ways
 from eventgraph.operators.joins import RepeatedLookup
 from eventgraph.operators.reshape import union_all
-from eventgraph.scratch import store
+from eventgraph.scratch import Stored, store
 
 REMEMBERED_STEPS = 10
+# After this many steps the mixing stops, because plain steps are sure to converge.
 MAX_EXTRAPOLATED_STEPS = 60
 
 
@@ -26,27 +27,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     Instead of the latest result, each step starts from the mix of the last few whose changes cancel
     best (Anderson acceleration), which saves most of the passes over the edges.
     """
-    fixed = ["in_degree", "out_degree", "out_weight"]
-    degrees = both_ways(edges).groupBy(F.expr("src AS vertex")).agg(
-        F.expr("count_if(backward) AS in_degree"),
-        F.expr("count_if(NOT backward) AS out_degree"),
-        F.expr("sum(if(backward, NULL, weight)) AS out_weight"),
-    )
-    state, guess = store(degrees), "1D"
+    state, guess = store(_degrees(edges)), F.lit(1.0)
     remembered: list[int] = []
     products: dict[str, float] = {}
     with RepeatedLookup(edges, ["src"]) as outgoing:
         for step in count():
-            history = [f"{kind}_{past}" for past in remembered for kind in ("result", "change")]
-            rates = state.select(F.expr(f"({guess}) / out_weight AS rate"), src="vertex")
-            sent = outgoing.join(rates).selectExpr("dst AS vertex", "weight * rate AS inflow")
-            own = state.frame.selectExpr("vertex", *fixed, *history, f"{guess} AS guess")
-            result = f"1 + {damping}D * coalesce(sum(inflow), 0)"
-            applied = union_all([own, sent]).groupBy("vertex").agg(
-                *[F.expr(f"max({name}) AS {name}") for name in (*fixed, *history)],
-                F.expr(f"{result} AS result_{step}"),
-                F.expr(f"{result} - max(guess) AS change_{step}"),
-            )
+            applied = _apply(outgoing, state, guess, damping, step, remembered)
             remembered.append(step)
             state = state.replaced_by(
                 applied,
@@ -58,12 +44,47 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
                 break
             products |= state.metrics
             shares = _best_mix(remembered if step < MAX_EXTRAPOLATED_STEPS else [step], products)
-            guess = " + ".join(f"{share:.17e}D * result_{past}" for past, share in shares.items())
+            guess = F.expr(" + ".join(f"{share:.17e}D * result_{i}" for i, share in shares.items()))
             remembered = remembered[1 - REMEMBERED_STEPS :]
     score = F.col(f"result_{step}") / F.lit(state.metrics["total"])
     return state.frame.select("vertex", score.alias("score"), "in_degree", "out_degree")
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = both_ways(edges).groupBy(F.expr("src AS vertex"))
+    return ends.agg(
+        F.expr("count_if(backward) AS in_degree"),
+        F.expr("count_if(NOT backward) AS out_degree"),
+        F.expr("sum(if(backward, NULL, weight)) AS out_weight"),
+    )
+
+
+def _apply(
+    outgoing: RepeatedLookup,
+    state: Stored,
+    guess: Column,
+    damping: float,
+    step: int,
+    keep: list[int],
+) -> DataFrame:
+    """The state with the ``result_<step>`` and ``change_<step>`` of one pass from a guess."""
+    kept = ["in_degree", "out_degree", "out_weight"]
+    kept += [f"{kind}_{past}" for past in keep for kind in ("result", "change")]
+    rates = state.select((guess / F.col("out_weight")).alias("rate"), src="vertex")
+    sent = outgoing.join(rates).selectExpr("dst AS vertex", "weight * rate AS inflow")
+    own = state.frame.select("vertex", *kept, guess.alias("guess"))
+    result = 1 + damping * F.zeroifnull(F.sum("inflow"))
+    return (
+        union_all([own, sent])
+        .groupBy("vertex")
+        .agg(
+            *[F.expr(f"max({name}) AS {name}") for name in kept],
+            result.alias(f"result_{step}"),
+            (result - F.max("guess")).alias(f"change_{step}"),
+        )
+    )
+
+
 def _best_mix(steps: list[int], products: dict[str, float]) -> dict[int, float]:
     """The shares, adding up to 1, that minimise the squared length of the steps' mixed changes."""
     gram = np.array([[products[f"{min(i, j)}x{max(i, j)}"] for j in steps] for i in steps])

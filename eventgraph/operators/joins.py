@@ -47,7 +47,8 @@ class HotKeys:
         spark = rows.sparkSession
         task_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / task_rows)
-        seen = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+        probe = rows.select(*keys).sample(fraction=fraction, seed=0)
+        seen = probe.groupBy(F.xxhash64(*keys)).count()
         frequent = seen.where(F.col("count") > task_rows * fraction).orderBy(F.desc("count"))
         most = PARTS_PER_TASK * shuffle_partitions(spark)
         parts = {
@@ -64,7 +65,7 @@ class HotKeys:
         """
         if not self.parts:
             return rows.withColumn(SALT, F.lit(0))
-        draw = F.hash(F.spark_partition_id(), *hashable_columns(rows))
+        draw = F.hash(*hashable_columns(rows)).cast("bigint") + F.spark_partition_id()
         return rows.withColumn(SALT, F.pmod(draw, self._part_count()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Grow a stored graph run by run, without renumbering anything that it already has."""
 
 import json
+from collections import Counter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventgraph.model.mapping import EntityType, Graph, GraphMapping, NodeType
+from eventgraph.model.mapping import EntityType, Graph, GraphMapping
 from eventgraph.model.schema import DEFAULT_STYLE, RdfStyle
 from eventgraph.operators.entities import number_entities
 from eventgraph.plans.build import Sources, entity_mentions, entity_nodes, event_nodes
@@ -50,41 +52,58 @@ def apply_run(
         return False
     last_ids = _last_ids(spark, store, earlier)
     mentioned = entity_mentions(mapping, sources, mapping.entities)
-    added: dict[str, Sized] = {}
-
-    def number(entity: EntityType) -> tuple[str, Sized]:
-        if not earlier:
-            added[entity.name] = number_entities(mentioned, entity.keys)
-            return entity.name, added[entity.name]
-        known = read_stored(spark, store, entity.name).select("node_id", *entity.keys)
-        new = number_entities(mentioned, entity.keys, known, first=last_ids[entity.name] + 1)
-        added[entity.name] = new
-        return entity.name, measure(known.unionByName(new.frame))
-
-    ids = dict(concurrently(spark, number, mapping.entities))
-
-    def write(node_type: NodeType) -> tuple[str, DataFrame]:
-        name, last = node_type.name, last_ids.get(node_type.name, 0)
-        if isinstance(node_type, EntityType):
-            nodes = entity_nodes(node_type, added[name].frame, ids)
-        else:
-            nodes = event_nodes(node_type, spread(sources[node_type.source]), ids, last + 1)
-        path, seen = f"{store}/tables/{name}/{RUN}={run}", Observation()
-        nodes.observe(seen, F.max("node_id").alias("last")).write.parquet(path, mode="overwrite")
-        last_ids[name] = seen.get["last"] or last
-        return name, spark.read.schema(nodes.schema).parquet(path)
-
-    written = dict(concurrently(spark, write, [*mapping.entities, *mapping.events]))
+
+    def number(entity: EntityType) -> tuple[str, _Ids]:
+        stored = read_stored(spark, store, entity.name) if earlier else None
+        return entity.name, _extend_ids(mentioned, entity, stored, last_ids[entity.name])
+
+    numbered = dict(concurrently(spark, number, mapping.entities))
+    ids = {name: each.everyone for name, each in numbered.items()}
+    new = {}
+    for entity in mapping.entities:
+        new[entity.name] = entity_nodes(entity, numbered[entity.name].added.frame, ids)
+    for event in mapping.events:
+        rows = spread(sources[event.source])
+        new[event.name] = event_nodes(event, rows, ids, first_id=last_ids[event.name] + 1)
+
+    def write(name: str) -> tuple[DataFrame, int]:
+        return _write_nodes(new[name], f"{store}/tables/{name}/{RUN}={run}")
+
+    written = {}
+    for name, (table, last_id) in zip(new, concurrently(spark, write, new), strict=True):
+        written[name], last_ids[name] = table, max(last_id, last_ids[name])
     write_graph(Graph.of(mapping, written), f"{store}/rdf/run-{run}", style)
     files.write_text(spark, f"{store}/runs/{run}.json", json.dumps(last_ids))
     files.write_text(spark, f"{store}/runs/{run}.done", "")
     return True
 
 
-def _last_ids(spark: SparkSession, store: str, runs: list[int]) -> dict[str, int]:
-    """The greatest id that any of the runs gave out, per node type."""
-    last_ids: dict[str, int] = {}
+class _Ids(NamedTuple):
+    """The ids that a run adds to an entity type, and those together with the stored ones."""
+
+    added: Sized
+    everyone: Sized
+
+
+def _extend_ids(
+    mentioned: DataFrame, entity: EntityType, stored: DataFrame | None, last_id: int
+) -> _Ids:
+    added = number_entities(mentioned, entity.keys, stored, first=last_id + 1)
+    if stored is None:
+        return _Ids(added, added)
+    return _Ids(added, measure(added.frame.unionByName(stored.select(*added.frame.columns))))
+
+
+def _write_nodes(nodes: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write a node table, which fixes its ids; return it as written, and its greatest id or 0."""
+    seen = Observation()
+    nodes.observe(seen, F.max("node_id").alias("last")).write.parquet(path, mode="overwrite")
+    return nodes.sparkSession.read.schema(nodes.schema).parquet(path), seen.get["last"] or 0
+
+
+def _last_ids(spark: SparkSession, store: str, runs: list[int]) -> Counter[str]:
+    """The greatest id that any of the runs gave out, per node type; 0 where there is none."""
+    last_ids: Counter[str] = Counter()
     for run in runs:
-        for name, last in json.loads(files.read_text(spark, f"{store}/runs/{run}.json")).items():
-            last_ids[name] = max(last, last_ids.get(name, 0))
+        last_ids |= Counter(json.loads(files.read_text(spark, f"{store}/runs/{run}.json")))
     return last_ids

@@ -35,9 +35,11 @@ class Sized:
     size: int
 
     def select(self, *columns: Column | str, **renamed: str) -> Self:
-        """Keep or rename columns (``new="old"``); the bounds still hold."""
+        """Keep or rename columns (``new="old"``), tightening the bound for those that go."""
         aliases = [F.col(old).alias(new) for new, old in renamed.items()]
-        return replace(self, frame=self.frame.select(*columns, *aliases))
+        dropped = max(0, len(self.frame.columns) - len(columns) - len(aliases))
+        size = self.size - self.rows * dropped * FIELD_BYTES
+        return replace(self, frame=self.frame.select(*columns, *aliases), size=size)
 
     def where(self, condition: Column | str) -> Self:
         """Keep some rows; the bounds still hold."""
