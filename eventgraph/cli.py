@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 import pkgutil
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in available_jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("eventgraph").setLevel(logging.INFO)
     try:
         options.command(open_session(), options)
     except (FileNotFoundError, ValueError) as problem:

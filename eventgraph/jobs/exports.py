@@ -121,7 +121,7 @@ def graph_snapshot(
     chosen = {}
     for name, log in logs.items():
         end = F.try_add(start, "duration") if name == FLOWS.name else start
-        chosen[name] = spread(log.where((start <= last_time) & (end >= first_time)))
+        chosen[name] = log.where((start <= last_time) & (end >= first_time))
     snapshot = subgraph(SECURITY, logs, chosen)
     write_graph(snapshot, output or new_folder(spark, "snapshot"))
     entities = {entity.name: snapshot.tables[entity.name] for entity in SECURITY.entities}

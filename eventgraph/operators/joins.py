@@ -1,5 +1,6 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -21,6 +22,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 PARTS_PER_TASK = 4
 SALT = "_salt"
 
+logger = logging.getLogger(__name__)
+
 
 def fits_broadcast(table: Sized) -> bool:
     """Whether the measured size of a table allows sending it to every executor."""
@@ -105,6 +108,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
     hot = HotKeys.of(rows if key_source is None else key_source, keys)
+    logger.info("Shuffling to join %d bytes on %s; %d hot keys", table.size, keys, len(hot.parts))
     return hot.scatter(rows).join(_shuffled(table, hot), [*keys, SALT], how).drop(SALT)
 
 

@@ -4,6 +4,7 @@ Each source is scanned twice: once, by its name columns only, to number the enti
 make the events. Only the entity ids are stored; event tables stay lazy.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from eventgraph.session import concurrently, spread
 
 type Sources = Mapping[str, DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 def build_graph(
     mapping: GraphMapping,
@@ -64,7 +67,9 @@ def entity_ids(
     mentioned = entity_mentions(mapping, sources, entities)
 
     def number(entity: EntityType) -> tuple[str, Sized]:
-        return entity.name, number_entities(mentioned, entity.keys)
+        ids = number_entities(mentioned, entity.keys)
+        logger.info("Numbered %d %s nodes", ids.rows, entity.name)
+        return entity.name, ids
 
     return dict(concurrently(mentioned.sparkSession, number, entities))
 

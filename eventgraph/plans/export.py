@@ -1,6 +1,7 @@
 """Write a graph as RDF for a bulk loader: one folder per node type, and the schema beside them."""
 
 import json
+import logging
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ SCHEMA_TEXT = "graph.schema"
 SCHEMA_JSON = "graph.schema.json"
 MANIFEST = "manifest.json"
 
+logger = logging.getLogger(__name__)
+
 
 def export_graph(
     mapping: GraphMapping, sources: Sources, output: str, style: RdfStyle = DEFAULT_STYLE
@@ -39,6 +42,7 @@ def write_graph(graph: Graph, output: str, style: RdfStyle = DEFAULT_STYLE) -> N
     def write(type_name: str) -> None:
         path = f"{output}/{graph.types[type_name].folder}"
         write_lines(to_text(graph, type_name, style), path, style.compress)
+        logger.info("Wrote %s", path)
 
     files.write_text(spark, f"{output}/{MANIFEST}", "")
     concurrently(spark, write, graph.tables)
