@@ -24,10 +24,11 @@ from eventgraph.session import concurrently
 from eventgraph.sources.logs import AUTH, DNS, FLOWS, PROC, REDTEAM, read_log, read_logs
 
 TRAINING_END = 3 * WEEK
+VISIT = ("src_user", "dst_computer")
 
 # The parts of a route whose novelty, like that of the whole, tells a log-on from routine.
 HABITS = {
-    "user_target": ("src_user", "dst_computer"),
+    "user_target": VISIT,
     "user_origin": ("src_user", "src_computer"),
     "link": ("src_computer", "dst_computer"),
 }
@@ -114,13 +115,33 @@ def logon_surprise_scores(
     weights say how many observations each wider level is worth. Known compromises play no part in
     learning and are only shown beside the scores.
     """
-    pair, time = ["src_user", "dst_computer"], F.col("event_time")
+    later = F.col("event_time") >= training_end
     logons = remote_logons(read_log(spark, folder, AUTH)).dropna(subset=["event_time", "src_user"])
-    earlier = logons.where(time < training_end)
-    peers, _ = bipartite_communities(usage_graph(earlier))
-    weighted = earlier.groupBy(*pair).agg(damped(F.count("*")).alias("own"))
-    teams = peers.select("community", src_user="src")
-    history = store(lookup(weighted, teams, ["src_user"], key_source=earlier), total=F.sum("own"))
+    pairs = store(logons.where(later).select(*VISIT).distinct()).frame
+    history = _visit_history(logons.where(~later))
+    redteam = read_log(spark, folder, REDTEAM).where(later)
+    known = redteam.selectExpr("user_name AS src_user", "dst_computer", "true AS attacked")
+    scored = lookup(_with_counts(pairs, history), store(known.distinct()), VISIT, "left", pairs)
+    at_site = F.col("of_computer") / F.lit(history.metrics["total"])
+    among_peers = _smoothed("of_peers_there", "of_peers", at_site, site_weight)
+    return scored.select(
+        *VISIT,
+        F.isnotnull("own").alias("seen_before"),
+        F.isnotnull("attacked").alias("is_compromise"),
+        (-F.log(_smoothed("own", "of_user", among_peers, peer_weight))).alias("surprise"),
+    )
+
+
+def _visit_history(logons: DataFrame) -> Stored:
+    """Per user and target: the ``own`` weight of their log-ons, and the user's ``community``."""
+    users, _ = bipartite_communities(usage_graph(logons))
+    visits = logons.groupBy(*VISIT).agg(damped(F.count("*")).alias("own"))
+    teams = users.select("community", src_user="src")
+    return store(lookup(visits, teams, ["src_user"], key_source=logons), total=F.sum("own"))
+
+
+def _with_counts(pairs: DataFrame, history: Stored) -> DataFrame:
+    """Keep the pairs whose user and target the history knows, and add its sums around each."""
     margins = {
         "of_user": ["src_user", "community"],
         "of_computer": ["dst_computer"],
@@ -131,23 +152,11 @@ def logon_surprise_scores(
     def margin(name: str) -> Stored:
         return store(history.frame.groupBy(*margins[name]).agg(F.sum("own").alias(name)))
 
-    users, computers, groups, group_targets = concurrently(spark, margin, margins)
-    attacked = read_log(spark, folder, REDTEAM).where(time >= training_end)
-    known = attacked.selectExpr("user_name AS src_user", "dst_computer", "true AS attacked")
-    later = store(logons.where(time >= training_end).select(*pair).distinct()).frame
-    scored = lookup(lookup(later, users, ["src_user"]), groups, ["community"])
-    scored = lookup(scored, group_targets, margins["of_peers_there"], "left")
-    scored = lookup(scored, computers, ["dst_computer"], key_source=later)
-    scored = lookup(scored, history.select(*pair, "own"), pair, "left", key_source=later)
-    scored = lookup(scored, store(known.distinct()), pair, "left", key_source=later)
-    at_site = F.col("of_computer") / F.lit(history.metrics["total"])
-    among_peers = _smoothed("of_peers_there", "of_peers", at_site, site_weight)
-    return scored.select(
-        *pair,
-        F.isnotnull("own").alias("seen_before"),
-        F.isnotnull("attacked").alias("is_compromise"),
-        (-F.log(_smoothed("own", "of_user", among_peers, peer_weight))).alias("surprise"),
-    )
+    users, computers, peers, peers_there = concurrently(pairs.sparkSession, margin, margins)
+    counted = lookup(lookup(pairs, users, ["src_user"]), peers, ["community"])
+    counted = lookup(counted, peers_there, margins["of_peers_there"], "left")
+    counted = lookup(counted, computers, ["dst_computer"], key_source=pairs)
+    return lookup(counted, history.select(*VISIT, "own"), VISIT, "left", key_source=pairs)
 
 
 def _smoothed(part: str, whole: str, prior: Column, weight: float) -> Column:

@@ -5,6 +5,7 @@ Loaders and queries depend on their exact spelling.
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from eventgraph.functions.text import DEFAULT_SEPARATOR, login_and_domain
 from eventgraph.model.mapping import Edge, EntityType, EventType, GraphMapping, Mention, Property
 from eventgraph.operators.duplicates import OCCURRENCES
 from eventgraph.operators.intervals import as_interval, pair_up
-from eventgraph.sources.logs import AUTH, DNS, FLOWS, LOGS, PROC, REDTEAM, Log
+from eventgraph.sources.logs import AUTH, DNS, FLOWS, LOGS, PROC, REDTEAM
 
 DEFAULT_COLLAPSE = (FLOWS.name, REDTEAM.name)
 PROCESS_EVENT_TYPES = ("Start", "End")
@@ -31,18 +32,6 @@ MENTIONS = (
     Mention(REDTEAM.name, {"computer": "dst_computer"}),
 )
 
-_TIME = Property("time", "event_time", "time")
-_COPIES = Property("occurrences", OCCURRENCES, "integer")
-_PROGRAM = Property("processName", "process_name")
-_INTERVAL = (
-    Property("start", "start_time", "time"),
-    Property("end", "end_time", "time"),
-    Property("duration", "duration", "integer"),
-)
-_RUN_BY = Edge("computerUser", "computer_user_id", "ComputerUser", ("user_name", "computer"))
-_FROM = Edge("sourceComputer", "src_computer_id", "Computer", ("src_computer",))
-_TO = Edge("destinationComputer", "dst_computer_id", "Computer", ("dst_computer",))
-
 
 def successful_logons(auth: DataFrame) -> DataFrame:
     """The authentications that brought a user onto a computer."""
@@ -69,6 +58,127 @@ def process_runs(proc: DataFrame) -> DataFrame:
     return pair_up(events, keys, "event_time", "ends")
 
 
+_TIME = Property("time", "event_time", "time")
+_COPIES = Property("occurrences", OCCURRENCES, "integer")
+_PROGRAM = Property("processName", "process_name")
+_INTERVAL = (
+    Property("start", "start_time", "time"),
+    Property("end", "end_time", "time"),
+    Property("duration", "duration", "integer"),
+)
+_RUN_BY = Edge("computerUser", "computer_user_id", "ComputerUser", ("user_name", "computer"))
+_FROM = Edge("sourceComputer", "src_computer_id", "Computer", ("src_computer",))
+_TO = Edge("destinationComputer", "dst_computer_id", "Computer", ("dst_computer",))
+_SOURCE_PAIR = ("src_user", "src_computer")
+_DESTINATION_PAIR = ("dst_user", "dst_computer")
+
+_USER = EntityType(
+    name="User",
+    prefix="user",
+    folder="users.rdf",
+    keys=("user_name",),
+    properties=(
+        Property("id", "user_name"),
+        Property("login", "login"),
+        Property("domain", "domain"),
+    ),
+)
+_COMPUTER = EntityType(
+    name="Computer",
+    prefix="comp",
+    folder="computers.rdf",
+    keys=("computer",),
+    properties=(Property("id", "computer"),),
+)
+_COMPUTER_USER = EntityType(
+    name="ComputerUser",
+    prefix="cu",
+    folder="computerUsers.rdf",
+    keys=("user_name", "computer"),
+    edges=(
+        Edge("user", "user_id", "User", ("user_name",)),
+        Edge("computer", "computer_id", "Computer", ("computer",)),
+    ),
+)
+_AUTH_EVENT = EventType(
+    name="AuthEvent",
+    prefix="auth",
+    folder="auth-events.rdf",
+    source=AUTH.name,
+    required=AUTH.required,
+    edges=(
+        Edge("sourceComputerUser", "src_computer_user_id", "ComputerUser", _SOURCE_PAIR),
+        Edge("destinationComputerUser", "dst_computer_user_id", "ComputerUser", _DESTINATION_PAIR),
+    ),
+    properties=(
+        Property("authType", "auth_type"),
+        Property("logonType", "logon_type"),
+        Property("authOrientation", "auth_orientation"),
+        Property("outcome", "outcome"),
+        _TIME,
+        _COPIES,
+    ),
+)
+_PROCESS_EVENT = EventType(
+    name="ProcessEvent",
+    prefix="proc",
+    folder="proc-events.rdf",
+    source=PROC.name,
+    required=PROC.required,
+    edges=(_RUN_BY,),
+    properties=(_PROGRAM, Property("eventType", "event_type"), _TIME, _COPIES),
+)
+_FLOW_DURATION = EventType(
+    name="FlowDuration",
+    prefix="flow",
+    folder="flow-durations.rdf",
+    source=FLOWS.name,
+    required=FLOWS.required,
+    derive=as_interval,
+    edges=(_FROM, _TO),
+    properties=(
+        Property("sourcePort", "src_port", "integer"),
+        Property("destinationPort", "dst_port", "integer"),
+        Property("protocol", "protocol", "integer"),
+        Property("packets", "packets", "integer"),
+        Property("bytes", "bytes", "long"),
+        *_INTERVAL,
+        _COPIES,
+    ),
+)
+_DNS_EVENT = EventType(
+    name="DnsEvent",
+    prefix="dns",
+    folder="dns-events.rdf",
+    source=DNS.name,
+    required=DNS.required,
+    edges=(
+        _FROM,
+        Edge("resolvedComputer", "resolved_computer_id", "Computer", ("resolved_computer",)),
+    ),
+    properties=(_TIME, _COPIES),
+)
+_COMPROMISE_EVENT = EventType(
+    name="CompromiseEvent",
+    prefix="red",
+    folder="compromise-events.rdf",
+    source=REDTEAM.name,
+    required=REDTEAM.required,
+    edges=(replace(_RUN_BY, keys=("user_name", "src_computer")), _TO),
+    properties=(_TIME, _COPIES),
+)
+_PROCESS_DURATION = EventType(
+    name="ProcessDuration",
+    prefix="pdur",
+    folder="proc-durations.rdf",
+    source=PROC.name,
+    required=PROC.required,
+    derive=process_runs,
+    edges=(_RUN_BY,),
+    properties=(_PROGRAM, *_INTERVAL),
+)
+
+
 def security_mapping(
     collapse: Collection[str] = DEFAULT_COLLAPSE,
     separator: str = DEFAULT_SEPARATOR,
@@ -81,130 +191,16 @@ def security_mapping(
     """
     if unknown := set(collapse) - {log.name for log in LOGS}:
         raise ValueError(f"Unknown logs to collapse: {', '.join(sorted(unknown))}")
-    node_types = (*_entity_types(separator), *_event_types(collapse))
-    return GraphMapping(node_types + ((_PROCESS_DURATION,) if process_durations else ()), MENTIONS)
-
-
-def _entity_types(separator: str) -> tuple[EntityType, ...]:
-    return (
-        EntityType(
-            name="User",
-            prefix="user",
-            folder="users.rdf",
-            keys=("user_name",),
-            derive=lambda users: users.withColumns(login_and_domain("user_name", separator)),
-            properties=(
-                Property("id", "user_name"),
-                Property("login", "login"),
-                Property("domain", "domain"),
-            ),
-        ),
-        EntityType(
-            name="Computer",
-            prefix="comp",
-            folder="computers.rdf",
-            keys=("computer",),
-            properties=(Property("id", "computer"),),
-        ),
-        EntityType(
-            name="ComputerUser",
-            prefix="cu",
-            folder="computerUsers.rdf",
-            keys=("user_name", "computer"),
-            edges=(
-                Edge("user", "user_id", "User", ("user_name",)),
-                Edge("computer", "computer_id", "Computer", ("computer",)),
-            ),
-        ),
-    )
-
-
-def _event_types(collapse: Collection[str]) -> tuple[EventType, ...]:
-    def rows_of(log: Log) -> dict:
-        return {"source": log.name, "required": log.required, "collapse": log.name in collapse}
-
-    def pair_edge(predicate: str, column: str, user: str, computer: str) -> Edge:
-        return Edge(predicate, column, "ComputerUser", (user, computer))
-
-    return (
-        EventType(
-            name="AuthEvent",
-            prefix="auth",
-            folder="auth-events.rdf",
-            **rows_of(AUTH),
-            edges=(
-                pair_edge("sourceComputerUser", "src_computer_user_id", "src_user", "src_computer"),
-                pair_edge(
-                    "destinationComputerUser", "dst_computer_user_id", "dst_user", "dst_computer"
-                ),
-            ),
-            properties=(
-                Property("authType", "auth_type"),
-                Property("logonType", "logon_type"),
-                Property("authOrientation", "auth_orientation"),
-                Property("outcome", "outcome"),
-                _TIME,
-                _COPIES,
-            ),
-        ),
-        EventType(
-            name="ProcessEvent",
-            prefix="proc",
-            folder="proc-events.rdf",
-            **rows_of(PROC),
-            edges=(_RUN_BY,),
-            properties=(_PROGRAM, Property("eventType", "event_type"), _TIME, _COPIES),
-        ),
-        EventType(
-            name="FlowDuration",
-            prefix="flow",
-            folder="flow-durations.rdf",
-            **rows_of(FLOWS),
-            derive=as_interval,
-            edges=(_FROM, _TO),
-            properties=(
-                Property("sourcePort", "src_port", "integer"),
-                Property("destinationPort", "dst_port", "integer"),
-                Property("protocol", "protocol", "integer"),
-                Property("packets", "packets", "integer"),
-                Property("bytes", "bytes", "long"),
-                *_INTERVAL,
-                _COPIES,
-            ),
-        ),
-        EventType(
-            name="DnsEvent",
-            prefix="dns",
-            folder="dns-events.rdf",
-            **rows_of(DNS),
-            edges=(
-                _FROM,
-                Edge(
-                    "resolvedComputer", "resolved_computer_id", "Computer", ("resolved_computer",)
-                ),
-            ),
-            properties=(_TIME, _COPIES),
-        ),
-        EventType(
-            name="CompromiseEvent",
-            prefix="red",
-            folder="compromise-events.rdf",
-            **rows_of(REDTEAM),
-            edges=(pair_edge("computerUser", "computer_user_id", "user_name", "src_computer"), _TO),
-            properties=(_TIME, _COPIES),
-        ),
-    )
 
+    def split_names(users: DataFrame) -> DataFrame:
+        return users.withColumns(login_and_domain("user_name", separator))
+
+    node_types = [replace(_USER, derive=split_names), _COMPUTER, _COMPUTER_USER]
+    for event in (_AUTH_EVENT, _PROCESS_EVENT, _FLOW_DURATION, _DNS_EVENT, _COMPROMISE_EVENT):
+        node_types.append(replace(event, collapse=event.source in collapse))
+    if process_durations:
+        node_types.append(_PROCESS_DURATION)
+    return GraphMapping(tuple(node_types), MENTIONS)
 
-_PROCESS_DURATION = EventType(
-    name="ProcessDuration",
-    prefix="pdur",
-    folder="proc-durations.rdf",
-    source=PROC.name,
-    required=PROC.required,
-    derive=process_runs,
-    edges=(_RUN_BY,),
-    properties=(_PROGRAM, *_INTERVAL),
-)
 
 SECURITY = security_mapping()
