@@ -1,25 +1,26 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventgraph.scratch import Sized
+from eventgraph.operators.reshape import unused_name
+from eventgraph.scratch import Sized, store
 from eventgraph.session import hashable_columns, shuffle_partitions
 
 BROADCAST_SETTING = "spark.eventgraph.broadcastBytes"
 HOT_KEY_SETTING = "spark.eventgraph.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1024
 SAMPLED_ROWS_PER_HOT_KEY = 100
 # Parts are hashed to tasks, so it takes several per task for the load to even out.
 PARTS_PER_TASK = 4
+WHOLE_HASH = -1
+SHORT_HASH = 2**21 - 1
 SALT = "_salt"
 
 logger = logging.getLogger(__name__)
@@ -34,62 +35,78 @@ def _memory_limit(table: Sized) -> int:
     return int(table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, by hash, and into how many parts each is cut.
+    """Every key with too many rows for one task, and into how many parts each is cut.
 
-    The choice affects only the balance of tasks, never which rows meet.
+    ``table`` gives the ``parts`` per ``digest`` of a key, and is None if no key is hot. Where it
+    is measured to be too large to broadcast, the digests are shortened to a fixed number of
+    values. No hot key is lost by that; some ordinary keys are merely cut along with them. All this
+    affects only the balance of tasks, never which rows meet.
     """
 
     keys: Sequence[str]
-    parts: Mapping[int, int]
+    table: DataFrame | None = None
+    mask: int = WHOLE_HASH
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Estimate the frequent keys of ``rows`` in one pass over the key columns."""
-        spark = rows.sparkSession
-        task_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / task_rows)
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / _task_rows(rows.sparkSession))
         probe = rows.select(*keys).sample(fraction=fraction, seed=0)
-        seen = probe.groupBy(F.xxhash64(*keys)).count()
-        frequent = seen.where(F.col("count") > task_rows * fraction).orderBy(F.desc("count"))
-        most = PARTS_PER_TASK * shuffle_partitions(spark)
-        parts = {
-            key: min(most, ceil(count / fraction / task_rows))
-            for key, count in frequent.take(MAX_HOT_KEYS)
-        }
-        return cls(keys, parts)
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
+        seen = probe.groupBy(*keys).agg(F.count("*").alias("_seen"))
+        return cls.counted(seen, keys, F.col("_seen") / fraction)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, keys: Sequence[str], rows: Column) -> Self:
+        """Take the frequent keys from a table that already knows each key's number of ``rows``."""
+        spark = counts.sparkSession
+        most = F.lit(PARTS_PER_TASK * shuffle_partitions(spark))
+        parts = F.least(F.ceil(rows / _task_rows(spark)), most).cast("int").alias("parts")
+        hot = store(counts.select(F.xxhash64(*keys).alias("digest"), parts).where("parts > 1"))
+        logger.info("Found %d hot keys of %s", hot.rows, keys)
+        if not hot.rows:
+            hot.discard()
+            return cls(keys)
+        if fits_broadcast(hot):
+            return cls(keys, hot.frame)
+        shortened = hot.frame.groupBy(F.col("digest").bitwiseAND(SHORT_HASH).alias("digest"))
+        return cls(keys, shortened.agg(F.max("parts").alias("parts")), SHORT_HASH)
+
+    def named(self, keys: Sequence[str]) -> Self:
+        """The same hot keys, in columns with other names."""
+        return replace(self, keys=keys)
+
+    def with_parts(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of parts of each row's key; a constant 1 if no key is hot."""
+        if self.table is None:
+            return rows.withColumn(name, F.lit(1))
+        digest = unused_name(rows, "_digest")
+        matches = F.xxhash64(*self.keys).bitwiseAND(self.mask) == F.col(digest)
+        marked = rows.join(F.broadcast(self.table.toDF(digest, name)), matches, "left")
+        return marked.drop(digest).withColumn(name, F.coalesce(name, F.lit(1)))
+
+    def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Assign each row to one part of its key.
 
         The salt comes from the row and its input partition, so that identical rows spread out
         and a repeated task draws the same salts.
         """
-        if not self.parts:
-            return rows.withColumn(SALT, F.lit(0))
+        if self.table is None:
+            return rows.withColumn(salt, F.lit(0))
         draw = F.hash(*hashable_columns(rows)).cast("bigint") + F.spark_partition_id()
-        return rows.withColumn(SALT, F.pmod(draw, self._part_count()))
+        return self.with_parts(rows, salt).withColumn(salt, F.pmod(draw, F.col(salt)))
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
+    def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Copy each row to every part of its key."""
-        if not self.parts:
-            return rows.withColumn(SALT, F.lit(0))
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
-
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row has one of these keys; a constant if there are none."""
-        hashes = ", ".join(f"{value}L" for value in self.parts)
-        return F.expr(f"{self._hash} IN ({hashes})" if hashes else "false")
-
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
-
-    def _part_count(self) -> Column:
-        counts = ", ".join(f"{value}L, {count}" for value, count in self.parts.items())
-        return F.when(self.is_hot, F.expr(f"map({counts})[{self._hash}]")).otherwise(1)
+        if self.table is None:
+            return rows.withColumn(salt, F.lit(0))
+        every_part = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+        return self.with_parts(rows, salt).withColumn(salt, every_part)
 
 
 def lookup(
@@ -97,22 +114,38 @@ def lookup(
     table: Sized,
     keys: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key (inner, left, semi or anti).
 
-    A table measured to be small is broadcast. Otherwise both sides are shuffled, with the hot
-    keys of ``rows`` salted. ``key_source`` may name a cheaper frame with the same keys from which
-    to find them, such as the scan beneath a chain of lookups.
+    A table measured to be small is broadcast; any other takes a :func:`shuffled_lookup`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
-    hot = HotKeys.of(rows if key_source is None else key_source, keys)
-    logger.info("Shuffling to join %d bytes on %s; %d hot keys", table.size, keys, len(hot.parts))
-    return hot.scatter(rows).join(_shuffled(table, hot), [*keys, SALT], how).drop(SALT)
+    return shuffled_lookup(rows, table, keys, how, key_source)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    table: Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | HotKeys | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that shuffles both sides, with the hot keys of ``rows`` salted.
+
+    ``key_source`` may give those keys, or a cheaper frame with the same keys from which to find
+    them, such as the scan beneath a chain of lookups.
+    """
+    if isinstance(key_source, HotKeys):
+        hot = key_source.named(keys)
+    else:
+        hot = HotKeys.of(rows if key_source is None else key_source, keys)
+    salt = unused_name(rows, SALT)
+    return hot.scatter(rows, salt).join(_shuffled(table, hot, salt), [*keys, salt], how).drop(salt)
 
 
-def _shuffled(table: Sized, hot: HotKeys) -> DataFrame:
+def _shuffled(table: Sized, hot: HotKeys, salt: str = SALT) -> DataFrame:
     """The table as the far side of a salted join.
 
     If a task's share of it fits in memory, the rows need no sorting. Either hint also keeps Spark
@@ -120,7 +153,24 @@ def _shuffled(table: Sized, hot: HotKeys) -> DataFrame:
     """
     share = table.size / shuffle_partitions(table.frame.sparkSession)
     strategy = "shuffle_hash" if share <= _memory_limit(table) else "merge"
-    return hot.replicate(table.frame).hint(strategy)
+    return hot.replicate(table.frame, salt).hint(strategy)
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add to each row aggregates over all rows of its key, for one shuffle of the rows.
+
+    Ordinary keys take a window. Hot keys are aggregated in parts and joined back instead, so that
+    none gathers in one task. Keys are non-null, and ``rows`` should be cheap to read again.
+    """
+    hot, parts = HotKeys.of(rows, keys), unused_name(rows, "_parts")
+    marked, is_hot = hot.with_parts(rows, parts), F.col(parts) > 1
+    windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    ordinary = marked.where(~is_hot).drop(parts).withColumns(windowed)
+    if hot.table is None:
+        return ordinary
+    busy = marked.where(is_hot).drop(parts)
+    summed = store(busy.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()]))
+    return ordinary.unionByName(lookup(busy, summed, keys, key_source=hot))
 
 
 def with_children(parents: Sized, children: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -31,8 +31,9 @@ def _slice_hot_keys(
     rows: DataFrame, keys: Sequence[str], time: str, key_source: DataFrame | None
 ) -> tuple[DataFrame, Column]:
     """Add the slice, of which an ordinary key has just one; also return the test for the others."""
-    is_hot = HotKeys.of(rows if key_source is None else key_source, keys).is_hot
-    return rows.withColumn(SLICE, F.when(is_hot, period_of(time, SLICE_SECONDS))), is_hot
+    hot = HotKeys.of(rows if key_source is None else key_source, keys)
+    its_slice = F.when(F.col(SLICE) > 1, period_of(time, SLICE_SECONDS))
+    return hot.with_parts(rows, SLICE).withColumn(SLICE, its_slice), F.col(SLICE).isNotNull()
 
 
 def neighbours(

@@ -80,7 +80,12 @@ def _splits(scan: DataFrame) -> int:
 
 def hashable_columns(rows: DataFrame) -> list[str]:
     """All columns but those with maps, which Spark refuses to hash."""
-    return [f"`{name}`" for name, sql_type in rows.dtypes if "map<" not in sql_type]
+    return [quoted(name) for name, sql_type in rows.dtypes if "map<" not in sql_type]
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form that refers to it whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
