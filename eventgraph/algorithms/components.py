@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventgraph.algorithms.edges import both_ways, numbered, with_ends
+from eventgraph.algorithms.edges import both_ways, numbered, vertices_of, with_ends
 from eventgraph.operators.joins import RepeatedLookup, fits_broadcast, lookup
 from eventgraph.operators.reshape import union_all
 from eventgraph.scratch import Stored, store
@@ -20,7 +20,11 @@ FIRST_PATIENCE = 8
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``vertex``, ignoring direction: the least vertex of its ``component``, and its size."""
-    ids, between_ids = numbered(edges)
+    if dict(edges.dtypes)["src"] == dict(edges.dtypes)["dst"] == "bigint":
+        members, between_ids = vertices_of(edges).withColumn("id", F.col("vertex")), edges
+    else:
+        ids, between_ids = numbered(edges)
+        members = ids.frame
     remaining, merges = store(between_ids.select("src", "dst")), []
     while remaining.rows:
         least = F.min(F.least(_scramble("src"), _scramble("dst"))).alias("into")
@@ -28,7 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         outer = with_ends(remaining.frame, merges[-1], "id").where("src_into <> dst_into")
         ends = ("least(src_into, dst_into) AS src", "greatest(src_into, dst_into) AS dst")
         remaining = remaining.replaced_by(outer.selectExpr(*ends).distinct())
-    return _components(ids.frame, merges)
+    components = _components(members, merges)
+    for spent in (remaining, *merges):
+        spent.discard()
+    return components
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -14,14 +14,15 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from eventgraph.session import is_local
+from eventgraph.session import is_local, quoted
 from eventgraph.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
+VARIABLE_WIDTH = StringType | BinaryType | ArrayType | MapType | StructType
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
@@ -45,6 +46,10 @@ class Sized:
         """Keep some rows; the bounds still hold."""
         return replace(self, frame=self.frame.where(condition))
 
+    def distinct(self) -> Self:
+        """Drop repeated rows; the bounds still hold."""
+        return replace(self, frame=self.frame.distinct())
+
     def summed(self, key: str, **totals: Column) -> Self:
         """One row per key, with numeric aggregates in place of other columns; the bounds hold."""
         aggregates = [total.alias(name) for name, total in totals.items()]
@@ -130,14 +135,30 @@ def measure(frame: DataFrame) -> Sized:
 
 def _extent(schema: StructType, condition: str = "") -> Column:
     """An aggregate of the number of rows and their bytes in memory."""
-    terms = [f"{ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)}L"]
-    for field in schema:
-        name = f"`{field.name}`"
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length({name}) + {FIELD_BYTES}, 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            terms.append(f"coalesce(octet_length(string({name})) * {FIELD_BYTES}L, 0)")
-    size = " + ".join(terms)
+    size = f"{ROW_OVERHEAD_BYTES} + {_bytes_of_fields(schema)}"
     if condition:
         return F.expr(f"array(count_if({condition}), coalesce(sum(if({condition}, {size}, 0)), 0))")
     return F.expr(f"array(count(*), coalesce(sum({size}), 0))")
+
+
+def _bytes_of_fields(schema: StructType, prefix: str = "") -> str:
+    """SQL for an upper bound on the bytes of a row, or of the struct at ``prefix``."""
+    variable = [field for field in schema if isinstance(field.dataType, VARIABLE_WIDTH)]
+    terms = [_bytes_of_value(prefix + quoted(field.name), field.dataType) for field in variable]
+    return " + ".join([f"{FIELD_BYTES * len(schema)}L", *terms])
+
+
+def _bytes_of_value(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        content = _bytes_of_fields(kind, f"{value}.")
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_of_value(f"map_entries({value})", ArrayType(entry))
+    elif isinstance(kind, ArrayType):
+        content = f"(array_size({value}) + 1L) * {FIELD_BYTES + 1}"
+        if isinstance(kind.elementType, VARIABLE_WIDTH):
+            each = _bytes_of_value("_item", kind.elementType)
+            content += f" + aggregate({value}, 0L, (_total, _item) -> _total + {each})"
+    else:
+        content = f"octet_length({value})"
+    return f"coalesce({content} + {FIELD_BYTES}, 0)"

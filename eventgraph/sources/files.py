@@ -34,12 +34,23 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, so that it means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a schema or a marker."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small binary file."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
