@@ -22,7 +22,7 @@ from eventgraph.scratch import store
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 MAX_SEED_CHANCE = 1e-7
-MIN_SEEDS = 8
+SEED_SPACING = 4
 SEEDS_AT_ONCE = 4096
 CELLS_AT_ONCE = 100_000
 
@@ -87,18 +87,19 @@ class SeedIndex:
     def of(cls, items: pa.Table, corpus: DataFrame, matching: Matching) -> Self:
         """Take as seeds the n-grams that the corpus's word counts make unlikely to occur by chance.
 
-        Counting the n-grams themselves would rule out just the items that leaked the most. Every
-        item keeps its rarest few, however common its words are.
+        Counting the n-grams themselves would rule out just the items that leaked the most. The
+        rarest of every few is kept in any case, so that no stretch of an item is without a seed.
         """
         texts, size = items["text"].combine_chunks(), matching.seed_words
         words = Words.of(texts, ALPHANUMERIC)
         distinct, numbers = np.unique(words.hashes, return_inverse=True)
         totals = np.append(0, np.cumsum(_log_frequencies(corpus, distinct)[numbers]))
         firsts, hashes = words.ngrams(size)
-        log_chances, owners = totals[firsts + size] - totals[firsts], words.text_at(firsts)
-        rarest_first = np.lexsort((log_chances.round(6), owners))
+        log_chances = totals[firsts + size] - totals[firsts]
+        opens_stretch = (firsts - words.offsets[words.text_at(firsts)]) % SEED_SPACING == 0
+        rarest_first = np.lexsort((log_chances.round(6), opens_stretch.cumsum()))
         rare = log_chances <= log(MAX_SEED_CHANCE)
-        rare[rarest_first[ranges(0, np.bincount(owners)) < MIN_SEEDS]] = True
+        rare[rarest_first[opens_stretch]] = True
         seeds, counts = np.unique(hashes[rare], return_counts=True)
         postings = (KeyTable(seeds), offsets_of(counts), firsts[rare][np.argsort(hashes[rare])])
         ids = items["item_id"].combine_chunks()
