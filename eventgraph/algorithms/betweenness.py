@@ -51,6 +51,8 @@ def betweenness(edges: DataFrame, error: float = 0.04, seed: int = 0) -> DataFra
         )
         totals = store(moments, variance=F.expr("coalesce(max(square - mean * mean), 0)"))
         wanted = _sources_needed(totals.metrics["variance"], error, used, size)
+    for spent in (arcs, *credited):
+        spent.discard()
     estimate = F.least(F.zeroifnull("mean") * size / (size - 1), F.lit(1.0))
     # Rounding hides the order in which tasks added things up, so that runs agree exactly.
     estimate = F.round(estimate, 11)
@@ -88,6 +90,7 @@ def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
         marked = arrived.withColumn("fresh", fresh).withColumn("seen", F.expr("seen | fresh"))
         level = store(marked, frontier="fresh <> 0")
         if not level.frontier.rows:
+            level.discard()
             return levels
         levels.append(level)
         offers = [_across(arcs, level.frontier, _PATHS, "src", "dst"), level.frame.drop(*_PATHS)]
@@ -116,6 +119,7 @@ def _credit(arcs: Stored, levels: list[Stored]) -> list[Stored]:
         settled = summed.where("fresh <> 0").selectExpr("block", "id", *results)
         credited.append(level.replaced_by(settled))
         onward = _across(arcs, credited[-1], worths, "dst", "src")
+    levels[0].discard()
     return credited
 
 

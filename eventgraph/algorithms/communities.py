@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from eventgraph.algorithms.edges import both_ways, with_ends
 from eventgraph.operators.joins import RepeatedLookup, lookup
 from eventgraph.operators.reshape import union_all
-from eventgraph.scratch import Sized, Stored, store
+from eventgraph.scratch import Sized, Stored, store, tidy
 from eventgraph.session import concurrently
 
 
-def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> tuple[Sized, Sized]:
+@tidy
+def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> tuple[Stored, Stored]:
     """The ``community`` of every ``src`` and of every ``dst``, as two tables.
 
     ``edges`` are distinct and have a whole, positive ``weight``, which keeps all sums exact and
@@ -25,24 +26,33 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> tuple[Siz
     weighed = lookup(edges, src_degrees, ["src"])
     weighed = lookup(weighed, right.select("dst", dst_degree="degree"), ["dst"], key_source=edges)
     links = store(weighed).frame
-    best, best_modularity = None, float("-inf")
+    best, best_modularity = (), float("-inf")
     with RepeatedLookup(links, ["dst"]) as by_dst, RepeatedLookup(links, ["src"]) as by_src:
         while True:
             left = _move(by_dst, "src", right.select("dst", "community", "degree"), total)
+            right.discard()
             right = _move(by_src, "dst", left.select("src", "community", "degree"), total)
             modularity = round((right.metrics["gain"] or 0) / total, 9)
             gain = modularity - best_modularity
             if gain > 0:
+                for beaten in best:
+                    beaten.discard()
                 best = left.select("src", "community"), right.select("dst", "community")
                 best_modularity = modularity
             if gain <= min_gain:
                 return best
-            placed = by_src.join(left.select("src", home="community"))
-            placed = lookup(placed, right.select("dst", "community"), ["dst"], key_source=links)
-            between = placed.selectExpr("home AS src", "community AS dst", "weight")
-            mergers = _mergers(_choices(between.where("src <> dst"), left, right, total))
-            merged = lookup(right.frame, mergers, ["community"], "left")
-            right = store(merged.selectExpr("dst", "degree", "nvl(merged, community) AS community"))
+            homed = by_src.join(left.select("src", home="community"))
+            right = _merge(homed, links, left, right, total)
+
+
+@tidy
+def _merge(homed: DataFrame, links: DataFrame, left: Stored, right: Stored, total: float) -> Stored:
+    """The right side after merging communities, given the links with their ``home`` on the left."""
+    placed = lookup(homed, right.select("dst", "community"), ["dst"], key_source=links)
+    between = placed.selectExpr("home AS src", "community AS dst", "weight")
+    mergers = _mergers(_choices(between.where("src <> dst"), left, right, total))
+    merged = lookup(right.frame, mergers, ["community"], "left")
+    return store(merged.selectExpr("dst", "degree", "nvl(merged, community) AS community"))
 
 
 def _move(edges: RepeatedLookup, side: str, others: Sized, total: float) -> Stored:

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from eventgraph.algorithms.edges import both_ways, numbered, vertices_of, with_ends
 from eventgraph.operators.joins import RepeatedLookup, fits_broadcast, lookup
 from eventgraph.operators.reshape import union_all
-from eventgraph.scratch import Stored, store
+from eventgraph.scratch import Stored, store, tidy
 
 FIRST_PATIENCE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``vertex``, ignoring direction: the least vertex of its ``component``, and its size."""
+    return named_components(_contract(edges))
+
+
+@tidy
+def _contract(edges: DataFrame) -> Stored:
     if dict(edges.dtypes)["src"] == dict(edges.dtypes)["dst"] == "bigint":
         members, between_ids = vertices_of(edges).withColumn("id", F.col("vertex")), edges
     else:
@@ -27,15 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         members = ids.frame
     remaining, merges = store(between_ids.select("src", "dst")), []
     while remaining.rows:
-        least = F.min(F.least(_scramble("src"), _scramble("dst"))).alias("into")
-        merges.append(store(both_ways(remaining.frame).groupBy(F.expr("src AS id")).agg(least)))
-        outer = with_ends(remaining.frame, merges[-1], "id").where("src_into <> dst_into")
-        ends = ("least(src_into, dst_into) AS src", "greatest(src_into, dst_into) AS dst")
-        remaining = remaining.replaced_by(outer.selectExpr(*ends).distinct())
-    components = _components(members, merges)
-    for spent in (remaining, *merges):
-        spent.discard()
-    return components
+        merged, remaining = contract_once(remaining)
+        merges.append(merged)
+    return store(follow_merges(members, merges))
+
+
+def contract_once(edges: Stored) -> tuple[Stored, Stored]:
+    """Merge each integer vertex with its least neighbour. Return the merges and the edges left."""
+    least = F.min(F.least(_scramble("src"), _scramble("dst"))).alias("into")
+    merged = store(both_ways(edges.frame).groupBy(F.expr("src AS id")).agg(least))
+    outer = with_ends(edges.frame, merged, "id").where("src_into <> dst_into")
+    ends = ("least(src_into, dst_into) AS src", "greatest(src_into, dst_into) AS dst")
+    return merged, edges.replaced_by(outer.selectExpr(*ends).distinct())
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -45,6 +53,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
     agree, it shares a cycle with that vertex and is merged into it. Once no label changes any
     more, an edge between vertices with different labels lies on no cycle and is dropped.
     """
+    return named_components(_contract_cycles(edges))
+
+
+@tidy
+def _contract_cycles(edges: DataFrame) -> Stored:
     ids, between_ids = numbered(edges)
     remaining = store(between_ids.select(*[_scramble(end).alias(end) for end in ("src", "dst")]))
     merges, patience = [], FIRST_PATIENCE
@@ -58,7 +71,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
             patience *= 2
         ends = ("src_into AS src", "dst_into AS dst")
         remaining = remaining.replaced_by(outer.selectExpr(*ends).distinct())
-    return _components(ids.frame.withColumn("id", _scramble("id")), merges)
+    return store(follow_merges(ids.frame.withColumn("id", _scramble("id")), merges))
 
 
 def _scramble(vertex_id: Column | str) -> Column:
@@ -102,14 +115,19 @@ def _least_relatives(edges: DataFrame, patience: int) -> tuple[Stored, bool]:
     return state.replaced_by(labels.withColumn("into", into)), not state.frontier.rows
 
 
-def _components(members: DataFrame, merges: Sequence[Stored]) -> DataFrame:
-    """Follow each vertex's id through all contractions, and name what it ends up in."""
+def follow_merges(members: DataFrame, merges: Sequence[Stored]) -> DataFrame:
+    """Follow the ``id`` of each ``vertex`` through all contractions."""
     for merged in merges:
         moved = lookup(members, merged, ["id"], "left")
         members = moved.select("vertex", F.coalesce("into", _scramble("id")).alias("id"))
         if not fits_broadcast(merged):
             members = store(members).frame
-    members = store(members).frame
+    return members
+
+
+def named_components(contracted: Stored) -> DataFrame:
+    """Name what each vertex has ended up in after its least member."""
+    members = contracted.frame
     summary = members.groupBy("id").agg(
         F.min("vertex").alias("component"), F.count("*").alias("component_size")
     )

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,8 @@ WHOLE_HASH = -1
 SHORT_HASH = 2**21 - 1
 SALT = "_salt"
 
+type KeySource = DataFrame | Sized | HotKeys | None
+
 logger = logging.getLogger(__name__)
 
 
@@ -31,6 +34,11 @@ def fits_broadcast(table: Sized) -> bool:
     return table.size <= _memory_limit(table)
 
 
+def fits_task(table: Sized) -> bool:
+    """Whether a whole table has no more rows than one key may bring to a task."""
+    return table.rows <= _task_rows(table.frame.sparkSession)
+
+
 def _memory_limit(table: Sized) -> int:
     return int(table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
@@ -54,12 +62,21 @@ class HotKeys:
     mask: int = WHOLE_HASH
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Estimate the frequent keys of ``rows`` in one pass over the key columns."""
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / _task_rows(rows.sparkSession))
-        probe = rows.select(*keys).sample(fraction=fraction, seed=0)
+    def of(cls, rows: DataFrame, keys: Sequence[str], source: KeySource = None) -> Self:
+        """Estimate the frequent keys of ``rows`` in one pass over the key columns.
+
+        ``source`` may name a cheaper frame with the same keys, or hot keys that are known already.
+        """
+        if isinstance(source, cls):
+            return replace(source, keys=keys)
+        spark = rows.sparkSession
+        if isinstance(source, Sized):
+            return cls(keys) if fits_task(source) else cls.of(source.frame, keys)
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / _task_rows(spark))
+        probe = (rows if source is None else source).select(*keys).sample(fraction=fraction, seed=0)
         seen = probe.groupBy(*keys).agg(F.count("*").alias("_seen"))
-        return cls.counted(seen, keys, F.col("_seen") / fraction)
+        tasks = ceil(fraction * shuffle_partitions(spark))
+        return cls.counted(seen.coalesce(tasks), keys, F.col("_seen") / fraction)
 
     @classmethod
     def counted(cls, counts: DataFrame, keys: Sequence[str], rows: Column) -> Self:
@@ -77,10 +94,6 @@ class HotKeys:
         shortened = hot.frame.groupBy(F.col("digest").bitwiseAND(SHORT_HASH).alias("digest"))
         return cls(keys, shortened.agg(F.max("parts").alias("parts")), SHORT_HASH)
 
-    def named(self, keys: Sequence[str]) -> Self:
-        """The same hot keys, in columns with other names."""
-        return replace(self, keys=keys)
-
     def with_parts(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of parts of each row's key; a constant 1 if no key is hot."""
         if self.table is None:
@@ -114,11 +127,12 @@ def lookup(
     table: Sized,
     keys: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | HotKeys | None = None,
+    key_source: KeySource = None,
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key (inner, left, semi or anti).
 
-    A table measured to be small is broadcast; any other takes a :func:`shuffled_lookup`.
+    A table measured to be small is broadcast; any other takes a :func:`shuffled_lookup`. That of a
+    semi or anti join may repeat its keys freely.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
@@ -130,18 +144,16 @@ def shuffled_lookup(
     table: Sized,
     keys: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | HotKeys | None = None,
+    key_source: KeySource = None,
 ) -> DataFrame:
     """A :func:`lookup` that shuffles both sides, with the hot keys of ``rows`` salted.
 
     ``key_source`` may give those keys, or a cheaper frame with the same keys from which to find
     them, such as the scan beneath a chain of lookups.
     """
-    if isinstance(key_source, HotKeys):
-        hot = key_source.named(keys)
-    else:
-        hot = HotKeys.of(rows if key_source is None else key_source, keys)
-    salt = unused_name(rows, SALT)
+    hot, salt = HotKeys.of(rows, keys, key_source), unused_name(rows, SALT)
+    if how in ("semi", "anti"):
+        table = table.select(*keys).distinct()
     return hot.scatter(rows, salt).join(_shuffled(table, hot, salt), [*keys, salt], how).drop(salt)
 
 
@@ -156,13 +168,15 @@ def _shuffled(table: Sized, hot: HotKeys, salt: str = SALT) -> DataFrame:
     return hot.replicate(table.frame, salt).hint(strategy)
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], key_source: KeySource = None, **totals: Column
+) -> DataFrame:
     """Add to each row aggregates over all rows of its key, for one shuffle of the rows.
 
     Ordinary keys take a window. Hot keys are aggregated in parts and joined back instead, so that
     none gathers in one task. Keys are non-null, and ``rows`` should be cheap to read again.
     """
-    hot, parts = HotKeys.of(rows, keys), unused_name(rows, "_parts")
+    hot, parts = HotKeys.of(rows, keys, key_source), unused_name(rows, "_parts")
     marked, is_hot = hot.with_parts(rows, parts), F.col(parts) > 1
     windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
     ordinary = marked.where(~is_hot).drop(parts).withColumns(windowed)

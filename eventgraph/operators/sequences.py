@@ -5,7 +5,7 @@ separately, as a row or two per slice. Callers first aggregate to a few rows per
 the size of a slice is bounded however many log rows its key has. Times are non-null.
 
 Where an operator takes a ``key_source``, that is a cheaper frame with the same key columns from
-which to find the busy keys, usually the scan beneath the aggregation.
+which to find the busy keys, usually the scan beneath the aggregation, or those keys themselves.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventgraph.functions.times import DAY, period_of
-from eventgraph.operators.joins import SALT, HotKeys
+from eventgraph.operators.joins import SALT, HotKeys, KeySource
 
 SLICE = "_slice"
 SLICE_SECONDS = DAY
@@ -28,10 +28,10 @@ def slices_between(first: Column | str, last: Column | str) -> Column:
 
 
 def _slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], time: str, key_source: DataFrame | None
+    rows: DataFrame, keys: Sequence[str], time: str, key_source: KeySource
 ) -> tuple[DataFrame, Column]:
     """Add the slice, of which an ordinary key has just one; also return the test for the others."""
-    hot = HotKeys.of(rows if key_source is None else key_source, keys)
+    hot = HotKeys.of(rows, keys, key_source)
     its_slice = F.when(F.col(SLICE) > 1, period_of(time, SLICE_SECONDS))
     return hot.with_parts(rows, SLICE).withColumn(SLICE, its_slice), F.col(SLICE).isNotNull()
 
@@ -42,7 +42,7 @@ def neighbours(
     order: Sequence[str],
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
-    key_source: DataFrame | None = None,
+    key_source: KeySource = None,
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>``, like ``lag`` and ``lead`` per key.
 
@@ -77,7 +77,7 @@ def running(
     order: Sequence[str],
     totals: Mapping[str, tuple[Fold, Column]],
     include_current: bool = True,
-    key_source: DataFrame | None = None,
+    key_source: KeySource = None,
 ) -> DataFrame:
     """Add running aggregates per key, given as ``name: (F.sum | F.min | F.max, value)``.
 

@@ -5,8 +5,10 @@ on the way, which is what later decides whether it may be broadcast.
 """
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import wraps
 from typing import Any, Self
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -25,6 +27,7 @@ FIELD_BYTES = 8
 VARIABLE_WIDTH = StringType | BinaryType | ArrayType | MapType | StructType
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_tables_of_call: ContextVar[list["Stored"]] = ContextVar("tables_of_call")
 
 
 @dataclass(frozen=True)
@@ -101,11 +104,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[context]}/{purpose}-{uuid4().hex}"
 
 
-def store(frame: DataFrame, frontier: str = "", **metrics: Column) -> Stored:
+def store(
+    frame: DataFrame, frontier: str = "", partition_by: Sequence[str] = (), **metrics: Column
+) -> Stored:
     """Write a scratch table and read it back, computing ``metrics`` in the same pass.
 
     The rows that meet the condition ``frontier`` are also measured by themselves, so that an
-    iteration can broadcast the few that are still active out of a state that is large.
+    iteration can broadcast the few that are still active out of a state that is large. A filter on
+    the columns in ``partition_by`` reads only the files that it selects.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "table")
@@ -114,11 +120,36 @@ def store(frame: DataFrame, frontier: str = "", **metrics: Column) -> Stored:
         metrics["_frontier"] = _extent(frame.schema, frontier)
     observation = Observation()
     observed = frame.observe(observation, *[value.alias(name) for name, value in metrics.items()])
-    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, partitionBy=list(partition_by))
     values = dict(observation.get)
     table = spark.read.schema(frame.schema).parquet(folder)
     active = Sized(table.where(frontier), *values.pop("_frontier")) if frontier else None
-    return Stored(table, *values.pop("_all"), values, active, folder)
+    stored = Stored(table, *values.pop("_all"), values, active, folder)
+    _tables_of_call.get([]).append(stored)
+    return stored
+
+
+def tidy[**P, R: Stored | Sequence[Stored] | None](function: Callable[P, R]) -> Callable[P, R]:
+    """Make a function discard all tables that it stores, except those that it returns."""
+
+    @wraps(function)
+    def tidied(*args: P.args, **kwargs: P.kwargs) -> R:
+        made: list[Stored] = []
+        token = _tables_of_call.set(made)
+        try:
+            result = function(*args, **kwargs)
+        finally:
+            _tables_of_call.reset(token)
+        returned = [result] if isinstance(result, Stored) else result or []
+        for table in made:
+            if any(table._folder == kept._folder for kept in returned):
+                _tables_of_call.get([]).append(table)
+            else:
+                table.discard()
+        return result
+
+    return tidied
 
 
 def together(tables: Sequence[Stored]) -> Sized:

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -17,7 +17,6 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_ACTIONS = 12
 FEW_SPLITS = 8
-LINES_PER_RUN = 512
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,37 +46,24 @@ def concurrently[T, R](
 ) -> list[R]:
     """Run one Spark action per item side by side, so that small tables don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Give every core a share of a scan of a few splits, by hash of ``by`` or of the whole row.
 
     Spark splits any sizeable table by itself, and such a scan is left unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _splits(scan) > min(cores // 2, FEW_SPLITS):
+    if scan.rdd.getNumPartitions() > min(cores // 2, FEW_SPLITS):
         return scan
     return scan.repartition(cores, *(by or hashable_columns(scan)))
 
 
-def spread_lines(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of text files, which cannot be split if they are gzipped.
-
-    Lines move in runs, so that neighbours stay together and equal lines don't pile up. A file is
-    always read in the same order, so a repeated task sends each line the same way.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _splits(scan) > cores // 2:
-        return scan
-    return scan.repartition(cores, F.floor(F.monotonically_increasing_id() / LINES_PER_RUN))
-
-
-def _splits(scan: DataFrame) -> int:
-    return scan.rdd.getNumPartitions()
-
-
 def hashable_columns(rows: DataFrame) -> list[str]:
     """All columns but those with maps, which Spark refuses to hash."""
     return [quoted(name) for name, sql_type in rows.dtypes if "map<" not in sql_type]

@@ -3,17 +3,19 @@
 Unpacking writes the lines out unchanged, for the jobs that work on files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventgraph.model.mapping import TYPE_PREDICATE
 from eventgraph.model.schema import GraphSchema
 from eventgraph.scratch import new_folder
-from eventgraph.session import concurrently, spread_lines
+from eventgraph.session import concurrently, spread
 from eventgraph.sources import files
 from eventgraph.sources.logs import LOGS, Log, read_table
-from eventgraph.sources.rdf import parse_triples, write_lines
+from eventgraph.sources.rdf import mentioning, parse_triples, write_lines
+from eventgraph.sources.text_files import LINES_PER_RUN
 
 LOG_LINES = "log_lines"
 LOG_LINES_SCHEMA = "line_id bigint, file_name string, delivery int, line_text string"
@@ -33,14 +35,21 @@ def read_rdf_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RDF_LINES, RDF_LINES_SCHEMA)
 
 
-def archived_triples(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-formed triples of the archived RDF."""
-    return parse_triples(spread_lines(read_rdf_lines(spark, folder).select("line_text")))
+def archived_triples(
+    spark: SparkSession, folder: str, predicates: Collection[str] | None = None
+) -> DataFrame:
+    """The well-formed triples of the archived RDF: all, or at least those of some predicates."""
+    lines = read_rdf_lines(spark, folder)
+    wanted = mentioning(lines, predicates) if predicates else lines
+    return parse_triples(spread(wanted, F.floor(F.col("line_id") / LINES_PER_RUN)))
 
 
-def declared_schema(spark: SparkSession, folder: str) -> GraphSchema:
+def declared_schema(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> GraphSchema:
     """The schema that is declared for the archived RDF."""
-    return GraphSchema.from_table(read_table(spark, folder, PREDICATES, PREDICATES_SCHEMA))
+    declared = read_table(spark, folder, PREDICATES, PREDICATES_SCHEMA)
+    return GraphSchema.from_table(declared, type_predicate)
 
 
 def unpack_logs(lines: DataFrame, logs: Sequence[Log] = LOGS) -> str:

@@ -28,12 +28,27 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files beneath a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob pattern."""
     system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a new path on the same file system."""
+    system, location = locate(spark, path)
+    destination = locate(spark, target)[1]
+    system.mkdirs(destination.getParent())
+    if not system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme, so that it means the same on every machine."""
     system, location = locate(spark, path)

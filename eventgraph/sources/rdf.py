@@ -1,6 +1,8 @@
 """Read and write RDF text with one ``subject predicate object .`` line per triple."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from eventgraph.functions import terms
 from eventgraph.operators.reshape import fields_of
 from eventgraph.sources import files
+from eventgraph.sources.text_files import read_text
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "is_edge", "datatype")
 
@@ -29,12 +32,23 @@ def write_terms(triples: DataFrame, path: str, compress: bool = True) -> None:
     write_lines(triples.select(line), path, compress)
 
 
-def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """The ``line_text`` of all plain and gzip files that match any of the glob patterns."""
+def matching_patterns(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    """Those of the glob patterns that match anything; at least one must."""
     found = [pattern for pattern in patterns if files.any_match(spark, pattern)]
     if not found:
         raise FileNotFoundError(f"No RDF files match {', '.join(patterns)}.")
-    return spark.read.text(found).select(F.col("value").alias("line_text"))
+    return found
+
+
+def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The ``line_text`` of all plain and gzip files that match any of the glob patterns."""
+    return read_text(spark, matching_patterns(spark, patterns)).select("line_text")
+
+
+def mentioning(lines: DataFrame, predicates: Iterable[str]) -> DataFrame:
+    """The lines that may have one of the predicates, by a test far cheaper than parsing."""
+    line = F.col("line_text")
+    return lines.where(reduce(or_, (line.contains(f" <{name}> ") for name in sorted(predicates))))
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
