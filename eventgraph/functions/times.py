@@ -20,7 +20,8 @@ def period_start(time: Column | str, seconds: int) -> Column:
 
 def period_of(time: Column | str, seconds: int) -> Column:
     """The number of the period that holds the time; periods before the epoch are negative."""
-    return F.call_function("div", period_start(time, seconds), F.lit(seconds))
+    time = F.col(time) if isinstance(time, str) else time
+    return F.call_function("div", time, F.lit(seconds)) - (time % seconds < 0).cast("int")
 
 
 def day_of(time: Column | str = "event_time") -> Column:
@@ -47,9 +48,16 @@ def iso_text(clock: Column) -> Column:
     return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
+def has_date(time: Column | str, epoch: datetime = UNIX_EPOCH) -> Column:
+    """Whether a log time falls in the years 1 to 9999."""
+    time = F.col(time) if isinstance(time, str) else time
+    return time.between(seconds_since(epoch, datetime.min), seconds_since(epoch, datetime.max) - 1)
+
+
 def utc_text(time: Column | str, epoch: datetime = UNIX_EPOCH) -> Column:
-    """Write a log time as a UTC date-time."""
-    return iso_text(F.timestamp_add("SECOND", time, _clock_at(epoch)))
+    """Write a log time as a UTC date-time; null unless it :func:`has_date`."""
+    clock = F.timestamp_add("SECOND", time, _clock_at(epoch))
+    return F.when(has_date(time, epoch), iso_text(clock))
 
 
 def utc_clock(instant: Column) -> Column:

@@ -5,16 +5,26 @@ from pyspark.sql import functions as F
 
 from eventgraph.functions.times import day_of, period_start
 from eventgraph.model.security import process_runs
-from eventgraph.operators.intervals import as_interval, merge_intervals, open_counts, overlap_totals
+from eventgraph.operators.intervals import (
+    LAST_SECOND,
+    as_interval,
+    merge_intervals,
+    open_counts,
+    overlap_totals,
+)
 from eventgraph.operators.sequences import neighbours
 from eventgraph.scratch import store
 from eventgraph.sources.logs import FLOWS, PROC, read_log
 
 
 def _timed_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """The flows that have a proper interval, each with ``flows`` set to 1 for summing."""
-    intervals = as_interval(read_log(spark, folder, FLOWS).where("duration >= 0"))
-    return intervals.where("end_time IS NOT NULL").withColumn("flows", F.lit(1))
+    """The flows that have a proper interval, each with ``flows`` set to 1 for summing.
+
+    A flow whose end would pass 64 bits lasts until the last second that they can hold.
+    """
+    timed = read_log(spark, folder, FLOWS).where("event_time IS NOT NULL AND duration >= 0")
+    end = F.coalesce("end_time", F.lit(LAST_SECOND))
+    return as_interval(timed).withColumns({"end_time": end, "flows": F.lit(1)})
 
 
 def flow_process_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,9 +64,13 @@ def flow_conversations(spark: SparkSession, folder: str, max_pause: int = 60) ->
 def peak_concurrent_flows(spark: SparkSession, folder: str) -> DataFrame:
     """For each computer, the most incoming flows open at once, and how long it was busy.
 
-    Busy time is the sum of the seconds at which it fell idle, less those at which it woke.
+    Busy time is the sum of the seconds at which it fell idle, less those at which it woke. It stops
+    at the greatest 64-bit number.
     """
     incoming = _timed_flows(spark, folder).withColumnRenamed("dst_computer", "computer")
+    turns = F.expr("int(open = 0) - int(open = began - ended)")
+    before_the_end = F.col("second").cast("decimal(20, 0)") - LAST_SECOND - 1
+    busy = F.least(F.sum(turns * before_the_end), F.lit(LAST_SECOND)).cast("bigint")
     return (
         open_counts(incoming.dropna(subset="computer"), ["computer"])
         .groupBy("computer")
@@ -64,9 +78,7 @@ def peak_concurrent_flows(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("began").alias("flows"),
             F.max("open").alias("peak"),
             F.min_by("second", F.struct(-F.col("open"), "second")).alias("peak_time"),
-            F.expr("sum(if(open = 0, second, 0) - if(open = began - ended, second, 0))").alias(
-                "busy_seconds"
-            ),
+            busy.alias("busy_seconds"),
         )
     )
 

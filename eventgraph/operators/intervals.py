@@ -2,21 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventgraph.functions.times import period_of
-from eventgraph.operators.joins import lookup
+from eventgraph.operators.joins import HotKeys, lookup
 from eventgraph.operators.reshape import stack, union_all
-from eventgraph.operators.sequences import (
-    SLICE,
-    SLICE_SECONDS,
-    neighbours,
-    running,
-    slices_between,
-)
+from eventgraph.operators.sequences import neighbours, running
 from eventgraph.scratch import store
 
+LAST_SECOND = 2**63 - 1
+
 
 def as_interval(rows: DataFrame, time: str = "event_time", duration: str = "duration") -> DataFrame:
     """Turn a time and a duration into ``start_time`` and ``end_time``.
@@ -57,55 +52,36 @@ def merge_intervals(
 ) -> DataFrame:
     """Merge each key's intervals that lie at most ``gap`` seconds apart, adding up ``sums``.
 
-    Intervals are merged within slices of time. One that reaches into later slices shows up there
-    without its amounts, and only the pieces that cross a border are merged once more per key.
+    An interval opens a new one if it starts too long after the running maximum of all earlier
+    ends. So the work depends on the number of intervals, however long they are.
     """
-    latest_start = rows.agg(F.max("start_time")).scalar()
-    at_home = F.col(SLICE) == period_of("start_time", SLICE_SECONDS)
-    per_second = (
-        rows.withColumn("_reach", F.least(F.col("end_time") + gap, latest_start))
-        .withColumn(SLICE, slices_between("start_time", "_reach"))
-        .groupBy(*keys, SLICE, "start_time")
-        .agg(
-            F.max("end_time").alias("end_time"),
-            *[F.sum(F.when(at_home, F.col(name)).otherwise(0)).alias(name) for name in sums],
-        )
-    )
-    pieces = _merge_within(per_second, [*keys, SLICE], gap, sums)
-    whole = at_home & (F.col(SLICE) == period_of(F.col("end_time") + gap, SLICE_SECONDS))
-    stitched = _merge_within(pieces.where(~whole), keys, gap, sums)
-    return pieces.where(whole).drop(SLICE).unionByName(stitched)
-
-
-def _merge_within(
-    rows: DataFrame, group: Sequence[str], gap: int, sums: Sequence[str]
-) -> DataFrame:
-    by_start = Window.partitionBy(*group).orderBy("start_time")
-    reached = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("start_time") > reached + gap, F.lit(True))
-    return (
-        rows.withColumn("_opened", F.when(opens, F.col("start_time")))
-        .withColumn("_opened", F.max("_opened").over(by_start))
-        .groupBy(*group, F.col("_opened").alias("start_time"))
-        .agg(F.max("end_time").alias("end_time"), *[F.sum(name).alias(name) for name in sums])
-    )
+    totals = [F.max("end_time").alias("end_time"), *[F.sum(name).alias(name) for name in sums]]
+    per_second = rows.groupBy(*keys, "start_time").agg(*totals)
+    hot, start = HotKeys.of(rows, keys), F.col("start_time")
+    latest_end = {"_reached": (F.max, F.least("end_time", F.lit(LAST_SECOND - gap)))}
+    reached = running(per_second, keys, ["start_time"], latest_end, False, hot)
+    opens = F.coalesce(start > F.col("_reached") + gap, F.lit(True))
+    opening = {"_opened": (F.max, F.when(opens, start))}
+    opened = running(reached, keys, ["start_time"], opening, key_source=hot)
+    return opened.groupBy(*keys, F.col("_opened").alias("start_time")).agg(*totals)
 
 
 def open_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sweep over each key's intervals: one row per ``second`` in which some begin or are over.
 
-    ``began`` and ``ended`` count those, and ``open`` the intervals that cover the second.
+    ``began`` and ``ended`` count those, and ``open`` the intervals that cover the second. One that
+    lasts to the end of 64-bit time is never over.
     """
     one, zero = F.lit(1), F.lit(0)
     changes = stack(
         rows,
         [
             {"second": F.col("start_time"), "began": one, "ended": zero},
-            {"second": F.col("end_time") + 1, "began": zero, "ended": one},
+            {"second": F.try_add("end_time", one), "began": zero, "ended": one},
         ],
         keep=keys,
     )
-    per_second = changes.groupBy(*keys, "second").agg(
+    per_second = changes.dropna(subset="second").groupBy(*keys, "second").agg(
         F.sum("began").alias("began"), F.sum("ended").alias("ended")
     )
     balance = {"open": (F.sum, F.expr("began - ended"))}
@@ -124,7 +100,8 @@ def overlap_totals(
     over = {f"_over_{name}": F.col(name) for name in sums}
     amounts = [*began, *over]
     start, end, asked = F.col("start_time"), F.col("end_time"), F.lit(True)
-    changes = stack(items, [{"_at": start, **began}, {"_at": end + 1, **over}], keep=keys)
+    turns = [{"_at": start, **began}, {"_at": F.try_add(end, F.lit(1)), **over}]
+    changes = stack(items, turns, keep=keys).dropna(subset="_at")
     questions = stack(periods, [{"_at": at, "_asked": asked} for at in (start, end)], keep=keys)
     moments = union_all([changes, questions])
     per_second = moments.groupBy(*keys, "_at").agg(
