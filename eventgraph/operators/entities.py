@@ -1,17 +1,25 @@
 """Find the entities that logs mention, give them ids, and replace their names by those ids."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.model.mapping import Edge, Mention
-from eventgraph.operators.joins import lookup
+from eventgraph.operators.joins import HotKeys, lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import stack, union_all
 from eventgraph.scratch import Sized, Stored
 
 
+@dataclass(frozen=True)
+class CountedIds(Sized):
+    """The ids of an entity type, with the entities that are mentioned too often for one task."""
+
+    hot: HotKeys
+
+
 def mentions_of(
     sources: Mapping[str, DataFrame],
     mentions: Iterable[Mention],
@@ -55,14 +63,16 @@ def resolve_edges(
     """Add each edge's column with the id of the entity that its keys name.
 
     ``ids`` holds, per entity type, a table of ``node_id`` followed by the type's keys.
-    ``key_source`` is as in :func:`~eventgraph.operators.joins.lookup`.
+    ``key_source`` is as in :func:`~eventgraph.operators.joins.lookup`, and is not read for ids
+    that know their hot keys.
     """
     key_source = rows if key_source is None else key_source
     resolved = rows
     for edge in edges:
         table = ids[edge.target]
         renamed = dict(zip((edge.column, *edge.keys), table.frame.columns, strict=True))
-        resolved = lookup(resolved, table.select(**renamed), edge.keys, key_source=key_source)
+        hot = table.hot if isinstance(table, CountedIds) else key_source
+        resolved = lookup(resolved, table.select(**renamed), edge.keys, key_source=hot)
     return resolved
 
 

@@ -1,6 +1,6 @@
 """Express node tables as triples: one for the type, and one per non-null edge or property."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from eventgraph.functions.text import fixed_decimals
 from eventgraph.functions.times import iso_text, utc_clock, utc_text
 from eventgraph.model.mapping import Graph, Property
 from eventgraph.model.schema import DEFAULT_STYLE, RdfStyle
+from eventgraph.operators.duplicates import OCCURRENCES
 from eventgraph.operators.reshape import stack
 
 
@@ -61,6 +62,17 @@ def to_text(graph: Graph, type_name: str, style: RdfStyle = DEFAULT_STYLE) -> Da
     return _labelled(graph, type_name).select(F.concat_ws("\n", *lines).alias("text"))
 
 
+def recount_text(graph: Graph, type_name: str, style: RdfStyle = DEFAULT_STYLE) -> DataFrame:
+    """The lines that give nodes a new number of copies, from a table of only that and their ids."""
+    node_type = graph.types[type_name]
+    counters = tuple(field for field in node_type.properties if field.column == OCCURRENCES)
+    narrowed = Graph({type_name: replace(node_type, edges=(), properties=counters)}, graph.tables)
+    triples = to_terms(narrowed, type_name, style)
+    line = F.concat_ws(" ", "subject", "predicate", "object", F.lit("."))
+    counts = triples.where(F.col("predicate") != f"<{style.type_predicate}>")
+    return counts.select(line.alias("text"))
+
+
 def _labelled(graph: Graph, type_name: str) -> DataFrame:
     node_type = graph.types[type_name]
     subject = terms.label(node_type.prefix, node_type.id_column)
@@ -76,7 +88,7 @@ def _statements(graph: Graph, type_name: str, style: RdfStyle) -> list[_Statemen
     node_type, schema = graph.types[type_name], graph.tables[type_name].schema
     name = F.lit(type_name)
     statements = [_Statement(style.type_predicate, name, terms.literal(name))]
-    for edge in node_type.edges:
+    for edge in (edge for edge in node_type.edges if edge.target):
         target = terms.label(graph.types[edge.target].prefix, edge.column)
         statements.append(_Statement(edge.predicate, target, target, is_edge=True))
     for field in node_type.properties:

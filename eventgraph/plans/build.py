@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from eventgraph.model.mapping import EntityType, EventType, Graph, GraphMapping, NodeType
 from eventgraph.operators.duplicates import collapse, keep_copies
 from eventgraph.operators.entities import (
+    CountedIds,
     distinct_entities,
     mentions_of,
     number_entities,
     resolve_edges,
 )
+from eventgraph.operators.joins import HotKeys, fits_broadcast
 from eventgraph.operators.numbering import unique_ids
-from eventgraph.operators.reshape import union_all
+from eventgraph.operators.reshape import labelled_union, stack, union_all
 from eventgraph.scratch import Sized, store
 from eventgraph.session import concurrently, spread
 
@@ -52,16 +54,24 @@ def build_graph(
 def entity_mentions(
     mapping: GraphMapping, sources: Sources, entities: Sequence[EntityType]
 ) -> DataFrame:
-    """The mentions from which these entities come. Several types share one scan of the sources."""
-    if len(entities) == 1:
-        return mentions_of(sources, mapping.mentions, entities[0].keys)
-    return store(mentions_of(sources, mapping.mentions).distinct()).frame
+    """The distinct mentions from which these entities come, each with its number of ``_mentions``.
+
+    Several types share one scan of the sources.
+    """
+    alone = len(entities) == 1
+    mentioned = mentions_of(sources, mapping.mentions, entities[0].keys if alone else None)
+    counted = mentioned.groupBy(*mentioned.columns).agg(F.count("*").alias("_mentions"))
+    return counted if alone else store(counted).frame
 
 
 def entity_ids(
     mapping: GraphMapping, sources: Sources, entities: Sequence[EntityType]
 ) -> dict[str, Sized]:
-    """For each entity type, the table of its ids and keys."""
+    """For each entity type, the table of its ids and keys.
+
+    One that is too large to broadcast takes its hot keys from the counted mentions, which saves a
+    scan of a source for every edge that is resolved.
+    """
     if not entities:
         return {}
     mentioned = entity_mentions(mapping, sources, entities)
@@ -69,7 +79,11 @@ def entity_ids(
     def number(entity: EntityType) -> tuple[str, Sized]:
         ids = number_entities(mentioned, entity.keys)
         logger.info("Numbered %d %s nodes", ids.rows, entity.name)
-        return entity.name, ids
+        if fits_broadcast(ids):
+            return entity.name, ids
+        counts = mentioned.groupBy(*entity.keys).agg(F.sum("_mentions").alias("_mentions")).dropna()
+        hot = HotKeys.counted(counts, entity.keys, F.col("_mentions"))
+        return entity.name, CountedIds(ids.frame, ids.rows, ids.size, hot)
 
     return dict(concurrently(mentioned.sparkSession, number, entities))
 
@@ -90,6 +104,11 @@ def entity_nodes(entity: EntityType, numbered: DataFrame, ids: Mapping[str, Size
     return nodes.select(*dict.fromkeys([*numbered.columns, *entity.columns.values()]))
 
 
+def event_rows(event: EventType, source: DataFrame) -> DataFrame:
+    """The complete rows of a source, in the shape from which events are made."""
+    return event.derive(source.dropna(subset=event.required))
+
+
 def event_nodes(
     event: EventType, source: DataFrame, ids: Mapping[str, Sized], first_id: int = 0
 ) -> DataFrame:
@@ -97,8 +116,7 @@ def event_nodes(
 
     Names become ids before equal rows are collapsed, which keeps the shuffled rows narrow.
     """
-    rows = event.derive(source.dropna(subset=event.required))
-    linked = resolve_edges(rows, event.edges, ids, key_source=source)
+    linked = resolve_edges(event_rows(event, source), event.edges, ids, key_source=source)
     return unique_ids(_count_copies(event, linked), event.id_column, first_id)
 
 
@@ -134,11 +152,41 @@ def graph_sizes(mapping: GraphMapping, sources: Sources) -> DataFrame:
     return sizes.fillna({"node_type": "Total"})
 
 
+def incoming_edges(mapping: GraphMapping, sources: Sources, mentioned: DataFrame) -> DataFrame:
+    """Per entity's ``node_type`` and keys, ``edge`` and ``child_type``: the ``children``, and when.
+
+    Nodes are grouped by the names that their edges stand for, so nothing is numbered or joined.
+    """
+    pointing, keys = {}, {}
+    for node_type in mapping.node_types:
+        variants = []
+        for edge in (edge for edge in node_type.edges if edge.keys):
+            own = zip(mapping[edge.target].keys, edge.keys, strict=True)
+            names = {key: F.col(edge.column)[field] for key, field in own}
+            kinds = {"node_type": F.lit(edge.target), "edge": F.lit(edge.predicate)}
+            variants.append(kinds | names)
+            keys |= names
+        if variants:
+            times = [field.column for field in node_type.properties if field.datatype == "time"]
+            time = F.col(times[0]) if times else F.lit(None).cast("bigint")
+            children = _nodes_without_ids(node_type, sources, mentioned)
+            pointing[node_type.name] = stack(children, variants, [time.alias("_time")])
+    return (
+        labelled_union(pointing, "child_type")
+        .groupBy("node_type", *keys, "edge", "child_type")
+        .agg(
+            F.count("*").alias("children"),
+            F.min("_time").alias("first_time"),
+            F.max("_time").alias("last_time"),
+        )
+    )
+
+
 def _nodes_without_ids(node_type: NodeType, sources: Sources, mentioned: DataFrame) -> DataFrame:
     named = {edge.column: F.struct(*edge.keys) for edge in node_type.edges if edge.keys}
     if isinstance(node_type, EntityType):
         return node_type.derive(distinct_entities(mentioned, node_type.keys)).withColumns(named)
     if isinstance(node_type, EventType):
-        rows = node_type.derive(sources[node_type.source].dropna(subset=node_type.required))
+        rows = event_rows(node_type, sources[node_type.source])
         return _count_copies(node_type, rows.withColumns(named))
     return node_table(node_type, sources, {})

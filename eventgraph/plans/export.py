@@ -2,22 +2,32 @@
 
 import json
 import logging
+from collections.abc import Mapping
+from datetime import datetime
+from functools import reduce
+from operator import or_
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventgraph.functions.times import has_date
 from eventgraph.model.mapping import Graph, GraphMapping
 from eventgraph.model.schema import DEFAULT_STYLE, GraphSchema, RdfStyle
 from eventgraph.operators.reshape import labelled_union
 from eventgraph.operators.triples import to_text
-from eventgraph.plans.build import Sources, build_graph
+from eventgraph.plans.build import Sources, build_graph, event_rows
+from eventgraph.scratch import store
 from eventgraph.session import concurrently
 from eventgraph.sources import files
+from eventgraph.sources.outputs import claim
 from eventgraph.sources.rdf import read_terms, write_lines
 
 SCHEMA_TEXT = "graph.schema"
 SCHEMA_JSON = "graph.schema.json"
 MANIFEST = "manifest.json"
+CORRECTIONS = "corrections.rdf"
+UNDATED = "undated"
 
 logger = logging.getLogger(__name__)
 
@@ -25,34 +35,69 @@ logger = logging.getLogger(__name__)
 def export_graph(
     mapping: GraphMapping, sources: Sources, output: str, style: RdfStyle = DEFAULT_STYLE
 ) -> None:
-    """Build the whole graph of the sources and write it as RDF."""
-    write_graph(build_graph(mapping, sources, for_export=True), output, style)
+    """Build the whole graph of the sources and write it as RDF.
+
+    Where times are written as date-times, one outside the years 1 to 9999 gives no triple. If there
+    are any, the table ``undated`` lists their rows.
+    """
+    reports = _undated(mapping, sources, style.epoch) if style.epoch else {}
+    write_graph(build_graph(mapping, sources, for_export=True), output, style, reports=reports)
 
 
-def write_graph(graph: Graph, output: str, style: RdfStyle = DEFAULT_STYLE) -> None:
+def write_graph(
+    graph: Graph,
+    output: str,
+    style: RdfStyle = DEFAULT_STYLE,
+    corrections: DataFrame | None = None,
+    reports: Mapping[str, DataFrame] | None = None,
+) -> None:
     """Write each node table to its folder under ``output``, replacing an earlier export.
 
-    The manifest is emptied first and lists the folders only once all are written, so a stopped
-    run is never mistaken for a graph. Running it again rewrites everything.
+    ``corrections`` are lines with new values for nodes that were exported before, and ``reports``
+    are Parquet tables to leave beside the RDF. The manifest is emptied first and lists the folders
+    only once all are written, so a stopped run is never mistaken for a graph. Running it again
+    rewrites everything, and sets aside any folder that only an earlier export had.
     """
     if not output:
         raise ValueError("An export needs an output folder.")
-    spark = next(iter(graph.tables.values())).sparkSession
-
-    def write(type_name: str) -> None:
-        path = f"{output}/{graph.types[type_name].folder}"
-        write_lines(to_text(graph, type_name, style), path, style.compress)
+    spark, reports = next(iter(graph.tables.values())).sparkSession, reports or {}
+    type_names = {node_type.folder: node_type.name for node_type, _ in graph}
+    folders = list(type_names) if corrections is None else [*type_names, CORRECTIONS]
+
+    def write(part: str) -> None:
+        path = f"{output}/{part}"
+        if part in reports:
+            reports[part].write.parquet(path, mode="overwrite")
+        else:
+            text = to_text(graph, type_names[part], style) if part in type_names else corrections
+            write_lines(text, path, style.compress)
         logger.info("Wrote %s", path)
 
     files.write_text(spark, f"{output}/{MANIFEST}", "")
-    concurrently(spark, write, graph.tables)
+    claim(spark, output, "export", [*folders, *reports])
+    concurrently(spark, write, [*folders, *reports])
     schema = GraphSchema.of(graph.types.values(), style)
     files.write_text(spark, f"{output}/{SCHEMA_TEXT}", schema.to_text())
     files.write_text(spark, f"{output}/{SCHEMA_JSON}", schema.to_json())
-    folders = [node_type.folder for node_type, _ in graph]
     files.write_text(spark, f"{output}/{MANIFEST}", json.dumps({"folders": folders}))
 
 
+def _undated(mapping: GraphMapping, sources: Sources, epoch: datetime) -> dict[str, DataFrame]:
+    found = {}
+    for event in mapping.events:
+        times = [field.column for field in event.properties if field.datatype == "time"]
+        if times:
+            garbled = reduce(or_, (~has_date(time, epoch) for time in times))
+            if "end_time" in times and "duration" in event.required:
+                garbled |= F.col("end_time").isNull()
+            rows = event_rows(event, sources[event.source]).where(garbled)
+            found[event.name] = rows.select(F.to_json(F.struct("*")).alias("row"))
+    if not found:
+        return {}
+    undated = store(labelled_union(found, "node_type"))
+    return {UNDATED: undated.frame} if undated.rows else {}
+
+
 def is_complete(spark: SparkSession, output: str) -> bool:
     """Whether the folder holds an export that ran to its end."""
     manifest = f"{output}/{MANIFEST}"
@@ -60,7 +105,7 @@ def is_complete(spark: SparkSession, output: str) -> bool:
 
 
 def exported_folders(spark: SparkSession, output: str) -> list[str]:
-    """The paths of the RDF folders of a complete export."""
+    """The paths of the RDF folders of a complete export, in an order that a loader can follow."""
     if not is_complete(spark, output):
         raise FileNotFoundError(f"There is no finished export in {output}.")
     manifest = json.loads(files.read_text(spark, f"{output}/{MANIFEST}"))

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from eventgraph.model.mapping import EntityType, Graph, GraphMapping
 from eventgraph.model.schema import DEFAULT_STYLE, RdfStyle
+from eventgraph.operators.duplicates import OCCURRENCES
 from eventgraph.operators.entities import number_entities
+from eventgraph.operators.joins import lookup
+from eventgraph.operators.reshape import union_all
+from eventgraph.operators.triples import recount_text
 from eventgraph.plans.build import Sources, entity_mentions, entity_nodes, event_nodes
 from eventgraph.plans.export import write_graph
 from eventgraph.scratch import Sized, measure
+from eventgraph.scratch import store as scratch_table
 from eventgraph.session import concurrently, spread
 from eventgraph.sources import files
 
@@ -27,12 +32,18 @@ def finished_runs(spark: SparkSession, store: str) -> list[int]:
 
 def read_stored(spark: SparkSession, store: str, type_name: str) -> DataFrame:
     """The stored nodes of one type, with the run that added each. Unfinished runs are unseen."""
-    table = f"{store}/tables/{type_name}"
-    parts = [f"{table}/{RUN}={run}" for run in finished_runs(spark, store)]
-    if not parts:
+    table, runs = f"{store}/tables/{type_name}", finished_runs(spark, store)
+    if not runs:
         raise FileNotFoundError(f"No run into {store} has finished yet.")
-    nodes = spark.read.option("basePath", table).parquet(*parts)
-    return nodes.withColumn(RUN, F.col(RUN).cast("int"))
+    nodes = spark.read.option("basePath", table).parquet(*[f"{table}/{RUN}={run}" for run in runs])
+    nodes = nodes.withColumn(RUN, F.col(RUN).cast("int"))
+    recounts = [_recounts_path(store, type_name, run) for run in runs]
+    if written := [path for path in recounts if files.exists(spark, path)]:
+        latest = F.max(OCCURRENCES).alias("_latest")
+        raised = spark.read.parquet(*written).groupBy("node_id").agg(latest)
+        counted = nodes.join(raised, "node_id", "left")
+        nodes = counted.withColumn(OCCURRENCES, F.coalesce("_latest", OCCURRENCES)).drop("_latest")
+    return nodes
 
 
 def apply_run(
@@ -41,7 +52,8 @@ def apply_run(
     """Add the rows of ``sources`` to the store as the run numbered ``run``.
 
     New entities continue each type's numbering, events get ids above all earlier ones, and just
-    the new nodes are exported to ``rdf/run-<run>``. Equal rows collapse within a run only.
+    the new nodes are exported to ``rdf/run-<run>``. A copy of a collapsed event that is stored
+    already makes no node, but raises that event's count there and in the export.
 
     A run writes only its own folders and counts once its marker exists. So a stopped run can be
     repeated, and repeating a finished one does nothing and returns False.
@@ -59,12 +71,16 @@ def apply_run(
 
     numbered = dict(concurrently(spark, number, mapping.entities))
     ids = {name: each.everyone for name, each in numbered.items()}
-    new = {}
+    new, raised = {}, {}
     for entity in mapping.entities:
         new[entity.name] = entity_nodes(entity, numbered[entity.name].added.frame, ids)
     for event in mapping.events:
         rows = spread(sources[event.source])
         new[event.name] = event_nodes(event, rows, ids, first_id=last_ids[event.name] + 1)
+        if event.collapse and earlier:
+            stored = read_stored(spark, store, event.name)
+            new[event.name], raised[event.name] = _without_stored(new[event.name], stored)
+            raised[event.name].write.parquet(_recounts_path(store, event.name, run), "overwrite")
 
     def write(name: str) -> tuple[DataFrame, int]:
         return _write_nodes(new[name], f"{store}/tables/{name}/{RUN}={run}")
@@ -72,7 +88,9 @@ def apply_run(
     written = {}
     for name, (table, last_id) in zip(new, concurrently(spark, write, new), strict=True):
         written[name], last_ids[name] = table, max(last_id, last_ids[name])
-    write_graph(Graph.of(mapping, written), f"{store}/rdf/run-{run}", style)
+    lines = [recount_text(Graph.of(mapping, raised), name, style) for name in raised]
+    corrections = union_all(lines) if lines else None
+    write_graph(Graph.of(mapping, written), f"{store}/rdf/run-{run}", style, corrections)
     files.write_text(spark, f"{store}/runs/{run}.json", json.dumps(last_ids))
     files.write_text(spark, f"{store}/runs/{run}.done", "")
     return True
@@ -94,6 +112,22 @@ def _extend_ids(
     return _Ids(added, measure(added.frame.unionByName(stored.select(*added.frame.columns))))
 
 
+def _recounts_path(store: str, type_name: str, run: int) -> str:
+    return f"{store}/recounts/{type_name}/run-{run}"
+
+
+def _without_stored(nodes: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The collapsed nodes that are not stored yet, and the id and new count of those that are."""
+    content = F.struct(*nodes.drop("node_id", OCCURRENCES).columns).alias("_content")
+    arrived = scratch_table(nodes)
+    copies = arrived.select(content, _more=OCCURRENCES)
+    met = lookup(stored.select("*", content), copies, ["_content"])
+    total = F.expr(f"nvl({OCCURRENCES}, 1) + nvl(_more, 1) AS {OCCURRENCES}")
+    raised = scratch_table(met.select("_content", "node_id", total))
+    new = lookup(arrived.frame.select("*", content), raised, ["_content"], "anti")
+    return new.drop("_content"), raised.frame.drop("_content")
+
+
 def _write_nodes(nodes: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write a node table, which fixes its ids; return it as written, and its greatest id or 0."""
     seen = Observation()
