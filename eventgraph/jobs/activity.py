@@ -27,6 +27,7 @@ from eventgraph.sources.logs import (
     read_logs,
     table_path,
 )
+from eventgraph.sources.outputs import claim_tables
 
 # The role that a computer has in each column that names one.
 ROLES = {
@@ -238,14 +239,16 @@ def sample_user_subgraph(
     """Write the complete histories of a repeatable share of the users, and count their rows.
 
     The three logs under ``output`` keep their names and schemas, so other jobs can run on them.
-    For that reason, logs that are there already are never replaced.
+    An earlier sample is replaced, but never logs that came there in any other way.
     """
     output = output or new_folder(spark, "sample")
+    claim_tables(spark, output, "sample", [log.table for log in USER_COLUMNS])
 
     def write(log: Log) -> tuple[str, DataFrame]:
         columns = USER_COLUMNS[log]
         chosen = reduce(or_, (is_sampled(column, share, seed) for column in columns))
-        read_log(spark, folder, log).where(chosen).write.parquet(table_path(output, log.table))
+        sample = read_log(spark, folder, log).where(chosen)
+        sample.write.parquet(table_path(output, log.table), mode="overwrite")
         named = F.explode(F.array_distinct(F.array(*columns))).alias("user_name")
         return f"{log.name}_rows", read_log(spark, output, log).select(named)
 

@@ -185,8 +185,8 @@ def auth_volume_spikes(spark: SparkSession, folder: str, days: int = 7) -> DataF
     without rows count as zero, and the log's first ``days`` serve only as a baseline.
     """
     rows = read_log(spark, folder, AUTH).select(F.col("dst_computer").alias("computer"), day_of())
-    daily = rows.dropna().groupBy("computer", "day").agg(F.count("*").alias("auths"))
-    first_day = rows.dropna().agg(F.min("day")).scalar()
+    counted = rows.dropna().groupBy("computer", "day").agg(F.count("*").alias("auths"))
+    daily = store(counted, first_day=F.min("day"))
     before = Window.partitionBy("computer").orderBy("day").rangeBetween(-days, -1)
     # Whole numbers keep the variance exact, and decimals keep a hub's squares from overflowing.
     count = F.col("auths").cast("decimal(18, 0)")
@@ -194,7 +194,7 @@ def auth_volume_spikes(spark: SparkSession, folder: str, days: int = 7) -> DataF
     mean = total.cast("double") / days
     deviation = F.sqrt(squares * days - total * total) / days
     return (
-        daily.withColumns({"baseline_mean": mean, "baseline_sd": deviation})
+        daily.frame.withColumns({"baseline_mean": mean, "baseline_sd": deviation})
         .withColumn("score", F.expr("(auths - baseline_mean) / greatest(baseline_sd, 1)"))
-        .where(F.col("day") >= first_day + days)
+        .where(F.col("day") >= F.lit(daily.metrics["first_day"]) + days)
     )

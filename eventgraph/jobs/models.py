@@ -19,7 +19,7 @@ from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import stack, union_all
 from eventgraph.operators.sequences import neighbours
 from eventgraph.plans.projections import damped, usage_graph
-from eventgraph.scratch import Stored, store
+from eventgraph.scratch import Stored, store, tidy
 from eventgraph.session import concurrently
 from eventgraph.sources.logs import AUTH, DNS, FLOWS, PROC, REDTEAM, read_log, read_logs
 
@@ -132,6 +132,7 @@ def logon_surprise_scores(
     )
 
 
+@tidy
 def _visit_history(logons: DataFrame) -> Stored:
     """Per user and target: the ``own`` weight of their log-ons, and the user's ``community``."""
     users, _ = bipartite_communities(usage_graph(logons))
@@ -153,8 +154,9 @@ def _with_counts(pairs: DataFrame, history: Stored) -> DataFrame:
         return store(history.frame.groupBy(*margins[name]).agg(F.sum("own").alias(name)))
 
     users, computers, peers, peers_there = concurrently(pairs.sparkSession, margin, margins)
-    counted = lookup(lookup(pairs, users, ["src_user"]), peers, ["community"])
-    counted = lookup(counted, peers_there, margins["of_peers_there"], "left")
+    placed = store(lookup(pairs, users, ["src_user"]))
+    counted = lookup(placed.frame, peers, ["community"], key_source=placed)
+    counted = lookup(counted, peers_there, margins["of_peers_there"], "left", key_source=placed)
     counted = lookup(counted, computers, ["dst_computer"], key_source=pairs)
     return lookup(counted, history.select(*VISIT, "own"), VISIT, "left", key_source=pairs)
 

@@ -104,8 +104,8 @@ def logon_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Users and computers grouped into communities that mostly log on among themselves.
 
     One row per user or computer. Communities are numbered from 1, largest first. ``logons`` counts
-    a log-on once for each computer that it involves, and ``crossing_logons`` those where user and
-    computer belong to different communities.
+    a log-on once for each account on a computer that it involves, and ``crossing_logons`` those
+    where the two belong to different communities.
     """
     edges = usage_graph(successful_logons(read_log(spark, folder, AUTH)))
     users, computers = bipartite_communities(edges)

@@ -1,7 +1,6 @@
 """Jobs that check the logs before an export: sizes, nulls, repeats, odd values and gaps."""
 
 from collections.abc import Collection, Mapping
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,7 +133,7 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Names that differ from a commoner one only in ASCII case or surrounding spaces.
+    """Names that differ from a commoner one only in case or surrounding spaces.
 
     The graph takes names exactly, so each of these becomes a second node for the ``usual_name``.
     """
@@ -146,7 +145,7 @@ def name_variants(spark: SparkSession, folder: str) -> DataFrame:
         .dropna()
         .groupBy("node_type", "name")
         .agg(F.count("*").alias("mentions"))
-        .withColumn("folded", F.translate(F.trim("name"), ascii_uppercase, ascii_lowercase))
+        .withColumn("folded", F.lower(F.trim("name")))
     ).frame
     usual = spellings.groupBy("node_type", "folded").agg(
         F.min_by("name", F.struct(-F.col("mentions"), "name")).alias("usual_name"),

@@ -1,7 +1,5 @@
 """DuckDB SQL for the results of the jobs in :mod:`eventgraph.jobs.quality`."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from eventgraph.jobs.nodes_sql import ENTITIES
 from eventgraph.sources.logs import LOGS
 
@@ -77,9 +75,7 @@ WITH {ENTITIES}
 SELECT *, first(name) OVER w AS usual_name, first(mentions) OVER w AS usual_mentions
 FROM (SELECT 'User' AS node_type, user_name AS name, count(*) AS mentions FROM mentions GROUP BY ALL
       UNION ALL SELECT 'Computer', computer, count(*) FROM computer_mentions GROUP BY ALL)
-WINDOW w AS (
-    PARTITION BY node_type, translate(trim(name, ' '), '{ascii_uppercase}', '{ascii_lowercase}')
-    ORDER BY mentions DESC, name)
+WINDOW w AS (PARTITION BY node_type, lower(trim(name, ' ')) ORDER BY mentions DESC, name)
 QUALIFY name <> usual_name"""
 
 LOG_COVERAGE_GAPS = " UNION ALL ".join(

@@ -13,9 +13,17 @@ def computer_graph(logons: DataFrame) -> DataFrame:
 
 
 def usage_graph(logons: DataFrame) -> DataFrame:
-    """The stored edges from each user (``src``) to the computers they log on from or to."""
-    computers = F.explode(F.array_distinct(F.array("src_computer", "dst_computer")))
-    used = logons.select(F.col("src_user").alias("src"), computers.alias("dst")).dropna()
+    """The stored edges from each user (``src``) to the computers that their log-ons involve.
+
+    The account that asks uses both computers, and the account that it becomes uses the target.
+    """
+    uses = (
+        ("src_user", "src_computer"),
+        ("src_user", "dst_computer"),
+        ("dst_user", "dst_computer"),
+    )
+    links = [F.expr(f"struct({user} AS src, {computer} AS dst)") for user, computer in uses]
+    used = logons.select(F.inline(F.array_distinct(F.array(*links)))).dropna()
     counted = used.groupBy("src", "dst").agg(F.count("*").alias("logons"))
     return store(counted.withColumn("weight", damped(F.col("logons")))).frame
 
