@@ -1,22 +1,24 @@
 """Jobs that take RDF files in: scan, validate and load them, or renumber them for graph tools."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgraph.algorithms.edges import with_ends
 from eventgraph.functions.text import strict_integer
 from eventgraph.model.mapping import TYPE_PREDICATE, Graph
-from eventgraph.model.schema import GraphSchema
+from eventgraph.model.schema import EDGE, SQL_TYPES, GraphSchema
 from eventgraph.model.security import SECURITY, security_mapping
-from eventgraph.operators.assembly import assemble, faults, padded, split_by_type
+from eventgraph.operators.assembly import assemble, assembled_graph, faults, padded, split_by_type
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import labelled_union
-from eventgraph.operators.traversal import NODE, follow, nodes
+from eventgraph.operators.traversal import NODE, Lookup, follow, nodes
 from eventgraph.plans.export import export_graph, exported_folders, exported_schema
-from eventgraph.plans.load import QUARANTINE, bulk_load
+from eventgraph.plans.load import QUARANTINE, bulk_load, holds_load, open_loaded
 from eventgraph.scratch import Stored, new_folder, store
 from eventgraph.sources.archives import (
     archived_triples,
@@ -27,7 +29,15 @@ from eventgraph.sources.archives import (
 from eventgraph.sources.rdf import read_lines, scan_lines
 from eventgraph.sources.text_logs import open_logs
 
-SECURITY_SCHEMA = GraphSchema.of(security_mapping(process_durations=True).node_types)
+FULL_SECURITY = security_mapping(process_durations=True)
+SECURITY_SCHEMA = GraphSchema.of(FULL_SECURITY.node_types)
+
+# The datatype tags that settle a literal's value type, and what untagged literals look like.
+TELLING_TAGS = {"float": "double|float|decimal", "dateTime": "date|dateTime", "string": "string"}
+LITERAL_FORMS = {
+    "float": r"[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "dateTime": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9:.]+(Z|[+-][0-9:]+)?)?",
+}
 
 # The columns in which loaded nodes of the security graph are listed, whatever their type.
 LISTED_COLUMNS = (
@@ -39,11 +49,33 @@ LISTED_COLUMNS = (
 ).split()
 
 
-def archived_graph(spark: SparkSession, folder: str, predicates: Collection[str]) -> Graph:
-    """The nodes that loading the archived RDF gives, with just the wanted predicates."""
-    schema = declared_schema(spark, folder).only(predicates)
-    assembled = store(assemble(archived_triples(spark, folder), schema)).frame
-    return padded(spark, split_by_type(assembled, schema), SECURITY_SCHEMA.only(predicates))
+def open_graph(
+    spark: SparkSession,
+    folder: str,
+    predicates: Collection[str] | None = None,
+    type_names: Collection[str] | None = None,
+    lookups: Sequence[Lookup] = (),
+    type_predicate: str = TYPE_PREDICATE,
+) -> Graph:
+    """The graph in a folder: the tables of an earlier load, or else the nodes of its RDF archive.
+
+    The other arguments tell what will be asked. Of an archive, only the lines with those predicates
+    are parsed, and only the nodes of those types that meet one of the lookups are kept.
+    """
+    if holds_load(spark, folder):
+        return padded(spark, open_loaded(spark, folder), SECURITY_SCHEMA)
+    schema, expected = declared_schema(spark, folder, type_predicate), SECURITY_SCHEMA
+    if predicates is not None:
+        schema, expected = schema.only(predicates), expected.only(predicates)
+        predicates = {type_predicate, *predicates}
+    wanted = F.col("node_type").isin(list(type_names or schema.type_names))
+    if lookups:
+        columns = {each.predicate_name: F.col(each.column) for each in schema.predicates}
+        declared = [each for each in lookups if each.predicate in columns]
+        hits = [each.matches(columns[each.predicate]) for each in declared]
+        wanted &= reduce(or_, hits, F.lit(False))
+    graph = assembled_graph(archived_triples(spark, folder, predicates), schema, wanted)
+    return padded(spark, graph, expected)
 
 
 def rdf_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -59,26 +91,30 @@ def rdf_scan(spark: SparkSession, folder: str, output: str | None = None) -> Dat
     return scanned
 
 
-def validate_triples(spark: SparkSession, folder: str) -> DataFrame:
+def validate_triples(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> DataFrame:
     """Every fault that the archived RDF has under its schema, to be seen before a long load.
 
     ``problem`` is ``undeclared_predicate``, ``misplaced_predicate``, ``repeated_predicate``,
     ``wrong_value_type``, ``dangling_edge``, ``missing_type`` or ``unknown_type``.
     """
     triples = store(archived_triples(spark, folder).drop("datatype"))
-    return faults(triples.frame, declared_schema(spark, folder))
+    return faults(triples.frame, declared_schema(spark, folder, type_predicate))
 
 
-def inferred_graph_schema(spark: SparkSession, folder: str) -> DataFrame:
+def inferred_graph_schema(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> DataFrame:
     """What the archived RDF itself says about its schema, to draft one or to review the declared.
 
     One row per node type and predicate in use: the ``nodes`` that carry it, their ``coverage`` of
-    the type, the commonest ``value_type``, and the ``exceptions`` that have a value of another.
+    the type, the ``value_type`` that most of them have, and the ``exceptions`` that have a value of
+    another. A literal's type comes from its tag or its form; in a tie, text wins over numbers.
     """
-    triples = archived_triples(spark, folder)
-    names_type = (F.col("predicate") == TYPE_PREDICATE) & ~F.col("is_edge")
-    is_number = strict_integer(F.col("object")).isNotNull()
-    kinds = {"uid": F.col("is_edge"), "int": is_number, "string": ~F.col("is_edge") & ~is_number}
+    triples = archived_triples(spark, folder).withColumn("kind", _value_type())
+    names_type = (F.col("predicate") == type_predicate) & ~F.col("is_edge")
+    kinds = {kind: F.col("kind") == kind for kind in SQL_TYPES}
     facts = store(
         triples.groupBy("subject", "predicate").agg(
             F.max(F.when(names_type, F.col("object"))).alias("node_type"),
@@ -86,10 +122,14 @@ def inferred_graph_schema(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     types = facts.where("node_type IS NOT NULL").select("subject", "node_type")
-    carried = facts.frame.where(F.col("predicate") != TYPE_PREDICATE).drop("node_type")
+    carried = facts.frame.where(F.col("predicate") != type_predicate).drop("node_type")
     pure = F.expr(" + ".join(f"int(has_{kind})" for kind in kinds)) == 1
     votes = [
-        F.struct(F.count_if(F.col(f"has_{kind}") & pure).alias("nodes"), F.lit(kind).alias("kind"))
+        F.struct(
+            F.count_if(f"has_{kind}").alias("having"),
+            F.lit(kind).alias("kind"),
+            F.count_if(F.col(f"has_{kind}") & pure).alias("nodes"),
+        )
         for kind in kinds
     ]
     usage = (
@@ -108,7 +148,22 @@ def inferred_graph_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rdf_bulk_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def _value_type() -> Column:
+    kind, text = F.when(F.col("is_edge"), EDGE), F.col("object")
+    for name, tags in TELLING_TAGS.items():
+        kind = kind.when(F.col("datatype").rlike(rf"[#:]({tags})\z"), name)
+    kind = kind.when(strict_integer(text).isNotNull(), "int")
+    for name, form in LITERAL_FORMS.items():
+        kind = kind.when(text.rlike(rf"\A{form}\z"), name)
+    return kind.otherwise("string")
+
+
+def rdf_bulk_load(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    type_predicate: str = TYPE_PREDICATE,
+) -> DataFrame:
     """Load the archived RDF files into one table per node type, and list the written nodes.
 
     Subjects without a known type and triples that the schema refuses are set aside. Of several
@@ -116,7 +171,7 @@ def rdf_bulk_load(spark: SparkSession, folder: str, output: str | None = None) -
     """
     patterns = unpack_rdf(read_rdf_lines(spark, folder))
     output = output or new_folder(spark, "load")
-    graph = bulk_load(spark, declared_schema(spark, folder), patterns, output)
+    graph = bulk_load(spark, declared_schema(spark, folder, type_predicate), patterns, output)
     tables = padded(spark, graph, SECURITY_SCHEMA).tables
     return labelled_union(tables, "node_type").select(*LISTED_COLUMNS)
 
@@ -124,7 +179,9 @@ def rdf_bulk_load(spark: SparkSession, folder: str, output: str | None = None) -
 def nodes_of_type(spark: SparkSession, folder: str, type_name: str = "FlowDuration") -> DataFrame:
     """One node type's typed table, assembled straight from the archived triples."""
     schema = declared_schema(spark, folder)
-    assembled = assemble(archived_triples(spark, folder), schema)
+    carried = [predicate.predicate_name for predicate in schema.carried_by(type_name)]
+    schema = schema.only(carried)
+    assembled = assemble(archived_triples(spark, folder, [schema.type_predicate, *carried]), schema)
     table = padded(spark, split_by_type(assembled, schema), SECURITY_SCHEMA).tables[type_name]
     return table.select("subject", *sorted(table.columns[1:]))
 

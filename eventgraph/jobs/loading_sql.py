@@ -112,6 +112,16 @@ UNION SELECT subject, predicate, 'misplaced_predicate'
 FROM triples JOIN typed USING (subject) JOIN graph_schema ON predicate = predicate_name
 WHERE known GROUP BY ALL HAVING NOT bool_or(list_contains(node_types, node_type))"""
 
+_KIND = r"""
+CASE WHEN is_edge THEN 'uid'
+     WHEN datatype SIMILAR TO '.*[#:](double|float|decimal)' THEN 'float'
+     WHEN datatype SIMILAR TO '.*[#:]date(Time)?' THEN 'dateTime'
+     WHEN datatype SIMILAR TO '.*[#:]string' THEN 'string'
+     WHEN object SIMILAR TO '[+-]?\d+' AND try_cast(object AS BIGINT) IS NOT NULL THEN 'int'
+     WHEN object SIMILAR TO '[+-]?(\d+\.\d*|\.\d+)([eE][+-]?\d+)?' THEN 'float'
+     WHEN object SIMILAR TO '\d{4}-\d\d-\d\d(T[0-9:.]+(Z|[+-][0-9:]+)?)?' THEN 'dateTime'
+     ELSE 'string' END"""
+
 INFERRED_GRAPH_SCHEMA = f"""
 WITH {TRIPLES},
 types AS (
@@ -119,16 +129,15 @@ types AS (
     FROM (SELECT subject, max(object) AS node_type FROM triples
           WHERE predicate = 'node.type' AND NOT is_edge GROUP BY subject)),
 facts AS (
-    SELECT subject, predicate,
-           list(DISTINCT if(is_edge, 'uid', if(number IS NULL, 'string', 'int'))) AS kinds
-    FROM triples WHERE predicate <> 'node.type' GROUP BY ALL)
+    SELECT subject, predicate, list(DISTINCT {_KIND}) AS kinds
+    FROM lines WHERE predicate <> 'node.type' GROUP BY ALL)
 SELECT node_type, predicate, count(*) AS nodes, count(*) / min(of_type) AS coverage, value_type,
        count(*) FILTER (kinds <> [value_type]) AS exceptions
-FROM (SELECT *, unnest(['uid', 'string', 'int']) AS value_type
+FROM (SELECT *, unnest(['uid', 'string', 'int', 'float', 'dateTime']) AS value_type
       FROM facts JOIN types USING (subject))
 GROUP BY node_type, predicate, value_type
 QUALIFY row_number() OVER (PARTITION BY node_type, predicate
-                           ORDER BY exceptions, value_type DESC) = 1"""
+    ORDER BY count(*) FILTER (list_contains(kinds, value_type)) DESC, value_type DESC) = 1"""
 
 GRAPH_EDGE_LIST = f"""
 WITH {TRIPLES},

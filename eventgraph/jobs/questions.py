@@ -1,4 +1,8 @@
-"""Questions put to the graph: traversals along its edges, patterns, and lookups by value."""
+"""Questions put to the graph: traversals along its edges, patterns, and lookups by value.
+
+The jobs that take a ``type_predicate`` ask a loaded graph. Their folder is either the output of a
+load, whose tables they read directly, or has an RDF archive, of which they load what they need.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,29 +11,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgraph.functions.text import login_and_domain
-from eventgraph.functions.times import DAY, seconds_since, utc_text
-from eventgraph.jobs.loading import archived_graph, named_pairs
-from eventgraph.model.mapping import TYPE_PREDICATE
+from eventgraph.functions.times import DAY, WEEK, seconds_since, utc_text
+from eventgraph.jobs.loading import named_pairs, open_graph, rdf_bulk_load
+from eventgraph.model.mapping import TYPE_PREDICATE, Graph
 from eventgraph.model.security import MENTIONS, SECURITY
 from eventgraph.operators.entities import distinct_entities, mentions_of
 from eventgraph.operators.joins import lookup, with_children
 from eventgraph.operators.numbering import dense_ids
-from eventgraph.operators.reshape import labelled_union
+from eventgraph.operators.reshape import labelled_union, no_rows, union_all
 from eventgraph.operators.traversal import (
     NODE,
     Lookup,
-    edges_of,
+    Step,
+    count_paths,
     find,
     first_nodes,
+    follow,
     follow_back,
     nodes,
 )
-from eventgraph.plans.build import build_graph
+from eventgraph.plans.build import build_graph, entity_mentions, incoming_edges
+from eventgraph.plans.load import holds_load
 from eventgraph.scratch import Sized, Stored, measure, new_folder, store
+from eventgraph.session import concurrently
 from eventgraph.sources.archives import archived_triples
 from eventgraph.sources.logs import AUTH, PARTIES, PARTY_OF, PROC, REDTEAM, read_logs
 from eventgraph.sources.time_store import read_time_range, write_time_store
 
+SOURCE, DESTINATION = "sourceComputerUser", "destinationComputerUser"
+LOGON_TYPES = ("User", "Computer", "ComputerUser", "AuthEvent")
 PAIR_PREDICATES = ("user", "computer", "id", "domain")
 TEXT_LOOKUPS = (
     Lookup.exactly("id", "K7"),
@@ -46,6 +56,40 @@ NUMBER_LOOKUPS = (
     Lookup("occurrences", least=3),
     Lookup.exactly("destinationPort", 445),
 )
+SUCCESSFUL_LOGON = (
+    Lookup.exactly("authOrientation", "LogOn"),
+    Lookup.exactly("outcome", "Success"),
+)
+QUESTIONS = (
+    (
+        Step("User", where=[Lookup.exactly("domain", "ANNEX1")]),
+        Step("ComputerUser", "~user"),
+        Step("AuthEvent", f"~{SOURCE}", SUCCESSFUL_LOGON),
+        Step("ComputerUser", DESTINATION),
+        Step("Computer", "computer"),
+    ),
+    (
+        Step("CompromiseEvent"),
+        Step("Computer", "destinationComputer"),
+        Step("FlowDuration", "~sourceComputer", [Lookup("bytes", least=1000)]),
+        Step("Computer", "destinationComputer"),
+    ),
+    (
+        Step("Computer", where=[Lookup.exactly("id", "K7")]),
+        Step("ComputerUser", "~computer"),
+        Step("User", "user"),
+    ),
+    (
+        Step(
+            "ProcessEvent",
+            where=[Lookup.exactly("processName", "X1"), Lookup("time", DAY, 3 * WEEK - 1)],
+        ),
+        Step("ComputerUser", "computerUser"),
+        Step("Computer", "computer"),
+        Step("DnsEvent", "~sourceComputer"),
+        Step("Computer", "resolvedComputer"),
+    ),
+)
 
 
 def _first_users(spark: SparkSession, folder: str, count: int) -> tuple[Sized, Stored, DataFrame]:
@@ -120,43 +164,113 @@ def first_users(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     return first_nodes(graph, "User", count, **fetch)
 
 
-def loaded_user_logons(spark: SparkSession, folder: str) -> DataFrame:
-    """For every user of the archived RDF: logins, and where they authenticate to from there."""
-    source, destination = "sourceComputerUser", "destinationComputerUser"
-    graph = archived_graph(spark, folder, [*PAIR_PREDICATES, source, destination])
+def _logon_graph(spark: SparkSession, folder: str, type_predicate: str, *also: str) -> Graph:
+    predicates = [*PAIR_PREDICATES, DESTINATION, *also]
+    return open_graph(spark, folder, predicates, LOGON_TYPES, type_predicate=type_predicate)
+
+
+def loaded_user_logons(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> DataFrame:
+    """For every loaded user: logins, and where they authenticate to from there."""
+    graph = _logon_graph(spark, folder, type_predicate, SOURCE)
     pairs = named_pairs(graph)
     users = measure(nodes(graph, "User", user_node=NODE, user_name="id"))
     own = pairs.select("user_node", login_node="pair_node", login_computer="computer")
     logins = store(with_children(users, own.frame, ["user_node"])).frame
-    events = follow_back(graph, logins, "login_node", source, ["AuthEvent"], to=destination)
+    events = follow_back(graph, logins, "login_node", SOURCE, ["AuthEvent"], to=DESTINATION)
     targets = pairs.select(to="pair_node", dst_user="user_name", dst_computer="computer")
-    return lookup(events, targets, ["to"], "left").drop("to", "child_type")
+    aims = nodes(graph, "AuthEvent", to=DESTINATION)
+    return lookup(events, targets, ["to"], "left", key_source=aims).drop("to", "child_type")
+
+
+def loaded_user_logons_nested(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> DataFrame:
+    """One document per loaded user: its ``logins``, and the pairs that each one ``logs_onto``.
+
+    Every level names its nodes by label and is sorted by ``pair_node``. A destination appears once,
+    with its number of ``events``, so a document grows with the distinct routes and not with the
+    log. A user or computer that a pair does not lead to is null, and lists are empty, never null.
+    """
+    graph = _logon_graph(spark, folder, type_predicate, SOURCE, "login")
+    linked = nodes(graph, "ComputerUser", pair_node=NODE, owner="user", host="computer")
+    linked = follow(graph, linked, "host", "Computer", computer_node=NODE, computer="id")
+    linked = follow(graph, linked, "owner", "User", user_node=NODE, user_name="id")
+    pairs = store(linked.drop("owner", "host"))
+
+    def nested(rows: DataFrame, parent: str, name: str, *fields: str) -> DataFrame:
+        return rows.groupBy(parent).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+
+    def with_list(parents: DataFrame, lists: DataFrame) -> DataFrame:
+        key, name = lists.columns
+        return parents.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
+
+    events = nodes(graph, "AuthEvent", login=SOURCE, pair_node=DESTINATION).dropna()
+    routes = events.groupBy("login", "pair_node").agg(F.count("*").alias("events"))
+    described = lookup(routes, pairs, ["pair_node"], key_source=events)
+    targets = nested(described, "login", "logs_onto", *pairs.frame.columns, "events")
+    owned = pairs.frame.dropna(subset="user_node")
+    logins = with_list(owned, targets.withColumnRenamed("login", "pair_node"))
+    fields = ("pair_node", "computer_node", "computer", "logs_onto")
+    users = nodes(graph, "User", user_node=NODE, user_name="id", login="login", domain="domain")
+    return with_list(users, nested(logins, "user_node", "logins", *fields))
+
+
+def query_loaded_graph(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    questions: Sequence[Sequence[Step]] = QUESTIONS,
+    type_predicate: str = TYPE_PREDICATE,
+) -> DataFrame:
+    """Answer chains of node types, edges and conditions from the stored tables of a load.
+
+    One row per ``question``, numbered from 1, and node at which it can end: the node's label, its
+    ``id`` if it has one, and how many different ``paths`` end there. An RDF archive is first loaded
+    into ``output``, which later calls can take as their folder.
+    """
+    if not holds_load(spark, folder):
+        archive, folder = folder, output or new_folder(spark, "load")
+        rdf_bulk_load(spark, archive, folder, type_predicate)
+    graph = open_graph(spark, folder)
+
+    def answer(number: int) -> DataFrame:
+        ends = count_paths(graph, questions[number], subject=NODE, id="id")
+        return ends.withColumn("question", F.lit(number + 1))
 
+    columns = no_rows(spark, "question int, subject string, id string, paths bigint")
+    return union_all([columns, *concurrently(spark, answer, range(len(questions)))])
 
-def follow_edge(spark: SparkSession, folder: str) -> DataFrame:
+
+def follow_edge(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> DataFrame:
     """From every loaded authentication to its destination pair, and on to user and computer.
 
     Where an edge is absent or leads to no loaded node of the right type, the row stays with nulls.
     """
-    destination = "destinationComputerUser"
-    graph = archived_graph(spark, folder, [*PAIR_PREDICATES, "time", destination])
-    events = nodes(graph, "AuthEvent", subject=NODE, event_time="time", to=destination)
+    graph = _logon_graph(spark, folder, type_predicate, "time")
+    events = nodes(graph, "AuthEvent", subject=NODE, event_time="time", to=DESTINATION)
     pairs = named_pairs(graph)
     targets = pairs.select("pair_node", "user_name", "domain", "computer", to="pair_node")
     return lookup(events, targets, ["to"], "left").drop("to")
 
 
-def follow_filtered(spark: SparkSession, folder: str) -> DataFrame:
+def follow_filtered(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> DataFrame:
     """Every loaded computer with the compromises aimed at it, but not the flows on that edge.
 
     A computer that was never a target has one row with null event columns.
     """
-    graph = archived_graph(spark, folder, ["id", "destinationComputer", "time", "occurrences"])
+    edge, types = "destinationComputer", ["CompromiseEvent", "Computer"]
+    predicates = ["id", edge, "time", "occurrences"]
+    graph = open_graph(spark, folder, predicates, types, type_predicate=type_predicate)
     computers = nodes(graph, "Computer", computer_node=NODE, computer="id")
     fetch = {"event_node": NODE, "event_time": "time", "occurrences": "occurrences"}
-    return follow_back(
-        graph, computers, "computer_node", "destinationComputer", ["CompromiseEvent"], **fetch
-    ).drop("child_type")
+    found = follow_back(graph, computers, "computer_node", edge, ["CompromiseEvent"], **fetch)
+    return found.drop("child_type")
 
 
 def follow_reverse(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,26 +278,15 @@ def follow_reverse(spark: SparkSession, folder: str) -> DataFrame:
 
     An entity that nothing points at has one row with 0 ``children``.
     """
-    graph = build_graph(SECURITY, read_logs(spark, folder))
-    pointing = {}
-    for node_type, _ in graph:
-        if node_type.edges:
-            time = node_type.columns.get("time") or node_type.columns.get("start")
-            keep = [F.col(time).alias("time")] if time else []
-            pointing[node_type.name] = edges_of(graph, node_type.name, keep)
-    counts = (
-        labelled_union(pointing, "child_type")
-        .groupBy("node_type", "node_id", "edge", "child_type")
-        .agg(
-            F.count("*").alias("children"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
-    )
-    entities = {kind.name: graph.tables[kind.name] for kind in SECURITY.entities}
-    joined = labelled_union(entities, "node_type").join(counts, ["node_type", "node_id"], "left")
-    columns = ("node_type", "user_name", "computer", *counts.columns[2:])
-    return joined.select(*columns).fillna({"children": 0})
+    logs = read_logs(spark, folder)
+    mentioned = entity_mentions(SECURITY, logs, SECURITY.entities)
+    counts = incoming_edges(SECURITY, logs, mentioned)
+    entities = {kind.name: distinct_entities(mentioned, kind.keys) for kind in SECURITY.entities}
+    names = ("node_type", "user_name", "computer")
+    entity = F.struct(*names).alias("entity")
+    named = labelled_union(entities, "node_type").select(entity)
+    joined = named.join(counts.select(entity, "*").drop(*names), "entity", "left")
+    return joined.select("entity.*", *joined.columns[1:]).fillna({"children": 0})
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +294,11 @@ def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
     Per edge and band of degrees from a power of two: the entities, their edges, the largest degree.
     """
+    logs = read_logs(spark, folder)
+    mentioned = entity_mentions(SECURITY, logs, [kind for kind in SECURITY.entities if kind.edges])
     band = F.expr("shiftleft(1L, length(bin(children)) - 1) AS degree_from")
     return (
-        follow_reverse(spark, folder)
-        .where("children > 0")
+        incoming_edges(SECURITY, logs, mentioned)
         .groupBy("node_type", "edge", "child_type", band)
         .agg(
             F.count("*").alias("entities"),
@@ -204,24 +308,25 @@ def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def triple_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
+def triple_pattern_match(
+    spark: SparkSession, folder: str, type_predicate: str = TYPE_PREDICATE
+) -> DataFrame:
     """From raw triples: the computers on which the accounts used in compromises are logged in.
 
     Compromises are counted per account before accounts meet their computers, so that a busy
     account's events are never paired with each of its logins.
     """
     is_edge, predicate = F.col("is_edge"), F.col("predicate")
-    is_compromise = (predicate == TYPE_PREDICATE) & (F.col("object") == "CompromiseEvent")
-    wanted = F.when(is_edge, predicate.isin("computerUser", "user", "computer")).otherwise(
-        (predicate == "id") | is_compromise
-    )
-    found = archived_triples(spark, folder).where(wanted)
+    is_compromise = (predicate == type_predicate) & (F.col("object") == "CompromiseEvent")
+    edges = ["computerUser", "user", "computer"]
+    wanted = F.when(is_edge, predicate.isin(edges)).otherwise((predicate == "id") | is_compromise)
+    found = archived_triples(spark, folder, [type_predicate, "id", *edges]).where(wanted)
     triples = store(found.select("subject", "predicate", "object").distinct())
 
     def relation(name: str, subject: str, target: str) -> Sized:
         return triples.where(predicate == name).select(**{subject: "subject", target: "object"})
 
-    events = relation(TYPE_PREDICATE, "bundle", "type").frame.withColumn("events", F.lit(1))
+    events = relation(type_predicate, "bundle", "type").frame.withColumn("events", F.lit(1))
     used = lookup(events, relation("computerUser", "bundle", "pair"), ["bundle"])
     owned = lookup(_bundled(used, "pair").frame, relation("user", "pair", "user"), ["pair"])
     theirs = lookup(relation("user", "pair", "user").frame, _bundled(owned, "user"), ["user"])
@@ -244,19 +349,32 @@ def _bundled(reached: DataFrame, node: str) -> Stored:
     return store(merged.agg(F.sum("events").alias("events")))
 
 
+def _found(
+    spark: SparkSession, folder: str, lookups: Sequence[Lookup], type_predicate: str
+) -> DataFrame:
+    predicates = [each.predicate for each in lookups]
+    return find(open_graph(spark, folder, predicates, None, lookups, type_predicate), lookups)
+
+
 def lookup_exact(
-    spark: SparkSession, folder: str, lookups: Sequence[Lookup] = TEXT_LOOKUPS
+    spark: SparkSession,
+    folder: str,
+    lookups: Sequence[Lookup] = TEXT_LOOKUPS,
+    type_predicate: str = TYPE_PREDICATE,
 ) -> DataFrame:
     """The loaded nodes, of any type, that have a wanted value in a text property."""
-    found = find(archived_graph(spark, folder, [each.predicate for each in lookups]), lookups)
+    found = _found(spark, folder, lookups, type_predicate)
     return found.selectExpr("predicate", "value AS wanted_value", "node AS subject", "node_type")
 
 
 def lookup_range(
-    spark: SparkSession, folder: str, lookups: Sequence[Lookup] = NUMBER_LOOKUPS
+    spark: SparkSession,
+    folder: str,
+    lookups: Sequence[Lookup] = NUMBER_LOOKUPS,
+    type_predicate: str = TYPE_PREDICATE,
 ) -> DataFrame:
     """The loaded nodes, of any type, whose integer property lies in a wanted range."""
-    found = find(archived_graph(spark, folder, [each.predicate for each in lookups]), lookups)
+    found = _found(spark, folder, lookups, type_predicate)
     return found.selectExpr("predicate", "node AS subject", "node_type", "value AS amount")
 
 

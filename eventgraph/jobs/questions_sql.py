@@ -126,3 +126,63 @@ SELECT node_type,
        strftime(TIMESTAMP '2024-03-01' + to_seconds(event_time), '%Y-%m-%dT%H:%M:%SZ') AS time_utc,
        src_user, dst_user, src_computer, dst_computer
 FROM moments WHERE time_utc >= '2024-03-10T01:30:00Z' AND time_utc < '2024-03-10T09:15:00Z'"""
+
+LOADED_USER_LOGONS_NESTED = f"""
+WITH {LOADED},
+pairs AS (
+    SELECT p.subject AS pair_node, c.subject AS computer_node, c.id AS computer,
+           u.subject AS user_node, u.id AS user_name
+    FROM loaded p
+    LEFT JOIN loaded c ON c.subject = p.computer_node AND c.node_type = 'Computer'
+    LEFT JOIN loaded u ON u.subject = p.user_node AND u.node_type = 'User'
+    WHERE p.node_type = 'ComputerUser'),
+routes AS (
+    SELECT source_computer_user_node AS source, pairs.*, count(*) AS events
+    FROM loaded JOIN pairs ON pair_node = destination_computer_user_node
+    WHERE node_type = 'AuthEvent' GROUP BY ALL),
+logins AS (
+    SELECT user_node AS owner, pair_node, computer_node, computer, coalesce((
+        SELECT list(struct_pack(r.pair_node, r.computer_node, r.computer, r.user_node, r.user_name,
+                                r.events) ORDER BY r.pair_node)
+        FROM routes r WHERE source = pairs.pair_node), []) AS logs_onto
+    FROM pairs)
+SELECT subject AS user_node, id AS user_name, login, domain, coalesce((
+    SELECT list(struct_pack(l.pair_node, l.computer_node, l.computer, l.logs_onto)
+                ORDER BY l.pair_node)
+    FROM logins l WHERE owner = subject), []) AS logins
+FROM loaded WHERE node_type = 'User'"""
+
+QUERY_LOADED_GRAPH = f"""
+WITH {LOADED},
+paths AS (
+    SELECT 1 AS question, e.subject, e.id
+    FROM loaded a JOIN loaded b ON b.user_node = a.subject
+    JOIN loaded c ON c.source_computer_user_node = b.subject
+    JOIN loaded d ON d.subject = c.destination_computer_user_node
+    JOIN loaded e ON e.subject = d.computer_node
+    WHERE [a.node_type, b.node_type, c.node_type, d.node_type, e.node_type]
+        = ['User', 'ComputerUser', 'AuthEvent', 'ComputerUser', 'Computer']
+      AND a.domain = 'ANNEX1' AND c.auth_orientation = 'LogOn' AND c.outcome = 'Success'
+    UNION ALL
+    SELECT 2, d.subject, d.id
+    FROM loaded a JOIN loaded b ON b.subject = a.destination_computer_node
+    JOIN loaded c ON c.source_computer_node = b.subject
+    JOIN loaded d ON d.subject = c.destination_computer_node
+    WHERE [a.node_type, b.node_type, c.node_type, d.node_type]
+        = ['CompromiseEvent', 'Computer', 'FlowDuration', 'Computer'] AND c.bytes >= 1000
+    UNION ALL
+    SELECT 3, c.subject, c.id
+    FROM loaded a JOIN loaded b ON b.computer_node = a.subject
+    JOIN loaded c ON c.subject = b.user_node
+    WHERE [a.node_type, b.node_type, c.node_type] = ['Computer', 'ComputerUser', 'User']
+      AND a.id = 'K7'
+    UNION ALL
+    SELECT 4, e.subject, e.id
+    FROM loaded a JOIN loaded b ON b.subject = a.computer_user_node
+    JOIN loaded c ON c.subject = b.computer_node
+    JOIN loaded d ON d.source_computer_node = c.subject
+    JOIN loaded e ON e.subject = d.resolved_computer_node
+    WHERE [a.node_type, b.node_type, c.node_type, d.node_type, e.node_type]
+        = ['ProcessEvent', 'ComputerUser', 'Computer', 'DnsEvent', 'Computer']
+      AND a.process_name = 'X1' AND a.event_time BETWEEN 86400 AND 1814399)
+SELECT question, subject, id, count(*) AS paths FROM paths GROUP BY ALL"""
