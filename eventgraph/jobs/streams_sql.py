@@ -92,3 +92,34 @@ FROM remote a JOIN (FROM redteam_log WHERE COLUMNS(*) IS NOT NULL) r
 WHERE a.src_user IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY a.event_time, a.src_user, a.src_computer, a.dst_computer
                            ORDER BY compromise_time DESC, compromise_user) = 1"""
+
+STREAM_GRAPH_EXPORT = f"""
+WITH {ENTITIES},
+nodes AS (
+    SELECT 'User' AS node_type, user_name AS src_user, login, domain FROM users
+    UNION ALL BY NAME SELECT 'Computer' AS node_type, computer AS src_computer FROM computers
+    UNION ALL BY NAME
+    SELECT 'ComputerUser' AS node_type, user_name AS src_user, computer AS src_computer FROM pairs
+    UNION ALL BY NAME
+    SELECT 'AuthEvent' AS node_type, * FROM auth_log
+    WHERE event_time || src_user || dst_user || src_computer || dst_computer IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'ProcessEvent' AS node_type, * RENAME (user_name AS src_user, computer AS src_computer)
+    FROM proc_log WHERE event_time || user_name || computer IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'FlowDuration' AS node_type, *, event_time + duration AS end_time,
+           nullif(count(*), 1) AS occurrences
+    FROM flow_log WHERE event_time || src_computer || duration || dst_computer IS NOT NULL
+    GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'DnsEvent' AS node_type, * RENAME (resolved_computer AS dst_computer)
+    FROM dns_log WHERE COLUMNS(*) IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'CompromiseEvent' AS node_type, * RENAME (user_name AS src_user),
+           nullif(count(*), 1) AS occurrences
+    FROM redteam_log WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+SELECT node_type, '_:n' || row_number() OVER () AS subject, src_user, dst_user, src_computer,
+       dst_computer, login, domain, event_time, end_time, duration, auth_type, logon_type,
+       auth_orientation, outcome, process_name, event_type, src_port, dst_port, protocol, packets,
+       bytes, occurrences
+FROM nodes"""

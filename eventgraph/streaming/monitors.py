@@ -14,7 +14,7 @@ from eventgraph.operators.intervals import merge_intervals
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.reshape import union_all
 from eventgraph.operators.sequences import as_of_join
-from eventgraph.scratch import store
+from eventgraph.scratch import store, tidy
 from eventgraph.session import shuffle_partitions
 from eventgraph.streaming.runner import EXPIRY, StreamJob, expiring, upsert_job
 from eventgraph.streaming.tables import DELETED, LiveTable
@@ -97,6 +97,7 @@ def user_sessions(
     spark = auth.sparkSession
     table = LiveTable(spark, f"{folder}/table", activity.schema, keys, order="end_time")
 
+    @tidy
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
@@ -121,7 +122,6 @@ def user_sessions(
             F.min(DELETED).alias(DELETED),
         )
         table.upsert(changes, batch_id)
-        active.discard()
 
     return StreamJob(activity, folder, sink, table.read)
 
@@ -182,6 +182,7 @@ def compromise_alerts(
     schema = logons.selectExpr("*", "0L AS compromise_time", "'' AS compromise_user").schema
     table = LiveTable(auth.sparkSession, f"{folder}/alerts", schema, order="event_time")
 
+    @tidy
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
@@ -192,6 +193,5 @@ def compromise_alerts(
         )
         raised = table.read().where(F.col("event_time") >= F.lit(exposed.metrics["since"]))
         table.upsert(alerts.dropna().join(raised, keys, "anti"), batch_id)
-        exposed.discard()
 
     return StreamJob(logons, folder, sink, table.read)

@@ -1,7 +1,6 @@
 """Streams that give entities lasting ids as they first appear."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +8,22 @@ from pyspark.sql import functions as F
 from eventgraph.model.mapping import EventType, Graph, GraphMapping
 from eventgraph.model.schema import DEFAULT_STYLE, RdfStyle
 from eventgraph.model.security import MENTIONS
+from eventgraph.operators.duplicates import OCCURRENCES
 from eventgraph.operators.entities import distinct_entities, mentions_of, number_entities
 from eventgraph.operators.joins import lookup
-from eventgraph.operators.reshape import no_rows
-from eventgraph.plans.build import entity_nodes, event_nodes
+from eventgraph.operators.reshape import labelled_union, no_rows, union_all
+from eventgraph.operators.triples import recount_text
+from eventgraph.plans.build import Sources, entity_nodes, event_nodes
 from eventgraph.plans.export import is_complete, write_graph
-from eventgraph.scratch import Sized, store
-from eventgraph.session import spread
+from eventgraph.scratch import Sized, store, tidy
+from eventgraph.session import concurrently, spread
 from eventgraph.sources import files
 from eventgraph.sources.rdf import parse_triples, read_lines
 from eventgraph.streaming.runner import StreamJob
-from eventgraph.streaming.tables import BATCH, LiveTable
+from eventgraph.streaming.tables import LiveTable
+
+SOURCE = "_source"
+LABEL_DIGITS = 32
 
 
 class IdRegistry:
@@ -30,21 +34,46 @@ class IdRegistry:
         columns = ", ".join(["node_id bigint", *(f"{key} string" for key in keys)])
         self._table = LiveTable(spark, folder, columns)
 
-    @contextmanager
-    def ids_of(self, entities: Sized, batch_id: int) -> Iterator[Sized]:
-        """Store ids for those of a batch's distinct entities that are new; lend the ids of all."""
+    def ids_of(self, entities: Sized, batch_id: int) -> Sized:
+        """Store ids for the new ones of a batch's distinct entities; return the ids of all."""
         stored, wanted = self._table.read(), entities.select(*self.keys)
         known = store(lookup(stored, wanted, self.keys, "semi").select(*stored.columns))
         new = number_entities(wanted.frame, self.keys, known.frame, first=stored.count() + 1)
         self._table.upsert(new.frame, batch_id)
         both = known.frame.unionByName(new.frame)
-        yield Sized(both, known.rows + new.rows, known.size + new.size)
-        known.discard()
-        new.discard()
+        return Sized(both, known.rows + new.rows, known.size + new.size)
 
     def added_in(self, batch_id: int) -> DataFrame:
         """The entities that one batch was the first to mention."""
-        return self._table.read(lambda rows: rows.where(F.col(BATCH) == batch_id))
+        return self._table.written_by(batch_id)
+
+
+class CopyCounts:
+    """How many copies have arrived of each node of a type whose equal rows collapse.
+
+    Such a node is labelled by 128 bits of a hash of its content, which any later copy has too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = "node_id string, copies bigint, announced boolean"
+        self._table = LiveTable(spark, folder, schema, ["node_id"])
+
+    def add(self, nodes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Count a batch's collapsed nodes. Return the new ones, and new totals for the others."""
+        content = F.to_json(F.struct(*nodes.drop("node_id", OCCURRENCES).columns))
+        arrived = store(nodes.withColumn("node_id", F.sha2(content, 256).substr(1, LABEL_DIGITS)))
+        if not self._table.has(batch_id):
+            labels = arrived.select("node_id")
+            earlier = self._table.read(lambda rows: lookup(rows, labels, ["node_id"], "semi"))
+            totals = arrived.frame.join(earlier, "node_id", "left").selectExpr(
+                "node_id",
+                f"nvl(copies, 0) + nvl({OCCURRENCES}, 1) AS copies",
+                "copies IS NOT NULL AS announced",
+            )
+            self._table.upsert(totals, batch_id)
+        raised = self._table.written_by(batch_id).where("announced")
+        recounts = store(raised.select("node_id", F.col("copies").alias(OCCURRENCES)))
+        return lookup(arrived.frame, recounts, ["node_id"], "anti"), recounts.frame
 
 
 def register_pairs(logs: Mapping[str, DataFrame], folder: str) -> StreamJob:
@@ -61,48 +90,63 @@ def register_pairs(logs: Mapping[str, DataFrame], folder: str) -> StreamJob:
     schema = totals.selectExpr("0L AS node_id", "*").schema
     table = LiveTable(spark, f"{folder}/table", schema, ["node_id"])
 
+    @tidy
     def sink(changed: DataFrame, batch_id: int) -> None:
         pairs = store(changed)
-        with registry.ids_of(pairs, batch_id) as ids:
-            table.upsert(pairs.frame.join(ids.frame, keys), batch_id)
-        pairs.discard()
+        table.upsert(pairs.frame.join(registry.ids_of(pairs, batch_id).frame, keys), batch_id)
 
     return StreamJob(totals, folder, sink, table.read, mode="update")
 
 
 def export_increments(
-    mapping: GraphMapping,
-    event: EventType,
-    rows: DataFrame,
-    folder: str,
-    style: RdfStyle = DEFAULT_STYLE,
+    mapping: GraphMapping, streams: Sources, folder: str, style: RdfStyle = DEFAULT_STYLE
 ) -> StreamJob:
-    """Write each batch of one event type's rows as an RDF increment under ``rdf``.
+    """Write each batch of some of a mapping's sources as an RDF increment under ``rdf``.
 
-    An increment holds the batch's events and the entities that no earlier one announced. Event
-    labels carry the batch number, entity labels their stored id. The result is all written triples.
+    An increment holds the entities and events that no earlier one announced, and the raised counts
+    of collapsed events that did. Its manifest lists the folders so that targets come before edges.
+    Entity labels carry a stored id, and event labels the batch number or, where copies collapse,
+    a hash of the content. The result is all written triples.
     """
+    rows = labelled_union(streams, SOURCE)
     spark = rows.sparkSession
-    named = set(mentions_of({event.source: rows}, mapping.mentions).columns)
+    named = set(mentions_of(streams, mapping.mentions).columns)
     entities = [entity for entity in mapping.entities if named.issuperset(entity.keys)]
+    events = [event for event in mapping.events if event.source in streams]
     registries = {e.name: IdRegistry(spark, f"{folder}/ids/{e.name}", e.keys) for e in entities}
+    counts = {e.name: CopyCounts(spark, f"{folder}/copies/{e.name}") for e in events if e.collapse}
 
+    @tidy
     def sink(batch: DataFrame, batch_id: int) -> None:
         increment = f"{folder}/rdf/batch-{batch_id:010d}"
         if is_complete(spark, increment):
             return
-        mentioned = mentions_of({event.source: batch}, mapping.mentions)
-        ids, tables = {}, {}
-        with ExitStack() as lent:
-            for entity in entities:
-                registry = registries[entity.name]
-                wanted = store(distinct_entities(mentioned, entity.keys))
-                lent.callback(wanted.discard)
-                ids[entity.name] = lent.enter_context(registry.ids_of(wanted, batch_id))
-                tables[entity.name] = entity_nodes(entity, registry.added_in(batch_id), ids)
-            numbered = F.concat(F.lit(f"{batch_id}x"), event.id_column)
-            events = event_nodes(event, spread(batch), ids).withColumn(event.id_column, numbered)
-            write_graph(Graph.of(mapping, {**tables, event.name: events}), increment, style)
+        staged = store(batch, partition_by=[SOURCE]).frame if len(streams) > 1 else batch
+        sources = {
+            name: staged.where(F.col(SOURCE) == name).select(*stream.columns)
+            for name, stream in streams.items()
+        }
+        mentioned = store(mentions_of(sources, mapping.mentions).distinct()).frame
+
+        def register(name: str) -> tuple[str, Sized]:
+            wanted = store(distinct_entities(mentioned, registries[name].keys))
+            return name, registries[name].ids_of(wanted, batch_id)
+
+        ids = dict(concurrently(spark, register, registries))
+
+        def announce(event: EventType) -> tuple[DataFrame, DataFrame | None]:
+            nodes = event_nodes(event, spread(sources[event.source]), ids)
+            if event.collapse:
+                return counts[event.name].add(nodes, batch_id)
+            return nodes.withColumn("node_id", F.concat(F.lit(f"{batch_id}x"), "node_id")), None
+
+        added = {name: registry.added_in(batch_id) for name, registry in registries.items()}
+        new = {entity.name: entity_nodes(entity, added[entity.name], ids) for entity in entities}
+        raised = {}
+        for event, outcome in zip(events, concurrently(spark, announce, events), strict=True):
+            new[event.name], raised[event.name] = outcome
+        lines = [recount_text(Graph.of(mapping, raised), name, style) for name in counts]
+        write_graph(Graph.of(mapping, new), increment, style, union_all(lines) if lines else None)
 
     def written() -> DataFrame:
         increments = files.matching(spark, f"{folder}/rdf/batch-*")

@@ -92,6 +92,8 @@ def assert_matches_sql(name: str, result: DataFrame, folder: str) -> None:
         normalise = nodes_of_triples
     elif name == "stream_rdf_export":
         normalise = _without_labels
+    elif name == "stream_graph_export":
+        normalise = _without_subjects
     assert_same_rows(normalise(rows_of(result)), normalise(rows_of(expected)))
 
 
@@ -112,6 +114,11 @@ def _without_node_ids(rows: list[tuple]) -> list[tuple]:
     return [row[1:] for row in rows]
 
 
+def _without_subjects(nodes: list[tuple]) -> list[tuple]:
+    assert len({row[1] for row in nodes}) == len(nodes)
+    return [(row[0], *row[2:]) for row in nodes]
+
+
 def _without_labels(lookups: list[tuple]) -> list[tuple]:
     named = {(row[end], row[end + 2]) for row in lookups for end in (2, 3)}
     labels = [row[0] for row in lookups] + [label for label, _ in named]
