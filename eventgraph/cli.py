@@ -6,8 +6,10 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import datetime
 from importlib import import_module
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +20,15 @@ from eventgraph.model.mapping import TYPE_PREDICATE, GraphMapping
 from eventgraph.model.schema import VALUE_TYPES, GraphSchema, RdfStyle
 from eventgraph.model.security import DEFAULT_COLLAPSE, security_mapping
 from eventgraph.operators.assembly import faults
+from eventgraph.operators.traversal import Lookup
 from eventgraph.plans.export import export_graph
 from eventgraph.plans.load import bulk_load
+from eventgraph.plans.merge import merge_rdf
 from eventgraph.plans.update import apply_run
 from eventgraph.scratch import store
 from eventgraph.session import open_session
 from eventgraph.sources import files
-from eventgraph.sources.logs import LOGS
+from eventgraph.sources.logs import LOGS, Log
 from eventgraph.sources.rdf import parse_triples, read_lines
 from eventgraph.sources.text_logs import open_logs
 from eventgraph.streaming.ingest import ingest_logs
@@ -83,12 +87,19 @@ def _open_logs(spark: SparkSession, options: Namespace) -> dict[str, DataFrame]:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load RDF files into one typed table per node type."""
-    bulk_load(spark, _schema(spark, options.schema), options.patterns, options.output)
+    bulk_load(spark, _schema(spark, options), options.patterns, options.output)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge RDF graphs, one per pattern, leaving a single node per user, computer and pair."""
+    graphs = {f"graph{place}": [pattern] for place, pattern in enumerate(options.patterns, 1)}
+    mapping = security_mapping(process_durations=True)
+    merge_rdf(spark, graphs, _schema(spark, options), mapping, options.output)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Check RDF files against a schema, and write every fault to a table."""
-    schema, path = _schema(spark, options.schema), f"{options.output}/faults"
+    schema, path = _schema(spark, options), f"{options.output}/faults"
     triples = store(parse_triples(read_lines(spark, options.patterns)))
     faults(triples.frame, schema).write.parquet(path, mode="overwrite")
     spark.read.parquet(path).groupBy("problem").count().show(truncate=False)
@@ -106,6 +117,11 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     settings, accepted = dict(options.set), list(inspect.signature(job).parameters)[2:]
     if unknown := set(settings) - set(accepted):
         raise ValueError(f"{options.job} has no setting {min(unknown)}; it takes {accepted}.")
+    kinds = get_type_hints(job)
+    try:
+        settings = {name: _as_type(kinds[name], value) for name, value in settings.items()}
+    except (KeyError, TypeError) as problem:
+        raise ValueError(f"A setting of {options.job} has the wrong form: {problem}") from problem
     if "output" in accepted:
         settings["output"] = options.output
     result = job(spark, options.input, **settings)
@@ -114,7 +130,28 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
-    return name, json.loads(value)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        if value.startswith(("[", "{")):
+            raise
+        return name, value
+
+
+def _as_type(kind: type, value: object) -> object:
+    """Turn JSON into what a job takes: ISO text into a moment, an object into a dataclass."""
+    if kind is datetime:
+        return datetime.fromisoformat(value)
+    if kind is Log:
+        return {log.name: log for log in LOGS}[value]
+    if kind is Lookup and "value" in value:
+        return Lookup.exactly(**value)
+    if is_dataclass(kind):
+        fields = get_type_hints(kind)
+        return kind(**{name: _as_type(fields[name], each) for name, each in dict(value).items()})
+    if isinstance(value, list) and get_args(kind):
+        return [_as_type(get_args(kind)[0], each) for each in value]
+    return value
 
 
 def _mapping(options: Namespace) -> GraphMapping:
@@ -126,10 +163,12 @@ def _style(options: Namespace) -> RdfStyle:
     return RdfStyle(options.type_predicate, tags, options.epoch, options.compress)
 
 
-def _schema(spark: SparkSession, path: str) -> GraphSchema:
-    if path.endswith(".json"):
-        return GraphSchema.from_json(files.read_text(spark, path))
-    return GraphSchema.from_table(spark.read.parquet(path))
+def _schema(spark: SparkSession, options: Namespace) -> GraphSchema:
+    if options.schema.endswith(".json"):
+        schema = GraphSchema.from_json(files.read_text(spark, options.schema))
+    else:
+        schema = GraphSchema.from_table(spark.read.parquet(options.schema))
+    return replace(schema, type_predicate=options.type_predicate or schema.type_predicate)
 
 
 def _parser() -> ArgumentParser:
@@ -149,6 +188,7 @@ def _parser() -> ArgumentParser:
     update = command("update", _update, logs, graph)
     update.add_argument("--run", type=int, required=True, help="the number of this batch of logs")
     command("load", _load, rdf)
+    command("merge", _merge, rdf)
     command("validate", _validate, rdf)
     ingest = command("ingest", _ingest)
     ingest.add_argument("inbox", help="folder with one numbered folder of text logs per delivery")
@@ -156,7 +196,7 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--every", help="keep watching at an interval such as '1 minute'")
     run = command("run", _run)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see the command 'jobs'")
-    run.add_argument("input", help="folder of Parquet tables")
+    run.add_argument("input", help="folder of Parquet tables, or the output of a load")
     run.add_argument("output", help="folder for the result and whatever else the job writes")
     run.add_argument("--set", nargs="*", type=_setting, default=(), metavar="NAME=JSON")
     commands.add_parser("jobs", help="List the jobs.").set_defaults(command=None)
@@ -192,4 +232,5 @@ def _rdf_options() -> ArgumentParser:
     options.add_argument("schema", help="an export's graph.schema.json, or a table of predicates")
     options.add_argument("patterns", nargs="+", help="glob patterns of plain or gzip RDF files")
     options.add_argument("output", help="folder to write to")
+    options.add_argument("--type-predicate", help="the predicate that gives a node's type")
     return options

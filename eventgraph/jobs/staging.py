@@ -13,8 +13,8 @@ from eventgraph.sources.archives import read_log_lines, unpack_logs
 from eventgraph.sources.logs import AUTH, FLOWS, LOGS, PROC, Log
 from eventgraph.sources.text_logs import field_count, is_blank, open_log, open_logs, text_fields
 
-STAGED_COLUMNS = (
-    "file_name event_time src_user dst_user user_name src_computer dst_computer computer "
+LOG_COLUMNS = (
+    "event_time src_user dst_user user_name src_computer dst_computer computer "
     "resolved_computer auth_type logon_type auth_orientation outcome process_name event_type "
     "duration src_port dst_port protocol packets bytes"
 ).split()
@@ -29,7 +29,7 @@ def stage_logs(spark: SparkSession, folder: str, output: str | None = None) -> D
     """
     staged = open_logs(spark, unpack_logs(read_log_lines(spark, folder)), stage_folder=output)
     by_file = {log.file_name: staged[log.name] for log in LOGS}
-    return labelled_union(by_file, "file_name").select(*STAGED_COLUMNS)
+    return labelled_union(by_file, "file_name").select("file_name", *LOG_COLUMNS)
 
 
 def text_log(spark: SparkSession, folder: str, log: Log = FLOWS) -> DataFrame:
