@@ -6,17 +6,17 @@ in linear work. Whatever still shares a crowded bucket with another class goes t
 prefix filter, so that a passage which many unrelated texts share yields no pairs at all.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventgraph.algorithms.components import connected_components
+from eventgraph.llm.classes import classes_of
 from eventgraph.llm.signatures import similarities
 from eventgraph.llm.tasks import by_batch
 from eventgraph.operators.joins import lookup, shuffled_lookup, with_totals
-from eventgraph.operators.reshape import no_rows
-from eventgraph.scratch import Sized, Stored, store, together
+from eventgraph.scratch import Sized, Stored, store, tidy, together
 
 DIGEST = ["digest_high", "digest_low"]
 TINY_BUCKET = 6
@@ -28,16 +28,19 @@ def with_originals(items: DataFrame) -> DataFrame:
     """Add to each item its ``original``: the least ``id`` among the items with its digest."""
     groups = items.groupBy(*DIGEST).agg(F.min("id").alias("original"), F.max("id").alias("last"))
     repeated = store(groups.where("original < last").drop("last"))
-    return lookup(items, repeated, DIGEST, "left").withColumn("original", F.expr("nvl(original, id)"))
+    marked = lookup(items, repeated, DIGEST, "left")
+    return marked.withColumn("original", F.coalesce("original", "id"))
 
 
+@tidy
 def similar_classes(
     items: DataFrame, sets_of: Callable[[Sized], DataFrame], threshold: float
 ) -> Stored:
     """The ``id`` and ``label`` of each item with a link; items that links connect share a label.
 
-    ``items`` have a unique ``id`` and their ``buckets``. ``sets_of`` turns a table of ids into
-    ``id`` and shingle ``set``, and is asked only for items that collide. A link joins two items
+    ``items`` have a unique ``id`` and their ``buckets``. ``sets_of`` turns the ids of those that
+    collide, each of which may be named several times, into ``id`` and shingle ``set``.
+    A link joins two items
     that share a bucket and whose exact similarity reaches the threshold.
     """
     placed = items.select("id", F.explode("buckets").alias("bucket"))
@@ -45,26 +48,13 @@ def similar_classes(
         with_totals(placed, ["bucket"], crowd=F.count("*")).where("crowd > 1"),
         frontier=f"crowd > {TINY_BUCKET}",
     )
-    colliding = store(members.frame.select("id").distinct())
-    sets = store(sets_of(colliding))
+    sets = store(sets_of(members.select("id")))
     candidates, links = _pairs_in_tiny_buckets(members.frame), []
     if members.frontier.rows:
-        links = _links_to_hubs(members.frontier.frame, sets, threshold)
-        candidates = _open_pairs(candidates, members.frontier.frame, links, sets.frame, threshold)
-    links.append(_verified(candidates, sets, threshold))
-    classes = store(_components(links).select("id", "label"))
-    for spent in (members, colliding, sets, *links):
-        spent.discard()
-    return classes
-
-
-def _components(links: Sequence[Stored]) -> DataFrame:
-    """The ``id``, ``label`` and class size, or ``kin``, of each linked item."""
-    edges = together(links)
-    if not edges.rows:
-        return no_rows(edges.frame.sparkSession, "id bigint, label bigint, kin bigint")
-    names = ("vertex AS id", "component AS label", "component_size AS kin")
-    return connected_components(edges.frame).selectExpr(*names)
+        links = _links_to_hubs(members.frontier, sets, threshold)
+        so_far = classes_of(together(links))
+        candidates = _open_pairs(candidates, members.frontier, so_far, sets.frame, threshold)
+    return classes_of(together([*links, _verified(candidates, sets, threshold)]))
 
 
 def _pairs_in_tiny_buckets(members: DataFrame) -> DataFrame:
@@ -81,59 +71,51 @@ def _verified(candidates: DataFrame, sets: Sized, threshold: float) -> Stored:
     both = pairs.frame
     for end in ("dst", "src"):
         own = sets.select(**{end: "id", f"{end}_set": "set"})
-        needed = lookup(own.frame, pairs.select(end).distinct(), [end], "semi")
-        table = Sized(needed, own.rows, own.size)
-        both = shuffled_lookup(both, table, [end], key_source=pairs.frame)
+        needed = lookup(own.frame, pairs.select(end), [end], "semi")
+        both = shuffled_lookup(both, replace(own, frame=needed), [end], key_source=pairs)
     similarity = by_batch(similarities, "double", F.col("src_set"), F.col("dst_set"))
     return pairs.replaced_by(both.where(similarity >= threshold - ROUNDING).select("src", "dst"))
 
 
-def _links_to_hubs(crowded: DataFrame, sets: Sized, threshold: float) -> list[Stored]:
+def _links_to_hubs(crowded: Sized, sets: Sized, threshold: float) -> list[Stored]:
     """Verify each item against the most central item that it shares a bucket with.
 
     An item is the more central, the fuller its buckets are. One family can hide behind another's
     hub, so the items still without a link put up new hubs while large families keep turning up.
     """
-    rank = F.struct(F.sum("crowd").over(Window.partitionBy("id")).alias("centrality"), "id")
-    ranked = store(crowded.select("bucket", "id", rank.alias("rank")))
-    eligible, links, spent = ranked.frame, [], [ranked]
+    centrality = F.sum("crowd").over(Window.partitionBy("id")).alias("centrality")
+    eligible = ranked = store(crowded.frame.select("bucket", "id", centrality))
+    links = []
     while True:
-        leaders = store(eligible.groupBy("bucket").agg(F.max("rank").alias("leader")))
+        leaders = eligible.summed("bucket", leader=F.max(F.struct("centrality", "id")))
         offers = lookup(ranked.frame, leaders, ["bucket"]).groupBy(F.col("id").alias("src"))
         choices = offers.agg(F.max("leader")["id"].alias("dst"))
         links.append(_verified(choices.where("src <> dst"), sets, threshold))
-        spent.append(leaders)
-        followers = links[-1].frame.withColumnRenamed("src", "id")
-        families = followers.join(eligible, "id", "semi").groupBy("dst").count()
-        if links[-1].rows <= SMALL_FAMILY or families.where(f"count > {SMALL_FAMILY}").isEmpty():
-            break
-        settled = followers.select("id").union(leaders.frame.select("leader.id"))
-        spent.append(store(eligible.join(settled, "id", "anti")))
-        eligible = spent[-1].frame
-    for table in spent:
-        table.discard()
-    return links
+        if links[-1].rows <= SMALL_FAMILY:
+            return links
+        newly_linked = lookup(links[-1].frame, eligible.select(src="id"), ["src"], "semi")
+        (largest,) = newly_linked.groupBy("dst").count().agg(F.max("count")).first()
+        if (largest or 0) <= SMALL_FAMILY:
+            return links
+        unlinked = lookup(eligible.frame, links[-1].select(id="src"), ["id"], "anti")
+        eligible = store(lookup(unlinked, leaders.select(id="leader.id"), ["id"], "anti"))
 
 
 def _open_pairs(
-    tiny_pairs: DataFrame,
-    crowded: DataFrame,
-    links: Sequence[Stored],
-    sets: DataFrame,
-    threshold: float,
+    tiny_pairs: DataFrame, crowded: Sized, classes: Sized, sets: DataFrame, threshold: float
 ) -> DataFrame:
     """Every pair that could still link two of the classes that the hubs have formed."""
-    classes = store(_components(links))
 
-    def labelled(rows: DataFrame) -> DataFrame:
+    def labelled(table: Sized) -> DataFrame:
         alone = {"label": F.expr("nvl(label, id)"), "kin": F.expr("nvl(kin, 1)")}
-        return lookup(rows, classes, ["id"], "left").withColumns(alone)
+        return lookup(table.frame, classes, ["id"], "left", table).withColumns(alone)
 
     extremes = {"least": F.min("label"), "greatest": F.max("label")}
-    mixed = with_totals(labelled(crowded), ["bucket"], **extremes).where("least < greatest")
+    buckets = replace(crowded, frame=labelled(crowded)).summed("bucket", **extremes)
+    mixed = lookup(crowded.frame, buckets.where("least < greatest"), ["bucket"], "semi", crowded)
     unsettled = store(mixed.select("id").distinct())
     prefixes = store(_prefixes(lookup(sets, unsettled, ["id"], "semi"), threshold))
-    filtered = _prefix_pairs(labelled(prefixes.frame), threshold)
+    filtered = _prefix_pairs(replace(prefixes, frame=labelled(prefixes)), threshold)
 
     others = tiny_pairs
     for end in ("src", "dst"):
@@ -153,7 +135,8 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     weight beyond 1 per shingle. Shingles that no other set has are counted but not returned.
     """
     entries = sets.select("id", F.inline(F.arrays_zip("set.shingles", "set.weights")))
-    counted = with_totals(entries.toDF("id", "shingle", "weight"), ["shingle"], holders=F.count("*"))
+    named = entries.toDF("id", "shingle", "weight")
+    counted = with_totals(named, ["shingle"], holders=F.count("*"))
     whole = Window.partitionBy("id")
     commonest_first = whole.orderBy(F.desc("holders"), "shingle")
     so_far = commonest_first.rowsBetween(Window.unboundedPreceding, 0)
@@ -170,15 +153,16 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     return ordered.where(early & (F.col("holders") > 1)).drop("holders", "weight_left")
 
 
-def _prefix_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
+def _prefix_pairs(prefixes: Sized, threshold: float) -> DataFrame:
     """Pairs from different classes whose prefixes meet early enough (Xiao and others, 2008).
 
     Members of the largest class at a shingle are never held against each other, and a set that
     could not match even the most favourable holder is held against none.
     """
     described = with_totals(
-        prefixes,
+        prefixes.frame,
         ["shingle"],
+        prefixes,
         main=F.max(F.struct("kin", "label")),
         least_size=F.min("size"),
         most_excess=F.max("excess"),
@@ -188,14 +172,14 @@ def _prefix_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
     sides = [(f"{side}.size", f"{side}.excess") for side in "ab"]
     meet = F.expr("a.shingle = b.shingle AND (b.label = a.main.label OR a.label < b.label)")
     promising = meet & _may_reach(threshold, "least(a.left, b.left)", *sides)
-    pairs = outsiders.alias("a").join(prefixes.alias("b"), promising)
+    pairs = outsiders.alias("a").join(prefixes.frame.alias("b"), promising)
     return pairs.selectExpr("least(a.id, b.id) AS src", "greatest(a.id, b.id) AS dst").distinct()
 
 
 def _may_reach(threshold: float, overlap: str, *sides: tuple[str, str]) -> Column:
     """Whether two sets, given by size and excess weight, can match with this many shingles shared.
 
-    With u the ratio of a set's unshared to its shared weight, similarity is at most 1 / (1 + u + u').
+    If u and v are their ratios of unshared to shared weight, they reach at most 1 / (1 + u + v).
     """
     ratios = [f"greatest({size} - {overlap}, 0) / ({overlap} + {excess})" for size, excess in sides]
     return F.expr(" + ".join(["1", *ratios])) * (threshold - 2 * ROUNDING) <= 1

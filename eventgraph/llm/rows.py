@@ -42,10 +42,9 @@ class KeyedDocuments:
 
     def with_texts(self, notes: Sized) -> DataFrame:
         """Per key of a table: the ``text``, and the distinct ``notes`` in its other columns."""
-        wanted = notes.select(*KEY).distinct()
-        texts = lookup(self.texts, wanted, KEY, "semi").dropDuplicates(KEY)
-        gathered = F.collect_list(F.struct(*notes.frame.drop(*KEY).columns)).alias("notes")
-        return texts.join(notes.frame.distinct().groupBy(*KEY).agg(gathered), KEY)
+        texts = lookup(self.texts, notes.select(*KEY), KEY, "semi").dropDuplicates(KEY)
+        gathered = F.collect_set(F.struct(*notes.frame.drop(*KEY).columns)).alias("notes")
+        return texts.join(notes.frame.groupBy(*KEY).agg(gathered), KEY)
 
     def annotated(self, notes: Sized) -> DataFrame:
         """All rows with the other columns of a table that has at most one row per key."""
