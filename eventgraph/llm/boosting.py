@@ -33,7 +33,8 @@ class BoostedTrees:
         bins = np.stack([np.searchsorted(*pair) for pair in zip(cuts, rows.T, strict=True)])
         prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
         inner, every_row = (trees, 2**depth - 1), np.arange(len(rows))
-        model = cls(prior, np.zeros(inner, int), np.full(inner, np.inf), np.zeros((trees, 2**depth)))
+        leaves = np.zeros((trees, 2**depth))
+        model = cls(prior, np.zeros(inner, int), np.full(inner, np.inf), leaves)
         margins = np.full(len(rows), prior)
         for tree in range(trees):
             chances = 1 / (1 + np.exp(-margins))

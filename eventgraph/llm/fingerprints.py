@@ -66,7 +66,7 @@ def fingerprint(text: Column | str, chunking: Chunking = Chunking()) -> Column:
 
     def digest_sets(texts: pa.Array) -> pa.Array:
         sets = [
-            sorted({(xxh3_64_intdigest(chunk) & ~LENGTH_MASK | len(chunk)) - 2**63 for chunk in own})
+            sorted({(xxh3_64_intdigest(each) & ~LENGTH_MASK | len(each)) - 2**63 for each in own})
             for own in chunking.chunks(texts.cast(pa.binary()).to_pylist())
         ]
         return pa.array(sets, pa.list_(pa.int64()))

@@ -44,7 +44,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """Per document: its secrets of each base kind counted, and all as ``kind:start:end`` in ``spans``.
+    """Per document: its secrets of each base kind, and all as ``kind:start:end`` in ``spans``.
 
     ``base_sha256`` digests the spans of the base kinds alone. Name a lasting ``ledger`` folder to
     scan only the texts that earlier runs have not seen.
@@ -93,7 +93,7 @@ def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
 def url_verdicts(
     spark: SparkSession, folder: str, rules: Sequence[Sequence[str]] = URL_RULES
 ) -> DataFrame:
-    """Per page: ``host``, ``path``, the longest ``rule`` that fits, and its ``verdict`` or allow."""
+    """Per page: ``host``, ``path``, the longest fitting ``rule``, and its ``verdict`` or allow."""
     listed = spark.createDataFrame(rules, "host string, path string, verdict string")
     index = RuleIndex.build(listed, new_folder(spark, "url-index"))
     judged = judge_urls(read_table(spark, folder, "pages"), index)
@@ -147,7 +147,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Per document: its number of tokens, and digests of their ids and of the text they decode to."""
+    """Per document: its number of tokens, and digests of their ids and of their decoded text."""
     vocabulary = bpe.open_vocabulary(tokenizer)
     encoded = bpe.encode(read_documents(spark, folder), vocabulary)
     return encoded.select(

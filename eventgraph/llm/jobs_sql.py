@@ -39,7 +39,8 @@ UNIGRAM_SCORES = r"""
 WITH tokens AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
         unnest(regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) || [' ']) AS token
     FROM documents

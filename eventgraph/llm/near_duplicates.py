@@ -72,7 +72,7 @@ def drop_near_duplicates(
 
 
 def _members(corpus: KeyedDocuments, likeness: Likeness) -> Stored:
-    """The documents in classes of several rows: their class, ``rows``, and whether each ``stays``."""
+    """Each document in a class of several rows: its class, its ``rows``, whether it ``stays``."""
     bands = likeness.bands
 
     def shingled(texts: pa.Array) -> ShingleSets:

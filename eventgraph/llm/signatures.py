@@ -117,7 +117,8 @@ class Bands:
 def similarities(these: pa.Array, those: pa.Array) -> pa.Array:
     """The exact probability Jaccard of each pair of ``SHINGLE_SET`` values."""
     sides = [_split(sets) for sets in (these, those)]
-    return pa.array([probability_jaccard(*a, *b) for a, b in zip(*sides, strict=True)], pa.float64())
+    exact = [probability_jaccard(*one, *other) for one, other in zip(*sides, strict=True)]
+    return pa.array(exact, pa.float64())
 
 
 def probability_jaccard(

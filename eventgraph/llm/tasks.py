@@ -63,7 +63,7 @@ def by_block(
     size: int = BLOCK_BYTES,
     beside: Sequence[Column] = (),
 ) -> Column:
-    """The column that ``compute`` makes of strings or lists, and those ``beside``, block by block."""
+    """The column that ``compute`` makes of blocks of strings or lists, and columns ``beside``."""
 
     def on_blocks(*batch: pa.Array) -> pa.Array:
         cut = ([column[block] for column in batch] for block in blocks(batch[0], size))

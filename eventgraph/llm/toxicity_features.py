@@ -23,7 +23,7 @@ from eventgraph.llm.words import (
 )
 
 # Characters that are written in place of letters, and those letters.
-STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "*": "*"}
+STAND_INS = dict(zip("013457@$*", "oieastas*", strict=True))
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
     "you your yours yourself yourselves u ur "

@@ -137,7 +137,8 @@ def _write_shards(batches: Batches, folder: str) -> Batches:
         with storage.create(uri) as sink, pa.ipc.new_file(sink, entries.schema) as writer:
             writer.write_batch(entries)
         first, last = entries["digest"][:1], entries["digest"][-1:]
-        yield pa.record_batch({"path": [uri], "first": first, "last": last, "bytes": [entries.nbytes]})
+        about = {"path": [uri], "first": first, "last": last, "bytes": [entries.nbytes]}
+        yield pa.record_batch(about)
 
 
 def _within_reach(spark: SparkSession, shards: Sequence[dict]) -> Sequence[dict]:

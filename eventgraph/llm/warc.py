@@ -24,7 +24,9 @@ from eventgraph.sources import files
 
 RESPONSE, REVISIT = "response", "revisit"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 ARCHIVE_BYTES = 1024**3
 REGION_BYTES = 4 * 1024 * 1024
 GAP_BYTES = 64 * 1024
