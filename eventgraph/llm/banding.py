@@ -168,12 +168,13 @@ def _prefix_pairs(prefixes: Sized, threshold: float) -> DataFrame:
         most_excess=F.max("excess"),
     )
     hopeful = _may_reach(threshold, "left", ("size", "excess"), ("least_size", "most_excess"))
-    outsiders = described.where(F.expr("label <> main.label") & hopeful)
-    sides = [(f"{side}.size", f"{side}.excess") for side in "ab"]
-    meet = F.expr("a.shingle = b.shingle AND (b.label = a.main.label OR a.label < b.label)")
-    promising = meet & _may_reach(threshold, "least(a.left, b.left)", *sides)
-    pairs = outsiders.alias("a").join(prefixes.frame.alias("b"), promising)
-    return pairs.selectExpr("least(a.id, b.id) AS src", "greatest(a.id, b.id) AS dst").distinct()
+    own = F.struct("id", "label", "left", "size", "excess", "main").alias("own")
+    outsiders = store(described.where("label <> main.label").where(hopeful).select("shingle", own))
+    once = F.expr("label = own.main.label OR own.label < label")
+    sides = ("own.size", "own.excess"), ("size", "excess")
+    met = lookup(prefixes.frame, outsiders, ["shingle"], key_source=prefixes)
+    pairs = met.where(once & _may_reach(threshold, "least(own.left, left)", *sides))
+    return pairs.selectExpr("least(own.id, id) AS src", "greatest(own.id, id) AS dst").distinct()
 
 
 def _may_reach(threshold: float, overlap: str, *sides: tuple[str, str]) -> Column:
