@@ -5,12 +5,13 @@ boundaries next to it. Sizes are normalised: a cut is hard to come by before the
 easy after it (Xia and others, 2016).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -58,6 +59,23 @@ class Chunking:
         return cut_texts
 
 
+def with_fingerprints(
+    documents: DataFrame,
+    text: str = "text",
+    against: Sequence[str] = (),
+    chunking: Chunking = Chunking(),
+) -> DataFrame:
+    """Add each text's :func:`fingerprint`, and hold it ``against`` other texts of the same row.
+
+    For each of those columns, ``<name>_fingerprint`` is added, and ``in_<name>`` with the
+    :func:`containment` of the text in it. No row is shuffled.
+    """
+    named = {"fingerprint": text} | {f"{name}_fingerprint": name for name in against}
+    prints = documents.withColumns({new: fingerprint(old, chunking) for new, old in named.items()})
+    shares = {f"in_{name}": containment("fingerprint", f"{name}_fingerprint") for name in against}
+    return prints.withColumns(shares)
+
+
 def fingerprint(text: Column | str, chunking: Chunking = Chunking()) -> Column:
     """A text's distinct chunks in ascending order, each as 52 bits of digest and 12 of length.
 

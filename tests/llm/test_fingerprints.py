@@ -4,8 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventgraph.llm.fingerprints import GEAR, NORMALISATION, Chunking, containment, fingerprint
-from tests.comparison import rows_of
+from eventgraph.llm.fingerprints import GEAR, NORMALISATION, Chunking, with_fingerprints
 from tests.llm.corpus import prose
 
 
@@ -32,8 +31,7 @@ def test_containment_is_the_share_of_bytes_in_common_chunks(spark):
     pairs += [(text[5000:9000], text), ("ab" * 5000, "ab" * 900)]
     empties = [(None, ""), ("", "a"), ("a", None)]
     frame = spark.createDataFrame(pairs + empties, "inner string, outer string")
-    prints = frame.select(*[fingerprint(name).alias(name) for name in frame.columns])
-    found = [share for (share,) in rows_of(prints.select(containment("inner", "outer")))]
+    found = [row.in_outer for row in with_fingerprints(frame, "inner", ["outer"]).collect()]
     for (inner, outer), share in zip(pairs, found, strict=False):
         own, other = set(plain_chunks(inner.encode())), set(plain_chunks(outer.encode()))
         assert share == sum(map(len, own & other)) / sum(map(len, own))

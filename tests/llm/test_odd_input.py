@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventgraph.llm import bpe
 from eventgraph.llm.decontamination import find_leaks
-from eventgraph.llm.fingerprints import fingerprint
+from eventgraph.llm.fingerprints import with_fingerprints
 from eventgraph.llm.language_model import score_texts
 from eventgraph.llm.near_duplicates import duplicate_classes
 from eventgraph.llm.passages import remove_repeats
@@ -40,7 +40,7 @@ OPERATORS = {
     "secrets": (_secrets, []),
     "toxicity": (_toxicity, 0),
     "verdict": (_verdicts, "allow"),
-    "chunks": (lambda docs: docs.withColumn("chunks", fingerprint("text")), []),
+    "fingerprint": (with_fingerprints, []),
     "class_id": (duplicate_classes, 1),
     "leaks": (lambda docs: find_leaks(docs, docs.where("doc_id <> 5"), item_id="doc_id"), []),
     "n_tokens": (_scores, 1),
