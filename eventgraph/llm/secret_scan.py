@@ -1,4 +1,4 @@
-"""Find credentials in every version of every file, reading each distinct content once.
+"""Find credentials in every version of every file, without scanning known contents again.
 
 A ledger folder records which rules have been run on which contents and what they found. Contents
 are addressed by their SHA-256 and rules by their definition, so a later scan does only what new
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventgraph.llm.tasks import Batches, by_partition, text_of
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.reshape import no_rows, unused_name
-from eventgraph.scratch import Sized, store
+from eventgraph.scratch import store
 from eventgraph.sources import files
 
 FINDING = "struct<rule: string, start: bigint, end: bigint>"
@@ -88,8 +88,8 @@ def scan_secrets(
 ) -> Scan:
     """Add to every version its ``secrets``: kind, start and end, by start and then rule.
 
-    A row is one version of one path, whatever its other columns are. Rows with equal texts are
-    scanned once and all get the findings. Null and empty texts have none. Positions count code
+    A row is one version of one path, whatever its other columns are. Rows with equal texts share
+    one entry, and all get its findings. Null and empty texts have none. Positions count code
     points from 0, the end excluded. The ledger only ever gains a folder per scan, which counts
     once it is complete, so a scan can be stopped, repeated or run beside another.
     """
@@ -102,19 +102,19 @@ def scan_secrets(
     done = F.flatten(F.collect_list("rules")).alias("done")
     known = read_ledger(spark, ledger).groupBy(F.col("blob").alias(blob)).agg(done)
     due = F.coalesce(F.array_except(wanted, "done"), wanted).alias("rules")
-    unseen = addresses.distinct().join(known, blob, "left").select(blob, due)
-    pending = store(unseen.where("size(rules) > 0"), pairs=F.sum(F.size("rules")))
-    if pending.rows:
+    blobs = addresses.distinct().join(known, blob, "left").select(blob, due)
+    work = store(blobs, frontier="size(rules) > 0", pairs=F.sum(F.size("rules")))
+    if work.frontier.rows:
         texts = addressed.select(blob, text_of(text).alias("text"))
         folder = f"{ledger}/scan-{uuid4().hex}"
-        _scan(texts, pending, addresses, rules).write.parquet(folder)
+        _scan(_with_due_rules(texts, work.frame, addresses), rules).write.parquet(folder)
         files.write_text(spark, f"{folder}/{COMMITTED}", "")
-    pending.discard()
+    work.discard()
 
     found = store(_secrets_by_blob(read_ledger(spark, ledger), rules).toDF(blob, "secrets"))
     joined = lookup(addressed.drop("secrets"), found, [blob], "left", key_source=addresses)
     reported = joined.withColumn("secrets", F.coalesce("secrets", F.array())).drop(blob)
-    return Scan(reported, pending.rows, pending.metrics["pairs"] or 0)
+    return Scan(reported, work.frontier.rows, work.metrics["pairs"] or 0)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -126,14 +126,20 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
 
 
-def _scan(
-    texts: DataFrame, pending: Sized, addresses: DataFrame, rules: Sequence[Rule]
-) -> DataFrame:
-    """Ledger rows for the pending blobs.
+def _with_due_rules(texts: DataFrame, work: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The texts that have ``rules`` due.
 
-    While those are few the texts are scanned where they lie, a blob at most once in each task that
-    has a copy of it, and only the outcomes are shuffled.
+    Most blobs have the same due: all rules in a first scan, a new rule after a change, and else
+    none. Only the exceptions are looked up, so the texts seldom have to move.
     """
+    usual = F.lit(work.agg(F.mode("rules")).first()[0]).cast("array<string>")
+    exceptions = store(work.where(F.col("rules") != usual))
+    marked = lookup(texts, exceptions, addresses.columns, "left", key_source=addresses)
+    return marked.withColumn("rules", F.coalesce("rules", usual)).where("size(rules) > 0")
+
+
+def _scan(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Ledger rows for the due blobs, each scanned at most once by a task that has copies of it."""
     finding = pa.struct({"rule": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     def scan_partition(batches: Batches) -> Batches:
@@ -146,7 +152,6 @@ def _scan(
             columns = {"blob": fresh.column(0), "rules": fresh["rules"], "findings": findings}
             yield pa.record_batch(columns)
 
-    due = lookup(texts, pending, addresses.columns, key_source=addresses)
     return by_partition(scan_partition, due, LEDGER_SCHEMA).distinct()
 
 
