@@ -7,15 +7,19 @@ distribution over the whole vocabulary at the cost of a small softmax.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import log, prod, sqrt
-from typing import Self
+from functools import cache
+from math import gcd, log, prod, sqrt
+from typing import NamedTuple, Self
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from eventgraph.llm.arrays import offsets_of, owners_of, ranges
 
 WINDOWS_PER_BATCH = 64
 MAX_EXPONENT = 30.0
+# Exponents are scaled to base 2, whose powers NumPy computes at twice the speed.
+BITS = 1 / log(2)
 COUNT_SMOOTHING = 0.1
 INITIAL_SPREAD = 0.15
 LEARNING_RATE = 0.03
@@ -35,8 +39,8 @@ class Architecture:
     embeddings: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context:
-            raise ValueError("The stride must be from 1 up to the context.")
+        if self.width % 2 or not 0 < self.stride <= self.context:
+            raise ValueError("The width must be even, and the stride from 1 up to the context.")
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
@@ -64,6 +68,23 @@ class Windows:
     counted: np.ndarray
 
 
+class Activations(NamedTuple):
+    """What the backward pass needs of the forward one.
+
+    ``attention`` and ``odds`` are left unnormalised, and the odds also without the bias, since it
+    is cheaper to apply those factors to narrower arrays.
+    """
+
+    states: np.ndarray
+    turned: np.ndarray
+    probes: np.ndarray
+    attention: np.ndarray
+    scale: np.ndarray
+    gathered: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Weights, and per id its embedding, its class and its log share of that class.
@@ -99,6 +120,11 @@ class AttentionModel:
         """The id of a text's end, which is also the size of the vocabulary."""
         return len(self.class_of) - 1
 
+    @property
+    def layers(self) -> list[np.ndarray]:
+        """The weights in the architecture's shapes."""
+        return self.architecture.unpack(self.weights)
+
     def windows(
         self, ids: np.ndarray, lengths: np.ndarray, stride: int, shuffled: bool = False
     ) -> Iterator[Windows]:
@@ -107,74 +133,95 @@ class AttentionModel:
         stream = np.insert(ids.astype(np.int32), offsets_of(lengths), self.end)
         bounds = offsets_of(lengths + 1)
         counts = 1 + (np.maximum(lengths + 1 - context, 0) + stride - 1) // stride
-        texts, numbers, columns = owners_of(counts), ranges(0, counts), np.arange(context + 1)
-        order = np.arange(len(texts))
+        texts, numbers, columns = owners_of(counts), ranges(0, counts), np.arange(context)
         if shuffled:
-            np.random.default_rng(0).shuffle(order)
+            order = np.random.default_rng(0).permutation(len(texts))
+        else:
+            order = np.argsort(numbers > 0, kind="stable")
+        starts = bounds[texts] + numbers * stride
+        first_counted = np.where(numbers > 0, context - stride, 0)[:, None]
+        remaining = (bounds[texts + 1] - starts)[:, None]
+        every_window = sliding_window_view(np.pad(stream, (0, context)), context + 1)
         for first in range(0, len(order), WINDOWS_PER_BATCH):
             chosen = order[first : first + WINDOWS_PER_BATCH]
-            text, number = texts[chosen], numbers[chosen, None]
-            at = bounds[text, None] + number * stride + columns
-            fresh = (number == 0) | (columns[:-1] >= context - stride)
-            counted = fresh & (at[:, :-1] < bounds[text + 1, None])
-            tokens = stream.take(at, mode="clip").astype(np.int64)
-            yield Windows(text, tokens[:, :-1], tokens[:, 1:], counted)
+            counted = (columns >= first_counted[chosen]) & (columns < remaining[chosen])
+            tokens = every_window[starts[chosen]].astype(np.int64)
+            yield Windows(texts[chosen], tokens[:, :-1], tokens[:, 1:], counted)
 
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each text with its end, the texts' ids lying end to end."""
         totals = np.zeros(len(lengths))
         for batch in self.windows(ids, lengths, self.architecture.stride):
-            np.add.at(totals, batch.texts, (self.log_probabilities(batch) * batch.counted).sum(1))
+            first = batch.counted.any(axis=0).argmax()
+            counted = self.log_probabilities(batch, first) * batch.counted[:, first:]
+            np.add.at(totals, batch.texts, counted.sum(axis=1))
         return totals / log(10)
 
-    def log_probabilities(self, batch: Windows) -> np.ndarray:
-        """Of each target, given the inputs up to its own position."""
-        *_, odds = self._forward(batch.inputs)
-        chosen = odds[np.arange(len(odds)), self.class_of[batch.targets].ravel()]
-        of_class = np.log(chosen / _row_sums(odds)).reshape(batch.targets.shape)
-        return of_class + self.log_share[batch.targets]
-
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        embeddings, positions, projections, output, bias = self.architecture.unpack(self.weights)
+    def log_probabilities(self, batch: Windows, first: int = 0) -> np.ndarray:
+        """Of each target from the position ``first`` on, given the inputs up to its own."""
+        bias = self.layers[-1]
+        odds, targets = self._forward(batch.inputs, first).odds, batch.targets[:, first:].ravel()
+        classes = self.class_of[targets]
+        ratio = odds.ravel()[_cells(odds, classes)] / (_flat(odds) @ np.exp(bias))
+        return (np.log(ratio) + bias[classes] + self.log_share[targets]).reshape(odds.shape[:-1])
+
+    def _forward(self, inputs: np.ndarray, first: int = 0) -> Activations:
+        """Queries pass through the key projection, and values are projected once gathered."""
+        embeddings, positions, (query, key, value), output, _ = self.layers
         states = embeddings.take(self.embedding_of[inputs], axis=0)
         states += positions
-        queries, keys, values = (_flat(states) @ projections).reshape(3, *states.shape)
-        attention = _exponentials(queries @ _turned(keys))
-        attention *= np.tri(len(positions), dtype=states.dtype)
-        scale = 1 / _row_sums(attention)[..., None]
-        attended = attention @ values * scale
-        hidden = _flat(np.tanh(states + attended))
-        logits = hidden @ output
-        logits += bias
-        odds = _exponentials(logits)
-        return states, queries, keys, values, attention, scale, attended, hidden, odds
+        turned = np.ascontiguousarray(states.mT)
+        probes = states[:, first:] @ (query @ key.T * BITS)
+        attention = _powers_of_two(probes @ turned)
+        attention *= _causal_mask(len(positions))[first:]
+        scale = _widened(1 / _row_sums(attention), probes)
+        gathered = attention @ states
+        gathered *= scale
+        hidden = gathered @ value
+        hidden += states[:, first:]
+        np.tanh(hidden, out=hidden)
+        bounded = np.abs(output).sum(axis=0).max() < 2 * MAX_EXPONENT
+        odds = _powers_of_two(hidden @ (output * BITS), bounded)
+        return Activations(states, turned, probes, attention, scale, gathered, hidden, odds)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """Of the mean negative log probability of the predictions that count."""
-        embeddings, _, projections, output, _ = self.architecture.unpack(self.weights)
-        forward = self._forward(batch.inputs)
-        states, queries, keys, values, attention, scale, attended, hidden, d_logits = forward
-        share = (batch.counted.ravel() / batch.counted.sum()).astype(states.dtype)
-        d_logits *= (share / _row_sums(d_logits))[:, None]
-        d_logits[np.arange(len(share)), self.class_of[batch.targets].ravel()] -= share
-        d_states = ((d_logits @ output.T) * (1 - hidden * hidden)).reshape(states.shape)
-        d_attended = d_states * scale
-        d_scores = d_attended @ _turned(values)
-        d_scores -= _row_sums(d_attended * attended)[..., None]
+        _, _, (query, key, value), output, bias = self.layers
+        forward, gradient = self._forward(batch.inputs), np.zeros_like(self.weights)
+        states, turned, probes, attention, scale, gathered, hidden, odds = forward
+        d_layers = self.architecture.unpack(gradient)
+        d_embeddings, d_positions, d_projections, d_output, d_bias = d_layers
+
+        classes, prior = self.class_of[batch.targets].ravel(), np.exp(bias)
+        totals = _flat(odds) @ prior
+        odds.ravel()[_cells(odds, classes)] -= totals / prior[classes]
+        share = batch.counted.ravel() / (totals * int(batch.counted.sum()))
+        d_bias[:] = share @ _flat(odds) * prior
+        factor = _widened(share, hidden)
+        weighted = hidden * factor
+        d_output[:] = _outer_sum(weighted, odds) * prior
+        weighted *= hidden
+        factor -= weighted
+        d_states = odds @ (output * prior).T.copy()
+        d_states *= factor
+
+        d_value = _outer_sum(gathered, d_states)
+        d_gathered = np.matmul(d_states, value.T.copy(), out=hidden)
+        d_gathered *= scale
+        gathered *= d_gathered
+        d_scores = d_gathered @ turned
+        d_scores -= _row_sums(gathered)[..., None]
         d_scores *= attention
-        d_projected = (d_scores @ keys, d_scores.mT @ queries, attention.mT @ d_attended)
-        for change, projection in zip(d_projected, projections, strict=True):
-            d_states += (_flat(change) @ projection.T).reshape(states.shape)
-        width = self.architecture.width
-        cells = self.embedding_of[batch.inputs][..., None] * width + np.arange(width)
-        parts = [
-            np.bincount(cells.ravel(), d_states.ravel(), embeddings.size),
-            d_states.sum(0),
-            *[_flat(states).T @ _flat(change) for change in d_projected],
-            hidden.T @ d_logits,
-            np.ones_like(share) @ d_logits,
-        ]
-        return np.concatenate([part.ravel() for part in parts], dtype=states.dtype)
+        d_probes = np.matmul(d_scores, states, out=factor)
+        d_pairing = _outer_sum(states, d_probes)
+        d_projections[:] = d_pairing @ key, d_pairing.T @ query, d_value
+        probes /= BITS
+        for pair in ((attention.mT, d_gathered), (d_scores.mT, probes), (d_probes, key @ query.T)):
+            d_states += np.matmul(*pair, out=weighted)
+
+        d_states.sum(axis=0, out=d_positions)
+        _add_rows(d_embeddings, self.embedding_of[batch.inputs], d_states)
+        return gradient
 
 
 class Trainer:
@@ -183,20 +230,26 @@ class Trainer:
     def __init__(self, model: AttentionModel) -> None:
         self.model = replace(model, weights=model.weights.copy())
         self.steps = 0
-        self._mean, self._square = np.zeros((2, len(model.weights)), np.float32)
+        self._sum, self._squares = np.zeros((2, len(model.weights)), np.float32)
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Learn once from every token of these texts."""
         model, (slow, slower) = self.model, ADAM_DECAYS
         for batch in model.windows(ids, lengths, model.architecture.context, shuffled=True):
-            # The tiny offset keeps the moments of unused embeddings out of slow subnormal numbers.
-            gradient = model.gradient(batch) + ADAM_FLOOR**2
             self.steps += 1
-            self._mean += (1 - slow) * (gradient - self._mean)
-            self._square += (1 - slower) * (gradient * gradient - self._square)
             rate = LEARNING_RATE / sqrt(1 + (model.steps + self.steps) / STEPS_BEFORE_DECAY)
-            rate *= sqrt(1 - slower**self.steps) / (1 - slow**self.steps)
-            model.weights[:] -= rate * self._mean / (np.sqrt(self._square) + ADAM_FLOOR)
+            rate *= (1 - slow) / (1 - slow**self.steps)
+            rate /= sqrt((1 - slower) / (1 - slower**self.steps))
+            change = model.gradient(batch)
+            # This keeps the sums for unused embeddings out of the slow subnormal numbers.
+            change += ADAM_FLOOR**2
+            self._sum *= slow
+            self._sum += change
+            self._squares *= slower
+            self._squares += np.square(change, out=change)
+            np.sqrt(self._squares, out=change)
+            change += ADAM_FLOOR
+            model.weights[:] -= rate * np.divide(self._sum, change, out=change)
 
 
 def _frequency_classes(descending: np.ndarray, classes: int) -> np.ndarray:
@@ -209,8 +262,11 @@ def _frequency_classes(descending: np.ndarray, classes: int) -> np.ndarray:
     return owners_of(np.diff([*ends, len(descending)]))
 
 
-def _exponentials(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-MAX_EXPONENT, MAX_EXPONENT, out=values), out=values)
+def _powers_of_two(exponents: np.ndarray, bounded: bool = False) -> np.ndarray:
+    limit = MAX_EXPONENT * BITS
+    if not (bounded or -limit <= exponents.min() <= exponents.max() <= limit):
+        exponents.clip(-limit, limit, out=exponents)
+    return np.exp2(exponents, out=exponents)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -222,5 +278,34 @@ def _flat(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
-def _turned(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values.mT)
+def _widened(per_token: np.ndarray, like: np.ndarray) -> np.ndarray:
+    return per_token.repeat(like.shape[-1]).reshape(like.shape)
+
+
+def _cells(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat position of one column in each token's row."""
+    return np.arange(0, values.size, values.shape[-1]) + columns
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of all tokens' outer products, in pieces small enough to stay in the cache."""
+    pieces = gcd(len(left), 8)
+    left, right = (each.reshape(pieces, -1, each.shape[-1]) for each in (left, right))
+    return (left.mT @ right).sum(axis=0)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each token's values to a row of the table, two at a time as one complex number."""
+    pairs = table.view(np.promote_types(table.dtype, np.complex64))
+    places = _places(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), places.ravel(), values.view(pairs.dtype).ravel())
+
+
+@cache
+def _causal_mask(context: int) -> np.ndarray:
+    return np.tri(context, dtype=np.float32)
+
+
+@cache
+def _places(shape: tuple[int, ...]) -> np.ndarray:
+    return np.arange(prod(shape)).reshape(shape)
