@@ -27,6 +27,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
+CURRENT_INDEX = "current-index.txt"
 ARCHIVE_BYTES = 1024**3
 REGION_BYTES = 4 * 1024 * 1024
 GAP_BYTES = 64 * 1024
@@ -61,8 +62,8 @@ def write_warc(
     a null id is the least. Null html is empty, and a null id or URL is left out of the record.
 
     Every attempt of a task writes archives with new names, and the index lists only those of the
-    attempts that succeeded. A second run into a folder replaces the index and leaves the earlier
-    archives alone.
+    attempts that succeeded. A second run into a folder writes a new index, which becomes the
+    current one once it is complete, and leaves all earlier files alone.
     """
     spark = pages.sparkSession
     target = files.qualified(spark, f"{folder}/archives")
@@ -85,14 +86,17 @@ def write_warc(
         records = (_record(page, date) for page in _rows(batches))
         return _batches(_write_archives(records, target, archive_bytes), INDEX)
 
-    by_partition(write, planned, INDEX).write.mode("overwrite").parquet(f"{folder}/index")
+    index = f"index-{uuid4().hex}"
+    by_partition(write, planned, INDEX).write.parquet(f"{folder}/{index}")
+    files.write_text(spark, f"{folder}/{CURRENT_INDEX}", index)
     repeated.discard()
     return read_index(spark, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index that :func:`write_warc` left in a folder."""
-    return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
+    """The index that :func:`write_warc` last completed in a folder."""
+    index = files.read_text(spark, f"{folder}/{CURRENT_INDEX}")
+    return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/{index}")
 
 
 def index_archives(spark: SparkSession, pattern: str) -> DataFrame:
