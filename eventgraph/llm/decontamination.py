@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventgraph.llm.arrays import KeyTable, lists, offsets_of, owners_of, ranges, structs
+from eventgraph.llm.arrays import KeyTable, lists, offsets_of, ranges, structs
 from eventgraph.llm.tasks import Batches, blocks, by_block, by_partition, text_of
 from eventgraph.llm.words import ALPHANUMERIC, Words
 from eventgraph.scratch import store
@@ -23,7 +23,7 @@ from eventgraph.scratch import store
 MATCH, MISMATCH, GAP = 2, -1, -1
 MAX_SEED_CHANCE = 1e-7
 SEED_SPACING = 4
-SEEDS_AT_ONCE = 4096
+HITS_AT_ONCE = 100_000
 CELLS_AT_ONCE = 100_000
 
 
@@ -130,11 +130,11 @@ class SeedIndex:
         at, hashes = words.ngrams(self.matching.seed_words)
         seeds = self.seeds.find(hashes)
         at, seeds = at[seeds >= 0], seeds[seeds >= 0]
-        for start in range(0, len(at), SEEDS_AT_ONCE):
-            own = seeds[start : start + SEEDS_AT_ONCE]
-            counts = self.place_offsets[own + 1] - self.place_offsets[own]
-            places = self.places[ranges(self.place_offsets[own], counts)]
-            hits = at[start + owners_of(counts)]
+        counts = self.place_offsets[seeds + 1] - self.place_offsets[seeds]
+        cuts = np.flatnonzero(np.diff(counts.cumsum() // HITS_AT_ONCE)) + 1
+        for part in np.split(np.arange(len(at)), cuts):
+            places = self.places[ranges(self.place_offsets[seeds[part]], counts[part])]
+            hits = at[part].repeat(counts[part])
             items, texts = np.searchsorted(self.offsets, places, "right") - 1, words.text_at(hits)
             size, origin = self.offsets[items + 1] - self.offsets[items], words.offsets[texts]
             begins = origin + (hits - origin - places + self.offsets[items]) // size * size

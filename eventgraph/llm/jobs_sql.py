@@ -35,6 +35,7 @@ SELECT page_id, strlen(payload) AS payload_bytes,
 FROM payloads
 """
 
+# DuckDB has no crc32 of its own, so the caller must define one.
 UNIGRAM_SCORES = r"""
 WITH tokens AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
