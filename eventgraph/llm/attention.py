@@ -7,7 +7,8 @@ distribution over the whole vocabulary at the cost of a small softmax.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, cached_property
+from itertools import accumulate, pairwise
 from math import gcd, log, prod, sqrt
 from typing import NamedTuple, Self
 
@@ -16,7 +17,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from eventgraph.llm.arrays import offsets_of, owners_of, ranges
 
-WINDOWS_PER_BATCH = 64
+WINDOWS_PER_STEP = 64
+WINDOWS_SCORED_AT_ONCE = 128
+# Products of this many rows take the small-matrix kernels of BLAS, which copy nothing.
+ROWS_PER_PRODUCT = 128
 MAX_EXPONENT = 30.0
 # Exponents are scaled to base 2, whose powers NumPy computes at twice the speed.
 BITS = 1 / log(2)
@@ -42,20 +46,18 @@ class Architecture:
         if self.width % 2 or not 0 < self.stride <= self.context:
             raise ValueError("The width must be even, and the stride from 1 up to the context.")
 
-    @property
-    def shapes(self) -> list[tuple[int, ...]]:
-        """Of the embeddings, the positions, the three projections, the output and its bias."""
+    @cached_property
+    def layout(self) -> list[tuple[slice, tuple[int, ...]]]:
+        """The place and shape of the embeddings, positions, three projections, output and bias."""
         width = self.width
-        inputs = [(self.embeddings, width), (self.context, width)]
-        return [*inputs, (3, width, width), (width, self.classes), (self.classes,)]
+        shapes = [(self.embeddings, width), (self.context, width), (3, width, width)]
+        shapes += [(width, self.classes), (self.classes,)]
+        places = pairwise(accumulate(map(prod, shapes), initial=0))
+        return [(slice(*place), shape) for place, shape in zip(places, shapes, strict=True)]
 
     def unpack(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of a flat vector in these shapes."""
-        views, start = [], 0
-        for shape in self.shapes:
-            views.append(weights[start : start + prod(shape)].reshape(shape))
-            start += prod(shape)
-        return views
+        return [weights[place].reshape(shape) for place, shape in self.layout]
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class Activations(NamedTuple):
     turned: np.ndarray
     probes: np.ndarray
     attention: np.ndarray
-    scale: np.ndarray
+    totals: np.ndarray
     gathered: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -108,7 +110,7 @@ class AttentionModel:
         shares = (counts + COUNT_SMOOTHING) / (counts + COUNT_SMOOTHING).sum()
         class_of = _frequency_classes(shares[order], architecture.classes)[ranks]
         class_shares = np.bincount(class_of, shares, architecture.classes)
-        size = sum(map(prod, architecture.shapes))
+        size = sum(prod(shape) for _, shape in architecture.layout)
         weights = np.random.default_rng(0).normal(0, INITIAL_SPREAD, size).astype(np.float32)
         *_, output, bias = architecture.unpack(weights)
         output[:], bias[:] = 0, np.log(np.maximum(class_shares, np.exp(-MAX_EXPONENT)))
@@ -120,7 +122,7 @@ class AttentionModel:
         """The id of a text's end, which is also the size of the vocabulary."""
         return len(self.class_of) - 1
 
-    @property
+    @cached_property
     def layers(self) -> list[np.ndarray]:
         """The weights in the architecture's shapes."""
         return self.architecture.unpack(self.weights)
@@ -135,18 +137,19 @@ class AttentionModel:
         counts = 1 + (np.maximum(lengths + 1 - context, 0) + stride - 1) // stride
         texts, numbers, columns = owners_of(counts), ranges(0, counts), np.arange(context)
         if shuffled:
-            order = np.random.default_rng(0).permutation(len(texts))
+            order, size = np.random.default_rng(0).permutation(len(texts)), WINDOWS_PER_STEP
         else:
-            order = np.argsort(numbers > 0, kind="stable")
+            order, size = np.argsort(numbers > 0, kind="stable"), WINDOWS_SCORED_AT_ONCE
         starts = bounds[texts] + numbers * stride
-        first_counted = np.where(numbers > 0, context - stride, 0)[:, None]
-        remaining = (bounds[texts + 1] - starts)[:, None]
-        every_window = sliding_window_view(np.pad(stream, (0, context)), context + 1)
-        for first in range(0, len(order), WINDOWS_PER_BATCH):
-            chosen = order[first : first + WINDOWS_PER_BATCH]
-            counted = (columns >= first_counted[chosen]) & (columns < remaining[chosen])
-            tokens = every_window[starts[chosen]].astype(np.int64)
-            yield Windows(texts[chosen], tokens[:, :-1], tokens[:, 1:], counted)
+        remaining = np.minimum(bounds[texts + 1] - starts, context)
+        before = columns < np.arange(context + 1)[:, None]
+        masks = np.concatenate([before, before & (columns >= context - stride)])
+        mask_of = remaining + (numbers > 0) * len(before)
+        every_window = sliding_window_view(np.pad(stream, (0, context)), context)
+        for first in range(0, len(order), size):
+            chosen = order[first : first + size]
+            inputs, targets = every_window[starts[chosen] + [[0], [1]]].astype(np.int64)
+            yield Windows(texts[chosen], inputs, targets, masks.take(mask_of[chosen], axis=0))
 
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each text with its end, the texts' ids lying end to end."""
@@ -161,67 +164,80 @@ class AttentionModel:
         """Of each target from the position ``first`` on, given the inputs up to its own."""
         bias = self.layers[-1]
         odds, targets = self._forward(batch.inputs, first).odds, batch.targets[:, first:].ravel()
-        classes = self.class_of[targets]
-        ratio = odds.ravel()[_cells(odds, classes)] / (_flat(odds) @ np.exp(bias))
-        return (np.log(ratio) + bias[classes] + self.log_share[targets]).reshape(odds.shape[:-1])
+        classes = self.class_of.take(targets)
+        ratio = odds.take(_cells(odds, classes)) / (_flat(odds) @ np.exp(bias))
+        logs = np.log(ratio) + bias.take(classes) + self.log_share.take(targets)
+        return logs.reshape(odds.shape[:-1])
 
     def _forward(self, inputs: np.ndarray, first: int = 0) -> Activations:
         """Queries pass through the key projection, and values are projected once gathered."""
         embeddings, positions, (query, key, value), output, _ = self.layers
-        states = embeddings.take(self.embedding_of[inputs], axis=0)
+        states = embeddings.take(self.embedding_of.take(inputs), axis=0)
         states += positions
-        turned = np.ascontiguousarray(states.mT)
-        probes = states[:, first:] @ (query @ key.T * BITS)
+        turned, asking = np.ascontiguousarray(states.mT), np.ascontiguousarray(states[:, first:])
+        probes = _times(asking, query @ key.T * BITS)
         attention = _powers_of_two(probes @ turned)
         attention *= _causal_mask(len(positions))[first:]
-        scale = _widened(1 / _row_sums(attention), probes)
+        totals = _times(attention, _ones(positions.shape))
         gathered = attention @ states
-        gathered *= scale
-        hidden = gathered @ value
-        hidden += states[:, first:]
+        gathered /= totals
+        hidden = _times(gathered, value)
+        hidden += asking
         np.tanh(hidden, out=hidden)
         bounded = np.abs(output).sum(axis=0).max() < 2 * MAX_EXPONENT
-        odds = _powers_of_two(hidden @ (output * BITS), bounded)
-        return Activations(states, turned, probes, attention, scale, gathered, hidden, odds)
+        odds = _powers_of_two(_times(hidden, output * BITS), bounded)
+        return Activations(states, turned, probes, attention, totals, gathered, hidden, odds)
 
     def gradient(self, batch: Windows) -> np.ndarray:
-        """Of the mean negative log probability of the predictions that count."""
-        _, _, (query, key, value), output, bias = self.layers
+        """Of the mean negative log probability of the predictions that count.
+
+        Arrays of the forward pass are overwritten once they are spent, to stay within the cache.
+        """
         forward, gradient = self._forward(batch.inputs), np.zeros_like(self.weights)
-        states, turned, probes, attention, scale, gathered, hidden, odds = forward
-        d_layers = self.architecture.unpack(gradient)
-        d_embeddings, d_positions, d_projections, d_output, d_bias = d_layers
+        d_embeddings, d_positions, d_projections, *d_output = self.architecture.unpack(gradient)
+        d_states = self._back_through_output(batch, forward, *d_output)
+        self._back_through_attention(forward, d_states, d_projections)
+        d_states.sum(axis=0, out=d_positions)
+        _add_rows(d_embeddings, self.embedding_of.take(batch.inputs), d_states)
+        return gradient
 
-        classes, prior = self.class_of[batch.targets].ravel(), np.exp(bias)
+    def _back_through_output(
+        self, batch: Windows, forward: Activations, d_output: np.ndarray, d_bias: np.ndarray
+    ) -> np.ndarray:
+        """Fill in the output layer's gradient, and return that of the residual sum."""
+        (*_, output, bias), (*_, hidden, odds) = self.layers, forward
+        classes, prior = self.class_of.take(batch.targets).ravel(), np.exp(bias)
         totals = _flat(odds) @ prior
-        odds.ravel()[_cells(odds, classes)] -= totals / prior[classes]
+        odds.ravel()[_cells(odds, classes)] -= totals / prior.take(classes)
         share = batch.counted.ravel() / (totals * int(batch.counted.sum()))
         d_bias[:] = share @ _flat(odds) * prior
-        factor = _widened(share, hidden)
+        factor = share.repeat(hidden.shape[-1]).reshape(hidden.shape)
         weighted = hidden * factor
         d_output[:] = _outer_sum(weighted, odds) * prior
         weighted *= hidden
         factor -= weighted
-        d_states = odds @ (output * prior).T.copy()
-        d_states *= factor
-
+        factor *= _times(odds, (output * prior).T, out=weighted)
+        return factor
+
+    def _back_through_attention(
+        self, forward: Activations, d_states: np.ndarray, d_projections: np.ndarray
+    ) -> None:
+        """Fill in the projections' gradient, and add what passes through them to ``d_states``."""
+        query, key, value = self.layers[2]
+        states, turned, probes, attention, totals, gathered, spare, _ = forward
         d_value = _outer_sum(gathered, d_states)
-        d_gathered = np.matmul(d_states, value.T.copy(), out=hidden)
-        d_gathered *= scale
+        d_gathered = np.divide(_times(d_states, value.T, out=spare), totals, out=totals)
         gathered *= d_gathered
         d_scores = d_gathered @ turned
-        d_scores -= _row_sums(gathered)[..., None]
+        d_scores -= _times(gathered, _ones(turned.shape[1:]))
         d_scores *= attention
-        d_probes = np.matmul(d_scores, states, out=factor)
+        d_probes = np.matmul(d_scores, states, out=gathered)
         d_pairing = _outer_sum(states, d_probes)
         d_projections[:] = d_pairing @ key, d_pairing.T @ query, d_value
-        probes /= BITS
-        for pair in ((attention.mT, d_gathered), (d_scores.mT, probes), (d_probes, key @ query.T)):
-            d_states += np.matmul(*pair, out=weighted)
-
-        d_states.sum(axis=0, out=d_positions)
-        _add_rows(d_embeddings, self.embedding_of[batch.inputs], d_states)
-        return gradient
+        probes *= 1 / BITS
+        d_states += np.matmul(attention.mT, d_gathered, out=spare)
+        d_states += np.matmul(d_scores.mT, probes, out=spare)
+        d_states += _times(d_probes, key @ query.T, out=spare)
 
 
 class Trainer:
@@ -249,7 +265,9 @@ class Trainer:
             self._squares += np.square(change, out=change)
             np.sqrt(self._squares, out=change)
             change += ADAM_FLOOR
-            model.weights[:] -= rate * np.divide(self._sum, change, out=change)
+            np.divide(self._sum, change, out=change)
+            change *= rate
+            np.subtract(model.weights, change, out=model.weights)
 
 
 def _frequency_classes(descending: np.ndarray, classes: int) -> np.ndarray:
@@ -269,17 +287,20 @@ def _powers_of_two(exponents: np.ndarray, bounded: bool = False) -> np.ndarray:
     return np.exp2(exponents, out=exponents)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, for which a product is much faster when that axis is short."""
-    return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
-
-
 def _flat(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
-def _widened(per_token: np.ndarray, like: np.ndarray) -> np.ndarray:
-    return per_token.repeat(like.shape[-1]).reshape(like.shape)
+def _pieces(values: np.ndarray) -> np.ndarray:
+    width = values.shape[-1]
+    return values.reshape(-1, gcd(values.size // width, ROWS_PER_PRODUCT), width)
+
+
+def _times(values: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Each token's row times a matrix."""
+    target = None if out is None else _pieces(out)
+    product = np.matmul(_pieces(values), np.ascontiguousarray(matrix), out=target)
+    return product.reshape(*values.shape[:-1], -1)
 
 
 def _cells(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -288,15 +309,13 @@ def _cells(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sum of all tokens' outer products, in pieces small enough to stay in the cache."""
-    pieces = gcd(len(left), 8)
-    left, right = (each.reshape(pieces, -1, each.shape[-1]) for each in (left, right))
-    return (left.mT @ right).sum(axis=0)
+    """The sum of all tokens' outer products."""
+    return (_pieces(left).mT @ _pieces(right)).sum(axis=0)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each token's values to a row of the table, two at a time as one complex number."""
-    pairs = table.view(np.promote_types(table.dtype, np.complex64))
+    pairs = table.view(f"c{2 * table.itemsize}")
     places = _places(pairs.shape).take(rows, axis=0)
     np.add.at(pairs.ravel(), places.ravel(), values.view(pairs.dtype).ravel())
 
@@ -306,6 +325,12 @@ def _causal_mask(context: int) -> np.ndarray:
     return np.tri(context, dtype=np.float32)
 
 
+@cache
+def _ones(shape: tuple[int, ...]) -> np.ndarray:
+    """A product with these sums each row, and spreads the sum over a new one."""
+    return np.ones(shape, np.float32)
+
+
 @cache
 def _places(shape: tuple[int, ...]) -> np.ndarray:
     return np.arange(prod(shape)).reshape(shape)
