@@ -78,7 +78,13 @@ def by_partition(
     """The rows that ``compute`` makes of the stream of batches in each partition."""
     _prepare(rows.sparkSession)
     schema = returns if isinstance(returns, str) else from_arrow_schema(returns)
-    return rows.mapInArrow(compute, schema)
+
+    def then_release(batches: Batches) -> Batches:
+        yield from compute(batches)
+        # Workers are reused, and would otherwise carry this task's peak into all later ones.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(then_release, schema)
 
 
 def _prepare(spark: SparkSession) -> None:

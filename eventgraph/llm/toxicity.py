@@ -133,12 +133,12 @@ def _lexicons(sample: Stored, most: int) -> list[Lexicon]:
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """Per batch, term and fold: how many examples have the term, and how many toxic ones."""
+    """Per block, term and fold: how many examples have the term, and how many toxic ones."""
     for batch in batches:
-        holders = pa.concat_tables(_holders(batch[block]) for block in blocks(batch["text"]))
-        groups = holders.group_by(["term", "fold"], use_threads=False)
-        counts = groups.aggregate([("toxic", "sum"), ("toxic", "count")])
-        yield from counts.rename_columns(["term", "fold", "toxic", "examples"]).to_batches()
+        for block in blocks(batch["text"]):
+            groups = _holders(batch[block]).group_by(["term", "fold"], use_threads=False)
+            counts = groups.aggregate([("toxic", "sum"), ("toxic", "count")])
+            yield from counts.rename_columns(["term", "fold", "toxic", "examples"]).to_batches()
 
 
 def _holders(examples: pa.RecordBatch) -> pa.Table:
