@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventgraph.functions.amounts import narrowed, widened
 from eventgraph.functions.times import HOUR, day_of, period_of
 from eventgraph.model.security import MENTIONS, SECURITY
 from eventgraph.operators.entities import mentions_of
@@ -95,7 +96,8 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def computer_links(spark: SparkSession, folder: str) -> DataFrame:
     """One directed link per pair of computers, with the evidence of four logs side by side.
 
-    Repeated rows count. A computer's contacts with itself are left out.
+    Repeated rows count. A computer's contacts with itself are left out. ``bytes`` stops at the
+    limit of 64 bits.
     """
     evidence = {"auths": AUTH, "flows": FLOWS, "lookups": DNS, "compromises": REDTEAM}
     contacts = {
@@ -105,6 +107,7 @@ def computer_links(spark: SparkSession, folder: str) -> DataFrame:
     return (
         labelled_union(contacts, "kind")
         .where("src_computer <> dst_computer")
+        .transform(widened, "bytes")
         .groupBy("src_computer", "dst_computer")
         .agg(
             *[F.count_if(F.col("kind") == name).alias(name) for name in evidence],
@@ -112,6 +115,7 @@ def computer_links(spark: SparkSession, folder: str) -> DataFrame:
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
         )
+        .transform(narrowed, "bytes")
     )
 
 
@@ -198,7 +202,8 @@ def daily_graph_growth(spark: SparkSession, folder: str) -> DataFrame:
 def compromise_context(spark: SparkSession, folder: str, seconds: int = HOUR) -> DataFrame:
     """For each known compromise, what its target did in the following hour, across all logs.
 
-    Log rows far from any compromise of their computer are dropped before the shuffle.
+    Log rows far from any compromise of their computer are dropped before the shuffle. ``bytes_out``
+    stops at the limit of 64 bits.
     """
     logs = read_logs(spark, folder)
     time, cell = F.col("event_time"), seconds + 1
@@ -223,8 +228,9 @@ def compromise_context(spark: SparkSession, folder: str, seconds: int = HOUR) ->
         ]
     ).withColumn("cell", period_of("start_time", cell))
     sums = ["auths_out", "process_starts", "lookups", "flows_out", "bytes_out"]
-    nearby = lookup(done, watched, ["target", "cell"], "semi")
-    return overlap_totals(periods, nearby, ["target"], sums).select(*compromises.columns, *sums)
+    nearby = widened(lookup(done, watched, ["target", "cell"], "semi"), "bytes_out")
+    totals = overlap_totals(periods, nearby, ["target"], sums)
+    return narrowed(totals, "bytes_out").select(*compromises.columns, *sums)
 
 
 def is_sampled(user: Column | str, share: float, seed: int) -> Column:

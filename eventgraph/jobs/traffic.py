@@ -1,8 +1,12 @@
-"""Jobs on network flows: totals, conversations, load, scans and beacons."""
+"""Jobs on network flows: totals, conversations, load, scans and beacons.
+
+A total of bytes or packets that passes 64 bits is reported as the nearest number that fits.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventgraph.functions.amounts import narrowed, widened
 from eventgraph.functions.times import day_of, period_start
 from eventgraph.model.security import process_runs
 from eventgraph.operators.intervals import (
@@ -35,8 +39,8 @@ def flow_process_overlap(spark: SparkSession, folder: str) -> DataFrame:
     runs = process_runs(read_log(spark, folder, PROC))
     finished = store(runs.where("duration IS NOT NULL").drop("duration")).frame
     sent = _timed_flows(spark, folder).withColumnRenamed("src_computer", "computer")
-    named = sent.dropna(subset="computer")
-    return overlap_totals(finished, named, ["computer"], ["flows", "bytes"])
+    named = widened(sent.dropna(subset="computer"), "bytes")
+    return narrowed(overlap_totals(finished, named, ["computer"], ["flows", "bytes"]), "bytes")
 
 
 def flow_conversations(spark: SparkSession, folder: str, max_pause: int = 60) -> DataFrame:
@@ -57,8 +61,9 @@ def flow_conversations(spark: SparkSession, folder: str, max_pause: int = 60) ->
         "if(src_computer < dst_computer, coalesce(bytes, 0), 0) AS bytes_a_to_b",
         "if(src_computer > dst_computer, coalesce(bytes, 0), 0) AS bytes_b_to_a",
     )
-    keys = ["computer_a", "computer_b", "protocol"]
-    return merge_intervals(undirected, keys, max_pause, ["flows", "bytes_a_to_b", "bytes_b_to_a"])
+    keys, volumes = ["computer_a", "computer_b", "protocol"], ["bytes_a_to_b", "bytes_b_to_a"]
+    merged = merge_intervals(widened(undirected, *volumes), keys, max_pause, ["flows", *volumes])
+    return narrowed(merged, *volumes)
 
 
 def peak_concurrent_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +100,7 @@ def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
         read_log(spark, folder, FLOWS)
         .where("event_time IS NOT NULL")
         .withColumn("flows", F.lit(1))
+        .transform(widened, "packets", "bytes")
         .groupBy(day_of(), "protocol", "dst_port", "src_computer")
         .agg(*totals)
         .rollup("day", "protocol", "dst_port")
@@ -105,6 +111,7 @@ def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where("flows > 0")
         .select("level", "day", "protocol", "dst_port", *sums, "senders")
+        .transform(narrowed, "packets", "bytes")
     )
 
 
@@ -114,7 +121,8 @@ def top_talkers(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     Spark applies the limit on ``place`` in every partition before it gathers a day's pairs.
     """
     pair = ["src_computer", "dst_computer"]
-    flows = read_log(spark, folder, FLOWS).select(day_of(), *pair, "bytes").dropna()
+    complete = read_log(spark, folder, FLOWS).select(day_of(), *pair, "bytes").dropna()
+    flows = widened(complete, "bytes")
     days = flows.groupBy("day").agg(F.sum("bytes").alias("day_bytes"))
     by_volume = Window.partitionBy("day").orderBy(F.desc("bytes"), *pair)
     return (
@@ -123,8 +131,9 @@ def top_talkers(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
         .withColumn("place", F.row_number().over(by_volume))
         .where(F.col("place") <= count)
         .join(days, "day")
-        .withColumn("day_share", F.try_divide("bytes", "day_bytes"))
+        .withColumn("day_share", F.expr("try_divide(double(bytes), double(day_bytes))"))
         .select("day", "place", *pair, "bytes", "flows", "day_share")
+        .transform(narrowed, "bytes")
     )
 
 

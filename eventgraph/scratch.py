@@ -16,7 +16,15 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DecimalType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from eventgraph.session import is_local, quoted
 from eventgraph.sources import files
@@ -24,7 +32,8 @@ from eventgraph.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
-VARIABLE_WIDTH = StringType | BinaryType | ArrayType | MapType | StructType
+DECIMAL_BYTES = 16
+VARIABLE_WIDTH = StringType | BinaryType | DecimalType | ArrayType | MapType | StructType
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _tables_of_call: ContextVar[list["Stored"]] = ContextVar("tables_of_call")
@@ -190,6 +199,8 @@ def _bytes_of_value(value: str, kind: DataType) -> str:
         if isinstance(kind.elementType, VARIABLE_WIDTH):
             each = _bytes_of_value("_item", kind.elementType)
             content += f" + aggregate({value}, 0L, (_total, _item) -> _total + {each})"
+    elif isinstance(kind, DecimalType):
+        content = str(DECIMAL_BYTES)
     else:
         content = f"octet_length({value})"
     return f"coalesce({content} + {FIELD_BYTES}, 0)"
