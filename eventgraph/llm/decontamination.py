@@ -1,24 +1,27 @@
 """Find test items in training texts, even where they were edited or loosely reworded.
 
 Rare word n-grams join passages to items, and Smith-Waterman alignment scores each such pair. The
-items are held against the corpus in blocks of bounded size, so no text is shuffled, and an item
-that was copied into any number of texts is no hot key.
+items are held against the corpus one bounded block at a time. So memory does not grow with the
+benchmark, the search shuffles no text, and an item that was copied into any number of texts is no
+hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil, log
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.llm.arrays import KeyTable, lists, offsets_of, ranges, structs
-from eventgraph.llm.tasks import Batches, blocks, by_block, by_partition, text_of
+from eventgraph.llm.tasks import Batches, blocks, by_block, by_partition, digest_of, text_of
 from eventgraph.llm.words import ALPHANUMERIC, Words
-from eventgraph.scratch import store
+from eventgraph.operators.joins import lookup
+from eventgraph.operators.reshape import unused_name
+from eventgraph.scratch import Stored, store, tidy, together
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 MAX_SEED_CHANCE = 1e-7
@@ -33,11 +36,19 @@ class Matching:
 
     A passage must share a rare run of ``seed_words`` words with an item, and align with it to
     ``min_similarity`` of a perfect copy's score, or as well as ``enough_words`` copied words do.
+    Half of a short item is a mere phrase, so it also takes the score of ``least_words`` copied
+    words, or all of an item that has fewer.
     """
 
     seed_words: int = 3
     min_similarity: float = 0.5
     enough_words: int = 20
+    least_words: int = 6
+
+    def least_scores(self, sizes: np.ndarray) -> np.ndarray:
+        """The score from which an item with each of these numbers of words has leaked."""
+        words = np.minimum(self.min_similarity * sizes, self.enough_words)
+        return MATCH * np.maximum(words, np.minimum(sizes, self.least_words))
 
 
 def find_leaks(
@@ -56,19 +67,43 @@ def find_leaks(
     scores 2, and a changed, added or dropped word costs 1. Of equally good passages the last is
     given. Null and empty texts have no leaks. Items that are null or shorter than a seed match
     nothing, and repeated rows of the benchmark count once.
+
+    Each ``block_bytes`` of items cost two passes over the texts: one to count their words there,
+    and one to search. The result does not depend on that size.
     """
     named = benchmark.select(F.col(item_id).alias("item_id"), text_of(item_text).alias("text"))
     items = store(named.distinct())
     parts = max(1, ceil(items.size / block_bytes))
     id_type = named.schema["item_id"].dataType.simpleString()
     returns = f"array<struct<similarity: double, item_id: {id_type}, start: bigint, end: bigint>>"
-    found = []
-    for part in range(parts):
+
+    def search(part: int) -> Column:
         block = items.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         index = SeedIndex.of(block.toArrow(), documents.select(text_of(text)), matching)
-        found.append(by_block(index.leaks, text_of(text), returns))
+        return by_block(index.leaks, text_of(text), returns)
+
+    digest, others = (unused_name(documents, name) for name in ("_digest", "_leaks"))
+    rows, found = documents, []
+    if parts > 1:
+        stored = _leaks_by_digest(documents, text, map(search, range(1, parts)))
+        known = stored.select(**{digest: "digest", others: "leaks"})
+        rows = lookup(documents.withColumn(digest, digest_of(text)), known, [digest], "left")
+        found.append(F.coalesce(others, F.array()))
+    found.append(search(0))
     items.discard()
-    return documents.withColumn("leaks", F.sort_array(F.concat(*found), asc=False))
+    return rows.withColumn("leaks", F.sort_array(F.concat(*found), asc=False)).drop(digest, others)
+
+
+@tidy
+def _leaks_by_digest(documents: DataFrame, text: str, searches: Iterable[Column]) -> Stored:
+    """Run one search after another, and gather the ``leaks`` of each text that has any."""
+    found = []
+    for search in searches:
+        searched = documents.select(text_of(text).alias("text"), search.alias("leaks"))
+        leaking = searched.where("size(leaks) > 0")
+        found.append(store(leaking.select(digest_of("text").alias("digest"), "leaks").distinct()))
+    gathered = F.flatten(F.collect_list("leaks")).alias("leaks")
+    return store(together(found).frame.groupBy("digest").agg(gathered))
 
 
 @dataclass(frozen=True)
@@ -153,8 +188,7 @@ class SeedIndex:
         scores, starts, lasts = smith_waterman(
             _padded(self.words, item_firsts, item_ends, 0), _padded(words.hashes, firsts, ends, 1)
         )
-        needed = self.matching.min_similarity * (item_ends - item_firsts)
-        leaked = scores >= MATCH * np.minimum(needed, self.matching.enough_words)
+        leaked = scores >= self.matching.least_scores(item_ends - item_firsts)
         rows = [words.text_at(firsts), items, scores, firsts + starts, firsts + lasts]
         return np.stack(rows)[:, leaked]
 

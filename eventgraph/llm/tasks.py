@@ -34,6 +34,11 @@ def text_of(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(value.cast("string")), F.lit(""))
 
 
+def digest_of(column: Column | str) -> Column:
+    """The 32 bytes of SHA-256 by which a text is known wherever it occurs."""
+    return F.unhex(F.sha2(text_of(column), 256))
+
+
 def blocks(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut strings or lists into runs of at most ``size`` elements; a longer one stays whole."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
