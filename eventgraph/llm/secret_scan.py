@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventgraph.llm.tasks import Batches, by_partition, text_of
+from eventgraph.llm.tasks import Batches, by_partition, digest_of, text_of
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.reshape import no_rows, unused_name
 from eventgraph.scratch import store
@@ -64,10 +64,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A PEM key runs to its closing line, whatever headers, quotes or escapes lie between. One that was
+# cut off runs as far as lines of base64 follow, their breaks written out or escaped.
+PEM_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY( BLOCK)?-----"
+PEM_REST = rf"[^-]*(-[^-]+)*-----END {PEM_LABEL}"
+PEM_LINES = r"((\s|\\[nr])+[A-Za-z0-9+/=]{4,})*"
 # PEM private keys, JSON Web Tokens, bearer tokens, and passwords in URLs.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(\s+[A-Za-z0-9+/=]{4,})*"),
+    Rule("private_key", f"-----BEGIN {PEM_LABEL}({PEM_REST}|{PEM_LINES})"),
     Rule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"(?i)authorization: {0,4}bearer [\w.~+/=-]{16,}"),
     Rule("url_password", r"://[^\s/:@]{1,200}:[^\s/@]{3,200}@"),
@@ -95,7 +100,7 @@ def scan_secrets(
     """
     spark, rules = versions.sparkSession, list(dict.fromkeys(rules))
     blob = unused_name(versions, "blob")
-    addressed = versions.withColumn(blob, F.unhex(F.sha2(text_of(text), 256)))
+    addressed = versions.withColumn(blob, digest_of(text))
     addresses = store(addressed.select(blob)).frame
     wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
 
