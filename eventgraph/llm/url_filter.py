@@ -2,10 +2,13 @@
 
 The rules become a sorted array of 64-bit xxhash digests beside their full strings, in files that
 tasks memory-map. All tasks of a machine share one copy, of which only the touched pages are read.
+
+The array is probed twice. A host's own entry tells how long the paths of its rules are, and only
+those prefixes of a URL's path are then looked up. So the work per URL does not grow with the list.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from typing import Self
@@ -19,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgraph.llm import storage
-from eventgraph.llm.arrays import owners_of, ranges, structs
+from eventgraph.llm.arrays import lists, owners_of, ranges
 from eventgraph.llm.tasks import Batches, by_batch, by_partition, text_of
-from eventgraph.operators.reshape import unused_name
+from eventgraph.operators.reshape import union_all, unused_name
 from eventgraph.sources import files
 
 ALLOW, BLOCK = "allow", "block"
@@ -30,37 +33,43 @@ BATCHES_PER_SHARD = 64
 MAX_COPIED_BYTES = 16 * 1024**3
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
+FIELDS = {"lengths": pa.list_(pa.int32()), "verdict": pa.string()}
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The files of an index, and the numbers of host labels and path characters of its rules."""
+    """The files of an index, and the numbers of labels that its hosts have.
+
+    The key of a host is its name, and that of a rule has a slash between host and path.
+    """
 
     shards: Sequence[dict]
-    shapes: Sequence[Sequence[int]]
+    depths: Sequence[int]
 
     @classmethod
     def build(cls, rules: DataFrame, folder: str) -> Self:
         """Index a table of ``host``, ``path`` and ``verdict`` in a folder that executors share.
 
-        A null path is empty, and so covers the whole host. Rows without a host, or with a verdict
-        other than allow or block, are left out. Of equal rules that disagree, block wins. The new
-        index takes effect when it is complete; readers of an earlier one are not disturbed.
+        A null path is empty, and so covers the whole host. Rules whose host is empty or has a
+        slash, or whose verdict is neither allow nor block, are left out. Of equal rules that
+        disagree, block wins. The new index takes effect when it is complete; readers of an earlier
+        one are not disturbed.
         """
         spark = rules.sparkSession
         folder = files.qualified(spark, folder)
-        host, path = _lower_case(text_of("host")), text_of("path")
-        usable = rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK))
-        shapes = usable.select(_labels(host), F.length(path)).distinct()
-        entries = (
-            usable.groupBy(F.concat(host, F.lit("/"), path).alias("key"))
-            .agg(F.max("verdict").alias("verdict"))
-            .withColumn("digest", digest("key"))
-            .orderBy("digest")
+        named = rules.withColumns({"host": _lower_case(text_of("host")), "path": text_of("path")})
+        usable = named.where(F.col("host").rlike("^[^/]+$") & F.col("verdict").isin(ALLOW, BLOCK))
+        of_hosts = usable.groupBy(F.col("host").alias("key")).agg(
+            F.collect_set(F.length("path")).alias("lengths")
         )
+        of_rules = usable.groupBy(F.concat_ws("/", "host", "path").alias("key")).agg(
+            F.max("verdict").alias("verdict")
+        )
+        entries = union_all([of_hosts, of_rules]).withColumn("digest", digest("key")).sort("digest")
         schema = "path string, first bigint, last bigint, bytes bigint"
         shards = by_partition(lambda batches: _write_shards(batches, folder), entries, schema)
-        index = cls([row.asDict() for row in shards.collect()], sorted(map(list, shapes.collect())))
+        depths = usable.agg(F.sort_array(F.collect_set(_labels(F.col("host"))))).first()[0]
+        index = cls([row.asDict() for row in shards.collect()], depths)
         files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(index)))
         return index
 
@@ -83,19 +92,20 @@ def judge_urls(
     shards = _within_reach(pages.sparkSession, index.shards)
     host = _lower_case(F.regexp_extract(text_of(url), URL_PARTS, 1))
     parsed = pages.withColumns({"host": host, "path": F.regexp_extract(text_of(url), URL_PARTS, 2)})
-    keys, best = unused_name(parsed, "keys"), unused_name(parsed, "best")
-
-    def decide(candidates: pa.Array, digests: pa.Array) -> pa.Array:
-        return _longest_rules(shards, candidates, digests)
-
-    returns = "struct<key: string, verdict: string>"
-    decided = by_batch(decide, returns, F.col(keys), F.transform(keys, digest))
+    working = [unused_name(parsed, name) for name in ("domains", "lengths", "keys", "verdicts")]
+    domains, lengths, keys, verdicts = working
+    probed = (
+        parsed.withColumn(domains, _domains(index.depths))
+        .withColumn(lengths, _looked_up(shards, domains, "lengths"))
+        .withColumn(keys, F.flatten(F.zip_with(domains, lengths, _rule_keys)))
+        .withColumn(verdicts, _looked_up(shards, keys, "verdict"))
+        .withColumn("rule", F.array_max(F.zip_with(keys, verdicts, _ranked)))
+    )
     outcome = {
-        "rule": F.array_join(F.split(F.col(best)["key"], "/", 2), ""),
-        "verdict": F.coalesce(F.col(best)["verdict"], F.lit(otherwise)),
+        "rule": F.array_join(F.split("rule.key", "/", 2), ""),
+        "verdict": F.coalesce("rule.verdict", F.lit(otherwise)),
     }
-    probed = parsed.withColumn(keys, _candidates(index.shapes)).withColumn(best, decided)
-    return probed.withColumns(outcome).drop(keys, best)
+    return probed.withColumns(outcome).drop(*working)
 
 
 def digest(key: Column | str) -> Column:
@@ -111,22 +121,26 @@ def _labels(host: Column) -> Column:
     return F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
 
 
-def _candidates(shapes: Sequence[Sequence[int]]) -> Column:
-    """The key of the one rule of each shape that would fit the row, shorter hosts first.
+def _domains(depths: Sequence[int]) -> Column:
+    """The row's host and the domains above it, as far as any rule has that many labels."""
+    host = F.col("host")
+
+    def domain(depth: Column) -> Column:
+        return F.call_function("substring_index", host, F.lit("."), -depth)
+
+    return F.array_distinct(F.transform(F.lit(list(depths)).cast("array<int>"), domain))
 
-    A slash, which no host has, parts the host from the path.
-    """
-    host, path = F.col("host"), F.col("path")
 
-    def possible(shape: Column) -> Column:
-        return (shape[0] <= _labels(host)) & (shape[1] <= F.length(path))
+def _rule_keys(domain: Column, lengths: Column) -> Column:
+    """For each length of a domain's paths, the key of the one rule that would fit the row."""
+    fitting = F.filter(F.coalesce(lengths, F.array()), lambda length: length <= F.length("path"))
+    return F.transform(fitting, lambda length: F.concat_ws("/", domain, F.left("path", length)))
 
-    def key(shape: Column) -> Column:
-        domain = F.call_function("substring_index", host, F.lit("."), -shape[0])
-        return F.concat(domain, F.lit("/"), F.left(path, shape[1]))
 
-    listed = F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>")
-    return F.transform(F.filter(listed, possible), key)
+def _ranked(key: Column, verdict: Column) -> Column:
+    """A listed rule in a form that sorts by its length and then by its host's; else null."""
+    ranks = (F.length(key).alias("length"), F.instr(key, "/").alias("host_length"))
+    return F.when(verdict.isNotNull(), F.struct(*ranks, key.alias("key"), verdict.alias("verdict")))
 
 
 def _write_shards(batches: Batches, folder: str) -> Batches:
@@ -157,24 +171,24 @@ def _mapped(uri: str) -> pa.RecordBatch:
     return pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
 
 
-def _longest_rules(shards: Sequence[dict], candidates: pa.Array, digests: pa.Array) -> pa.Array:
-    """Per row, the longest candidate that is a rule, with its verdict."""
-    keys, rows = candidates.flatten(), pc.list_parent_indices(candidates).to_numpy()
-    listed, blocked = _probe(shards, keys, digests.flatten().to_numpy())
-    hits = np.flatnonzero(listed)
-    best = np.full(len(candidates), -1)
-    lengths = pc.utf8_length(keys.take(hits)).to_numpy().astype(np.int64)
-    np.maximum.at(best, rows[hits], lengths << 32 | hits)
-    winners = pa.array(best & 0xFFFFFFFF, mask=best < 0)
-    verdicts = pc.if_else(pa.array(blocked).take(winners), BLOCK, ALLOW)
-    return structs(key=keys.take(winners), verdict=verdicts)
+def _looked_up(shards: Sequence[dict], keys: str, field: str) -> Column:
+    """For each key in a column of lists: a field of its entry, or null if it has none."""
+
+    def fetch(candidates: pa.Array, digests: pa.Array) -> pa.Array:
+        wanted, values = candidates.flatten(), [pa.nulls(1, FIELDS[field])]
+        places = np.zeros(len(wanted), np.int64)
+        for listed, entries in _probe(shards, wanted, digests.flatten().to_numpy()):
+            places[listed] = sum(map(len, values)) + np.arange(len(listed))
+            values.append(entries[field].cast(FIELDS[field]))
+        return lists(candidates.value_lengths().to_numpy(), pa.concat_arrays(values).take(places))
+
+    return by_batch(fetch, pa.list_(FIELDS[field]), F.col(keys), F.transform(keys, digest))
 
 
 def _probe(
     shards: Sequence[dict], keys: pa.Array, digests: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are listed, and which blocked. Every entry with a key's digest is compared."""
-    listed, blocked = np.zeros((2, len(keys)), bool)
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Per shard: which keys it has, and their entries. Each with a key's digest is compared."""
     order = np.argsort(digests)
     ascending = digests[order]
     for shard in shards:
@@ -186,6 +200,4 @@ def _probe(
         alike = np.searchsorted(stored, digests[asked], "right") - first
         asked, found = asked[owners_of(alike)], entries.take(ranges(first, alike))
         same = pc.equal(found["key"], keys.take(asked)).to_numpy(zero_copy_only=False)
-        listed[asked[same]] = True
-        blocked[asked[same]] = pc.equal(found["verdict"].filter(same), BLOCK)
-    return listed, blocked
+        yield asked[same], found.filter(same)
