@@ -4,7 +4,7 @@ The index is a Parquet table with each record's file, offset, length, URL and di
 it with ordinary filters and joins; only the bytes of the selected records are then fetched.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventgraph.llm import storage
+from eventgraph.llm.http_bodies import body_text
 from eventgraph.llm.tasks import BATCH_BYTES, Batches, by_partition, text_of
 from eventgraph.llm.warc_records import Record, escaped_url, records_in, sha1_base32
 from eventgraph.operators.joins import HotKeys, lookup
@@ -46,6 +47,7 @@ DESCRIPTION = {
 LOCATION = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 INDEX = pa.schema(LOCATION | DESCRIPTION)
 RECORDS = pa.schema(DESCRIPTION | {"payload": pa.binary()})
+TEXTS = pa.schema({"record_id": pa.string(), "html": pa.string()})
 
 
 def write_warc(
@@ -122,29 +124,29 @@ def read_records(selected: DataFrame, gap_bytes: int = GAP_BYTES) -> DataFrame:
     null ``payload``, but the size and digest of the full one. A row selected twice gives its
     record twice, and a row without a location gives none. A damaged record is an error.
     """
-    wanted = selected.select(*LOCATION).dropna()
-    region = F.floor(F.col("offset") / REGION_BYTES)
-    placed = wanted.repartition(shuffle_partitions(selected.sparkSession), "file", region)
-
-    def fetch(batches: Batches) -> Batches:
-        requests = coalesce_ranges(_rows(batches), gap_bytes)
-        return _batches(chain.from_iterable(map(_read_request, requests)), RECORDS)
+    return _fetched(selected, _with_payload, RECORDS, gap_bytes)
 
-    return by_partition(fetch, placed.sortWithinPartitions("file", "offset"), RECORDS)
 
-
-def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
+def read_pages(selected: DataFrame, index: DataFrame, gap_bytes: int = GAP_BYTES) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of the selected index rows, following revisits.
 
-    Each payload is fetched once. The html is null if the index lacks the response revisited.
+    A revisit leads to the record that it names, or else to one with its payload digest. Each
+    payload is fetched once, and decoded by :func:`body_text`. The html is null if that fails, or if
+    the index lacks the response revisited.
     """
-    holder = F.coalesce("refers_to_record", "record_id").alias("record_id")
-    wanted = selected.select("page_id", "url", holder)
-    responses = index.where(F.col("record_type") == RESPONSE).dropDuplicates(["record_id"])
-    needed = responses.join(wanted.select("record_id").distinct(), "record_id", "semi")
-    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
-    payloads = store(read_records(needed).select("record_id", html))
-    return lookup(wanted, payloads, ["record_id"], "left").drop("record_id")
+    is_revisit = F.col("record_type") == REVISIT
+    responses = index.where(F.col("record_type") == RESPONSE)
+    unnamed = selected.where(is_revisit & F.isnull("refers_to_record")).select("payload_digest")
+    by_digest = responses.groupBy("payload_digest").agg(F.min("record_id").alias("twin"))
+    twins = store(by_digest.join(unnamed.distinct(), "payload_digest", "semi"))
+    holder = F.coalesce("refers_to_record", F.when(is_revisit, F.col("twin")), "record_id")
+    described = lookup(selected.select(*DESCRIPTION), twins, ["payload_digest"], "left")
+    wanted = described.select("page_id", "url", holder.alias("record_id"))
+    needed = responses.dropDuplicates(["record_id"]).join(
+        wanted.select("record_id").distinct(), "record_id", "semi"
+    )
+    texts = store(_fetched(needed, _with_text, TEXTS, gap_bytes))
+    return lookup(wanted, texts, ["record_id"], "left").drop("record_id")
 
 
 def coalesce_ranges(entries: Iterable[dict], gap_bytes: int) -> Iterator[list[dict]]:
@@ -163,15 +165,37 @@ def coalesce_ranges(entries: Iterable[dict], gap_bytes: int) -> Iterator[list[di
         yield request
 
 
-def _read_request(entries: list[dict]) -> Iterator[dict]:
+def _fetched(
+    selected: DataFrame, row_of: Callable[[Record], dict], schema: pa.Schema, gap_bytes: int
+) -> DataFrame:
+    """A row for the record at each selected location. A task reads whole regions of files."""
+    wanted = selected.select(*LOCATION).dropna()
+    region = F.floor(F.col("offset") / REGION_BYTES)
+    placed = wanted.repartition(shuffle_partitions(selected.sparkSession), "file", region)
+
+    def fetch(batches: Batches) -> Batches:
+        requests = coalesce_ranges(_rows(batches), gap_bytes)
+        return _batches(map(row_of, chain.from_iterable(map(_read_request, requests))), schema)
+
+    return by_partition(fetch, placed.sortWithinPartitions("file", "offset"), schema)
+
+
+def _read_request(entries: list[dict]) -> Iterator[Record]:
     start, end = entries[0]["offset"], entries[-1]["offset"] + entries[-1]["length"]
     with storage.open_ranges(entries[0]["file"]) as archive:
         data = archive.read_at(end - start, start)
     for entry in entries:
         at = entry["offset"] - start
-        record = Record.from_member(data[at : at + entry["length"]])
-        about = _describe(record)
-        yield {**about, "payload": record.http()[1] if about["record_type"] == RESPONSE else None}
+        yield Record.from_member(data[at : at + entry["length"]])
+
+
+def _with_payload(record: Record) -> dict:
+    about = _describe(record)
+    return {**about, "payload": record.http()[1] if about["record_type"] == RESPONSE else None}
+
+
+def _with_text(record: Record) -> dict:
+    return {"record_id": record.fields.get("warc-record-id"), "html": body_text(*record.http())}
 
 
 def _record(page: dict, date: str) -> Record:
@@ -245,7 +269,7 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += ROW_BYTES + len(row.get("payload") or b"")
+        size += ROW_BYTES + len(row.get("payload") or row.get("html") or "")
         if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0
