@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.algorithms.edges import vertices_of, with_ends
-from eventgraph.operators.joins import fits_broadcast, lookup
+from eventgraph.operators.joins import HotKeys, fits_broadcast, lookup
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.reshape import no_rows, union_all
-from eventgraph.scratch import Sized, Stored, store, together
+from eventgraph.scratch import Sized, Stored, store, tidy, together
 from eventgraph.session import spread
 
 # The promised error must be at least this many standard errors of the least certain estimate.
@@ -88,7 +88,7 @@ def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
     levels = []
     while True:
         marked = arrived.withColumn("fresh", fresh).withColumn("seen", F.expr("seen | fresh"))
-        level = store(marked, frontier="fresh <> 0")
+        level = store(marked, frontier="fresh <> 0", compact=True)
         if not level.frontier.rows:
             level.discard()
             return levels
@@ -98,6 +98,7 @@ def _search(arcs: Stored, sources: DataFrame) -> list[Stored]:
         arrived = summed.selectExpr("block", "id", "seen", *unseen)
 
 
+@tidy
 def _credit(arcs: Stored, levels: list[Stored]) -> list[Stored]:
     """Walk the levels backwards, crediting each ``id`` for the shortest paths through it.
 
@@ -113,16 +114,38 @@ def _credit(arcs: Stored, levels: list[Stored]) -> list[Stored]:
         f"{' + '.join(f'{each} * {each}' for each in earned)} AS credit_squares",
     ]
     onward = no_rows(arcs.frame.sparkSession, ", ".join(f"{name} double" for name in worths))
-    credited = []
+    ends = () if fits_broadcast(arcs) else ("src", "dst")
+    credited, hot = [], {end: HotKeys.of(arcs.frame, [end]) for end in ends}
     for level in reversed(levels[1:]):
+        if credited and fits_broadcast(arcs):
+            onward = _across(arcs, credited[-1], worths, "dst", "src")
+        elif credited:
+            onward = _back_to(level.frontier, arcs, credited[-1], worths, hot)
         summed = union_all([level.frontier.frame, onward]).groupBy("block", "id").agg(*sums)
-        settled = summed.where("fresh <> 0").selectExpr("block", "id", *results)
-        credited.append(level.replaced_by(settled))
-        onward = _across(arcs, credited[-1], worths, "dst", "src")
+        settled = summed.where("fresh <> 0").selectExpr("block", "id", "fresh", *results)
+        credited.append(store(settled, compact=True))
+        level.discard()
     levels[0].discard()
     return credited
 
 
+def _back_to(
+    nearer: Sized, arcs: Stored, states: Sized, carried: list[str], hot: dict[str, HotKeys]
+) -> DataFrame:
+    """Carry columns from the states back to the ``nearer`` level, along shortest paths only.
+
+    Most arcs into a vertex lie on no shortest path. Each arc first learns which searches are
+    ``waiting`` at its start, so that nothing is shuffled that would be dropped on arrival.
+    """
+    searches = F.expr("map_from_entries(collect_list(struct(int(block), int(fresh)))) AS waiting")
+    waiting = store(nearer.frame.groupBy(F.col("id").alias("src")).agg(searches), compact=True)
+    awaited = lookup(arcs.frame, waiting, ["src"], key_source=hot["src"])
+    at_end = states.select("block", "fresh", *carried, dst="id")
+    moved = lookup(awaited, at_end, ["dst"], key_source=hot["dst"])
+    useful = moved.where("(try_element_at(waiting, int(block)) & fresh) <> 0")
+    return useful.selectExpr("block", "src AS id", *carried)
+
+
 def _across(arcs: Stored, states: Sized, carried: list[str], near: str, far: str) -> DataFrame:
     """Carry columns from each state's ``id`` over the arcs that have it as their ``near`` end."""
     at_end = states.select("block", *carried, **{near: "id"})
