@@ -1,14 +1,19 @@
 """Vertex embeddings by diffusing random vectors over the graph (FastRP; Chen et al., 2019)."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventgraph.algorithms.edges import both_ways
-from eventgraph.operators.joins import RepeatedLookup
-from eventgraph.operators.reshape import union_all
+from eventgraph.operators.joins import lookup
 from eventgraph.scratch import store
+from eventgraph.session import shuffle_partitions
+
+# A vertex with more arcs than this is a hub.
+HUB_ARCS = 64
 
 
 def embed(
@@ -19,29 +24,45 @@ def embed(
     ``edges`` have a positive ``weight`` and count in both directions. Each vertex starts with
     random signs drawn from its name. A step replaces every vector by the weighted sum over the
     vertex and its neighbours, in which hubs count for less; the steps' results are added up.
+
+    Vectors are far larger than arcs, so they stay in the partition of their vertex, beside its
+    outgoing arcs. The arcs of hubs lie with their targets instead, and look the hubs' vectors up.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     loops = vertices.selectExpr("vertex AS src", "vertex AS dst", "1 AS weight")
-    arcs = store(both_ways(edges).select("src", "dst", "weight").unionByName(loops)).frame
+    links = both_ways(edges).select("src", "dst", "weight")
+    arcs = store(links.unionByName(loops), compact=True).frame
     signs = [f"if(xxhash64({seed}, '{axis}', vertex) < 0, -1D, 1D) AS {axis}" for axis in axes]
-    degrees = arcs.groupBy(F.expr("src AS vertex")).agg(F.sum("weight").alias("degree"))
-    states = [store(degrees.selectExpr("*", *signs))]
-    with RepeatedLookup(arcs, ["src"]) as outgoing:
-        for _ in range(steps):
+    tasks = shuffle_partitions(arcs.sparkSession)
+    degree = [F.sum("weight").alias("degree"), (F.count("*") > HUB_ARCS).alias("is_hub")]
+    sums = [F.expr(f"sum(share * {axis}) AS {axis}") for axis in axes]
+    with ExitStack() as cleanup:
+
+        def cached(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.persist().unpersist)
+            return rows
+
+        degrees = cached(arcs.groupBy(F.expr("src AS vertex")).agg(*degree))
+        hubs = store(degrees.where("is_hub").selectExpr("vertex AS src"))
+        from_hubs = cached(lookup(arcs, hubs, ["src"], "semi").repartition(tasks, "dst"))
+        from_others = cached(lookup(arcs, hubs, ["src"], "anti").repartition(tasks, "src"))
+        state, layers = degrees.selectExpr("*", *signs), []
+        for step in range(steps):
+            senders = state.withColumnRenamed("vertex", "src")
+            offers = lookup(from_hubs, store(senders.where("is_hub")), ["src"])
             summed = (
-                outgoing.join(states[-1].select("degree", *axes, src="vertex"))
+                offers.unionByName(from_others.join(senders.hint("merge"), "src"))
                 .withColumn("share", F.expr("weight / sqrt(degree)"))
                 .groupBy(F.expr("dst AS vertex"))
-                .agg(
-                    F.sum("weight").alias("degree"),
-                    *[F.expr(f"sum(share * {axis}) AS {axis}") for axis in axes],
-                )
+                .agg(*degree, *sums)
             )
-            states.append(store(_unit_length(summed, axes)))
-    layers = union_all(state.frame for state in states[1:])
-    added = layers.groupBy("vertex").agg(*[F.expr(f"sum({axis}) AS {axis}") for axis in axes])
-    vector = F.array(*axes).cast("array<float>")
-    return _unit_length(added, axes).select("vertex", vector.alias("embedding"))
+            state = cached(_unit_length(summed, axes))
+            layers.append(state.select("vertex", F.struct(*axes).alias(f"step{step}")))
+        joined = reduce(lambda left, right: left.join(right.hint("merge"), "vertex"), layers)
+        totals = [" + ".join(f"step{n}.{axis}" for n in range(steps)) for axis in axes]
+        added = joined.selectExpr("vertex", *totals).toDF("vertex", *axes)
+        vector = F.array(*axes).cast("array<float>")
+        return store(_unit_length(added, axes).select("vertex", vector.alias("embedding"))).frame
 
 
 def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
