@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from eventgraph.model.mapping import EntityType, Graph, GraphMapping
 from eventgraph.model.schema import DEFAULT_STYLE, RdfStyle
 from eventgraph.operators.duplicates import OCCURRENCES
-from eventgraph.operators.entities import number_entities
+from eventgraph.operators.entities import number_entities, prepare_ids
 from eventgraph.operators.joins import lookup
 from eventgraph.operators.reshape import union_all
 from eventgraph.operators.triples import recount_text
 from eventgraph.plans.build import Sources, entity_mentions, entity_nodes, event_nodes
 from eventgraph.plans.export import write_graph
-from eventgraph.scratch import Sized, measure
+from eventgraph.scratch import COMPACT_PARQUET, Sized, measure
 from eventgraph.scratch import store as scratch_table
 from eventgraph.session import concurrently, spread
 from eventgraph.sources import files
@@ -107,9 +107,10 @@ def _extend_ids(
     mentioned: DataFrame, entity: EntityType, stored: DataFrame | None, last_id: int
 ) -> _Ids:
     added = number_entities(mentioned, entity.keys, stored, first=last_id + 1)
-    if stored is None:
-        return _Ids(added, added)
-    return _Ids(added, measure(added.frame.unionByName(stored.select(*added.frame.columns))))
+    everyone = added
+    if stored is not None:
+        everyone = measure(added.frame.unionByName(stored.select(*added.frame.columns)))
+    return _Ids(added, prepare_ids(everyone, mentioned))
 
 
 def _recounts_path(store: str, type_name: str, run: int) -> str:
@@ -131,7 +132,8 @@ def _without_stored(nodes: DataFrame, stored: DataFrame) -> tuple[DataFrame, Dat
 def _write_nodes(nodes: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write a node table, which fixes its ids; return it as written, and its greatest id or 0."""
     seen = Observation()
-    nodes.observe(seen, F.max("node_id").alias("last")).write.parquet(path, mode="overwrite")
+    observed = nodes.observe(seen, F.max("node_id").alias("last"))
+    observed.write.options(**COMPACT_PARQUET).parquet(path, mode="overwrite")
     return nodes.sparkSession.read.schema(nodes.schema).parquet(path), seen.get["last"] or 0
 
 
