@@ -205,13 +205,15 @@ def with_children(parents: Sized, children: DataFrame, keys: Sequence[str]) -> D
 class RepeatedLookup:
     """A :func:`lookup` of the same rows in one table after another, as iterations need it.
 
-    While the tables can be broadcast, the rows are never shuffled. Beyond that they are salted,
-    partitioned and cached once, and only the tables move.
+    Every broadcast passes through the driver, so all tables together get the allowance of one.
+    While that lasts, the rows are never shuffled. Beyond it they are salted, partitioned and cached
+    once, and only the tables move.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows = rows
         self._keys = list(keys)
+        self._sent = 0
         self._hot: HotKeys | None = None
         self._placed: DataFrame | None = None
 
@@ -224,7 +226,8 @@ class RepeatedLookup:
 
     def join(self, table: Sized) -> DataFrame:
         """Inner-join the rows to ``table``."""
-        if fits_broadcast(table):
+        if self._sent + table.size <= _memory_limit(table):
+            self._sent += table.size
             return self._rows.join(F.broadcast(table.frame), self._keys)
         salted = [*self._keys, SALT]
         if self._placed is None:
