@@ -14,8 +14,8 @@ from eventgraph.sources.text_files import read_text
 
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "is_edge", "datatype")
 
-# Compressing is most of an export's work, and the fastest level already shrinks RDF eightfold.
-GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# RDF repeats long phrases, which the fastest levels match only in part. Higher ones gain little.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FIVE"}
 # A gzip file is read by a single task, so a writer starts a new file after this many rows.
 ROWS_PER_FILE = 2_000_000
 
