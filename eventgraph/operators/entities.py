@@ -1,7 +1,7 @@
 """Find the entities that logs mention, give them ids, and replace their names by those ids."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventgraph.model.mapping import Edge, Mention
 from eventgraph.operators.joins import HotKeys, fits_broadcast, lookup
+from eventgraph.operators.labels import LabelNumbers
 from eventgraph.operators.numbering import dense_ids
 from eventgraph.operators.pairs import PackedPairs, pack_pairs
 from eventgraph.operators.reshape import stack, union_all
@@ -22,6 +23,19 @@ class CountedIds(Sized):
     hot: HotKeys
 
 
+@dataclass(frozen=True)
+class PackedNames(Sized):
+    """The ids of names that fit a broadcast once those with the same stem share a row."""
+
+    numbers: LabelNumbers
+
+    def resolve(self, rows: DataFrame, edges: Sequence[Edge]) -> DataFrame:
+        """Add each edge's column with the id of its name, by an inner join."""
+        for edge in edges:
+            rows = self.numbers.attach(rows, {edge.keys[0]: edge.column}, None)
+        return rows.dropna(subset=[edge.column for edge in edges])
+
+
 def mentions_of(
     sources: Mapping[str, DataFrame],
     mentions: Iterable[Mention],
@@ -59,13 +73,15 @@ def number_entities(
 def prepare_ids(ids: Sized, mentioned: DataFrame) -> Sized:
     """An entity type's ids in the form in which :func:`resolve_edges` moves the fewest rows.
 
-    Pairs that are too many to broadcast are packed. Hot keys come from the numbers of
+    Names and pairs that are too many to broadcast are packed. Hot keys come from the numbers of
     ``_mentions``, which saves a scan of a source for every edge that is resolved.
     """
     if fits_broadcast(ids):
         return ids
     keys = ids.frame.columns[1:]
     named = mentioned.select(*keys, "_mentions").dropna()
+    if len(keys) == 1 and (packed := _pack_names(ids)):
+        return packed
     if len(keys) == 2 and (packed := pack_pairs(ids, named)):
         return packed
     counts = named.groupBy(*keys).agg(F.sum("_mentions").alias("_mentions"))
@@ -73,6 +89,18 @@ def prepare_ids(ids: Sized, mentioned: DataFrame) -> Sized:
     return CountedIds(ids.frame, ids.rows, ids.size, hot)
 
 
+def _pack_names(ids: Sized) -> PackedNames | None:
+    """None unless the names are text, and so alike that they can be broadcast when packed."""
+    (number, _), (name, kind) = ids.frame.dtypes
+    if kind != "string":
+        return None
+    numbers = LabelNumbers.of(ids.select(name, number))
+    if numbers.packed is None or not fits_broadcast(numbers.packed.packed):
+        return None
+    broadcast = replace(numbers, packed=replace(numbers.packed, least_edges=1))
+    return PackedNames(ids.frame, ids.rows, ids.size, broadcast)
+
+
 def resolve_edges(
     rows: DataFrame,
     edges: Iterable[Edge],
@@ -89,7 +117,7 @@ def resolve_edges(
     resolved = rows
     for target, alike in groupby(edges, lambda edge: edge.target):
         table = ids[target]
-        if isinstance(table, PackedPairs):
+        if isinstance(table, PackedNames | PackedPairs):
             resolved = table.resolve(resolved, list(alike))
             continue
         hot = table.hot if isinstance(table, CountedIds) else key_source

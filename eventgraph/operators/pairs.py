@@ -58,16 +58,17 @@ class PackedPairs(Sized):
     layout: _Layout
     packed: Sized
     hot: HotKeys | None
+    least_edges: int = 2
 
     def resolve(self, rows: DataFrame, edges: Sequence[Edge], how: str = "inner") -> DataFrame:
         """Add each edge's column with the id of its pair, by an inner or a left join.
 
-        Every broadcast passes through the driver, so one is spent only on rows with several edges.
-        Those rows may be read twice.
+        Every broadcast passes through the Spark driver, so one is spent only on rows that have
+        ``least_edges``. Rows with several edges may be read twice.
         """
         for edge in edges:
             rows = self.layout.locate(rows, edge, how)
-        method = lookup if len(edges) > 1 else shuffled_lookup
+        method = lookup if len(edges) >= self.least_edges else shuffled_lookup
         fetch = partial(self._fetch, join=partial(method, how=how, key_source=self.hot or rows))
         singly = [[edge] for edge in edges]
         if len(edges) == 1 or fits_broadcast(self.packed):
