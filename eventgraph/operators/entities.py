@@ -60,11 +60,26 @@ def distinct_entities(mentioned: DataFrame, keys: Sequence[str]) -> DataFrame:
     return mentioned.select(*keys).dropna().distinct()
 
 
+def _counted_entities(mentioned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    named = mentioned.select(*keys, "_mentions").dropna()
+    if len(named.columns) == len(mentioned.columns):
+        return named
+    return named.groupBy(*keys).agg(F.sum("_mentions").alias("_mentions"))
+
+
 def number_entities(
-    mentioned: DataFrame, keys: Sequence[str], known: DataFrame | None = None, first: int = 1
+    mentioned: DataFrame,
+    keys: Sequence[str],
+    known: DataFrame | None = None,
+    first: int = 1,
+    counted: bool = False,
 ) -> Stored:
-    """The ``node_id`` and keys of the entities not yet ``known``, numbered in order of name."""
-    entities = distinct_entities(mentioned, keys)
+    """The ``node_id`` and keys of the entities not yet ``known``, numbered in order of name.
+
+    ``counted`` says that the mentions are distinct already, each with its number of ``_mentions``.
+    Every entity then keeps the sum of these.
+    """
+    entities = (_counted_entities if counted else distinct_entities)(mentioned, keys)
     if known is not None:
         entities = entities.join(known, list(keys), "anti")
     return dense_ids(entities, keys, first=first)

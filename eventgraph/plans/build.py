@@ -60,7 +60,7 @@ def entity_mentions(
     alone = len(entities) == 1
     mentioned = mentions_of(sources, mapping.mentions, entities[0].keys if alone else None)
     counted = mentioned.groupBy(*mentioned.columns).agg(F.count("*").alias("_mentions"))
-    return counted if alone else store(counted).frame
+    return counted if alone else store(counted, compact=True).frame
 
 
 def entity_ids(
@@ -72,7 +72,8 @@ def entity_ids(
     mentioned = entity_mentions(mapping, sources, entities)
 
     def number(entity: EntityType) -> tuple[str, Sized]:
-        ids = number_entities(mentioned, entity.keys)
+        numbered = number_entities(mentioned, entity.keys, counted=True)
+        ids = numbered.select("node_id", *entity.keys)
         logger.info("Numbered %d %s nodes", ids.rows, entity.name)
         return entity.name, prepare_ids(ids, mentioned)
 
