@@ -75,7 +75,7 @@ def entity_ids(
         numbered = number_entities(mentioned, entity.keys, counted=True)
         ids = numbered.select("node_id", *entity.keys)
         logger.info("Numbered %d %s nodes", ids.rows, entity.name)
-        return entity.name, prepare_ids(ids, mentioned)
+        return entity.name, prepare_ids(ids, numbered.frame)
 
     return dict(concurrently(mentioned.sparkSession, number, entities))
 
