@@ -2,7 +2,7 @@
 
 All members of an owner share one row, in which each takes four bytes. That table can be broadcast
 for several times as many pairs. Beyond that, a row whose pairs have the same owner finds them all
-in a single shuffle.
+in a single shuffle. Members that are too many to give them such short codes are listed by name.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from eventgraph.model.mapping import Edge
 from eventgraph.operators.joins import (
@@ -34,17 +35,27 @@ _ROW_KEYS = ["owner", "_slice_id"]
 
 @dataclass(frozen=True)
 class _Layout:
-    """The ``code`` of every ``member``, and each ``owner`` that is ``sliced``."""
+    """The ``code`` of every ``member``, and each ``owner`` that needs several ``slices``.
 
-    codes: Sized
+    Without ``codes``, a member stands for itself and its hash chooses the slice.
+    """
+
+    codes: Sized | None
     sliced: Sized
+    member_type: DataType
 
     def locate(self, rows: DataFrame, edge: Edge, how: str = "inner") -> DataFrame:
         """Add the code of the member that an edge names, and the slice in which to look for it."""
         (owner, member), code, part = edge.keys, f"_code_{edge.column}", f"_slice_{edge.column}"
-        rows = lookup(rows, self.codes.select(**{member: "member", code: "code"}), [member], how)
-        rows = lookup(rows, self.sliced.select(**{owner: "owner", part: "sliced"}), [owner], "left")
-        return rows.withColumn(part, F.expr(f"if(`{part}`, `{code}` div {MEMBERS_PER_ROW}, 0)"))
+        if self.codes is None:
+            rows = rows.withColumn(code, F.col(member).cast(self.member_type))
+            chosen = f"pmod(xxhash64(`{code}`), `{part}`)"
+        else:
+            codes = self.codes.select(**{member: "member", code: "code"})
+            rows = lookup(rows, codes, [member], how).withColumn(code, F.col(code).cast("int"))
+            chosen = f"`{code}` div {MEMBERS_PER_ROW}"
+        rows = lookup(rows, self.sliced.select(**{owner: "owner", part: "slices"}), [owner], "left")
+        return rows.withColumn(part, F.expr(f"if(`{part}` IS NULL, 0, {chosen})"))
 
 
 @dataclass(frozen=True)
@@ -88,14 +99,14 @@ class PackedPairs(Sized):
         found = join(rows, table, keys)
         for edge in edges:
             code, part = f"_code_{edge.column}", f"_slice_{edge.column}"
-            place = f"int(nullif(array_position(_codes, int(`{code}`)), 0)) - 1"
+            place = f"int(nullif(array_position(_codes, `{code}`), 0)) - 1"
             pair_id = F.expr(f"if(_ids IS NULL, _first + {place}, _ids[{place}])")
             found = found.withColumn(edge.column, pair_id).drop(code, part)
         return found.drop(*content)
 
 
 def pack_pairs(ids: Sized, counts: DataFrame | None = None) -> PackedPairs | None:
-    """Pack a table of id, owner and member; None if even the members are too many to broadcast.
+    """Pack a table of id, owner and member; None if even the sliced owners cannot be broadcast.
 
     ``counts`` may list owners and members with numbers of rows that will look for those pairs.
     Without it, those rows are sampled for hot keys.
@@ -103,18 +114,21 @@ def pack_pairs(ids: Sized, counts: DataFrame | None = None) -> PackedPairs | Non
     if broadcast_limit(ids.frame.sparkSession) < 0:
         return None
     pairs = ids.frame.toDF("id", *_OWN.keys)
-    crowded = pairs.groupBy("owner").agg((F.count("*") > MEMBERS_PER_ROW).alias("sliced"))
+    crowded = pairs.groupBy("owner").agg(F.ceil(F.count("*") / MEMBERS_PER_ROW).alias("slices"))
     makers = [
         lambda: dense_ids(pairs.select("member").distinct(), ["member"], name="code"),
-        lambda: store(crowded.where("sliced")),
+        lambda: store(crowded.where("slices > 1")),
     ]
-    tables = concurrently(pairs.sparkSession, lambda make: make(), makers)
-    if not all(map(fits_broadcast, tables)):
-        for table in tables:
-            table.discard()
+    codes, sliced = concurrently(pairs.sparkSession, lambda make: make(), makers)
+    if not fits_broadcast(sliced):
+        codes.discard()
+        sliced.discard()
         return None
-    layout = _Layout(*tables)
-    listed = F.expr("sort_array(collect_list(struct(id, int(_code_id) AS code))) AS pairs")
+    if not fits_broadcast(codes):
+        codes.discard()
+        codes = None
+    layout = _Layout(codes, sliced, pairs.schema["member"].dataType)
+    listed = F.expr("sort_array(collect_list(struct(id, _code_id AS code))) AS pairs")
     grouped = layout.locate(pairs, _OWN).groupBy(*_ROW_KEYS).agg(listed)
     consecutive = "array_max(pairs.id) - pairs[0].id + 1 = size(pairs)"
     consecutive += " AND size(array_distinct(pairs.id)) = size(pairs)"
@@ -127,7 +141,8 @@ def pack_pairs(ids: Sized, counts: DataFrame | None = None) -> PackedPairs | Non
         ),
         compact=True,
     )
-    packed = replace(packed, size=packed.size - ids.rows * (FIELD_BYTES - CODE_BYTES))
+    if codes is not None:
+        packed = replace(packed, size=packed.size - ids.rows * (FIELD_BYTES - CODE_BYTES))
     hot = None
     if counts is not None:
         sought = layout.locate(counts.toDF(*_OWN.keys, "rows"), _OWN)
