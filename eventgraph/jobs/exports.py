@@ -131,7 +131,8 @@ def graph_snapshot(
 
 def node_triples(spark: SparkSession, folder: str, *type_names: str) -> DataFrame:
     """The ``node_type`` and the written terms of each triple of some node types."""
-    graph = build_graph(SECURITY, read_logs(spark, folder), type_names, for_export=True)
+    logs = read_logs(spark, folder)
+    graph = build_graph(SECURITY, logs, type_names, for_export=True, one_query=True)
     return labelled_union({name: to_terms(graph, name) for name in type_names}, "node_type")
 
 

@@ -6,6 +6,7 @@ make the events. Only the entity ids are stored; event tables stay lazy.
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from eventgraph.operators.entities import (
     resolve_edges,
 )
 from eventgraph.operators.numbering import unique_ids
+from eventgraph.operators.pairs import PackedPairs
 from eventgraph.operators.reshape import labelled_union, stack, union_all
 from eventgraph.scratch import Sized, store
 from eventgraph.session import concurrently, spread
@@ -34,16 +36,20 @@ def build_graph(
     sources: Sources,
     type_names: Iterable[str] | None = None,
     for_export: bool = False,
+    one_query: bool = False,
 ) -> Graph:
     """Build the tables of the named node types, or of all.
 
     ``for_export`` spreads sources with few splits over all cores, because formatting and
-    compressing their rows is far more work than reading them.
+    compressing their rows is far more work than reading them. ``one_query`` says that the tables
+    will be read together, so that one broadcast of packed pairs serves them all.
     """
     wanted = [mapping[name] for name in type_names] if type_names else mapping.node_types
     needed = {node_type.name for node_type in wanted}
     needed |= {edge.target for node_type in wanted for edge in node_type.edges}
     ids = entity_ids(mapping, sources, [e for e in mapping.entities if e.name in needed])
+    if one_query:
+        ids |= {n: replace(t, least_edges=1) for n, t in ids.items() if isinstance(t, PackedPairs)}
     if for_export:
         read = {kind.source for kind in wanted if not isinstance(kind, EntityType)}
         sources = {name: spread(sources[name]) for name in read}
