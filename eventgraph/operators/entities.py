@@ -82,7 +82,7 @@ def number_entities(
     entities = (_counted_entities if counted else distinct_entities)(mentioned, keys)
     if known is not None:
         entities = entities.join(known, list(keys), "anti")
-    return dense_ids(entities, keys, first=first)
+    return dense_ids(entities, keys, first=first, compact=True)
 
 
 def prepare_ids(ids: Sized, mentioned: DataFrame) -> Sized:

@@ -14,7 +14,11 @@ ROW_BITS = 33
 
 
 def dense_ids(
-    rows: DataFrame, order: Sequence[str], name: str = "node_id", first: int = 1
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str = "node_id",
+    first: int = 1,
+    compact: bool = False,
 ) -> Stored:
     """Number rows consecutively from ``first`` in ascending order, nulls first.
 
@@ -23,7 +27,7 @@ def dense_ids(
     equal rows is spread over many ranges.
     """
     ranged = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    return consecutive_ids(ranged.select(*rows.columns), name, first)
+    return consecutive_ids(ranged.select(*rows.columns), name, first, compact)
 
 
 def consecutive_ids(
